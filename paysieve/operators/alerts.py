@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.json_text import json_object
 from paysieve.functions.times import MICROS, ceil_div, floor_div
 from paysieve.operators.ranges import top_per_tick
+from paysieve.schemas import PAYMENT
 from paysieve.settings import DEFAULT_POLICY, HOME_CURRENCY, AlertPolicy
 
 # The wording and the field order that receivers of alerts expect.
@@ -42,15 +43,21 @@ def recent_alerts(index: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_P
 def alert_response(
     index: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The ``recent_alerts`` as one row: their ``count``, and their documents, newest first."""
-    entry = F.struct(
-        (-F.unix_micros("at_timestamp")).alias("age"),
-        F.col("transaction_id"),
-        F.struct(*[name for name in index.columns if name != "indexed_at"]).alias("document"),
-    )
-    return recent_alerts(index, now, policy).agg(
-        F.count("*").alias("count"), F.sort_array(F.collect_list(entry))["document"].alias("alerts")
+    """The ``recent_alerts`` as one row: their ``alert_count``, and a JSON ``body`` for clients.
+
+    The body holds ``count`` and ``alerts``, the documents newest first, with times in epoch
+    milliseconds as the search index has them.
+    """
+    document = F.struct(
+        *PAYMENT.names,
+        F.unix_millis("at_timestamp").alias("@timestamp"),
+        F.unix_millis("datetime").alias("datetime"),
+        "is_suspicious_rule",
     )
+    entry = F.struct(-F.unix_micros("at_timestamp"), "transaction_id", document.alias("document"))
+    count, alerts = F.count("*"), F.sort_array(F.collect_list(entry))["document"]
+    body = json_object(count.alias("count"), alerts.alias("alerts"))
+    return recent_alerts(index, now, policy).agg(count.alias("alert_count"), body.alias("body"))
 
 
 def polled_alerts(

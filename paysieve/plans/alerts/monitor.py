@@ -71,13 +71,7 @@ def recent_alert_response(
 ) -> DataFrame:
     """The answer to a request for recent alerts: their number, and the JSON that lists them."""
     index = INDEX.read(spark, data_dir)
-    return response_json(alert_response(index, _moment(index, now), policy))
-
-
-def response_json(response: DataFrame) -> DataFrame:
-    """An ``alert_response`` as its ``alert_count`` and its JSON ``body``, with times in UTC."""
-    body = F.to_json(F.struct("count", "alerts"), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    return response.select(F.col("count").alias("alert_count"), body.alias("body"))
+    return alert_response(index, _moment(index, now), policy)
 
 
 def _moment(index: DataFrame, now: datetime | None) -> Column:

@@ -48,7 +48,7 @@ class Settings:
     start_at: str = _setting("earliest", "earliest or latest; applies to the first start only")
 
     history_table: str = _setting("transactions_history", "name of the history table")
-    history_interval: float = _setting(float(HISTORY_INTERVAL_SECONDS), "seconds between writes")
+    history_interval: float = _setting(HISTORY_INTERVAL_SECONDS, "seconds between history writes")
     database_url: str = _setting("", "JDBC address; without it history is a folder")
     database_user: str = _setting("", "database account")
     database_password: str = _setting("", "password of the database account", secret=True)
@@ -74,7 +74,7 @@ class Settings:
     def from_environment(cls, environment: Mapping[str, str] = os.environ, **given: Any) -> Self:
         """Settings from ``PAYSIEVE_<NAME>`` variables; ``given`` values come first."""
         found = {
-            setting.name: _convert(environment[variable], type(setting.default))
+            setting.name: _convert(environment[variable], setting.type)
             for setting in fields(cls)
             if (variable := ENVIRONMENT_PREFIX + setting.name.upper()) in environment
         }

@@ -42,5 +42,10 @@ def replay(
     stream = topic.stream().transform(through) if through else topic.stream()
     for part in consecutive_parts(rows, position, batches):
         topic.publish(part)
-        with running([job], stream, catch_up=True) as queries:
-            await_all(queries)
+        catch_up(job, stream)
+
+
+def catch_up(job: StreamJob, stream: DataFrame) -> None:
+    """Run ``job`` until it has read all that ``stream`` holds."""
+    with running([job], stream, catch_up=True) as queries:
+        await_all(queries)

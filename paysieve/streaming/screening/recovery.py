@@ -10,7 +10,7 @@ from paysieve.session import new_folder
 from paysieve.sources.datasets import HISTORY, MESSAGES
 from paysieve.sources.stores import history_table
 from paysieve.sources.topics import FolderTopic
-from paysieve.streaming.replay import consecutive_parts
+from paysieve.streaming.replay import catch_up, consecutive_parts
 from paysieve.streaming.screening.outputs import HistoryLoad
 
 _FAULT = "write broken off by the recovery drill"
@@ -38,7 +38,7 @@ def restart_after_failed_batch(spark: SparkSession, data_dir: str, batches: int
         topic.publish(part)
         if number == 2:
             _run_until_it_breaks(_BreakingLoad(spark, folder, history), stream)
-        load.start(stream, catch_up=True).awaitTermination()
+        catch_up(load, stream)
 
     stored = history.read().groupBy("transaction_id").agg(F.count("*").alias("history_rows"))
     return (
@@ -50,7 +50,7 @@ def restart_after_failed_batch(spark: SparkSession, data_dir: str, batches: int
 
 def _run_until_it_breaks(load: HistoryLoad, stream: DataFrame) -> None:
     try:
-        load.start(stream, catch_up=True).awaitTermination()
+        catch_up(load, stream)
     except StreamingQueryException as error:
         if _FAULT not in str(error):
             raise

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from paysieve.session import build_session
+from tests.awkward import write_awkward_export, write_export
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +22,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def sample_export():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_export():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_export(tmp_path_factory):
+    return write_awkward_export(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_export(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def export(request):
+    return request.getfixturevalue(f"{request.param}_export")
 
 
 @pytest.fixture
