@@ -12,14 +12,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve import catalog, schemas
-from paysieve.operators.alerts import alert_response
+from paysieve.operators.alerts import alert_response, is_open
 from paysieve.operators.rules import Rule
 from paysieve.operators.screening import encode_messages
-from paysieve.plans.alerts.delivery import AlertChannel
+from paysieve.plans.alerts.delivery import AlertChannel, resend
 from paysieve.plans.stores.loading import REFUSED_LINE, backfill_history
 from paysieve.plans.stores.lookups import row_counts, sample_rows
 from paysieve.plans.stores.maintenance import rebuild_index, reflag, set_up_stores
@@ -32,6 +32,7 @@ from paysieve.sources.webhooks import http_receiver
 from paysieve.streaming.alerting.feed import AlertFeed
 from paysieve.streaming.alerting.monitor import AlertMonitor, clock
 from paysieve.streaming.screening.main import Screening
+from paysieve.streaming.watches import WATCHES, open_watch, run_watches
 
 
 def _setup(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
@@ -54,7 +55,8 @@ def _screen(spark: SparkSession, settings: Settings, arguments: Namespace) -> No
 def _backfill(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Load a folder of archived JSON lines into history."""
     quarantine = Table(spark, f"{settings.home}/backfill/quarantine", REFUSED_LINE)
-    backfill_history(arguments.archive, open_history(spark, settings), quarantine, settings.threshold)
+    history = open_history(spark, settings)
+    backfill_history(arguments.archive, history, quarantine, settings.threshold)
 
 
 def _channel(spark: SparkSession, settings: Settings, folder: str) -> AlertChannel:
@@ -78,11 +80,31 @@ def _alert_feed(spark: SparkSession, settings: Settings, arguments: Namespace) -
     feed.start(messages, arguments.catch_up).awaitTermination()
 
 
+def _resend(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+    """Post again the alerts that never got through."""
+    monitor, feed, retries = (
+        _channel(spark, settings, f"{settings.home}/{name}")
+        for name in ("monitor", "alert_feed", "resend")
+    )
+    calls = monitor.deliveries.read().union(feed.deliveries.read()).union(retries.deliveries.read())
+    resend(retries, calls, open_index(spark, settings).read(), settings.threshold)
+
+
+def _watch(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+    """Run further streams on the topic, each with its own progress."""
+    run_watches(spark, settings, arguments.watches, arguments.catch_up)
+
+
+def _findings(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+    """Show what a watch has found so far."""
+    _put_out(open_watch(spark, settings, arguments.watch).findings(), arguments)
+
+
 def _recent_alerts(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Print the current alerts as JSON, without sending any."""
-    now = F.lit(arguments.at or datetime.now(UTC))
-    response = alert_response(open_index(spark, settings).read(), now, settings.alert_policy)
-    print(response.first().body)
+    now, policy = F.lit(arguments.at or datetime.now(UTC)), settings.alert_policy
+    documents = open_index(spark, settings).search(is_open(now, policy))
+    print(alert_response(documents, now, policy).first().body)
 
 
 def _status(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
@@ -132,7 +154,10 @@ def _list_jobs(arguments: Namespace) -> None:
 
 def _run(arguments: Namespace) -> None:
     """Run a job over an export of the tables."""
-    result = catalog.jobs()[arguments.job](build_session(), arguments.data_dir)
+    _put_out(catalog.jobs()[arguments.job](build_session(), arguments.data_dir), arguments)
+
+
+def _put_out(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -170,18 +195,22 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish).add_argument("records")
     screen = command(_screen)
     screen.add_argument("--rule", action="append", default=[], help="SQL condition that also flags")
-    for stream in (screen, command(_monitor), command(_alert_feed)):
+    watch, findings = command(_watch), command(_findings)
+    watch.add_argument("watches", nargs="+", choices=WATCHES)
+    findings.add_argument("watch", choices=WATCHES)
+    for stream in (screen, watch, command(_monitor), command(_alert_feed)):
         stream.add_argument("--catch-up", action="store_true", help="stop once up to date")
     command(_recent_alerts).add_argument("--at", type=_instant, help="time of the check, in UTC")
     command(_backfill).add_argument("archive")
-    for action in (_status, _reflag, _rebuild_index, _compact):
+    for action in (_resend, _status, _reflag, _rebuild_index, _compact):
         command(action)
     command(_export).add_argument("data_dir")
     command(_list_jobs, deployed=False)
     run = command(_run, deployed=False)
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="new folder for the result; else its start is printed")
+    for report in (run, findings):
+        report.add_argument("--output", help="new folder for the result; else its start is printed")
     return parser
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from paysieve.functions.amounts import is_storable
 from paysieve.schemas import HISTORY_LENGTHS, HISTORY_REQUIRED, PAYMENT
 
+# Every reason for which a message is refused, gravest first.
+REASONS = ("empty", "unreadable", "missing_field", "bad_amount", "too_long")
+
 
 def _checks() -> dict[str, dict[str, Column]]:
     """For each kind of fault, gravest first, the condition under which a column has it."""

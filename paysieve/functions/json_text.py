@@ -76,12 +76,12 @@ def member_types(members: Column) -> Column:
     """An array of (field_name, json_type) for ``member_tokens``; of repeated names the last."""
     names, tokens = F.map_keys(members), F.map_values(members)
     distinct = F.array_distinct(names)
-    last = F.when(F.size(distinct) == F.size(names), tokens).otherwise(
-        F.transform(
-            distinct,
-            lambda name: F.element_at(tokens, -F.array_position(F.reverse(names), name).cast("int")),
-        )
-    )
+
+    def last_token(name: Column) -> Column:
+        return F.element_at(tokens, -F.array_position(F.reverse(names), name).cast("int"))
+
+    has_repeats = F.size(distinct) < F.size(names)
+    last = F.when(has_repeats, F.transform(distinct, last_token)).otherwise(tokens)
     return F.zip_with(
         distinct,
         last,

@@ -29,10 +29,15 @@ def alertable(documents: DataFrame) -> DataFrame:
     return documents.filter(F.col("is_suspicious_rule") & F.col("at_timestamp").isNotNull())
 
 
-def open_alerts(index: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The flagged documents stamped within the look-back before ``now``, or any time after."""
+def is_open(now: Column, policy: AlertPolicy = DEFAULT_POLICY) -> Column:
+    """Whether a document is flagged, and stamped within the look-back before ``now`` or later."""
     since = F.timestamp_micros(F.unix_micros(now) - policy.lookback_seconds * MICROS)
-    return alertable(index).filter(F.col("at_timestamp") >= since)
+    return F.col("is_suspicious_rule") & (F.col("at_timestamp") >= since)
+
+
+def open_alerts(index: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The documents that a check at ``now`` matches, however many they are."""
+    return index.filter(is_open(now, policy))
 
 
 def recent_alerts(index: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -1,23 +1,32 @@
 """Connected components by randomised contraction.
 
 Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node merges into the neighbour with the lowest hash. The graph shrinks by a constant factor
-on average whatever its shape, so even a long chain needs only a logarithmic number of passes.
+every node draws a lot and merges into the neighbour with the lowest. The graph shrinks by a
+constant factor on average whatever its shape, so even a long chain needs only a logarithmic number
+of passes. Here each task also follows the paths within its own edges, which saves most of those.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.salting import Salting, salted_join
 from paysieve.session import materialize
 
+# A task holds this many Arrow batches at a time, by default a million edges.
+BATCHES_PER_BLOCK = 100
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the two-column ``edges`` with a ``component``, one of its nodes."""
-    arcs = _arcs(edges.toDF("node", "other"))
-    merges = [_choose_leaders(arcs, seed=0)]
-    while (arcs := _contract(arcs, merges[-1])).count():
-        merges.append(_choose_leaders(arcs, seed=len(merges)))
+def connected_components(edges: DataFrame, batches_per_block: int = BATCHES_PER_BLOCK) -> DataFrame:
+    """Label each ``node`` with a ``component``, one of its nodes; ``edges`` is two long columns."""
+    edges = _distinct(edges.toDF("node", "other"))
+    merges = [_choose_leaders(edges, 0, batches_per_block)]
+    while not (edges := _contract(edges, merges[-1])).isEmpty():
+        merges.append(_choose_leaders(edges, len(merges), batches_per_block))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -26,29 +35,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _arcs(edges: DataFrame) -> DataFrame:
-    """Every edge once in each direction."""
-    backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    both = edges.select(F.inline(F.array(F.struct("node", "other"), backward)))
-    return materialize(both.distinct())
+def _distinct(edges: DataFrame) -> DataFrame:
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    return materialize(edges.select(*ends).distinct())
+
+
+def _choose_leaders(edges: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
+    """For each node, the lowest lot that it reaches within any one block of edges."""
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batched(batches, batches_per_block):
+            node, other, node_lot, other_lot = map(np.asarray, pa.Table.from_batches(block).columns)
+            lots_and_nodes = np.stack([np.r_[node_lot, other_lot], np.r_[node, other]], axis=1)
+            # Numbered by rising lot, so that the lowest number of a group is its leader.
+            members, numbers = np.unique(lots_and_nodes, axis=0, return_inverse=True)
+            ends, leader = numbers.reshape(2, -1), np.arange(len(members))
+            while (leader[ends[0]] != leader[ends[1]]).any():
+                np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+                while (leader[leader] != leader).any():
+                    leader = leader[leader]
+            yield pa.record_batch({"node": members[:, 1], "leader": members[leader, 1]})
 
-def _choose_leaders(arcs: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-        for end in ("node", "other")
+    proposals = edges.select("node", "other", lot("node"), lot("other")).mapInArrow(
+        propose, "node long, leader long"
     )
-    lowest = F.min(F.least(own, other))
-    return materialize(arcs.groupBy("node").agg(lowest["node"].alias("leader")))
+    lowest = F.min_by("leader", lot("leader"))
+    return materialize(proposals.groupBy("node").agg(lowest.alias("leader")))
 
 
-def _contract(arcs: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The arcs between different leaders."""
-    # Arcs are symmetric, so the same nodes are frequent at either end.
-    salting = Salting(arcs, ["node"])
-    edges = arcs.filter(F.col("node") < F.col("other"))
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between different leaders."""
+    salting = Salting(edges.select(F.explode(F.array("node", "other")).alias("node")), ["node"])
     half = salting.join(salting.deal(edges), leaders).select(
         F.col("other").alias("node"), F.col("node").alias("origin"), F.col("leader").alias("other")
     )
     whole = salting.join(salting.deal(half), leaders).select(F.col("leader").alias("node"), "other")
-    return _arcs(whole.filter(F.col("node") != F.col("other")))
+    return _distinct(whole.filter(F.col("node") != F.col("other")))

@@ -1,4 +1,4 @@
-"""Choosing among the rows of a key.
+"""Choosing among the rows of a key, and finding the rows of given keys.
 
 Each task thins out its own rows before the shuffle, so a key may be as frequent as it likes.
 """
@@ -8,6 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.schemas import conform
+
+# This many hashes of eight bytes make a lookup table of about 200 MB.
+BROADCAST_KEYS = 4_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """For each key, the whole row with the lowest ``order``."""
@@ -38,11 +43,19 @@ def top_per_key(
     return rows.withColumn(rank, place).filter(F.col(rank) <= limit)
 
 
-def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows``, one per key, whose key is not in the much larger ``stored``.
+def with_keys(
+    stored: DataFrame, wanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """The rows of a large ``stored`` that equal some row of ``wanted`` in all its columns.
 
-    A direct anti join would shuffle all stored keys. Narrowing them to those of ``rows`` first
-    lets Spark broadcast a batch that it measures as small, and only scan the key column.
+    ``wanted`` is counted and read again, so it should be cached. Up to ``broadcast_keys`` rows
+    go to every task as hashes, whatever the length of their keys, and only the stored rows that
+    these match are shuffled for the exact check. Beyond that, all of ``stored`` is.
     """
-    known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
-    return rows.join(known, list(key), "left_anti")
+    key = wanted.columns
+    wanted = conform(wanted, stored.select(*key).schema)
+    if wanted.count() <= broadcast_keys:
+        digest = F.xxhash64(*key)
+        digests = F.broadcast(wanted.select(digest.alias("_digest")))
+        stored = stored.join(digests, digest == F.col("_digest"), "left_semi")
+    return stored.join(wanted.distinct(), key, "left_semi")

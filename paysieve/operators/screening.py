@@ -51,6 +51,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def as_records(messages: DataFrame) -> DataFrame:
+    """Topic messages as typed records, the inverse of ``encode_messages``."""
+    return decode_messages(messages).select(
+        F.col("msg_offset").alias("arrival_no"),
+        F.col("broker_time").alias("received_at"),
+        *PAYMENT.names,
+    )
+
+
 def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator, so that later filters use it instead of recomputing it."""
     return rows.select("*", F.explode(F.array(value)).alias(name))

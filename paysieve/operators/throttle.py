@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.ordered import Reach, accumulate, highest, row_count
-from paysieve.operators.salting import salted_join
 from paysieve.session import materialize
 
 WALKED_GROUP_ROWS = 20_000
@@ -42,7 +41,7 @@ def throttle(
     )
     passed = _walk(peaks.filter(~F.col("large")), pause)
     large = peaks.filter("large")
-    if large.count():
+    if not large.isEmpty():
         reached = large.join(_double_pointers(large, pause), ["key", "time"], "left_semi")
         passed = passed.unionByName(reached.select("key", "position"))
     return passed.toDF(group, position)
@@ -63,14 +62,17 @@ def _walk(peaks: DataFrame, pause: int) -> DataFrame:
 
 
 def _double_pointers(peaks: DataFrame, pause: int) -> DataFrame:
-    """The times on the chain from each group's first peak; every pass doubles the known part."""
+    """The times on the chain from each group's first peak; every pass doubles the known part.
+
+    Many peaks may jump to the same one. Both sides of that join are stored tables, so adaptive
+    execution can split it.
+    """
     chain = peaks.groupBy("key").agg(F.min("time").alias("time"))
     jumps = materialize(_successors(peaks, pause))
     while not jumps.isEmpty():
-        further = chain.join(jumps, ["key", "time"]).select("key", F.col("to").alias("time"))
-        chain = materialize(chain.unionByName(further))
-        onward = jumps.select("key", F.col("time").alias("to"), F.col("to").alias("beyond"))
-        doubled = salted_join(jumps, onward, ["key", "to"])
+        both_ends = F.explode(F.array_compact(F.array("time", "to")))
+        chain = chain.join(jumps, ["key", "time"], "left").select("key", both_ends.alias("time"))
+        doubled = jumps.join(jumps.toDF("key", "to", "beyond"), ["key", "to"])
         jumps = materialize(doubled.select("key", "time", F.col("beyond").alias("to")))
     return chain
 

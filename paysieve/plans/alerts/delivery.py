@@ -64,14 +64,9 @@ def alert_webhook_delivery(
     )
 
 
-def alert_coverage(
-    index: DataFrame, deliveries: DataFrame, policy: AlertPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """For each flagged document, whether its alert was never sent, failed, or arrived and how often.
-
-    ``outside_lookback`` marks those that were too old, or undated, for any check to see.
-    """
-    calls = (
+def calls_per_payment(deliveries: DataFrame) -> DataFrame:
+    """Each payment's ``attempts``, ``successes`` and ``first_success_at``, a call counting once."""
+    return (
         deliveries.select("attempt_id", "transaction_id", "sent_at", succeeded().alias("succeeded"))
         .distinct()
         .groupBy("transaction_id")
@@ -81,6 +76,16 @@ def alert_coverage(
             F.min(F.when(F.col("succeeded"), F.col("sent_at"))).alias("first_success_at"),
         )
     )
+
+
+def alert_coverage(
+    index: DataFrame, deliveries: DataFrame, policy: AlertPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """For each flagged document, whether its alert was never sent, failed, or came how often.
+
+    ``outside_lookback`` marks those that were too old, or undated, for any check to see.
+    """
+    calls = calls_per_payment(deliveries)
     status = (
         F.when(F.col("attempts") == 0, "never_sent")
         .when(F.col("successes") == 0, "failed")
@@ -133,3 +138,24 @@ def webhook_retry_queue(spark: SparkSession, data_dir: str, folder: str | None =
     """Store the alerts that never got through as a queue, in place of the one in ``folder``."""
     failed = failed_alerts(DELIVERIES.read(spark, data_dir), INDEX.read(spark, data_dir))
     return save(failed, "retry_queue", folder)
+
+
+def resend(
+    channel: AlertChannel,
+    deliveries: DataFrame,
+    index: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> None:
+    """Try once more each alert whose ``deliveries`` all failed, if the index still flags it."""
+    queue = failed_alerts(deliveries, index).select("transaction_id")
+    documents = alertable(index).join(queue, "transaction_id", "left_semi")
+    channel.send(alert_payloads(documents, threshold))
+
+
+def resend_failed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run that posts the alerts of the retry queue again; returns how each call went."""
+    channel = AlertChannel(spark, new_folder(spark, "webhook"), rehearsal_receiver())
+    resend(channel, DELIVERIES.read(spark, data_dir), INDEX.read(spark, data_dir))
+    return channel.deliveries.read().select(
+        "transaction_id", "status_code", succeeded().alias("delivered")
+    )

@@ -36,7 +36,8 @@ class PollLog:
         """Run the checks in ``(after, until]``, log them once per label and return their alerts."""
         self.alerts.append(polled_alerts(index, until, self.policy, after), label)
         alerts = self.alerts.written(label)
-        self.counts.append(alerts.groupBy("poll_time").agg(F.count("*").alias("alert_count")), label)
+        counts = alerts.groupBy("poll_time").agg(F.count("*").alias("alert_count"))
+        self.counts.append(counts, label)
         return alerts
 
 

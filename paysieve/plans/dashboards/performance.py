@@ -1,19 +1,15 @@
-"""The performance dashboard: delays of the stores, outages of the topic, health of the webhook."""
+"""The performance dashboard: delays of stores and alerts, health of the topic and the webhook."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.times import (
-    HOUR,
-    MICROS,
-    MILLIS,
-    MINUTE,
-    floor_div,
-    period_start,
-)
+from paysieve.functions.faults import REASONS
+from paysieve.functions.times import HOUR, MICROS, MILLIS, MINUTE, floor_div, period_start, utc_date
+from paysieve.operators.alerts import alertable
 from paysieve.operators.ordered import Reach, accumulate, highest
 from paysieve.operators.quantiles import percentile_of, value_distribution
-from paysieve.plans.alerts.delivery import succeeded
+from paysieve.operators.screening import screen_messages
+from paysieve.plans.alerts.delivery import calls_per_payment, succeeded
 from paysieve.session import materialize
 from paysieve.sources.datasets import DELIVERIES, HISTORY, INDEX, MESSAGES
 
@@ -49,6 +45,49 @@ def ingest_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_latency(HISTORY.read(spark, data_dir), INDEX.read(spark, data_dir))
 
 
+def alert_delays(index: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per UTC day, the flagged payments, and exact percentiles of the time to their first alert.
+
+    The percentiles are over those that were delivered, and null on a day without any.
+    """
+    day, delay = ["event_date"], F.unix_millis("first_success_at") - F.unix_millis("at_timestamp")
+    alerts = materialize(
+        alertable(index)
+        .join(calls_per_payment(deliveries), "transaction_id", "left")
+        .select(utc_date(F.col("at_timestamp")).alias("event_date"), delay.alias("delay"))
+    )
+    counts = alerts.groupBy(*day).agg(
+        F.count("*").alias("suspicious_count"), F.count("delay").alias("delivered_count")
+    )
+    percentiles = [percentile_of("delay", percent).alias(f"p{percent}_ms") for percent in (50, 95)]
+    spread = value_distribution(alerts.dropna(), day, "delay").groupBy(*day)
+    return counts.join(spread.agg(*percentiles, F.max("delay").alias("max_ms")), day, "left")
+
+
+def alert_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long suspicious payments waited for an alert that got through, day by day."""
+    return alert_delays(INDEX.read(spark, data_dir), DELIVERIES.read(spark, data_dir))
+
+
+def refusals(messages: DataFrame) -> DataFrame:
+    """Messages per UTC hour of arrival, and how many of them history refuses for each reason."""
+    hour = period_start(F.col("broker_time"), HOUR).alias("hour_start")
+    return (
+        screen_messages(messages)
+        .groupBy(hour)
+        .agg(
+            F.count("*").alias("message_count"),
+            *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS],
+            (F.count("reason") / F.count("*")).alias("refused_share"),
+        )
+    )
+
+
+def refusals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused messages hour by hour, which shows when a sender broke and in what way."""
+    return refusals(MESSAGES.read(spark, data_dir))
+
+
 def silences(messages: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """The gaps of over ``seconds`` between messages, and how many came in as long after each.
 
@@ -57,9 +96,8 @@ def silences(messages: DataFrame, seconds: int = MINUTE) -> DataFrame:
     """
     span, moment = seconds * MICROS, F.unix_micros("broker_time")
     arrivals = messages.select(moment.alias("moment"), floor_div(moment, span).alias("period"))
-    periods = materialize(
-        arrivals.groupBy("period").agg(F.min("moment").alias("until"), F.max("moment").alias("last"))
-    )
+    ends = F.min("moment").alias("until"), F.max("moment").alias("last")
+    periods = materialize(arrivals.groupBy("period").agg(*ends))
     gaps = (
         accumulate(periods, [], ["period"], since=highest("last", Reach.BEFORE))
         .filter(F.col("until") - F.col("since") > span)

@@ -1,7 +1,8 @@
 WITH members AS (
     SELECT *,
         CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN text END AS whole,
-        CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR text IN ('NaN', 'Infinity', '-Infinity')
+        CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            OR text IN ('NaN', 'Infinity', '-Infinity')
             THEN text END AS number
     FROM ${message_members}
 )

@@ -42,9 +42,8 @@ def apply_rule_list(
     """Which of ``rules`` fire for each record; by default the three that are built in."""
     if rules is None:
         rules = [over_threshold(), foreign_currency(), future_stamp()]
-    return apply_rules(RECORDS.read(spark, data_dir), rules).select(
-        "arrival_no", "transaction_id", *[rule.name for rule in rules], "first_rule", "is_suspicious"
-    )
+    judged = apply_rules(RECORDS.read(spark, data_dir), rules)
+    return judged.drop("received_at", *PAYMENT_CONTENT)
 
 
 def check_records(records: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ The model is a set of histograms, as in Goldstein and Dengel, "Histogram-based o
 (KI 2012). A payment's score adds up how surprising its size, its hour and its pace are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import hour_of_day
@@ -13,12 +14,16 @@ from paysieve.plans.risk.features import amount_size
 from paysieve.session import materialize
 from paysieve.settings import HOME_CURRENCY
 from paysieve.sources.datasets import HISTORY
+from paysieve.sources.tables import save
 
 _TRAITS = ("home_size", "foreign_size", "hour", "pace")
+# The scales are logarithmic, so even the largest 64-bit numbers fall in a bin below this.
+_BINS = 100
+_QUANTILE_ACCURACY = 10_000
 
 
 def _binned_traits(history: DataFrame) -> DataFrame:
-    """Each payment's bin in every histogram, or null. All scales end below a hundred bins."""
+    """Each payment's bin in every histogram, or null."""
     order = ["timestamp", "transaction_id"]
     paced = accumulate(
         history.select("user_id", *order, "amount", "currency"),
@@ -40,46 +45,47 @@ def _binned_traits(history: DataFrame) -> DataFrame:
     )
 
 
-def _surprise_by_bin(binned: DataFrame) -> Column:
-    """A subquery giving a map from bin to surprise for each trait."""
-    trait = Window.partitionBy("trait")
+def _learn_surprises(binned: DataFrame) -> dict[str, list[float]]:
+    """For each trait, the surprise of every bin: minus the logarithm of its share."""
+    counts = {trait: np.zeros(_BINS) for trait in _TRAITS}
+    histograms = binned.unpivot([], list(_TRAITS), "trait", "bin").dropna().groupBy("trait", "bin")
+    for trait, number, count in histograms.count().collect():
+        counts[trait][number] = count
     # Only haste is suspicious, so pace counts all bins up to its own.
-    as_unusual = F.when(F.col("trait") == "pace", F.sum("count").over(trait.orderBy("bin")))
-    surprise = F.log(F.sum("count").over(trait) / as_unusual.otherwise(F.col("count")))
-    entry = F.struct("bin", "surprise")
-    maps = [
-        F.map_from_entries(F.collect_list(F.when(F.col("trait") == name, entry))).alias(name)
-        for name in _TRAITS
-    ]
-    return (
-        binned.unpivot([], list(_TRAITS), "trait", "bin")
-        .dropna()
-        .groupBy("trait", "bin")
-        .count()
-        .withColumn("surprise", surprise)
-        .agg(F.struct(*maps))
-        .scalar()
+    as_unusual = counts | {"pace": counts["pace"].cumsum()}
+    return {
+        trait: np.log(max(counts[trait].sum(), 1) / as_unusual[trait].clip(min=1)).tolist()
+        for trait in _TRAITS
+    }
+
+
+def _mark_highest(scored: DataFrame, percent: int) -> DataFrame:
+    """Add ``for_review`` to exactly the highest ``percent``, ties going by id.
+
+    An approximate percentile, set safely low, picks the few rows that need an exact rank.
+    """
+    score = F.col("anomaly_score")
+    safely_low = max(1 - percent / 100 - 10 / _QUANTILE_ACCURACY, 0.0)
+    payments, floor = scored.agg(
+        F.count("*"), F.zeroifnull(F.percentile_approx(score, safely_low, _QUANTILE_ACCURACY))
+    ).first()
+    contenders = materialize(scored.filter(score >= floor)).withColumn("normality", -score)
+    ranked = accumulate(contenders, [], ["normality", "transaction_id"], place=row_count())
+    chosen = (F.col("place") - 1) * 100 < payments * percent
+    return ranked.select(*scored.columns, chosen.alias("for_review")).unionByName(
+        scored.filter(score < floor).withColumn("for_review", F.lit(False))
     )
 
 
 def score_anomalies(history: DataFrame, review_percent: int = 1) -> DataFrame:
     """Each payment's ``anomaly_score``; ``for_review`` marks the highest ``review_percent``."""
-    binned = materialize(_binned_traits(history))
-    surprises = [F.zeroifnull(F.col("surprise")[name][F.col(name)]) for name in _TRAITS]
-    scored = materialize(
-        binned.withColumn("surprise", _surprise_by_bin(binned)).select(
-            "transaction_id", "user_id", sum(surprises).alias("anomaly_score")
-        )
-    )
-    ranked = accumulate(
-        scored.withColumn("normality", -F.col("anomaly_score")),
-        [],
-        ["normality", "transaction_id"],
-        ahead=row_count(Reach.BEFORE),
-        payments=row_count(Reach.ALL),
-    )
-    for_review = F.col("ahead") * 100 < F.col("payments") * review_percent
-    return ranked.select(*scored.columns, for_review.alias("for_review"))
+    binned = save(_binned_traits(history), "traits")
+    surprises = [
+        F.zeroifnull(F.get(F.lit(by_bin), F.col(trait).cast("int")))
+        for trait, by_bin in _learn_surprises(binned).items()
+    ]
+    scored = binned.select("transaction_id", "user_id", sum(surprises).alias("anomaly_score"))
+    return _mark_highest(scored, review_percent)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

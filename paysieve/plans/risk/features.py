@@ -19,7 +19,7 @@ _PRIOR_FRAUD_RATE = 0.2
 
 
 def amount_size() -> Column:
-    """The amount's logarithm in thousandths: whole numbers, whose sums are the same in any order."""
+    """The amount's logarithm in whole thousandths, whose sums are the same in any order."""
     amount = F.greatest(F.col("amount").cast("double"), F.lit(0.0))
     return F.floor(F.log1p(F.least(amount, F.lit(_LARGEST_AMOUNT))) * 1000)
 
@@ -27,13 +27,15 @@ def amount_size() -> Column:
 def user_profiles(payments: DataFrame) -> DataFrame:
     """How much and how large each user pays."""
     return payments.groupBy("user_id").agg(
-        F.count("*").alias("user_payments"), (F.sum(amount_size()) / F.count("*")).alias("user_size")
+        F.count("*").alias("user_payments"),
+        (F.sum(amount_size()) / F.count("*")).alias("user_size"),
     )
 
 
 def merchant_profiles(payments: DataFrame) -> DataFrame:
     """How often each merchant is paid, and what the ``verdict`` of those payments was."""
-    return payments.dropna(subset="merchant_id").groupBy("merchant_id").agg(
+    by_merchant = payments.dropna(subset="merchant_id").groupBy("merchant_id")
+    return by_merchant.agg(
         F.count("*").alias("merchant_payments"),
         F.count("verdict").alias("merchant_reviews"),
         F.count_if("verdict").alias("merchant_frauds"),

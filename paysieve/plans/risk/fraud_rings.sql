@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT user_id, merchant_id FROM transactions_history JOIN ${final_verdicts} USING (transaction_id)
+    SELECT user_id, merchant_id
+    FROM transactions_history JOIN ${final_verdicts} USING (transaction_id)
     WHERE verdict AND merchant_id IS NOT NULL
 ), reach AS (
     SELECT user_id, user_id AS other FROM links

@@ -17,11 +17,11 @@ from paysieve.operators.salting import Salting
 from paysieve.operators.verdicts import final_verdicts
 from paysieve.plans.risk import features
 from paysieve.schemas import DOUBLE, LONG, PAYMENT, schema
-from paysieve.session import cached, materialize, new_folder
+from paysieve.session import cached, new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import HISTORY, REVIEWS
 from paysieve.sources.folders import Folder
-from paysieve.sources.tables import Table
+from paysieve.sources.tables import Table, save
 
 _log = logging.getLogger(__name__)
 
@@ -72,7 +72,8 @@ class FraudModel:
             forest = _grow_forest(_examples(known, profiles, names))
         if forest:
             forest.save(f"{folder}/forest")
-        target.create_file(_DESCRIPTION, json.dumps({"features": names, "has_forest": bool(forest)}))
+        description = {"features": names, "has_forest": bool(forest)}
+        target.create_file(_DESCRIPTION, json.dumps(description))
         return cls(spark, folder)
 
     def score(self, payments: DataFrame) -> DataFrame:
@@ -166,11 +167,11 @@ def train_fraud_model(
 
     The model is saved in ``folder``, with its quality on those later payments beside the rule's.
     """
-    reviews = REVIEWS.read(spark, data_dir)
-    payments = materialize(features.with_user_past(HISTORY.read(spark, data_dir).select(*PAYMENT.names)))
+    history, reviews = HISTORY.read(spark, data_dir), REVIEWS.read(spark, data_dir)
+    payments = save(features.with_user_past(history.select(*PAYMENT.names)), "payments")
     model = FraudModel.train(payments, reviews, cut, folder or new_folder(spark, "fraud_model"))
     later = model.score(payments.filter(F.col("timestamp") >= epoch_millis(cut)))
     judged = later.join(final_verdicts(reviews), "transaction_id", "left")
-    scored = materialize(judged.select("transaction_id", "amount", "verdict", "score"))
+    scored = save(judged.select("transaction_id", "amount", "verdict", "score"), "scores")
     record_quality(model, scored, DEFAULT_THRESHOLD)
     return scored.drop("amount")

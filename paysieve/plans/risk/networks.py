@@ -26,7 +26,8 @@ def rings(history: DataFrame, reviews: DataFrame) -> DataFrame:
     user_node = (F.col("user_id").cast("long") * 2).alias("node")
     merchant_node = (F.col("merchant_id").cast("long") * 2 + 1).alias("other")
     is_user = F.col("node") % 2 == 0
-    links = materialize(_confirmed_fraud(history, reviews).groupBy(user_node, merchant_node).count())
+    frauds = _confirmed_fraud(history, reviews)
+    links = materialize(frauds.groupBy(user_node, merchant_node).count())
     paid = links.groupBy("node").agg(F.sum("count").alias("payments"))
     members = materialize(
         connected_components(links.select("node", "other"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import exact
 from paysieve.functions.places import town
+from paysieve.functions.times import MILLIS, MINUTE
 from paysieve.operators.ordered import Reach, accumulate, previous_row, total
 from paysieve.operators.trailing import with_trailing
 from paysieve.schemas import MONEY_TOTAL
@@ -14,9 +15,16 @@ from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import HISTORY
 
 _TIME_ORDER = ["timestamp", "transaction_id"]
+_MINUTE_MS = MINUTE * MILLIS
+_TEN_MINUTES_MS = 10 * _MINUTE_MS
+_RAPID_PAYMENTS = 5
+_SPIKE_LEAST_EARLIER = 5
+_SPIKE_FACTOR = 5
 
 
-def rapid_payments(history: DataFrame, span_ms: int, limit: int) -> DataFrame:
+def rapid_payments(
+    history: DataFrame, span_ms: int = _MINUTE_MS, limit: int = _RAPID_PAYMENTS
+) -> DataFrame:
     """The payments at which their user has made ``limit`` or more within ``span_ms``."""
     instant = ["user_id", "timestamp"]
     instants = history.groupBy(*instant).count()
@@ -29,13 +37,15 @@ def rapid_payments(history: DataFrame, span_ms: int, limit: int) -> DataFrame:
 
 
 def rule_velocity(
-    spark: SparkSession, data_dir: str, span_ms: int = 60_000, limit: int = 5
+    spark: SparkSession, data_dir: str, span_ms: int = _MINUTE_MS, limit: int = _RAPID_PAYMENTS
 ) -> DataFrame:
     """Payments of a user who pays five or more times within a minute."""
     return rapid_payments(HISTORY.read(spark, data_dir), span_ms, limit)
 
 
-def split_payments(history: DataFrame, span_ms: int, threshold: float) -> DataFrame:
+def split_payments(
+    history: DataFrame, span_ms: int = _TEN_MINUTES_MS, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The payments within the threshold that pass it together with others just before them.
 
     Pieces belong together if they have the same user, merchant and currency.
@@ -56,7 +66,10 @@ def split_payments(history: DataFrame, span_ms: int, threshold: float) -> DataFr
 
 
 def rule_split_payments(
-    spark: SparkSession, data_dir: str, span_ms: int = 600_000, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    span_ms: int = _TEN_MINUTES_MS,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Sums that dodge the threshold by being paid to one merchant in pieces within ten minutes."""
     return split_payments(HISTORY.read(spark, data_dir), span_ms, threshold)
@@ -65,7 +78,7 @@ def rule_split_payments(
 def _close_successors(
     payments: DataFrame, group: Sequence[str], span_ms: int, *carried: str
 ) -> DataFrame:
-    """The payments at most ``span_ms`` after the ``previous`` one of their group, with ``gap_ms``."""
+    """The payments whose ``gap_ms`` to the ``previous`` of their group is at most ``span_ms``."""
     paired = accumulate(payments, group, _TIME_ORDER, previous=previous_row(_TIME_ORDER, *carried))
     return paired.withColumns(
         {
@@ -75,7 +88,7 @@ def _close_successors(
     ).filter(F.col("gap_ms") <= span_ms)
 
 
-def location_changes(history: DataFrame, span_ms: int) -> DataFrame:
+def location_changes(history: DataFrame, span_ms: int = _TEN_MINUTES_MS) -> DataFrame:
     """The payments made in another town than the user's previous one, at most ``span_ms`` later."""
     placed = history.filter(F.trim("location") != "").select("user_id", *_TIME_ORDER, "location")
     here, there = F.col("location"), F.col("previous.location")
@@ -94,12 +107,14 @@ def location_changes(history: DataFrame, span_ms: int) -> DataFrame:
     )
 
 
-def rule_location_change(spark: SparkSession, data_dir: str, span_ms: int = 600_000) -> DataFrame:
+def rule_location_change(
+    spark: SparkSession, data_dir: str, span_ms: int = _TEN_MINUTES_MS
+) -> DataFrame:
     """Payments made in another town within ten minutes of the user's previous one."""
     return location_changes(HISTORY.read(spark, data_dir), span_ms)
 
 
-def double_charges(history: DataFrame, span_ms: int) -> DataFrame:
+def double_charges(history: DataFrame, span_ms: int = _MINUTE_MS) -> DataFrame:
     """The payments that repeat one with the same user, merchant and amount within ``span_ms``."""
     alike = ["user_id", "merchant_id", "amount", "currency"]
     charges = history.filter(F.col("merchant_id").isNotNull() & (F.col("amount") > 0))
@@ -108,12 +123,14 @@ def double_charges(history: DataFrame, span_ms: int) -> DataFrame:
     )
 
 
-def rule_double_charge(spark: SparkSession, data_dir: str, span_ms: int = 60_000) -> DataFrame:
+def rule_double_charge(spark: SparkSession, data_dir: str, span_ms: int = _MINUTE_MS) -> DataFrame:
     """Payments charged again under a new id within a minute, which history's key cannot catch."""
     return double_charges(HISTORY.read(spark, data_dir), span_ms)
 
 
-def amount_spikes(history: DataFrame, least_earlier: int, factor: float) -> DataFrame:
+def amount_spikes(
+    history: DataFrame, least_earlier: int = _SPIKE_LEAST_EARLIER, factor: float = _SPIKE_FACTOR
+) -> DataFrame:
     """The payments above ``factor`` times the mean of the user's earlier ones in that currency.
 
     Payments of the same millisecond are not earlier than each other. So each takes two steps
@@ -143,7 +160,10 @@ def amount_spikes(history: DataFrame, least_earlier: int, factor: float) -> Data
 
 
 def rule_amount_spike(
-    spark: SparkSession, data_dir: str, least_earlier: int = 5, factor: float = 5
+    spark: SparkSession,
+    data_dir: str,
+    least_earlier: int = _SPIKE_LEAST_EARLIER,
+    factor: float = _SPIKE_FACTOR,
 ) -> DataFrame:
     """Payments far above what the same user paid before, even if under the threshold."""
     return amount_spikes(HISTORY.read(spark, data_dir), least_earlier, factor)

@@ -21,8 +21,9 @@ def profiles(history: DataFrame) -> DataFrame:
         F.max("datetime").alias("last_seen"),
         money_sum(home_amount()).alias("vnd_total"),
     )
+    at_home = history.filter(F.col("currency") == HOME_CURRENCY)
     medians = (
-        value_distribution(history.filter(F.col("currency") == HOME_CURRENCY), ["user_id"], "amount")
+        value_distribution(at_home, ["user_id"], "amount")
         .groupBy("user_id")
         .agg(percentile_of("amount", 50).alias("vnd_median"))
     )

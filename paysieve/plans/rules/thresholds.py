@@ -154,9 +154,12 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(HISTORY.read(spark, data_dir), REVIEWS.read(spark, data_dir))
 
 
-def suggest_thresholds(records: DataFrame, per_mille: Sequence[int] = SHARES_PER_MILLE) -> DataFrame:
+def suggest_thresholds(
+    records: DataFrame, per_mille: Sequence[int] = SHARES_PER_MILLE
+) -> DataFrame:
     """Per currency, the amounts that about the given shares of payments stay at or under."""
     shares = [share / 1000 for share in per_mille]
+    row_per_share = F.inline(F.arrays_zip("per_mille", "suggested_threshold"))
     return (
         records.filter(is_finite(F.col("amount")))
         .groupBy("currency")
@@ -165,7 +168,7 @@ def suggest_thresholds(records: DataFrame, per_mille: Sequence[int] = SHARES_PER
             F.count("*").alias("amount_count"),
             F.percentile_approx("amount", shares, _QUANTILE_ACCURACY).alias("suggested_threshold"),
         )
-        .select("currency", "amount_count", F.inline(F.arrays_zip("per_mille", "suggested_threshold")))
+        .select("currency", "amount_count", row_per_share)
         .select("currency", "per_mille", "amount_count", "suggested_threshold")
     )
 

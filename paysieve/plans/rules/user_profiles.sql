@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT *, count(*) OVER (PARTITION BY user_id, location) AS times_there FROM transactions_history
+    SELECT *, count(*) OVER (PARTITION BY user_id, location) AS times_there
+    FROM transactions_history
 )
 SELECT user_id, count(*) AS payment_count, count(*) FILTER (is_suspicious_rule) AS suspicious_count,
     count(DISTINCT merchant_id) AS merchant_count, min(datetime) AS first_seen,

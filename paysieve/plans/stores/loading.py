@@ -1,4 +1,4 @@
-"""Batch loads into the two stores. Each takes effect in one write, so a failure changes nothing."""
+"""Batch loads into the two stores. Each is one write, so a failure changes nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,23 +68,33 @@ def backfill_history(
 
 
 def upsert_records(
-    records: DataFrame, index: IndexStore, threshold: float = DEFAULT_THRESHOLD
+    records: DataFrame,
+    index: IndexStore,
+    threshold: float = DEFAULT_THRESHOLD,
+    label: str | None = None,
 ) -> None:
     """Make each id's last record its document, whatever the index held for it."""
-    index.append(index_documents(enrich(records, threshold), "arrival_no"))
+    index.append(index_documents(enrich(records, threshold), "arrival_no"), label)
 
 
 def upsert_into_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after upserting the records; each document was kept, replaced or inserted."""
+    label = "records"
     index = index_table(spark, new_folder(spark, "index")).adopt(INDEX.path(data_dir))
-    records = RECORDS.read(spark, data_dir)
-    held = index.read().select("transaction_id", F.lit("kept").alias("outcome"))
-    sent = records.select("transaction_id", F.lit("inserted").alias("outcome"))
-    upsert_records(records, index)
-    either = F.min("outcome")
-    outcomes = (
-        held.unionByName(sent)
-        .groupBy("transaction_id")
-        .agg(F.when(either != F.max("outcome"), "replaced").otherwise(either).alias("outcome"))
+    upsert_records(RECORDS.read(spark, data_dir), index, label=label)
+
+    def documents(rows: DataFrame, name: str) -> DataFrame:
+        content = rows.drop("transaction_id", "indexed_at").columns
+        return rows.select("transaction_id", F.struct(*content).alias(name))
+
+    old, new = documents(index.read(before=label), "old"), documents(index.written(label), "new")
+    outcome = (
+        F.when(F.col("new").isNull(), "kept")
+        .when(F.col("old").isNull(), "inserted")
+        .otherwise("replaced")
+    )
+    return (
+        old.join(new, "transaction_id", "full")
+        .withColumns({"document": F.coalesce("new", "old"), "outcome": outcome})
+        .select("transaction_id", "document.*", "outcome")
     )
-    return index.read().drop("indexed_at").join(outcomes, "transaction_id")

@@ -1,7 +1,6 @@
 """The shapes of the inputs and of the two stores."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BINARY = T.BinaryType()
@@ -23,9 +22,11 @@ def schema(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(fields + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
-def columns_of(shape: T.StructType) -> list[Column]:
-    """A projection that picks the columns of ``shape`` by name and gives them its types."""
-    return [F.col(field.name).cast(field.dataType) for field in shape]
+def conform(rows: DataFrame, shape: T.StructType) -> DataFrame:
+    """The columns of ``shape``, picked from ``rows`` by name and given its types."""
+    return rows.selectExpr(
+        *[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in shape]
+    )
 
 
 PAYMENT = schema(

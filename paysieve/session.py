@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Streams remember every payment id, which is more than fits on the heap.
@@ -28,7 +30,8 @@ _DEFAULTS = {
 
 def build_session(name: str = "paysieve", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results are the same on any other session."""
-    return SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(options or {}))
+    return builder.getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -73,6 +76,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side. Waits for all, then raises the first error."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply session options for the length of a block."""

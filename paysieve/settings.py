@@ -8,6 +8,7 @@ from typing import Any, Self
 DEFAULT_THRESHOLD = 30000.0
 HOME_CURRENCY = "VND"
 HISTORY_INTERVAL_SECONDS = 5
+DATABASE_CONNECTIONS = 16
 ENVIRONMENT_PREFIX = "PAYSIEVE_"
 
 
@@ -45,6 +46,7 @@ class Settings:
     topic: str = _setting("transactions", "name of the message topic")
     kafka_servers: str = _setting("", "Kafka brokers; without them the topic is a folder")
     topic_partitions: int = _setting(1, "most partitions that the Kafka topic will ever have")
+    batch_messages: int = _setting(0, "most Kafka messages in one micro-batch; 0 for no limit")
     start_at: str = _setting("earliest", "earliest or latest; applies to the first start only")
 
     history_table: str = _setting("transactions_history", "name of the history table")
@@ -52,12 +54,13 @@ class Settings:
     database_url: str = _setting("", "JDBC address; without it history is a folder")
     database_user: str = _setting("", "database account")
     database_password: str = _setting("", "password of the database account", secret=True)
+    database_connections: int = _setting(DATABASE_CONNECTIONS, "most connections at a time")
 
     index_name: str = _setting("transactions_index", "name of the search index")
     search_nodes: str = _setting("", "Elasticsearch hosts; without them the index is a folder")
 
     debug: bool = _setting(False, "keep every screened message in a debug table")
-    console_rows: int = _setting(0, "rows of each debug batch to print")
+    console_rows: int = _setting(0, "screened messages of each batch to print")
 
     alert_interval: int = _setting(DEFAULT_POLICY.interval_seconds, "seconds between alert checks")
     alert_lookback: int = _setting(DEFAULT_POLICY.lookback_seconds, "seconds a check looks back")

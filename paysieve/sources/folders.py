@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
@@ -22,7 +23,10 @@ class Folder:
         if not self.has(subfolder):
             return []
         entries = self._files.listStatus(self._entry(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Fetched as one text, since every call into the JVM is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._entry(name)).getLength()

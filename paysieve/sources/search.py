@@ -6,7 +6,7 @@ import urllib.request
 from collections.abc import Mapping
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from paysieve import schemas
 
@@ -56,14 +56,18 @@ class SearchIndex:
 
     def append(self, documents: DataFrame, label: str | None = None) -> None:
         """Upsert by id. Doing so twice changes nothing, so the batch's label is not needed."""
-        fields = documents.select(*schemas.columns_of(schemas.INDEX))
+        fields = schemas.conform(documents, schemas.INDEX)
         writer = fields.withColumnsRenamed(_FIELD_NAMES).write.format(_FORMAT).mode("append")
         writer.options(**self._options).option("es.mapping.id", "transaction_id").save()
 
     def read(self) -> DataFrame:
         fields = self._spark.read.format(_FORMAT).options(**self._options).load()
         columns = {field: column for column, field in _FIELD_NAMES.items()}
-        return fields.withColumnsRenamed(columns).select(*schemas.columns_of(schemas.INDEX))
+        return schemas.conform(fields.withColumnsRenamed(columns), schemas.INDEX)
+
+    def search(self, condition: Column) -> DataFrame:
+        """The documents that meet ``condition``, which the connector hands to the cluster."""
+        return self.read().filter(condition)
 
     def _request(self, method: str, body: dict | None = None) -> bool:
         """Call the index's address; false if there is no such index."""

@@ -25,7 +25,13 @@ def index_table(spark: SparkSession, path: str) -> Table:
 
 def open_topic(spark: SparkSession, settings: Settings) -> Topic:
     if settings.kafka_servers:
-        return KafkaTopic(spark, settings.kafka_servers, settings.topic, settings.topic_partitions)
+        return KafkaTopic(
+            spark,
+            settings.kafka_servers,
+            settings.topic,
+            settings.topic_partitions,
+            settings.batch_messages,
+        )
     return FolderTopic(spark, f"{settings.home}/{settings.topic}")
 
 
@@ -37,6 +43,7 @@ def open_history(spark: SparkSession, settings: Settings) -> HistoryStore:
             settings.history_table,
             settings.database_user,
             settings.database_password,
+            settings.database_connections,
         )
     return history_table(spark, f"{settings.home}/{settings.history_table}")
 

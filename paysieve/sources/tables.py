@@ -1,9 +1,9 @@
 """Parquet tables whose writes appear whole or not at all, and only once.
 
-Each write goes to a new subfolder. It counts from the moment an empty file of the same name is in
-``_committed``, which needs neither a rename nor a table format and so works on object stores too.
-The name says which earlier writes it supersedes and which batch it came from. A table has one
-writer at a time, and any number of readers.
+Plain Parquet cannot do that: a retried append doubles rows, and an overwrite deletes the old data
+before the new is complete. So each write goes to a new subfolder, and counts from the moment an
+empty file of the same name is in ``_committed``. That needs no table format, and works on object
+stores too. A table has one writer at a time, and any number of readers.
 """
 
 import time
@@ -12,17 +12,19 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysieve.operators.keys import last_per_key
-from paysieve.schemas import columns_of
+from paysieve.operators.keys import last_per_key, with_keys
+from paysieve.schemas import LONG, conform, schema
 from paysieve.session import new_folder
 from paysieve.sources.folders import Folder
 
 _COMMITTED = "_committed"
 _ADOPTED = "adopted"
+# The files of a table with a key hold the number of their write, which tells the newest row.
+_VERSION = "_write"
 _MOST_PUSHED_VALUES = 1000
 
 
@@ -35,6 +37,8 @@ class Upkeep(NamedTuple):
 
 
 class _Write(NamedTuple):
+    """What a subfolder's name says: its place, the writes it takes over from, and its batch."""
+
     number: int
     supersedes_from: int
     token: str
@@ -53,7 +57,7 @@ class _Write(NamedTuple):
 class Table:
     """A table at ``path``; until it is written to, it reads as empty.
 
-    Rows are picked by column name and cast to ``schema`` when written. With a ``key``, an appended
+    Rows are picked by column name and cast to ``shape`` when written. With a ``key``, an appended
     row replaces the stored row of its key. Files are sorted by ``cluster_by``, a coarse column
     such as the day, so that ``lookup`` can skip most of them.
 
@@ -66,7 +70,7 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        shape: StructType,
         *,
         key: Sequence[str] = (),
         cluster_by: str | None = None,
@@ -75,13 +79,15 @@ class Table:
         upkeep: Upkeep | None = None,
     ) -> None:
         self.spark = spark
-        self.schema = schema
+        self.schema = shape
+        self._file_shape = schema(shape, **{_VERSION: LONG}) if key else shape
         self._folder = Folder(spark, path)
         self._key = list(key)
         self._cluster_by = cluster_by
         self._partition_by = list(partition_by)
         self._options = dict(options or {})
         self._upkeep = upkeep or Upkeep()
+        self._sizes: dict[_Write, int] = {}
         # The writes of this object, each with the time at which it was found superseded.
         self._own_writes: dict[_Write, float | None] = {}
 
@@ -104,14 +110,28 @@ class Table:
 
     def stored_schema(self) -> StructType:
         """The columns as the files of the latest write have them."""
-        return self.spark.read.parquet(self._location(self._writes()[-1])).schema
+        return self.spark.read.parquet(self._location(self._writes()[-1])).drop(_VERSION).schema
 
     def read(self, before: str | None = None) -> DataFrame:
         return self._combine(self._current(before))
 
     def written(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self._scan([write for write in self._writes() if write.label == label]).drop("_write")
+        writes = [write for write in self._writes() if write.label == label]
+        return self._scan(writes).drop(_VERSION)
+
+    def search(self, condition: Column) -> DataFrame:
+        """The rows that meet a ``condition`` which few do, without shuffling the others.
+
+        Only writes after the oldest match can have replaced one, and only their keys are read.
+        """
+        writes = self._current()
+        matches = self._scan(writes).filter(condition)
+        if not self._key:
+            return matches
+        oldest = matches.agg(F.min(F.zeroifnull(_VERSION))).first()[0]
+        later = [write for write in writes if oldest is not None and write.number > oldest]
+        return self._unless_replaced(matches, with_keys(self._scan(later), matches[self._key]))
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that equal some row of ``wanted`` in its columns, which are part of the key."""
@@ -121,8 +141,11 @@ class Table:
             values = wanted.select(self._cluster_by).distinct().take(_MOST_PUSHED_VALUES + 1)
             if len(values) <= _MOST_PUSHED_VALUES:
                 rows = rows.filter(F.col(self._cluster_by).isin([row[0] for row in values]))
-        rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
-        return self._newest_versions(rows, writes)
+        if writes:
+            rows = with_keys(rows, wanted)
+        if self._key and len(writes) > 1:
+            rows = last_per_key(rows, self._key, F.zeroifnull(_VERSION))
+        return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, which must not repeat a key among themselves."""
@@ -160,7 +183,9 @@ class Table:
         for write in self._writes():
             if write.label == before:
                 break
-            current = [kept for kept in current if kept.number < write.supersedes_from] + [write]
+            while current and current[-1].number >= write.supersedes_from:
+                current.pop()
+            current.append(write)
         return current
 
     def _location(self, write: _Write) -> str:
@@ -169,38 +194,43 @@ class Table:
         return self._folder.path_of(write.name)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        """All rows of ``writes``, each with the number of its write as ``_write``."""
+        """All rows of ``writes``, replaced or not. Adopted rows have a null ``_VERSION``."""
+        names = self._file_shape.names
         if not writes:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*blanks, F.lit(0).alias("_write")).limit(0)
+            blank = self.spark.range(1).selectExpr(*[f"NULL AS `{name}`" for name in names])
+            return conform(blank, self._file_shape).limit(0)
+        # Spark reads any number of folders in one scan, unless they have partitions of their own.
+        apart = [write for write in writes if self._partition_by or write.label == _ADOPTED]
+        together = [write for write in writes if write not in apart]
+        reader = self.spark.read.schema(self._file_shape)
         parts = [
-            self.spark.read.schema(self.schema)
-            .parquet(self._location(write))
-            .select(*self.schema.names, F.lit(write.number).alias("_write"))
-            for write in writes
+            reader.parquet(*map(self._location, group)).select(*names)
+            for group in [*([write] for write in apart), together]
+            if group
         ]
         return reduce(DataFrame.union, parts)
 
-    def _newest_versions(self, rows: DataFrame, writes: Sequence[_Write]) -> DataFrame:
+    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
+        rows = self._scan(writes)
         if self._key and len(writes) > 1:
-            rows = last_per_key(rows, self._key, "_write")
-        return rows.select(*self.schema.names)
+            return self._unless_replaced(rows, self._scan(writes[1:]))
+        return rows.drop(_VERSION)
 
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        if not self._key or len(writes) < 2:
-            return self._scan(writes).drop("_write")
-        # The oldest write is the bulk of the table. It is not shuffled while the rest is small.
-        bulk, changes = self._scan(writes[:1]).drop("_write"), self._scan(writes[1:])
-        replaced = [bulk[name].eqNullSafe(changes[name]) for name in self._key]
-        kept = bulk.join(changes, replaced, "left_anti")
-        return kept.union(self._newest_versions(changes, writes[1:]))
+    def _unless_replaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
+        """As an anti join, so that filters on the result still reach the files of ``rows``."""
+        others = later.select(*[F.col(name).alias(f"_{name}") for name in [*self._key, _VERSION]])
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self._key]
+        is_older = F.zeroifnull(_VERSION) < F.col(f"_{_VERSION}")
+        return rows.join(others, [*same_key, is_older], "left_anti").drop(_VERSION)
 
     def _commit(self, rows: DataFrame, label: str, supersedes_from: int | None = None) -> None:
         latest = self._writes()[-1:]
         number = latest[0].number + 1 if latest else 0
         since = number if supersedes_from is None else supersedes_from
         write = _Write(number, since, uuid.uuid4().hex, label)
-        rows = rows.select(*columns_of(self.schema))
+        rows = conform(rows, self.schema)
+        if self._key:
+            rows = rows.withColumn(_VERSION, F.lit(number).cast(LONG))
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self._cluster_by)
         writer = rows.write.options(**self._options).partitionBy(self._partition_by)
@@ -224,11 +254,18 @@ class Table:
         writes = [write for write in self._current() if write.label != _ADOPTED]
         if len(writes) < self._upkeep.merge_from_writes:
             return
-        sizes = [self._folder.size_of(write.name) for write in writes]
-        for start, size in enumerate(sizes[:-1]):
-            if 2 * size <= sum(sizes[start:]) <= self._upkeep.most_merged_bytes:
-                self._merge(writes[start:])
-                return
+        self._sizes = {
+            write: self._sizes.get(write) or self._folder.size_of(write.name) for write in writes
+        }
+        start, tail_bytes = len(writes), 0
+        for place in reversed(range(len(writes))):
+            tail_bytes += self._sizes[writes[place]]
+            if tail_bytes > self._upkeep.most_merged_bytes:
+                break
+            if 2 * self._sizes[writes[place]] <= tail_bytes:
+                start = place
+        if len(writes[start:]) > 1:
+            self._merge(writes[start:])
 
     def _merge(self, writes: Sequence[_Write]) -> None:
         arrangement = [self._cluster_by] if self._cluster_by else self._partition_by

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 from pyspark.sql.types import StructType
 
-from paysieve.schemas import MESSAGE, columns_of
+from paysieve.schemas import MESSAGE, conform
 from paysieve.sources.folders import Folder
 
 _SEGMENT = "segment-"
 _SKIPPED = "skipped-through-"
+_MESSAGES_PER_TASK = 500_000
 
 
 class FolderTopic:
@@ -32,7 +33,7 @@ class FolderTopic:
     def publish(self, rows: DataFrame) -> None:
         """Append ``rows``, whose positions come after all those published before."""
         pending = f"_pending-{uuid.uuid4().hex}"
-        rows.select(*columns_of(self._schema)).write.parquet(self._folder.path_of(pending))
+        conform(rows, self._schema).write.parquet(self._folder.path_of(pending))
         self._folder.rename(pending, f"{_SEGMENT}{self._last_segment() + 1:010}")
 
     def read(self) -> DataFrame:
@@ -74,6 +75,7 @@ class KafkaTopic:
     Kafka orders messages only within a partition. Messages are keyed by payment id, so those of
     one id share a partition and "first" and "last" of an id are well defined. ``partitions`` is
     an upper bound on the topic's partitions and must stay the same for the life of a deployment.
+    A busy partition is read by several tasks, and ``batch_messages`` bounds a micro-batch.
     """
 
     def __init__(
@@ -82,12 +84,15 @@ class KafkaTopic:
         servers: str,
         name: str,
         partitions: int = 1,
+        batch_messages: int = 0,
         options: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._name = name
         self._partitions = partitions
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._reading = {"subscribe": name, "maxRecordsPerPartition": _MESSAGES_PER_TASK}
+        self._pacing = {"maxOffsetsPerTrigger": batch_messages} if batch_messages else {}
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages that have a ``key``, those of one key in order, each at least once."""
@@ -99,13 +104,13 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """Everything the topic still holds."""
-        reader = self._spark.read.format("kafka").options(**self._options, subscribe=self._name)
+        reader = self._spark.read.format("kafka").options(**self._options, **self._reading)
         return self._as_messages(reader.load())
 
     def stream(self, start_at: str = "earliest", reader_folder: str | None = None) -> DataFrame:
         """The topic as a stream. Spark itself notes the starting place with a query's progress."""
         reader = self._spark.readStream.format("kafka").options(
-            **self._options, subscribe=self._name, startingOffsets=start_at
+            **self._options, **self._reading, **self._pacing, startingOffsets=start_at
         )
         return self._as_messages(reader.load())
 

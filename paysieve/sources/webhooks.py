@@ -35,7 +35,9 @@ def http_receiver(url: str, timeout_seconds: float = 10) -> Receiver:
     return post
 
 
-def post_bodies(requests: DataFrame, receiver: Receiver, connections: int | None = None) -> DataFrame:
+def post_bodies(
+    requests: DataFrame, receiver: Receiver, connections: int | None = None
+) -> DataFrame:
     """Hand each (``transaction_id``, ``body``) to the receiver; the result is the delivery log.
 
     The calls are made when the result is computed, so write it once. A failed call is logged and

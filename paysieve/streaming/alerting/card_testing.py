@@ -11,7 +11,7 @@ from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 _PROBE = schema(user_id=INT, day=LONG, period=LONG, timestamp=LONG)
@@ -21,7 +21,7 @@ MATCH = schema(
 )
 
 
-class CardTesting(StreamJob):
+class CardTesting(TableJob):
     """Keeps ``matches`` current: large payments with probes of their user in the span before.
 
     Either side may arrive first and any time late, so both are remembered. A batch fetches only
@@ -46,6 +46,10 @@ class CardTesting(StreamJob):
         self._largest_probe = largest_probe
         self._threshold = threshold
 
+    def findings(self) -> DataFrame:
+        """The large payments that have probes so far."""
+        return self.matches.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         amount = home_amount()
         telling = (amount > self._threshold) | ((amount > 0) & (amount <= self._largest_probe))
@@ -59,9 +63,8 @@ class CardTesting(StreamJob):
         probed = self._large.lookup(self._in_periods(new_probes, 0, 1).select(*place), label)
         nearby = self._probes.lookup(self._in_periods(batch, -1, 0, 1).select(*place), label)
         matches = self._match(new_large.unionByName(probed), new_probes.unionByName(nearby))
-        self.matches.append(matches, label)
-        self._probes.append(new_probes, label)
-        self._large.append(new_large, label)
+        additions = {self.matches: matches, self._probes: new_probes, self._large: new_large}
+        self.append_all(additions, label)
 
     def _in_periods(self, payments: DataFrame, *shifts: int) -> DataFrame:
         """Each payment once per shift, with the ``period`` that many spans on and its ``day``."""
@@ -96,4 +99,4 @@ def stream_probe_then_large(
     """The large payments that follow tiny ones of the same user within five minutes."""
     job = CardTesting(spark, new_folder(spark, "card_testing"))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.matches.read()
+    return job.findings()

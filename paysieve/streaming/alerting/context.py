@@ -9,7 +9,7 @@ from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import HISTORY, RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 _HABIT = schema(user_id=INT, facet=STRING, value=STRING)
@@ -32,13 +32,14 @@ def _by_facet(payments: DataFrame) -> DataFrame:
         "currency": F.col("currency"),
     }
     facets = [
-        F.struct(F.lit(facet).alias("facet"), value.alias("value")) for facet, value in values.items()
+        F.struct(F.lit(facet).alias("facet"), value.alias("value"))
+        for facet, value in values.items()
     ]
     spread = payments.select("transaction_id", "user_id", "amount", F.inline(F.array(*facets)))
     return spread.dropna(subset="value")
 
 
-class HistoryContext(StreamJob):
+class HistoryContext(TableJob):
     """Tells for each suspicious record whether its user, merchant, location or size is new.
 
     Batches do not touch history, only the summary of it that ``learn_habits`` stored.
@@ -57,6 +58,10 @@ class HistoryContext(StreamJob):
         figures = [F.count("*").alias("payments"), F.max("amount").alias("largest")]
         self._habits.replace(_by_facet(history).groupBy(*_HABIT.names).agg(*figures))
 
+    def findings(self) -> DataFrame:
+        """The alerts with their context."""
+        return self.alerts.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self._habits.exists():
             raise RuntimeError("call learn_habits before the first start")
@@ -92,4 +97,4 @@ def stream_check_against_history(
     job = HistoryContext(spark, new_folder(spark, "alert_context"))
     job.learn_habits(HISTORY.read(spark, data_dir))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.alerts.read()
+    return job.findings()

@@ -8,17 +8,18 @@ from paysieve.operators.keys import last_per_key
 from paysieve.operators.ordered import accumulate, highest, slice_groups
 from paysieve.operators.throttle import throttle
 from paysieve.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
-from paysieve.session import new_folder
+from paysieve.session import cached, materialize, new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 _ALERT = schema(transaction_id=STRING, user_id=INT, arrival_no=LONG, received_at=TIMESTAMP)
+_FIRST = -(2**63)
 
 
-class AlertCooldown(StreamJob):
+class AlertCooldown(TableJob):
     """Logs each suspicious record as sent, or as held back and ``covered_by`` an earlier alert.
 
     A user's alert is sent if it was received at least ``pause_seconds`` after their last sent one.
@@ -40,32 +41,35 @@ class AlertCooldown(StreamJob):
         self._pause = pause_seconds * MICROS
         self._threshold = threshold
 
+    def findings(self) -> DataFrame:
+        """Every alert, sent or held."""
+        return self.log.read().drop("arrival_no")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         suspicious = F.col("amount") > self._threshold
         return first_arrivals(stream, "arrival_no", _ALERT.names[1:], suspicious)
 
     def write(self, batch: DataFrame, label: str) -> None:
         anonymous = batch.filter(F.col("user_id").isNull()).withColumn("sent", F.lit(True))
-        decided = self._decide(batch.dropna(subset="user_id"), label)
-        self.log.append(decided.unionByName(anonymous, allowMissingColumns=True), label)
+        alerts = batch.dropna(subset="user_id")
+        with cached(self._last_sent.lookup(alerts.select("user_id"), before=label)) as earlier:
+            decided = self._decide(alerts, earlier)
+            self.log.append(decided.unionByName(anonymous, allowMissingColumns=True), label)
         sent = self.log.written(label).filter(F.col("sent") & F.col("user_id").isNotNull())
         self._last_sent.append(last_per_key(sent, ["user_id"], "arrival_no"), label)
 
-    def _decide(self, alerts: DataFrame, label: str) -> DataFrame:
+    def _decide(self, alerts: DataFrame, earlier: DataFrame) -> DataFrame:
         """Each user's last sent alert is put ahead of the new ones, where it passes again."""
-        earlier = self._last_sent.lookup(alerts.select("user_id"), before=label)
         timeline = slice_groups(
             alerts.withColumn("is_new", F.lit(True))
-            .unionByName(earlier, allowMissingColumns=True)
+            .unionByName(earlier.withColumn("arrival_no", F.lit(_FIRST)), allowMissingColumns=True)
             .withColumn("micros", F.unix_micros("received_at")),
             ["user_id"],
             ["arrival_no"],
         )
-        passed = throttle(timeline, "user_id", "arrival_no", "micros", self._pause)
+        passed = materialize(throttle(timeline, "user_id", "arrival_no", "micros", self._pause))
         sent = F.col("passed").isNotNull()
-        marked = timeline.join(
-            passed.select("arrival_no", F.lit(True).alias("passed")), "arrival_no", "left"
-        )
+        marked = timeline.join(passed.withColumn("passed", F.lit(True)), passed.columns, "left")
         cover = highest(F.when(sent, F.struct("arrival_no", "transaction_id")))
         return (
             accumulate(marked, ["user_id"], ["arrival_no"], cover=cover)
@@ -84,4 +88,4 @@ def stream_alert_cooldown(
     """Every suspicious record, sent or held back by the ten-minute pause of its user."""
     job = AlertCooldown(spark, new_folder(spark, "cooldown"))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.log.read().drop("arrival_no")
+    return job.findings()

@@ -10,7 +10,7 @@ from paysieve.schemas import DATE, INT, LONG, MONEY_TOTAL, STRING, schema
 from paysieve.session import cached, new_folder
 from paysieve.sources.datasets import RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 DEFAULT_DAILY_LIMIT = 100_000
@@ -22,7 +22,7 @@ SPEND_ALERT = schema(
 )
 
 
-class DailySpendAlerts(StreamJob):
+class DailySpendAlerts(TableJob):
     """Adds up each user's home-currency payments per UTC day, in the order of their arrival.
 
     The record that takes a day above ``limit`` is alerted. Late records count for their own day.
@@ -30,12 +30,16 @@ class DailySpendAlerts(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, limit: float = DEFAULT_DAILY_LIMIT) -> None:
+    def __init__(self, spark: SparkSession, folder: str, limit: float = DEFAULT_DAILY_LIMIT):
         super().__init__(spark, folder)
         self.alerts = self.table("alerts", SPEND_ALERT)
         self._days = self.table("days", _SPENDING, key=_USER_DAY.names, cluster_by="event_date")
         self._limit = exact(limit)
 
+    def findings(self) -> DataFrame:
+        """An alert for each user and day above the limit."""
+        return self.alerts.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         amount, stamp = F.col("amount"), F.col("timestamp")
         counts = (home_amount() > 0) & is_storable(amount) & is_plausible(stamp)
@@ -43,7 +47,8 @@ class DailySpendAlerts(StreamJob):
             {"event_date": utc_date(event_time(stamp)), "spent": to_cents(amount)}
         )
         columns = [*_USER_DAY.names, "arrival_no", "spent"]
-        return first_arrivals(spending, "arrival_no", columns, counts & F.col("user_id").isNotNull())
+        wanted = counts & F.col("user_id").isNotNull()
+        return first_arrivals(spending, "arrival_no", columns, wanted)
 
     def write(self, batch: DataFrame, label: str) -> None:
         day = _USER_DAY.names
@@ -60,9 +65,10 @@ class DailySpendAlerts(StreamJob):
             )
             after = F.col("running_total")
             crosses = (after > self._limit) & (after - F.col("spent") <= self._limit)
-            self.alerts.append(running.filter(crosses & F.col("arrival_no").isNotNull()), label)
+            alerts = running.filter(crosses & F.col("arrival_no").isNotNull())
             totals = [F.sum(name).alias(name) for name in ("spent", "payments")]
-            self._days.append(spending.groupBy(*day).agg(*totals), label)
+            days = spending.groupBy(*day).agg(*totals)
+            self.append_all({self.alerts: alerts, self._days: days}, label)
 
 
 def stream_daily_spend_alerts(
@@ -74,4 +80,4 @@ def stream_daily_spend_alerts(
     """For each user and day above the limit, the record that took it there."""
     job = DailySpendAlerts(spark, new_folder(spark, "daily_spend"), limit)
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.alerts.read()
+    return job.findings()

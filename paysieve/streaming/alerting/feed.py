@@ -14,7 +14,7 @@ from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_POLICY, DEFAULT_THRESHOLD, AlertPolicy
 from paysieve.sources.datasets import MESSAGES
 from paysieve.streaming.first_arrivals import first_arrivals
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import AppendJob, TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 ALERT = schema(
@@ -37,7 +37,7 @@ UNSEEN = schema(
 )
 
 
-class AlertFeed(StreamJob):
+class AlertFeed(TableJob):
     """Alerts each id of a stream of raw messages once, at its first dated suspicious message.
 
     Unlike the monitor's checks it has no cap, makes no repeats and misses no late payment.
@@ -57,6 +57,10 @@ class AlertFeed(StreamJob):
         self._threshold = threshold
         self._channel = channel
 
+    def findings(self) -> DataFrame:
+        """The alert log."""
+        return self.alerts.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         suspicious = alertable(screen_messages(stream, self._threshold))
         details = [name for name in ALERT_DETAILS if name != "transaction_id"]
@@ -78,15 +82,16 @@ def stream_alert_feed(
     """The alert log after all messages: every suspicious payment exactly once."""
     feed = AlertFeed(spark, new_folder(spark, "alert_feed"), threshold)
     replay(feed, MESSAGES.read(spark, data_dir), "msg_offset", batches=batches)
-    return feed.alerts.read()
+    return feed.findings()
 
 
-class LateSuspicious(StreamJob):
+class LateSuspicious(AppendJob):
     """Collects screened suspicious messages that are undated or arrive past the look-back."""
 
+    shape = UNSEEN
+
     def __init__(self, spark: SparkSession, folder: str, policy: AlertPolicy = DEFAULT_POLICY):
         super().__init__(spark, folder)
-        self.for_review = self.table("for_review", UNSEEN)
         self._lookback = policy.lookback_seconds * MICROS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -102,9 +107,6 @@ class LateSuspicious(StreamJob):
             floor_div(delay, MICROS).alias("late_seconds"),
         )
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        self.for_review.append(batch, label)
-
 
 def stream_late_suspicious(
     spark: SparkSession,
@@ -116,4 +118,4 @@ def stream_late_suspicious(
     job = LateSuspicious(spark, new_folder(spark, "late_suspicious"), policy)
     screen = partial(screen_messages, threshold=policy.threshold)
     replay(job, MESSAGES.read(spark, data_dir), "msg_offset", screen, batches)
-    return job.for_review.read()
+    return job.findings()

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.alerts import alert_payloads
+from paysieve.operators.alerts import alert_payloads, is_open
 from paysieve.plans.alerts.delivery import AlertChannel
 from paysieve.plans.alerts.monitor import PollLog
 from paysieve.schemas import LONG, schema
 from paysieve.settings import AlertPolicy
 from paysieve.sources.stores import IndexStore
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 
 
 def clock(spark: SparkSession) -> DataFrame:
@@ -18,7 +18,7 @@ def clock(spark: SparkSession) -> DataFrame:
     return ticks.load().select(F.current_timestamp().alias("now"))
 
 
-class AlertMonitor(StreamJob):
+class AlertMonitor(TableJob):
     """At each tick of a ``clock``, runs the alert checks that are due and sends their alerts.
 
     Checks that fell due while the monitor was stopped or busy are made up for.
@@ -44,8 +44,8 @@ class AlertMonitor(StreamJob):
         checked = self._checked.read(before=label).first()
         after = checked.until_second if checked else now - self.log.policy.interval_seconds
         until = F.lit(max(now, after))
-        alerts = self.log.run_checks(
-            self._index.read(), label, F.timestamp_seconds(until), F.timestamp_seconds(F.lit(after))
-        )
+        start, end = F.timestamp_seconds(F.lit(after)), F.timestamp_seconds(until)
+        documents = self._index.search(is_open(start, self.log.policy))
+        alerts = self.log.run_checks(documents, label, end, start)
         self._channel.send(alert_payloads(alerts, self.log.policy.threshold), label)
         self._checked.replace(self.spark.range(1).select(until.alias("until_second")), label)

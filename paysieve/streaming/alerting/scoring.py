@@ -10,7 +10,7 @@ from paysieve.schemas import BOOLEAN, DOUBLE, STRING, schema
 from paysieve.session import new_folder
 from paysieve.sources.datasets import HISTORY, INDEX, REVIEWS
 from paysieve.sources.folders import Folder
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 SCORE = schema(transaction_id=STRING, is_suspicious_rule=BOOLEAN, score=DOUBLE)
@@ -18,7 +18,7 @@ SCORE = schema(transaction_id=STRING, is_suspicious_rule=BOOLEAN, score=DOUBLE)
 _MODEL_NOTE = "model_folder"
 
 
-class ModelScores(StreamJob):
+class ModelScores(TableJob):
     """Appends each payment's fraud score, beside the rule's flag, to ``scores``.
 
     The job refuses to resume with another model, so all scores of one table are comparable.
@@ -34,6 +34,10 @@ class ModelScores(StreamJob):
         if (first := notes.read_text(_MODEL_NOTE)) != model.folder:
             raise ValueError(f"{folder} holds the scores of the model in {first}")
 
+    def findings(self) -> DataFrame:
+        """The scores so far."""
+        return self.scores.read()
+
     def write(self, batch: DataFrame, label: str) -> None:
         self.scores.append(self._model.score(batch), label)
 
@@ -46,4 +50,4 @@ def stream_model_scores(
     history, reviews = HISTORY.read(spark, data_dir), REVIEWS.read(spark, data_dir)
     job = ModelScores(spark, folder, FraudModel.train(history, reviews, cut, f"{folder}/model"))
     replay(job, INDEX.read(spark, data_dir), F.unix_micros("indexed_at"), batches=batches)
-    return job.scores.read()
+    return job.findings()

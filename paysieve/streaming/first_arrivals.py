@@ -20,7 +20,8 @@ def first_arrivals(
     is_new = F.min("batch_time") == F.max("batch_time")
     return (
         stream.filter(F.col("transaction_id").isNotNull())
-        .select("transaction_id", position, row.alias("row"), F.now().alias("batch_time"))
+        .select("transaction_id", position, row.alias("row"))
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("transaction_id")
         .agg(F.when(is_new, F.min_by("row", position)).alias("row"))
         .filter(F.col("row").isNotNull())

@@ -2,16 +2,17 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from paysieve.session import STATE_ON_DISK, cached, configured
+from paysieve.session import STATE_ON_DISK, cached, concurrently, configured
 from paysieve.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -20,12 +21,7 @@ _WATCH_SECONDS = 0.5
 
 
 class StreamJob(ABC):
-    """A streaming query with its progress and its tables in ``folder``.
-
-    An error in ``write`` stops the query, and the next start runs the same batch again under the
-    same label. A job that labels its writes and reads its tables ``before`` that label therefore
-    neither loses nor doubles anything.
-    """
+    """A streaming query with its progress and its outputs in ``folder``."""
 
     output_mode = "append"
     interval_seconds = 0.0
@@ -35,34 +31,69 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that Spark runs incrementally, ahead of ``write``."""
+        """The work that Spark runs incrementally, ahead of the sink."""
         return stream
 
     @abstractmethod
-    def write(self, batch: DataFrame, label: str) -> None:
-        """Store the outcome of one micro-batch, which is cached and not empty."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the prepared rows go."""
 
-    def table(self, name: str, schema: StructType, **layout: Any) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", schema, **layout)
+    def findings(self) -> DataFrame:
+        """What the job has found so far, for jobs that keep a result of their own."""
+        raise NotImplementedError(f"{type(self).__name__} keeps no result of its own")
 
     def start(self, stream: DataFrame, catch_up: bool = False) -> StreamingQuery:
         """Start or resume. With ``catch_up`` the query ends once it has read all there is."""
+        interval = f"{int(self.interval_seconds * 1000)} milliseconds"
         writer = (
-            self.prepare(stream)
-            .writeStream.queryName(self.folder)
+            self.sink(self.prepare(stream).writeStream)
+            .queryName(self.folder)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self._run_batch)
+            .trigger(**{"availableNow": True} if catch_up else {"processingTime": interval})
         )
-        if catch_up:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds")
         session = stream.sparkSession
         state = {key: session.conf.get(key, None) or value for key, value in STATE_ON_DISK.items()}
         with configured(session, state):
             return writer.start()
 
+
+class AppendJob(StreamJob):
+    """Appends the prepared rows, which have ``shape``, through Spark's exactly-once file sink."""
+
+    shape: StructType
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", f"{self.folder}/rows")
+
+    def findings(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self.spark.read.schema(self.shape).parquet(f"{self.folder}/rows")
+
+
+class TableJob(StreamJob):
+    """Hands each micro-batch to ``write``, for work that joins it or feeds several tables.
+
+    An error in ``write`` stops the query, and the next start runs the same batch again under the
+    same label. A job that labels its writes and reads its tables ``before`` that label therefore
+    neither loses nor doubles anything.
+    """
+
+    @abstractmethod
+    def write(self, batch: DataFrame, label: str) -> None:
+        """Store the outcome of one micro-batch, which is cached and not empty."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._run_batch)
+
+    def table(self, name: str, shape: StructType, **layout: Any) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", shape, **layout)
+
+    def append_all(self, additions: Mapping[Table, DataFrame], label: str) -> None:
+        """Append to several tables side by side."""
+        writes = [partial(table.append, rows, label) for table, rows in additions.items()]
+        concurrently(self.spark, *writes)
+
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start over when progress is lost; the query's id then changes too.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -92,7 +123,9 @@ def running(
         yield queries
 
 
-def await_all(queries: Sequence[StreamingQuery], meanwhile: Callable[[], None] | None = None) -> None:
+def await_all(
+    queries: Sequence[StreamingQuery], meanwhile: Callable[[], None] | None = None
+) -> None:
     """Wait for all queries to end; raises the error of any that fails as soon as it does."""
     while queries := [query for query in queries if not query.awaitTermination(_WATCH_SECONDS)]:
         if meanwhile:

@@ -1,6 +1,6 @@
 """Running streaming jobs over stored rows, to try a job or new settings on past traffic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -27,25 +27,26 @@ def consecutive_parts(rows: DataFrame, position: Column | str, count: int) -> li
 
 
 def replay(
-    job: StreamJob,
+    jobs: StreamJob | Sequence[StreamJob],
     rows: DataFrame,
     position: Column | str,
     through: Callable[[DataFrame], DataFrame] | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> None:
-    """Stream all ``rows`` to ``job`` in the order of ``position``, optionally ``through`` a step.
+    """Stream all ``rows`` to ``jobs`` in the order of ``position``, optionally ``through`` a step.
 
     The files of a table are in no order, so its rows are published to a topic part by part. The
-    job is started for each part and stops after it, so a replay also exercises its restarts.
+    jobs are started for each part and stop after it, so a replay also exercises their restarts.
     """
-    topic = FolderTopic(job.spark, new_folder(job.spark, "replay"), rows.schema)
+    spark = rows.sparkSession
+    topic = FolderTopic(spark, new_folder(spark, "replay"), rows.schema)
     stream = topic.stream().transform(through) if through else topic.stream()
     for part in consecutive_parts(rows, position, batches):
         topic.publish(part)
-        catch_up(job, stream)
+        catch_up(jobs, stream)
 
 
-def catch_up(job: StreamJob, stream: DataFrame) -> None:
-    """Run ``job`` until it has read all that ``stream`` holds."""
-    with running([job], stream, catch_up=True) as queries:
+def catch_up(jobs: StreamJob | Sequence[StreamJob], stream: DataFrame) -> None:
+    """Run one or several jobs until they have read all that ``stream`` holds."""
+    with running([jobs] if isinstance(jobs, StreamJob) else jobs, stream, catch_up=True) as queries:
         await_all(queries)

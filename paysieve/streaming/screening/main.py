@@ -11,7 +11,13 @@ from paysieve.operators.screening import screen_messages
 from paysieve.settings import Settings
 from paysieve.sources.stores import open_history, open_index, open_topic
 from paysieve.streaming.job import StreamJob, await_all, running
-from paysieve.streaming.screening.outputs import DatabaseLoad, DebugLog, HistoryLoad, IndexLoad
+from paysieve.streaming.screening.outputs import (
+    ConsoleLog,
+    DatabaseLoad,
+    DebugLog,
+    HistoryLoad,
+    IndexLoad,
+)
 from paysieve.streaming.screening.progress import ProgressLog, observed
 
 _PROGRESS_SECONDS = 15
@@ -39,8 +45,10 @@ class Screening:
             "index": IndexLoad(spark, f"{folder}/index", self.index),
             "history": load(spark, f"{folder}/history", self.history, settings.history_interval),
         }
-        if settings.debug or settings.console_rows:
-            self.outputs["debug"] = DebugLog(spark, f"{folder}/debug", settings.console_rows)
+        if settings.debug:
+            self.outputs["debug"] = DebugLog(spark, f"{folder}/debug")
+        if settings.console_rows:
+            self.outputs["console"] = ConsoleLog(spark, f"{folder}/console", settings.console_rows)
 
     def started(self, catch_up: bool = False) -> AbstractContextManager[list[StreamingQuery]]:
         """A block during which the outputs run in the background."""

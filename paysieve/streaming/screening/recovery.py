@@ -1,5 +1,7 @@
 """A drill that shows, on a cluster's own storage, that the history load survives a failed write."""
 
+from collections.abc import Mapping
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from paysieve.operators.screening import screen_messages
 from paysieve.session import new_folder
 from paysieve.sources.datasets import HISTORY, MESSAGES
 from paysieve.sources.stores import history_table
+from paysieve.sources.tables import Table
 from paysieve.sources.topics import FolderTopic
 from paysieve.streaming.replay import catch_up, consecutive_parts
 from paysieve.streaming.screening.outputs import HistoryLoad
@@ -19,7 +22,9 @@ _FAULT = "write broken off by the recovery drill"
 class _BreakingLoad(HistoryLoad):
     """Fails at the worst moment: history and quarantine are written, the outcomes are not."""
 
-    def account(self, outcomes: DataFrame, label: str) -> None:
+    def append_all(self, additions: Mapping[Table, DataFrame], label: str) -> None:
+        for table in additions.keys() & {self.history, self.quarantine}:
+            table.append(additions[table], label)
         raise OSError(_FAULT)
 
 

@@ -10,7 +10,7 @@ from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 BURST = schema(user_id=INT, first_ms=LONG, last_ms=LONG, payment_count=LONG, suspicious_count=LONG)
@@ -20,7 +20,7 @@ _OVERNIGHT = -1
 _KEY = ["user_id", "day", "first_ms"]
 
 
-class UserBursts(StreamJob):
+class UserBursts(TableJob):
     """Keeps the runs of a user's payments that lie at most ``gap_ms`` apart in event time.
 
     A late payment may join two bursts at any time, which rules out Spark's session windows: they
@@ -42,7 +42,7 @@ class UserBursts(StreamJob):
         self._gap_ms = gap_ms
         self._threshold = threshold
 
-    def bursts(self, least_payments: int = 3) -> DataFrame:
+    def findings(self, least_payments: int = 3) -> DataFrame:
         """The bursts as they stand now."""
         large_enough = F.col("payment_count") >= max(least_payments, 1)
         return self._bursts.read().filter(large_enough).select(*BURST.names)
@@ -100,4 +100,4 @@ def stream_user_bursts(
     """The runs of three or more payments of one user, each within a minute of the one before."""
     job = UserBursts(spark, new_folder(spark, "bursts"))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.bursts()
+    return job.findings()

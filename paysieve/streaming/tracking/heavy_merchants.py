@@ -14,15 +14,15 @@ from paysieve.schemas import INT, LONG, schema
 from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import RECORDS
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 _COUNTER = schema(estimated_count=LONG, merchant_id=INT)
 _SUMMARY = schema(suspicious_total=LONG, counters=ArrayType(_COUNTER))
 
 
-class HeavyMerchants(StreamJob):
-    """Finds every merchant with ``share`` of the suspicious records, and none with under half that."""
+class HeavyMerchants(TableJob):
+    """Finds all merchants with ``share`` of the suspicious records, and none under half that."""
 
     def __init__(
         self,
@@ -37,7 +37,7 @@ class HeavyMerchants(StreamJob):
         self._counters = math.ceil(4 / share)
         self._threshold = threshold
 
-    def merchants(self) -> DataFrame:
+    def findings(self) -> DataFrame:
         """The heavy merchants so far, with their estimated counts and the exact total."""
         return (
             self.summary.read()
@@ -77,4 +77,4 @@ def approx_heavy_merchants(
     """The merchants that take one percent or more of the suspicious records."""
     job = HeavyMerchants(spark, new_folder(spark, "heavy_merchants"))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.merchants()
+    return job.findings()

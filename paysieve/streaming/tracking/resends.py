@@ -8,7 +8,7 @@ from paysieve.operators.ordered import accumulate, previous_row, slice_groups, t
 from paysieve.schemas import LONG, PAYMENT_CONTENT, RECORD, schema
 from paysieve.session import cached, new_folder
 from paysieve.sources.datasets import RECORDS
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 VERSIONED_RECORD = schema(RECORD, version=LONG)
@@ -16,7 +16,7 @@ VERSIONED_RECORD = schema(RECORD, version=LONG)
 _ID, _ORDER = ["transaction_id"], ["arrival_no"]
 
 
-class ResendFilter(StreamJob):
+class ResendFilter(TableJob):
     """Passes a record unless it equals the one before it with the same id, however long ago.
 
     ``version`` counts an id's passed records. Records without an id all pass, as version 1.
@@ -25,22 +25,27 @@ class ResendFilter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.passed = self.table("passed", VERSIONED_RECORD)
-        self._latest = self.table("latest", VERSIONED_RECORD, key=_ID)
+
+    def findings(self) -> DataFrame:
+        """The records that passed, with their versions."""
+        return self.passed.read().drop("received_at")
 
     def write(self, batch: DataFrame, label: str) -> None:
         named = batch.dropna(subset=_ID)
         nameless = batch.filter(F.col("transaction_id").isNull()).withColumn("version", F.lit(1))
-        with cached(self._latest.lookup(named.select(*_ID), before=label)) as earlier:
+        versions = self.passed.lookup(named.select(*_ID), before=label)
+        with cached(last_per_key(versions, _ID, "version")) as earlier:
             self.passed.append(_new_versions(named, earlier).unionByName(nameless), label)
-        passed = self.passed.written(label).dropna(subset=_ID)
-        self._latest.append(last_per_key(passed, _ID, "arrival_no"), label)
 
 
 def _new_versions(records: DataFrame, earlier: DataFrame) -> DataFrame:
     """The ``records`` that differ from their predecessor, numbered on from ``earlier``."""
-    timeline = slice_groups(records.unionByName(earlier, allowMissingColumns=True), _ID, _ORDER)
+    # Without its arrival number, an earlier version comes first in its id's order.
+    both = records.unionByName(earlier.drop(*_ORDER), allowMissingColumns=True)
+    timeline = slice_groups(both, _ID, _ORDER)
     content = F.struct(*PAYMENT_CONTENT)
-    paired = accumulate(timeline, _ID, _ORDER, before=previous_row(_ORDER, content.alias("content")))
+    before = previous_row(_ORDER, content.alias("content"))
+    paired = accumulate(timeline, _ID, _ORDER, before=before)
     changes = paired.filter(~content.eqNullSafe(F.col("before.content")))
     return (
         accumulate(changes, _ID, _ORDER, number=total(F.coalesce("version", F.lit(1))))
@@ -55,4 +60,4 @@ def stream_drop_resends(
     """The records that are left when unchanged resends are dropped, each with its version."""
     job = ResendFilter(spark, new_folder(spark, "resends"))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.passed.read().drop("received_at")
+    return job.findings()

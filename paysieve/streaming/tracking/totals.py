@@ -10,7 +10,7 @@ from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_POLICY, DEFAULT_THRESHOLD, AlertPolicy
 from paysieve.sources.datasets import RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
-from paysieve.streaming.job import StreamJob
+from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 MINUTE_TOTAL = schema(
@@ -25,7 +25,7 @@ WINDOW_COUNT = schema(
 )
 
 
-class MinuteTotals(StreamJob):
+class MinuteTotals(TableJob):
     """Keeps ``totals`` per minute of event time and currency.
 
     A record counts if it is stamped at most ``late_seconds`` before and ``early_seconds`` after
@@ -50,6 +50,10 @@ class MinuteTotals(StreamJob):
         self._late, self._early, self._disorder = late_seconds, early_seconds, disorder_seconds
         self._threshold = threshold
 
+    def findings(self) -> DataFrame:
+        """The totals as they stand now."""
+        return self.totals.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         earliest = ceil_div(F.unix_micros("received_at"), MICROS // MILLIS) - self._late * MILLIS
         latest = F.unix_millis("received_at") + self._early * MILLIS
@@ -79,10 +83,10 @@ def stream_minute_totals(
     """Per-minute totals of the records that are at most ten minutes late and one minute early."""
     job = MinuteTotals(spark, new_folder(spark, "minute_totals"))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.totals.read()
+    return job.findings()
 
 
-class SuspiciousWindows(StreamJob):
+class SuspiciousWindows(TableJob):
     """Counts suspicious payments in ``windows`` that slide like the alert checks' look-back.
 
     ``over_cap`` is how many of them the limit of one check would hide. Late payments count too.
@@ -95,6 +99,10 @@ class SuspiciousWindows(StreamJob):
         self.windows = self.table("windows", WINDOW_COUNT, key=["window_start"])
         self._policy = policy
 
+    def findings(self) -> DataFrame:
+        """The windows as they stand now."""
+        return self.windows.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         wanted = (F.col("amount") > self._policy.threshold) & is_plausible(F.col("timestamp"))
         return first_arrivals(stream, "arrival_no", ["timestamp"], wanted)
@@ -124,4 +132,4 @@ def stream_suspicious_sliding_counts(
     """Suspicious payments per sliding minute, showing when the cap of 20 alerts would hide some."""
     job = SuspiciousWindows(spark, new_folder(spark, "suspicious_windows"))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
-    return job.windows.read()
+    return job.findings()

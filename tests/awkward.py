@@ -26,6 +26,8 @@ _ODD_AMOUNTS = [
     *[None, NAN, INFINITY, -INFINITY, 0.0, -0.0, -5.005, 0.004, 10.125, 1.005, 100.0, 100.01],
     *[30000.0, 30000.004, 19999999.99, 2.82879384806159e17, 9.99e17, 1e18, -1e18, 1e300],
 ]
+_ODD_USERS = [None, -(2**31), 2**31 - 1]
+_ODD_TIMES = [None, datetime(1969, 12, 31, 23, 59, 59, 0, UTC)]
 _AMOUNTS = [50.0, 9000.0, 15000.0, 15000.0, 29999.99, 31000.0, 45000.5, 400000.0]
 _ODD_STAMPS = [0, -1, -1500, 1999, 2**63 - 1, -(2**63), 253402300799999, 253402300800000]
 _ODD_STAMPS += [253370764799999, 253370764800000, -62135596800000, -12219724800000, 1730613600000]
@@ -48,13 +50,14 @@ class _Dice(random.Random):
         return MIDNIGHT + timedelta(seconds=delay, milliseconds=offset, microseconds=micros)
 
     def payment_id(self, pool: int) -> str | None:
-        return self.mostly(self.mostly(f"id{self.randrange(pool)}", ["hot"], 0.3), [*_ODD_IDS, None])
+        usual = self.mostly(f"id{self.randrange(pool)}", ["hot"], 0.3)
+        return self.mostly(usual, [*_ODD_IDS, None])
 
     def payment(self) -> tuple[dict, datetime]:
         stamp = MIDNIGHT_MS + self.offset_ms()
         fields = {
             "transaction_id": self.payment_id(1500),
-            "user_id": self.mostly(self.choice([1, 1, 1, *range(2, 9)]), [None, -(2**31), 2**31 - 1]),
+            "user_id": self.mostly(self.choice([1, 1, 1, *range(2, 9)]), _ODD_USERS),
             "amount": self.mostly(self.choice(_AMOUNTS), _ODD_AMOUNTS, 0.2),
             "currency": self.choice(_CURRENCIES),
             "timestamp": self.mostly(stamp, [*_ODD_STAMPS, None]),
@@ -108,7 +111,7 @@ def _stored(dice: _Dice, count: int) -> list[dict]:
                 "amount": round(Decimal(repr(amount if amount and abs(amount) < 1e18 else 0)), 2),
                 "currency": fields["currency"] or "",
                 "timestamp": stamp,
-                "datetime": dice.mostly(happened, [None, datetime(1969, 12, 31, 23, 59, 59, 0, UTC)]),
+                "datetime": dice.mostly(happened, _ODD_TIMES),
                 "is_suspicious_rule": dice.choice([True, True, False, None]),
                 "created_at": dice.mostly(written, [None]),
                 "indexed_at": dice.mostly(written, [written - timedelta(hours=30)], 0.02),

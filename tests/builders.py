@@ -34,9 +34,10 @@ def records(spark: SparkSession, *payments: dict, first: int = 0) -> DataFrame:
 def messages(spark: SparkSession, *values: dict | str | bytes | None, first: int = 0) -> DataFrame:
     """Messages a second apart; a payment is sent as JSON and text as UTF-8."""
     texts = [json.dumps(value) if isinstance(value, dict) else value for value in values]
+    encoded = [text.encode() if isinstance(text, str) else text for text in texts]
     rows = [
-        (offset, MIDNIGHT + timedelta(seconds=offset), text.encode() if isinstance(text, str) else text)
-        for offset, text in enumerate(texts, first)
+        (offset, MIDNIGHT + timedelta(seconds=offset), value)
+        for offset, value in enumerate(encoded, first)
     ]
     return spark.createDataFrame(rows, MESSAGE)
 

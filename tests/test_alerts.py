@@ -4,13 +4,12 @@ import json
 import struct
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators.alerts import alert_payloads, recent_alerts
 from paysieve.operators.screening import enrich
 from paysieve.operators.storing import index_documents
-from paysieve.plans.alerts.delivery import AlertChannel, alert_webhook_delivery
+from paysieve.plans.alerts.delivery import AlertChannel, alert_webhook_delivery, resend
 from paysieve.plans.alerts.monitor import recent_alert_response
 from paysieve.settings import AlertPolicy
 from paysieve.sources.stores import index_table
@@ -124,3 +123,21 @@ def test_the_receiver_gets_json_and_its_error_is_logged(spark, folder):
     assert values_of(channel.deliveries.read(), "status_code", "error_text") == [
         (None, "TimeoutError: application/json for a")
     ]
+
+
+def test_only_alerts_that_never_arrived_are_sent_again(spark, folder):
+    def only_a(body, headers):
+        return 200 if json.loads(body)["transaction_id"] == "a" else 503
+
+    first = AlertChannel(spark, folder, only_a)
+    first.send(alert_payloads(documents(spark, *map(flagged, "abc")), 30000.0))
+    index = documents(spark, flagged("a"), flagged("b"), payment("c"))
+    again = AlertChannel(spark, folder, lambda body, headers: 200)
+    for _ in range(2):
+        resend(again, again.deliveries.read(), index)
+    assert values_of(again.deliveries.read(), "transaction_id", "status_code") == [
+        ("a", 200),
+        ("b", 200),
+        ("b", 503),
+        ("c", 503),
+    ]

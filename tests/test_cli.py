@@ -48,6 +48,10 @@ def test_a_deployment_from_setup_to_report(spark, folder, command):
         unsent = Table(spark, f"{folder}/home/{job.replace('-', '_')}/unsent", REQUEST)
         assert values_of(unsent.read(), "transaction_id") == ["large"]
 
+    command("resend")
+    command("watch", "resends", "--catch-up")
+    assert "dollars" in command("findings", "resends")
+
     command("setup", "--reset-index")
     assert "|index|0|" in command("status").replace(" ", "")
     assert command("reflag", "--threshold", "100") == "1 flags changed\n"

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from paysieve.operators.screening import encode_messages, enrich
@@ -25,6 +26,7 @@ SETTINGS = Settings(
     home="unused",
     kafka_servers="broker.invalid:9092",
     topic_partitions=4,
+    batch_messages=1000,
     search_nodes="http://search.invalid:9200",
 )
 KAFKA_RECORD = "partition int, offset long, timestamp timestamp, value binary"
@@ -72,6 +74,8 @@ def test_kafka_positions_are_unique_and_rise_within_a_partition(spark, connector
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "transactions",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": 1000,
+        "maxRecordsPerPartition": 500_000,
     }
 
 
@@ -103,7 +107,7 @@ def test_search_documents_are_keyed_by_id_and_read_back(spark, connector):
     assert connector.options["es.mapping.id"] == "transaction_id"
     assert connector.options["es.resource"] == "transactions_index"
     assert "@timestamp" in connector.rows.columns
-    assert index.read().filter("at_timestamp = datetime").count() == 1
+    assert index.search(F.col("at_timestamp") == F.col("datetime")).count() == 1
 
 
 def test_the_search_index_is_created_only_if_absent(spark, web):

@@ -80,7 +80,8 @@ def assert_heavy_merchants(found, counts):
     whole = sum(counts.values())
     estimates = {row.merchant_id: row.estimated_count for row in found}
     assert all(row.suspicious_total == whole for row in found)
-    assert {merchant for merchant, count in counts.items() if count >= whole / 100} <= set(estimates)
+    heavy = {merchant for merchant, count in counts.items() if count >= whole / 100}
+    assert heavy <= set(estimates)
     for merchant, estimate in estimates.items():
         assert counts[merchant] >= whole / 200 >= abs(estimate - counts[merchant])
 
@@ -101,5 +102,5 @@ def test_an_early_heavy_merchant_outlasts_a_crowd_in_bounded_state(spark, folder
     job = HeavyMerchants(spark, folder)
     replay(job, stream, "id", batches=4)
     counts = dict(values_of(stream.groupBy("merchant_id").count(), "merchant_id", "count"))
-    assert_heavy_merchants(job.merchants().collect(), counts)
+    assert_heavy_merchants(job.findings().collect(), counts)
     assert len(job.summary.read().first().counters) <= 400 < len(counts)

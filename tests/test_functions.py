@@ -49,7 +49,8 @@ def test_event_time_is_cut_toward_zero_in_any_zone(spark, zone):
 def test_integer_division_holds_to_the_ends_of_the_range(spark):
     numbers = [-(2**63), -61, -60, -1, 0, 1, 60, 61, 2**63 - 1]
     assert mapped(spark, lambda n: floor_div(n, 60), "long", numbers) == [n // 60 for n in numbers]
-    assert mapped(spark, lambda n: ceil_div(n, 60), "long", numbers) == [-(-n // 60) for n in numbers]
+    rounded_up = [-(-n // 60) for n in numbers]
+    assert mapped(spark, lambda n: ceil_div(n, 60), "long", numbers) == rounded_up
 
 
 def test_cents_come_from_the_shortest_decimal_form(spark):
@@ -58,7 +59,8 @@ def test_cents_come_from_the_shortest_decimal_form(spark):
     for _ in range(20_000):
         digits = f"{dice.uniform(-9.4, 9.4):.{dice.randrange(18)}f}"
         amounts.append(float(f"{digits}e{dice.randrange(-3, 18)}"))
-    expected = [Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in amounts]
+    cent = Decimal("0.01")
+    expected = [Decimal(repr(amount)).quantize(cent, ROUND_HALF_UP) for amount in amounts]
     assert mapped(spark, to_cents, "double", amounts) == expected
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators.components import connected_components
-from paysieve.operators.keys import top_per_key
+from paysieve.operators.keys import BROADCAST_KEYS, top_per_key, with_keys
 from paysieve.operators.ordered import (
     SLICE,
     Reach,
@@ -52,8 +52,8 @@ def test_accumulate_equals_a_walk_through_each_group(spark, dice, group):
         for place, (_, number, _) in enumerate(members):
             earlier = [value for value in values[:place] if value is not None]
             previous = members[place - 1][1] if place else None
-            whole = sum(filter(None, values))
-            expected.append((number, place + 1, sum(earlier), max(earlier, default=None), whole, previous))
+            peak, whole = max(earlier, default=None), sum(filter(None, values))
+            expected.append((number, place + 1, sum(earlier), peak, whole, previous))
 
     order = ["time", "number"]
     found = accumulate(
@@ -115,7 +115,9 @@ def test_top_per_tick_equals_ranking_every_tick(spark, dice):
     starts = [dice.randrange(-9000, 9000) for _ in range(60)]
     lengths = [-5, 0, 1, 2, 3, 7, 64, 1000, 4096, 13_000]
     rows = [(name, start, start + dice.choice(lengths) - 1) for name, start in enumerate(starts)]
-    present = by_group((tick, name) for name, first, last in rows for tick in range(first, last + 1))
+    present = by_group(
+        (tick, name) for name, first, last in rows for tick in range(first, last + 1)
+    )
     expected = [
         (tick, rank, name)
         for tick, names in present.items()
@@ -131,11 +133,24 @@ def test_top_per_key_thins_rows_ahead_of_the_shuffle(spark):
     assert "Partial" in plan_of(top_per_key(rows, ["key"], [F.asc("id")], 5, "rank"))
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("broadcast_keys", [3, BROADCAST_KEYS])
+def test_keys_are_found_exactly_and_broadcast_only_if_few(spark, broadcast_keys):
+    stored = spark.range(1000).withColumn("key", F.nullif(F.col("id") % 500, F.lit(9)))
+    wanted = spark.createDataFrame([(7,), (7,), (None,), (499,), (500,)], "key int")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = with_keys(stored, wanted, broadcast_keys)
+        assert ("BroadcastExchange" in plan_of(found)) == (wanted.count() <= broadcast_keys)
+        assert values_of(found, "id") == [7, 499, 507, 999]
+
+
+@pytest.mark.parametrize(("edges_per_batch", "batches_per_block"), [(1, 1), (7, 3), (10_000, 1)])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_batch, batches_per_block):
     chain = [(node, node + 1) for node in range(400)]
     star = [(1000, leaf) for leaf in range(1001, 1300)] * 2
     edges = spark.createDataFrame([*chain, *star, (-5, -5), (-7, -8)], "a long, b long")
-    found = by_group(values_of(connected_components(edges), "component", "node"))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": f"{edges_per_batch}"}):
+        labels = connected_components(edges, batches_per_block)
+    found = by_group(values_of(labels, "component", "node"))
     assert sorted([node for (node,) in members] for members in found.values()) == [
         [-8, -7],
         [-5],

@@ -59,7 +59,9 @@ def test_risk_spreads_as_it_would_by_hand(spark, export):
 
 
 @pytest.mark.parametrize(("size", "least_area"), [("sample", 0.65), ("large", 0.80)])
-def test_the_model_beats_the_amount_rule_on_later_payments(spark, request, folder, size, least_area):
+def test_the_model_beats_the_amount_rule_on_later_payments(
+    spark, request, folder, size, least_area
+):
     export = request.getfixturevalue(f"{size}_export")
     scored = train_fraud_model(spark, export, folder=folder)
     verdicts = pairs(
@@ -75,7 +77,9 @@ def test_the_model_beats_the_amount_rule_on_later_payments(spark, request, folde
 
 
 def test_scores_know_nothing_of_later_payments_and_reviews(spark, sample_export, tmp_path):
-    history, reviews = (pq.read_table(t.path(sample_export)).to_pylist() for t in (HISTORY, REVIEWS))
+    history, reviews = (
+        pq.read_table(dataset.path(sample_export)).to_pylist() for dataset in (HISTORY, REVIEWS)
+    )
     known_then = {
         HISTORY: [row for row in history if row["timestamp"] < CUT_MS + 2 * 86_400_000],
         REVIEWS: [row for row in reviews if row["reviewed_at"] < DEFAULT_CUT],

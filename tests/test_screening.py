@@ -36,10 +36,11 @@ def test_threshold_and_extra_rules_reach_every_output(spark, folder, capfd):
         payment("large", amount=100.01),
         payment("dollars", amount=1.0, currency="USD"),
     )
-    settings = Settings(home=folder, threshold=100.0, console_rows=5)
+    settings = Settings(home=folder, threshold=100.0, debug=True, console_rows=5)
     screening = run(spark, settings, arriving, [foreign_currency()])
-    for table in (screening.history, screening.index, screening.outputs["debug"].rows):
-        flagged = table.read().filter("is_suspicious_rule")
+    debug_log = screening.outputs["debug"].findings()
+    for rows in (screening.history.read(), screening.index.read(), debug_log):
+        flagged = rows.filter("is_suspicious_rule")
         assert values_of(flagged, "transaction_id") == ["dollars", "large"]
     assert long_name in capfd.readouterr().out
 

@@ -75,8 +75,8 @@ def test_reflagging_changes_only_flags_and_only_once(spark, awkward_export, hist
     history.adopt(HISTORY.path(awkward_export))
     assert reflag(history, 15000.0).count() > 0
     assert reflag(history, 15000.0).count() == 0
-    original = HISTORY.read(spark, awkward_export)
-    assert_same_rows(history.read(), original.withColumn("is_suspicious_rule", F.col("amount") > 15000))
+    original, flag = HISTORY.read(spark, awkward_export), F.col("amount") > 15000
+    assert_same_rows(history.read(), original.withColumn("is_suspicious_rule", flag))
 
 
 def test_backfill_follows_file_and_line_order_across_splits(spark, folder, history):

@@ -64,6 +64,27 @@ def test_the_newest_row_of_a_key_wins(spark, folder, pairs):
     assert contents(table.lookup(wanted, before="last")) == [("a", 2), ("c", 1)]
 
 
+def test_a_search_finds_only_the_newest_rows(spark, folder, pairs):
+    pairs(("a", 1), ("b", 1), ("c", 0)).write.parquet(f"{folder}/theirs")
+    table = Table(spark, f"{folder}/ours", PAIR, key=["name"]).adopt(f"{folder}/theirs")
+    table.append(pairs(("a", 0), ("d", 2), ("e", 2)))
+    table.append(pairs(("c", 2), ("d", 3), ("e", 0)))
+    number = F.col("number")
+    assert contents(table.search(number > 0)) == [("b", 1), ("c", 2), ("d", 3)]
+    assert contents(table.search(number == 2)) == [("c", 2)]
+    assert contents(table.search(number > 9)) == []
+
+
+def test_any_number_of_writes_is_one_scan_that_filters_reach(spark, folder, pairs):
+    table = Table(spark, folder, PAIR, key=["name"])
+    for number in range(5):
+        table.append(pairs((str(number % 2), number)))
+    plan = plan_of(table.read().filter(F.col("number") > 3))
+    # One scan for the rows, and one for the keys that replace some of them.
+    assert plan.count("ReadSchema") == 2
+    assert "GreaterThan(number,3)" in plan and "ReadSchema: struct<name:string,_write" in plan
+
+
 def test_a_lookup_reads_only_the_clusters_it_touches(spark, folder, pairs):
     table = Table(spark, folder, PAIR, cluster_by="number")
     table.append(pairs(("a", 1), ("a", 2), ("b", 2), ("a", 3)))
