@@ -154,7 +154,24 @@ def _list_jobs(arguments: Namespace) -> None:
 
 def _run(arguments: Namespace) -> None:
     """Run a job over an export of the tables."""
-    _put_out(catalog.jobs()[arguments.job](build_session(), arguments.data_dir), arguments)
+    job = catalog.jobs()[arguments.job]
+    parameters = dict(_parameter(job, assignment) for assignment in arguments.set)
+    _put_out(job(build_session(), arguments.data_dir, **parameters), arguments)
+
+
+def _parameter(job: Callable, assignment: str) -> tuple[str, object]:
+    """A ``name=value`` from the command line, in the type that ``job`` declares for the name."""
+    readers = {int: int, float: float, str | None: str}
+    readers |= {datetime: _instant, datetime | None: _instant}
+    settable = {
+        parameter.name: readers[parameter.annotation]
+        for parameter in inspect.signature(job).parameters.values()
+        if parameter.annotation in readers
+    }
+    name, _, text = assignment.partition("=")
+    if name not in settable:
+        raise SystemExit(f"{job.__name__} has no parameter {name!r}; it has {list(settable)}")
+    return name, settable[name](text)
 
 
 def _put_out(result: DataFrame, arguments: Namespace) -> None:
@@ -209,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, deployed=False)
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("data_dir")
+    run.add_argument("--set", action="append", default=[], help="a job's parameter, as name=value")
     for report in (run, findings):
         report.add_argument("--output", help="new folder for the result; else its start is printed")
     return parser

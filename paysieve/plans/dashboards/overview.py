@@ -1,6 +1,8 @@
 """The overview dashboard: volume and value by time, place and size, and active users."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import money_sum
@@ -104,17 +106,24 @@ def daily_user_sketches(history: DataFrame) -> DataFrame:
     )
 
 
+def users_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
+    """From ``daily_user_sketches``: estimated users from day ``first`` to ``last``, as one row."""
+    return sketches.filter(F.col("event_date").between(first, last)).agg(*_estimates())
+
+
+def _estimates(suffix: str = "") -> list[Column]:
+    return [
+        F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(sketch + suffix)
+        for sketch in ("users", "suspicious_users")
+    ]
+
+
 def active_users(sketches: DataFrame) -> DataFrame:
     """From ``daily_user_sketches``: estimated users of each day and of the week ending on it."""
     weeks = (
         sketches.withColumn("ahead", F.explode(F.lit(list(range(7)))))
         .groupBy(F.date_add("event_date", "ahead").alias("event_date"))
-        .agg(
-            *[
-                F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(f"{sketch}_week")
-                for sketch in ("users", "suspicious_users")
-            ]
-        )
+        .agg(*_estimates("_week"))
     )
     days = sketches.select(
         "event_date", "payment_count", F.hll_sketch_estimate("users").alias("users_day")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.faults import REASONS
 from paysieve.functions.times import HOUR, MICROS, MILLIS, MINUTE, floor_div, period_start, utc_date
 from paysieve.operators.alerts import alertable
+from paysieve.operators.joins import join_figures
 from paysieve.operators.ordered import Reach, accumulate, highest
 from paysieve.operators.quantiles import percentile_of, value_distribution
 from paysieve.operators.screening import screen_messages
@@ -95,16 +96,18 @@ def silences(messages: DataFrame, seconds: int = MINUTE) -> DataFrame:
     are put in order, and a catch-up reaches no further than into the following period.
     """
     span, moment = seconds * MICROS, F.unix_micros("broker_time")
-    arrivals = messages.select(moment.alias("moment"), floor_div(moment, span).alias("period"))
+    arrivals = messages.select(
+        "msg_offset", moment.alias("moment"), floor_div(moment, span).alias("period")
+    )
     ends = F.min("moment").alias("until"), F.max("moment").alias("last")
     periods = materialize(arrivals.groupBy("period").agg(*ends))
-    gaps = (
+    gaps = materialize(
         accumulate(periods, [], ["period"], since=highest("last", Reach.BEFORE))
         .filter(F.col("until") - F.col("since") > span)
         .select("since", "until", F.explode(F.array("period", F.col("period") + 1)).alias("period"))
     )
     return (
-        arrivals.join(gaps, "period")
+        join_figures(arrivals, gaps, ["period"])
         .filter(F.col("moment") < F.col("until") + span)
         .groupBy(
             F.timestamp_micros("since").alias("silent_from"),

@@ -24,18 +24,17 @@ RULES = {
 }
 
 
-def with_fired_rules(history: DataFrame) -> DataFrame:
-    """Add a never-null column for each of the ``RULES``: whether it flags the payment."""
+def fired_rules(history: DataFrame) -> DataFrame:
+    """Each payment that any of the ``RULES`` flags, with a column per rule: whether it does."""
     hits = [
         rule(history).select("transaction_id", F.lit(name).alias("rule"))
         for name, rule in RULES.items()
     ]
-    fired = (
+    return (
         reduce(DataFrame.union, hits)
         .groupBy("transaction_id")
         .agg(*[F.bool_or(F.col("rule") == name).alias(name) for name in RULES])
     )
-    return history.join(fired, "transaction_id", "left").fillna(False, list(RULES))
 
 
 def rule_quality(history: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -58,9 +57,10 @@ def rule_quality(history: DataFrame, reviews: DataFrame) -> DataFrame:
         )
 
     conditions = {name: F.col(name) for name in RULES} | {"any": F.greatest(*RULES)}
+    verdicts = final_verdicts(reviews).join(history, "transaction_id", "left_semi")
     return (
-        with_fired_rules(history)
-        .join(final_verdicts(reviews), "transaction_id", "left")
+        fired_rules(history)
+        .join(verdicts, "transaction_id", "full")
         .agg(F.array(*[quality(*rule) for rule in conditions.items()]).alias("rules"))
         .select(F.inline("rules"))
     )
@@ -74,19 +74,18 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def undecided_hits(history: DataFrame, reviews: DataFrame, least_rules: int) -> DataFrame:
     """The payments without a verdict that ``least_rules`` or more rules flag, naming those."""
     fired = F.array_compact(F.array(*[F.when(F.col(name), name) for name in RULES]))
-    return (
-        with_fired_rules(history)
+    undecided = (
+        fired_rules(history)
         .select(
             "transaction_id",
-            "user_id",
-            "amount",
-            "currency",
             F.size(fired).alias("rule_count"),
             F.array_join(fired, ",").alias("rules"),
         )
         .filter(F.col("rule_count") >= least_rules)
         .join(final_verdicts(reviews), "transaction_id", "left_anti")
     )
+    payments = history.select("transaction_id", "user_id", "amount", "currency")
+    return payments.join(undecided, "transaction_id")
 
 
 def review_queue(spark: SparkSession, data_dir: str, least_rules: int = 2) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import utc_date
 from paysieve.operators.alerts import latest_write, open_alerts
+from paysieve.operators.joins import join_figures
 from paysieve.operators.ordered import accumulate, row_count
-from paysieve.operators.salting import salted_join
 from paysieve.session import materialize
 from paysieve.settings import DEFAULT_POLICY, AlertPolicy
 from paysieve.sources.datasets import HISTORY, INDEX
@@ -80,7 +80,7 @@ def alerted_user_history(
     index: DataFrame, history: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Every payment of the users with open alerts; ``recency`` 1 is a user's newest."""
-    alerted = (
+    alerted = materialize(
         open_alerts(index, now, policy)
         .groupBy(F.col("user_id").try_cast("int").alias("user_id"))
         .agg(F.count("*").alias("open_alerts"))
@@ -88,7 +88,7 @@ def alerted_user_history(
     payments = history.select(
         "transaction_id", "user_id", "amount", "currency", "timestamp", "is_suspicious_rule"
     )
-    theirs = materialize(salted_join(payments, alerted, ["user_id"]))
+    theirs = materialize(join_figures(payments, alerted, ["user_id"]))
     # Unlike negation, the complement reverses the order of every 64-bit number.
     aged = theirs.withColumn("age", F.bitwise_not("timestamp"))
     ranked = accumulate(aged, ["user_id"], ["age", "transaction_id"], recency=row_count())

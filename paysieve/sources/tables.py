@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paysieve.operators.keys import last_per_key, with_keys
+from paysieve.operators.joins import with_keys
+from paysieve.operators.keys import last_per_key
 from paysieve.schemas import LONG, conform, schema
 from paysieve.session import new_folder
 from paysieve.sources.folders import Folder
@@ -142,7 +143,7 @@ class Table:
             if len(values) <= _MOST_PUSHED_VALUES:
                 rows = rows.filter(F.col(self._cluster_by).isin([row[0] for row in values]))
         if writes:
-            rows = with_keys(rows, wanted)
+            rows = with_keys(rows, wanted, skewed=not self._key)
         if self._key and len(writes) > 1:
             rows = last_per_key(rows, self._key, F.zeroifnull(_VERSION))
         return rows.select(*self.schema.names)

@@ -14,8 +14,9 @@ from paysieve.streaming.first_arrivals import first_arrivals
 from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
-_PROBE = schema(user_id=INT, day=LONG, period=LONG, timestamp=LONG)
-_LARGE = schema(_PROBE, transaction_id=STRING, amount=DOUBLE)
+_INSTANT = schema(user_id=INT, day=LONG, period=LONG, timestamp=LONG)
+_PROBES = schema(_INSTANT, probes=LONG)
+_LARGE = schema(_INSTANT, transaction_id=STRING, amount=DOUBLE)
 MATCH = schema(
     transaction_id=STRING, user_id=INT, amount=DOUBLE, probe_count=LONG, last_probe_ms=LONG
 )
@@ -40,7 +41,7 @@ class CardTesting(TableJob):
     ) -> None:
         super().__init__(spark, folder)
         self.matches = self.table("matches", MATCH, key=["transaction_id"])
-        self._probes = self.table("probes", _PROBE, cluster_by="day")
+        self._probes = self.table("probes", _PROBES, cluster_by="day")
         self._large = self.table("large", _LARGE, cluster_by="day")
         self._span_ms = span_ms
         self._largest_probe = largest_probe
@@ -59,8 +60,10 @@ class CardTesting(TableJob):
     def write(self, batch: DataFrame, label: str) -> None:
         place, is_large = ["user_id", "day", "period"], F.col("amount") > self._threshold
         new_large = self._in_periods(batch.filter(is_large), 0)
-        new_probes = self._in_periods(batch.filter(~is_large), 0).select(*_PROBE.names)
-        probed = self._large.lookup(self._in_periods(new_probes, 0, 1).select(*place), label)
+        tiny = batch.filter(~is_large)
+        instants = self._in_periods(tiny, 0).groupBy(*_INSTANT.names)
+        new_probes = instants.agg(F.count("*").alias("probes"))
+        probed = self._large.lookup(self._in_periods(tiny, 0, 1).select(*place), label)
         nearby = self._probes.lookup(self._in_periods(batch, -1, 0, 1).select(*place), label)
         matches = self._match(new_large.unionByName(probed), new_probes.unionByName(nearby))
         additions = {self.matches: matches, self._probes: new_probes, self._large: new_large}
@@ -74,7 +77,7 @@ class CardTesting(TableJob):
 
     def _match(self, large: DataFrame, probes: DataFrame) -> DataFrame:
         # A probe counts from the millisecond after it.
-        counting = probes.select("user_id", F.col("timestamp") + 1, F.lit(1))
+        counting = probes.select("user_id", F.col("timestamp") + 1, "probes")
         instants = (
             large.select("user_id", "timestamp", F.lit(0).alias("probes"))
             .union(counting)

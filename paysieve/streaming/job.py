@@ -1,6 +1,7 @@
 """What all streaming jobs share: durable progress, batches that can be retried, and supervision."""
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -18,6 +19,8 @@ from paysieve.sources.tables import Table
 _log = logging.getLogger(__name__)
 
 _WATCH_SECONDS = 0.5
+# Without this floor, even a small batch would write a file for each of thousands of partitions.
+_LEAST_ROWS_PER_TASK = 5_000
 
 
 class StreamJob(ABC):
@@ -99,16 +102,22 @@ class TableJob(StreamJob):
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spark 4.1 fails to cache the bare output of a stateful query, hence the extra column.
         with cached(rows.withColumn("_batch", F.lit(batch_id))) as held:
-            batch = held.drop("_batch")
             # Counting reads the source once, and commits Spark's state whatever is done next.
-            received = batch.count()
+            received = held.count()
             _log.info("%s: batch %d has %d rows", self.folder, batch_id, received)
             if received:
-                # Stateful queries switch adaptive execution off, but from here on it is batch work.
-                adaptive = "spark.sql.adaptive.enabled"
-                with configured(batch.sparkSession, {adaptive: self.spark.conf.get(adaptive)}):
+                batch = held.drop("_batch").coalesce(math.ceil(received / _LEAST_ROWS_PER_TASK))
+                with configured(batch.sparkSession, self._batch_options()):
                     self.write(batch, f"{query_id}_{batch_id}")
 
+    def _batch_options(self) -> dict[str, str]:
+        """Stateful queries switch adaptive execution off, but ``write`` is plain batch work."""
+        adaptive = "spark.sql.adaptive.enabled"
+        return {
+            adaptive: self.spark.conf.get(adaptive),
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        }
+
 
 @contextmanager
 def running(

@@ -63,3 +63,4 @@ class Screening:
         """
         with self.started(catch_up) as queries:
             await_all(queries, lambda: self.progress.record(queries, _PROGRESS_SECONDS))
+        self.progress.record(queries)

@@ -4,6 +4,7 @@ import time
 from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,18 +60,19 @@ class ProgressLog:
                     rows.append(self._row(report))
                     self._last_batch[query.id] = report.batchId
         if rows:
-            self.batches.append(self.batches.spark.createDataFrame(rows, PROGRESS))
+            reports = self.batches.spark.createDataFrame(pa.Table.from_pylist(rows))
+            self.batches.append(reports.coalesce(1))
 
-    def _row(self, report: StreamingQueryProgress) -> tuple:
+    def _row(self, report: StreamingQueryProgress) -> dict:
         counts = report.observedMetrics[_METRICS]
-        return (
-            report.name.rpartition("/")[2],
-            report.batchId,
-            datetime.fromisoformat(report.timestamp),
-            report.numInputRows,
-            counts.suspicious,
-            counts.refused,
-            report.batchDuration,
-            report.processedRowsPerSecond,
-            self._topic.backlog(report.sources[0], counts.last_offset),
-        )
+        return {
+            "output": report.name.rpartition("/")[2],
+            "batch_id": report.batchId,
+            "started_at": datetime.fromisoformat(report.timestamp),
+            "input_rows": report.numInputRows,
+            "suspicious_rows": counts.suspicious,
+            "refused_rows": counts.refused,
+            "duration_ms": report.batchDuration,
+            "rows_per_second": report.processedRowsPerSecond,
+            "backlog_rows": self._topic.backlog(report.sources[0], counts.last_offset),
+        }

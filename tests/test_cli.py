@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from paysieve.cli import main
+from paysieve.plans.stores.lookups import lookup_suspicious_by_time
 from paysieve.session import shared_folder
 from paysieve.settings import DEFAULT_POLICY, Settings
 from paysieve.sources.tables import Table
 from paysieve.sources.webhooks import REQUEST
+from tests.awkward import MIDNIGHT
 from tests.builders import payment, records, values_of
 
 YEAR_9000_MS = 221_845_392_000_000
@@ -69,6 +71,16 @@ def test_backfill_from_the_command_line(tmp_path, command):
     assert "archived" in command("status")
 
 
+def test_a_job_takes_parameters_in_their_declared_types(spark, folder, command, awkward_export):
+    span = ["--set", "start=2025-11-02", "--set", "end=2025-11-02T00:10"]
+    command("run", "lookup_suspicious_by_time", awkward_export, *span, "--output", f"{folder}/out")
+    end = MIDNIGHT.replace(minute=10)
+    expected = lookup_suspicious_by_time(spark, awkward_export, MIDNIGHT, end)
+    assert spark.read.parquet(f"{folder}/out").count() == expected.count() > 0
+    with pytest.raises(SystemExit, match="span_ms"):
+        command("run", "rule_velocity", awkward_export, "--set", "speed=3")
+
+
 def test_every_job_is_listed_with_its_purpose(command):
     assert "rule_velocity: Payments of a user" in command("list-jobs")
 

@@ -1,11 +1,17 @@
 """Approximate jobs stay within their bounds of the exact answer."""
 
 from bisect import bisect_left, bisect_right
+from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from paysieve.plans.dashboards.overview import approx_distinct_users
+from paysieve.plans.dashboards.overview import (
+    approx_distinct_users,
+    daily_user_sketches,
+    users_between,
+)
 from paysieve.plans.rules.thresholds import SHARES_PER_MILLE, approx_amount_quantiles
 from paysieve.plans.stores.id_summary import approx_stored_id_check
 from paysieve.sources.datasets import HISTORY
@@ -36,6 +42,18 @@ def test_distinct_users_are_within_five_percent(spark, export):
             assert abs(estimate - count) <= 0.05 * count
 
 
+def test_daily_sketches_answer_for_any_range_of_days(spark, sample_export):
+    (truth,) = exact(
+        "SELECT count(DISTINCT user_id), count(DISTINCT user_id) FILTER (is_suspicious_rule) "
+        "FROM transactions_history WHERE datetime::DATE BETWEEN '2025-10-09' AND '2025-10-11'",
+        sample_export,
+    )
+    sketches = daily_user_sketches(HISTORY.read(spark, sample_export))
+    found = users_between(sketches, date(2025, 10, 9), date(2025, 10, 11)).first()
+    assert tuple(found) == pytest.approx(truth, rel=0.05)
+    assert tuple(users_between(sketches, date(2030, 1, 1), date(2030, 1, 2)).first()) == (0, 0)
+
+
 def test_suggested_thresholds_hold_nearly_their_place(spark, export):
     amounts = dict(
         exact(

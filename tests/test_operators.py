@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators.components import connected_components
-from paysieve.operators.keys import BROADCAST_KEYS, top_per_key, with_keys
+from paysieve.operators.joins import BROADCAST_BYTES, join_figures, with_keys
+from paysieve.operators.keys import top_per_key
 from paysieve.operators.ordered import (
     SLICE,
     Reach,
@@ -133,16 +134,27 @@ def test_top_per_key_thins_rows_ahead_of_the_shuffle(spark):
     assert "Partial" in plan_of(top_per_key(rows, ["key"], [F.asc("id")], 5, "rank"))
 
 
-@pytest.mark.parametrize("broadcast_keys", [3, BROADCAST_KEYS])
-def test_keys_are_found_exactly_and_broadcast_only_if_few(spark, broadcast_keys):
+@pytest.mark.parametrize("skewed", [False, True])
+@pytest.mark.parametrize("room", [100, BROADCAST_BYTES])
+def test_keys_are_found_exactly_and_broadcast_only_if_small(spark, skewed, room):
     stored = spark.range(1000).withColumn("key", F.nullif(F.col("id") % 500, F.lit(9)))
     wanted = spark.createDataFrame([(7,), (7,), (None,), (499,), (500,)], "key int")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = with_keys(stored, wanted, broadcast_keys)
-        assert ("BroadcastExchange" in plan_of(found)) == (wanted.count() <= broadcast_keys)
+        found = with_keys(stored, wanted, skewed, room)
+        assert ("BroadcastExchange" in plan_of(found)) == (room == BROADCAST_BYTES)
         assert values_of(found, "id") == [7, 499, 507, 999]
 
 
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (10_000, False)])
+def test_figures_are_broadcast_by_their_bytes_not_their_number(spark, text_length, is_broadcast):
+    rows = spark.range(100).withColumn("key", F.col("id") % 4)
+    figures = spark.range(3).toDF("key").withColumn("text", F.repeat(F.lit("x"), text_length))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_figures(rows, figures, ["key"], "left", broadcast_bytes=1000)
+        assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
+        assert_same_rows(joined, rows.join(figures, "key", "left"))
+
+
 @pytest.mark.parametrize(("edges_per_batch", "batches_per_block"), [(1, 1), (7, 3), (10_000, 1)])
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_batch, batches_per_block):
     chain = [(node, node + 1) for node in range(400)]

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paysieve.operators.rules import foreign_currency
+from paysieve.session import configured
 from paysieve.settings import Settings
 from paysieve.sources.datasets import MESSAGES
 from paysieve.streaming.replay import replay
@@ -54,6 +55,18 @@ def test_each_output_quarantines_what_it_cannot_take(spark, folder):
     assert values_of(index.quarantine.read(), "msg_offset", "value") == [(2, b"\xff{garbled")]
     assert values_of(history.counts.read(), "received", "refused", "written") == [(3, 2, 1)]
     assert values_of(screening.index.read(), "transaction_id") == ["good", "nan"]
+    batches = values_of(screening.progress.batches.read(), "output", "input_rows", "refused_rows")
+    assert batches == [("history", 3, 2), ("index", 3, 2)]
+
+
+def test_a_small_batch_makes_few_files_however_wide_the_shuffle(spark, folder):
+    arriving = messages(spark, *[payment(f"id{number}") for number in range(200)])
+    settings = Settings(home=folder)
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+        run(spark, settings, arriving)
+    for store in (settings.history_table, settings.index_name):
+        # One file each from creating the store and from the batch.
+        assert len(list(Path(folder, store).rglob("*.parquet"))) == 2
 
 
 def test_an_empty_batch_writes_nothing(spark, folder):
