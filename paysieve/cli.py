@@ -12,138 +12,104 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve import catalog, schemas
-from paysieve.operators.alerts import alert_response, is_open
+from paysieve.deployment import Deployment
 from paysieve.operators.rules import Rule
-from paysieve.operators.screening import encode_messages
-from paysieve.plans.alerts.delivery import AlertChannel, resend
-from paysieve.plans.stores.loading import REFUSED_LINE, backfill_history
 from paysieve.plans.stores.lookups import row_counts, sample_rows
-from paysieve.plans.stores.maintenance import rebuild_index, reflag, set_up_stores
+from paysieve.plans.stores.maintenance import KEPT_DAYS
 from paysieve.session import build_session
 from paysieve.settings import Settings
-from paysieve.sources import datasets
-from paysieve.sources.stores import open_history, open_index, open_topic
-from paysieve.sources.tables import Table
-from paysieve.sources.webhooks import http_receiver
-from paysieve.streaming.alerting.feed import AlertFeed
-from paysieve.streaming.alerting.monitor import AlertMonitor, clock
-from paysieve.streaming.screening.main import Screening
-from paysieve.streaming.watches import WATCHES, open_watch, run_watches
+from paysieve.streaming.watches import WATCHES
 
 
-def _setup(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _setup(deployment: Deployment, arguments: Namespace) -> None:
     """Create the stores that are absent."""
-    set_up_stores(open_history(spark, settings), open_index(spark, settings), arguments.reset_index)
+    deployment.set_up(arguments.reset_index)
 
 
-def _publish(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _publish(deployment: Deployment, arguments: Namespace) -> None:
     """Publish a Parquet table of typed records to the topic."""
-    records = spark.read.schema(schemas.RECORD).parquet(arguments.records)
-    open_topic(spark, settings).publish(encode_messages(records))
+    deployment.publish(deployment.spark.read.schema(schemas.RECORD).parquet(arguments.records))
 
 
-def _screen(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _screen(deployment: Deployment, arguments: Namespace) -> None:
     """Screen the topic into the index and history."""
-    rules = [Rule(condition, F.expr(condition)) for condition in arguments.rule]
-    Screening(spark, settings, rules).run(arguments.catch_up)
+    deployment.screen(_rules(arguments), arguments.catch_up)
 
 
-def _backfill(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _backfill(deployment: Deployment, arguments: Namespace) -> None:
     """Load a folder of archived JSON lines into history."""
-    quarantine = Table(spark, f"{settings.home}/backfill/quarantine", REFUSED_LINE)
-    history = open_history(spark, settings)
-    backfill_history(arguments.archive, history, quarantine, settings.threshold)
+    deployment.backfill(arguments.archive, _rules(arguments))
 
 
-def _channel(spark: SparkSession, settings: Settings, folder: str) -> AlertChannel:
-    receiver = http_receiver(settings.webhook_url) if settings.webhook_url else None
-    return AlertChannel(spark, folder, receiver)
-
-
-def _monitor(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _monitor(deployment: Deployment, arguments: Namespace) -> None:
     """Check the index at every interval and alert its newest suspicious payments."""
-    folder, index = f"{settings.home}/monitor", open_index(spark, settings)
-    channel = _channel(spark, settings, folder)
-    monitor = AlertMonitor(spark, folder, index, settings.alert_policy, channel)
-    monitor.start(clock(spark), arguments.catch_up).awaitTermination()
+    deployment.monitor(arguments.catch_up)
 
 
-def _alert_feed(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _alert_feed(deployment: Deployment, arguments: Namespace) -> None:
     """Alert every suspicious payment once, straight from the topic."""
-    folder = f"{settings.home}/alert_feed"
-    feed = AlertFeed(spark, folder, settings.threshold, _channel(spark, settings, folder))
-    messages = open_topic(spark, settings).stream(settings.start_at, folder)
-    feed.start(messages, arguments.catch_up).awaitTermination()
+    deployment.feed_alerts(_rules(arguments), arguments.catch_up)
 
 
-def _resend(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _resend(deployment: Deployment, arguments: Namespace) -> None:
     """Post again the alerts that never got through."""
-    monitor, feed, retries = (
-        _channel(spark, settings, f"{settings.home}/{name}")
-        for name in ("monitor", "alert_feed", "resend")
-    )
-    calls = monitor.deliveries.read().union(feed.deliveries.read()).union(retries.deliveries.read())
-    resend(retries, calls, open_index(spark, settings).read(), settings.threshold)
+    deployment.resend()
 
 
-def _watch(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _watch(deployment: Deployment, arguments: Namespace) -> None:
     """Run further streams on the topic, each with its own progress."""
-    run_watches(spark, settings, arguments.watches, arguments.catch_up)
+    deployment.watch(arguments.watches, arguments.catch_up)
 
 
-def _findings(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _findings(deployment: Deployment, arguments: Namespace) -> None:
     """Show what a watch has found so far."""
-    _put_out(open_watch(spark, settings, arguments.watch).findings(), arguments)
+    _put_out(deployment.findings(arguments.watch), arguments)
 
 
-def _recent_alerts(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
-    """Print the current alerts as JSON, without sending any."""
-    now, policy = F.lit(arguments.at or datetime.now(UTC)), settings.alert_policy
-    documents = open_index(spark, settings).search(is_open(now, policy))
-    print(alert_response(documents, now, policy).first().body)
+def _train(deployment: Deployment, arguments: Namespace) -> None:
+    """Learn a model for the scores watch from history and a Parquet table of reviews."""
+    deployment.train(deployment.spark.read.schema(schemas.REVIEW).parquet(arguments.reviews))
 
 
-def _status(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
-    """Print the size and a few rows of each store."""
-    stores = open_history(spark, settings).read(), open_index(spark, settings).read()
-    row_counts(*stores).show()
-    sample_rows(*stores).show(truncate=False)
+def _recent_alerts(deployment: Deployment, arguments: Namespace) -> None:
+    """Print the current alerts as JSON, without sending any."""
+    print(deployment.recent_alerts(arguments.at))
 
 
-def _in_folder(store: object) -> Table:
-    if not isinstance(store, Table):
-        raise SystemExit("this command works on stores that are kept in a folder")
-    return store
+def _status(deployment: Deployment, arguments: Namespace) -> None:
+    """Print the screening's latest batches, and the size and a few rows of each store."""
+    stores = deployment.history.read(), deployment.index.read()
+    for report in (deployment.last_batches(), row_counts(*stores), sample_rows(*stores)):
+        report.show(truncate=False)
 
 
-def _reflag(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _reflag(deployment: Deployment, arguments: Namespace) -> None:
     """Rewrite history's flags for the threshold. Stop the screening first."""
-    changed = reflag(_in_folder(open_history(spark, settings)), settings.threshold)
-    print(f"{changed.count()} flags changed")
+    print(f"{deployment.reflag()} flags changed")
 
 
-def _rebuild_index(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _rebuild_index(deployment: Deployment, arguments: Namespace) -> None:
     """Refill the index from history. Stop the screening first."""
-    index = _in_folder(open_index(spark, settings))
-    rebuild_index(open_history(spark, settings).read(), index, settings.threshold)
+    deployment.rebuild_index()
 
 
-def _compact(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
+def _expire_index(deployment: Deployment, arguments: Namespace) -> None:
+    """Drop old documents whose payments are in history. Stop the screening first."""
+    deployment.expire_index(arguments.kept_days)
+
+
+def _compact(deployment: Deployment, arguments: Namespace) -> None:
     """Compact both stores and print the folders that may be deleted. Stop the screening first."""
-    for store in (open_history(spark, settings), open_index(spark, settings)):
-        if isinstance(store, Table):
-            store.compact()
-            print(*store.superseded(), sep="\n")
+    print(*deployment.compact(), sep="\n")
 
 
-def _export(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
-    """Write both stores to a new folder as plain Parquet, for the jobs of `run`."""
-    for dataset, opener in ((datasets.HISTORY, open_history), (datasets.INDEX, open_index)):
-        opener(spark, settings).read().write.parquet(dataset.path(arguments.data_dir))
+def _export(deployment: Deployment, arguments: Namespace) -> None:
+    """Write the deployment's tables to a new folder as plain Parquet, for the jobs of `run`."""
+    deployment.export(arguments.data_dir)
 
 
 def _list_jobs(arguments: Namespace) -> None:
@@ -159,6 +125,10 @@ def _run(arguments: Namespace) -> None:
     _put_out(job(build_session(), arguments.data_dir, **parameters), arguments)
 
 
+def _rules(arguments: Namespace) -> list[Rule]:
+    return [Rule(condition, F.expr(condition)) for condition in arguments.rule]
+
+
 def _parameter(job: Callable, assignment: str) -> tuple[str, object]:
     """A ``name=value`` from the command line, in the type that ``job`` declares for the name."""
     readers = {int: int, float: float, str | None: str}
@@ -210,15 +180,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup).add_argument("--reset-index", action="store_true", help="empty the index")
     command(_publish).add_argument("records")
-    screen = command(_screen)
-    screen.add_argument("--rule", action="append", default=[], help="SQL condition that also flags")
+    screen, feed, backfill = command(_screen), command(_alert_feed), command(_backfill)
+    backfill.add_argument("archive")
+    for flagging in (screen, feed, backfill):
+        flagging.add_argument("--rule", action="append", default=[], help="SQL that also flags")
     watch, findings = command(_watch), command(_findings)
     watch.add_argument("watches", nargs="+", choices=WATCHES)
     findings.add_argument("watch", choices=WATCHES)
-    for stream in (screen, watch, command(_monitor), command(_alert_feed)):
+    for stream in (screen, watch, command(_monitor), feed):
         stream.add_argument("--catch-up", action="store_true", help="stop once up to date")
     command(_recent_alerts).add_argument("--at", type=_instant, help="time of the check, in UTC")
-    command(_backfill).add_argument("archive")
+    command(_train).add_argument("reviews")
+    command(_expire_index).add_argument("--kept-days", type=int, default=KEPT_DAYS)
     for action in (_resend, _status, _reflag, _rebuild_index, _compact):
         command(action)
     command(_export).add_argument("data_dir")
@@ -247,4 +220,4 @@ def main(command_line: Sequence[str] | None = None) -> None:
         )
     except ValueError as error:
         parser.error(str(error))
-    arguments.action(build_session(), settings, arguments)
+    arguments.action(Deployment(build_session(), settings), arguments)

@@ -19,6 +19,11 @@ _MARK = "s"
 _QUOTED = r"""(?s)(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
 # Spark hands a bare NaN or infinity back in quotes, which then carry no mark.
 _READS_AS_DOUBLE = rf'^(?:[-"\d]|{_MARK}(?:NaN|[+-]?Infinity|[+-]INF)\z)'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NUMBER = r"-?(?:0|[1-9]\d{0,99})(?:\.\d{1,99})?(?:[eE][+-]?\d{1,3})?(?=\s*+[,}])"
+_NAME = rf'\s*+[{{,]\s*+"{_STRING_BODY}"\s*+:\s*+'
+# Each match starts where the last one ended, so none can begin inside a string.
+_NEXT_PLAIN_VALUE = rf'\G((?:{_NAME}(?:null|true|false))*+{_NAME})(?:("){_STRING_BODY}"|{_NUMBER})'
 _TYPE_BY_FIRST_CHARACTER = {
     _MARK: "string",
     "{": "object",
@@ -67,6 +72,15 @@ def reads_as_double(token: Column) -> Column:
     return token.rlike(_READS_AS_DOUBLE)
 
 
+def outline(text: Column) -> Column:
+    """``text`` with strings as "0" and numbers as 0, so that messages of one shape become equal.
+
+    From the first member that is nested or not strict JSON on, the text stays as it is. Its
+    names, their types and whether it can be read at all are thus unchanged.
+    """
+    return F.regexp_replace(text, _NEXT_PLAIN_VALUE, r"$1$2\0$2")
+
+
 def member_tokens(text: Column) -> Column:
     """The top-level members of an object, as input for ``member_types``."""
     return F.from_json(_mark_strings(text), "map<string, string>")

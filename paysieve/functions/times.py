@@ -19,7 +19,7 @@ def epoch_millis(moment: datetime) -> int:
     return (moment - _EPOCH) // timedelta(milliseconds=1)
 
 
-_FIRST_SECOND = epoch_millis(datetime.min.replace(tzinfo=UTC)) // MILLIS
+FIRST_SECOND = epoch_millis(datetime.min.replace(tzinfo=UTC)) // MILLIS
 _LAST_SECOND = epoch_millis(datetime.max.replace(tzinfo=UTC)) // MILLIS
 _YEAR_9999_MILLIS = epoch_millis(datetime(9999, 1, 1, tzinfo=UTC))
 
@@ -41,7 +41,7 @@ def ceil_div(number: Column, divisor: Column | int) -> Column:
 def event_time(millis: Column) -> Column:
     """Epoch milliseconds cut toward zero to a whole second; null outside years 1 to 9999."""
     seconds = _div(millis, MILLIS)
-    return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
+    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, _LAST_SECOND), seconds))
 
 
 def is_plausible(millis: Column) -> Column:
@@ -49,6 +49,11 @@ def is_plausible(millis: Column) -> Column:
     return (millis >= 0) & (millis < _YEAR_9999_MILLIS)
 
 
+def seconds_before(instant: Column, seconds: int) -> Column:
+    """The instant that many elapsed ``seconds`` earlier, whatever the clocks did meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) - seconds * MICROS)
+
+
 def period_number(instant: Column, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between the epoch and ``instant``."""
     return floor_div(F.unix_seconds(instant), seconds)

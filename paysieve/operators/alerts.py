@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.json_text import json_object
-from paysieve.functions.times import MICROS, ceil_div, floor_div
+from paysieve.functions.times import MICROS, ceil_div, floor_div, seconds_before
 from paysieve.operators.ranges import top_per_tick
 from paysieve.schemas import PAYMENT
 from paysieve.settings import DEFAULT_POLICY, HOME_CURRENCY, AlertPolicy
@@ -31,7 +31,7 @@ def alertable(documents: DataFrame) -> DataFrame:
 
 def is_open(now: Column, policy: AlertPolicy = DEFAULT_POLICY) -> Column:
     """Whether a document is flagged, and stamped within the look-back before ``now`` or later."""
-    since = F.timestamp_micros(F.unix_micros(now) - policy.lookback_seconds * MICROS)
+    since = seconds_before(now, policy.lookback_seconds)
     return F.col("is_suspicious_rule") & (F.col("at_timestamp") >= since)
 
 

@@ -17,35 +17,55 @@ _WORDS = [f"word_{number}" for number in range(8)]
 _KEYS_PER_BLOCK = 32
 
 FILTER = schema(block_count=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
+BLOCK_BYTES = 8 * len(FILTER)
+
+
+def block_count(key_count: int) -> int:
+    """The most blocks that the filter for this many keys has."""
+    return key_count // _KEYS_PER_BLOCK + 1
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter for the values of ``key``, sized for the number of ``rows``."""
-    block_count = F.lit(rows.count() // _KEYS_PER_BLOCK + 1).cast(LONG)
-    return (
-        rows.groupBy(_block(key, block_count).alias("block"))
-        .agg(*[F.bit_or(bit).alias(word) for word, bit in _bits(key).items()])
-        .select(block_count.alias("block_count"), "block", *_WORDS)
-    )
+    size = block_count(rows.count())
+    return _blocks(rows, key, size).select(F.lit(size).cast(LONG).alias("block_count"), "*")
 
 
 def probe_filter(rows: DataFrame, key: str, blocks: DataFrame, answer: str) -> DataFrame:
     """Add the column ``answer``: false if ``key`` is surely not in the filter, else true."""
     size = blocks.select("block_count").first()
-    block = _block(key, F.lit(size.block_count if size else 1))
-    all_set = reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()])
     return (
-        rows.withColumn("block", block)
+        rows.withColumn("block", _block(key, size.block_count if size else 1))
         .join(blocks, "block", "left")
-        .select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(answer))
+        .select(*rows.columns, F.coalesce(_is_admitted(key), F.lit(False)).alias(answer))
     )
 
 
-def _block(key: str, block_count: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit("block"), key), block_count)
+def likely_matches(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """The ``rows`` that equal a row of ``keys`` in its columns, and a few that do not.
+
+    A filter of ``size`` blocks is broadcast, so ``rows`` are not shuffled.
+    """
+    key = F.concat_ws(",", *keys.columns)
+    admitted = (_block(key, size) == F.col("block")) & _is_admitted(key)
+    return rows.join(F.broadcast(_blocks(keys, key, size)), admitted, "left_semi")
+
+
+def _blocks(rows: DataFrame, key: Column | str, size: int) -> DataFrame:
+    words = [F.bit_or(bit).alias(word) for word, bit in _bits(key).items()]
+    return rows.groupBy(_block(key, size).alias("block")).agg(*words)
+
+
+def _is_admitted(key: Column | str) -> Column:
+    """Whether all the key's bits are set in the block that its row was joined with."""
+    return reduce(and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(key).items()])
+
+
+def _block(key: Column | str, size: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(size))
 
 
-def _bits(key: str) -> dict[str, Column]:
+def _bits(key: Column | str) -> dict[str, Column]:
     """The key's bit in each word; each takes six bits of one hash."""
     digest, one = F.xxhash64(F.lit("bits"), key), F.lit(1).cast(LONG)
     places = [F.shiftright(digest, 6 * number).bitwiseAND(63) for number in range(len(_WORDS))]

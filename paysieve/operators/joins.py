@@ -6,17 +6,52 @@ again, and should be cached or stored.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.operators import bloom
 from paysieve.operators.salting import salted_join
 
-# Room for the ids of over a million payments.
+# Room for the ids of over a million payments, or for a Bloom filter of thirty million.
 BROADCAST_BYTES = 128 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 
+class _Size(NamedTuple):
+    """A table's rows, and about the bytes they take as a lookup table, texts included."""
+
+    rows: int
+    bytes: int
+
+
+def _measure(rows: DataFrame) -> _Size:
+    row_bytes = F.octet_length(F.concat_ws(",", *rows.columns)) + _ROW_OVERHEAD_BYTES
+    return _Size(*rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
+
+
+class Figures:
+    """A table of figures per ``key``, measured once and then joined with any number of batches."""
+
+    def __init__(
+        self, figures: DataFrame, key: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    ) -> None:
+        self._figures = figures
+        self._key = list(key)
+        self._room = broadcast_bytes
+        self._size = _measure(figures)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join distinct ``rows`` with the figures: broadcast if those are small, else salted."""
+        figures, wanted = self._figures, rows.select(*self._key)
+        if self._size.bytes <= self._room:
+            return rows.join(F.broadcast(figures), self._key, how)
+        if (size := _measure(wanted)).rows < self._size.rows:
+            figures = _narrowed(figures, wanted, size, self._room)
+        return salted_join(rows, figures, self._key, how)
+
+
 def join_figures(
     rows: DataFrame,
     figures: DataFrame,
@@ -24,10 +59,18 @@ def join_figures(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join distinct ``rows`` with ``figures``: broadcast if those are small, else salted."""
-    if _size(figures) <= broadcast_bytes:
-        return rows.join(F.broadcast(figures), list(key), how)
-    return salted_join(rows, figures, key, how)
+    """A single join with ``Figures``."""
+    return Figures(figures, key, broadcast_bytes).join(rows, how)
+
+
+def narrowed(
+    stored: DataFrame, wanted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """``stored``, thinned as far as that takes no shuffle, ahead of a join with ``wanted``.
+
+    Every row that equals a row of ``wanted`` in its columns is kept, and others may be.
+    """
+    return _narrowed(stored, wanted, _measure(wanted), broadcast_bytes)
 
 
 def with_keys(
@@ -36,20 +79,25 @@ def with_keys(
     skewed: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """The rows of ``stored`` that equal some row of ``wanted`` in all its columns.
+    """Exactly the rows of ``stored`` that equal some row of ``wanted`` in all its columns.
 
-    If ``wanted`` is small, ``stored`` is only scanned. Otherwise both are shuffled, and with
-    ``skewed``, for a ``stored`` in which one key may have many rows, that key is spread out.
+    If ``wanted`` is small, ``stored`` is only scanned. Otherwise its likely matches are shuffled,
+    and with ``skewed``, for a ``stored`` in which one key may have many rows, spread out.
     """
-    key = wanted.columns
-    if _size(wanted) <= broadcast_bytes:
-        return stored.join(F.broadcast(wanted), key, "left_semi")
+    size = _measure(wanted)
+    candidates = _narrowed(stored, wanted, size, broadcast_bytes)
+    if size.bytes <= broadcast_bytes:
+        return candidates
     if skewed:
-        return salted_join(stored, wanted.distinct(), key, "left_semi")
-    return stored.join(wanted.distinct(), key, "left_semi")
+        return salted_join(candidates, wanted.distinct(), wanted.columns, "left_semi")
+    return candidates.join(wanted.distinct(), wanted.columns, "left_semi")
 
 
-def _size(rows: DataFrame) -> int:
-    """About the bytes that ``rows`` take as a lookup table, however long their texts are."""
-    row_bytes = F.octet_length(F.concat_ws(",", *rows.columns)) + _ROW_OVERHEAD_BYTES
-    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+def _narrowed(stored: DataFrame, wanted: DataFrame, size: _Size, room: int) -> DataFrame:
+    """Broadcast the keys if they fit in ``room``, else a Bloom filter of them if that does."""
+    if size.bytes <= room:
+        return stored.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    blocks = bloom.block_count(size.rows)
+    if blocks * (bloom.BLOCK_BYTES + _ROW_OVERHEAD_BYTES) <= room:
+        return bloom.likely_matches(stored, wanted, blocks)
+    return stored

@@ -62,7 +62,7 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator, so that later filters use it instead of recomputing it."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def _settled_field(name: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.operators.ordered import Reach, accumulate, highest, row_count
 from paysieve.session import materialize
 
-WALKED_GROUP_ROWS = 20_000
+WALKED_GROUP_ROWS = 100_000
 
 
 def throttle(

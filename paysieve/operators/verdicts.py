@@ -12,3 +12,8 @@ def final_verdicts(reviews: DataFrame) -> DataFrame:
         .groupBy("transaction_id")
         .agg(latest.alias("verdict"))
     )
+
+
+def confirmed_fraud(payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``payments`` whose final verdict is fraud."""
+    return payments.join(final_verdicts(reviews).filter("verdict"), "transaction_id", "left_semi")

@@ -24,8 +24,11 @@ def succeeded() -> Column:
 class AlertChannel:
     """Where alerts go. Without a receiver they are only logged, in ``unsent``."""
 
-    def __init__(self, spark: SparkSession, folder: str, receiver: Receiver | None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, receiver: Receiver | None, connections: int = 0
+    ) -> None:
         self._receiver = receiver
+        self._connections = connections
         self.deliveries = Table(spark, f"{folder}/deliveries", DELIVERY_LOG)
         self.unsent = Table(spark, f"{folder}/unsent", REQUEST)
 
@@ -35,7 +38,7 @@ class AlertChannel:
         if self._receiver is None:
             self.unsent.append(requests, label)
         else:
-            self.deliveries.append(post_bodies(requests, self._receiver), label)
+            self.deliveries.append(post_bodies(requests, self._receiver, self._connections), label)
 
 
 def rehearsal_receiver() -> Receiver:

@@ -48,17 +48,25 @@ def field_profile(messages: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level name came with each JSON type.
 
     The fixed schema silently drops unknown names and nulls mistyped values; this shows both.
+    Senders use few shapes, so messages are counted by outline and only the outlines are parsed.
     """
-    text = json_text.utf8_text(F.col("value"))
+    outline = F.col("outline")
+    outlines = messages.groupBy(
+        json_text.outline(json_text.utf8_text(F.col("value"))).alias("outline")
+    ).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first"),
+        F.max("msg_offset").alias("last"),
+    )
+    members = F.when(json_text.starts_with_object(outline), json_text.member_tokens(outline))
     return (
-        messages.filter(json_text.starts_with_object(text))
-        .select("msg_offset", json_text.member_tokens(text).alias("members"))
-        .select("msg_offset", F.inline(json_text.member_types(F.col("members"))))
+        outlines.withColumn("members", members)
+        .select("messages", "first", "last", F.inline(json_text.member_types(F.col("members"))))
         .groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("message_count"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
         )
         .withColumn("in_schema", F.col("field_name").isin(PAYMENT.names))
     )

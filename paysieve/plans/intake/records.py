@@ -16,6 +16,7 @@ from paysieve.operators.rules import (
 )
 from paysieve.operators.screening import enrich
 from paysieve.schemas import PAYMENT_CONTENT
+from paysieve.session import concurrently
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import RECORDS
 from paysieve.sources.tables import save
@@ -59,8 +60,11 @@ def validate_history_rows(
 ) -> DataFrame:
     """Write valid and refused records to separate tables, and list each with all its faults."""
     checked = check_records(RECORDS.read(spark, data_dir))
-    valid = save(checked.filter("is_valid"), "valid_records", folder)
-    invalid = save(checked.filter(~F.col("is_valid")), "refused_records", folder)
+    valid, invalid = concurrently(
+        spark,
+        lambda: save(checked.filter("is_valid"), "valid_records", folder),
+        lambda: save(checked.filter(~F.col("is_valid")), "refused_records", folder),
+    )
     return valid.unionByName(invalid).select(
         "arrival_no", "transaction_id", "stored_amount", "faults", "is_valid"
     )

@@ -3,6 +3,7 @@
 import json
 import logging
 from datetime import UTC, datetime
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import exact, exceeds
 from paysieve.functions.times import epoch_millis
+from paysieve.operators.joins import Figures
 from paysieve.operators.salting import Salting
 from paysieve.operators.verdicts import final_verdicts
 from paysieve.plans.risk import features
 from paysieve.schemas import DOUBLE, LONG, PAYMENT, schema
-from paysieve.session import cached, new_folder
+from paysieve.session import cached, concurrently, new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import HISTORY, REVIEWS
 from paysieve.sources.folders import Folder
@@ -34,6 +36,34 @@ _UNINFORMED_SCORE = 0.5
 _EXAMPLES_PER_TASK = 50_000
 
 
+class _Profiles:
+    """What a model knows about users and merchants, as two tables in its folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._users = Table(spark, f"{folder}/users", features.USER_PROFILE)
+        self._merchants = Table(spark, f"{folder}/merchants", features.MERCHANT_PROFILE)
+
+    def learn(self, payments: DataFrame) -> None:
+        """Fill the tables, ahead of their first use."""
+        concurrently(
+            payments.sparkSession,
+            partial(self._users.replace, features.user_profiles(payments)),
+            partial(self._merchants.replace, features.merchant_profiles(payments)),
+        )
+
+    def added_to(self, payments: DataFrame) -> DataFrame:
+        """``payments`` with the profiles of their user and merchant, null where unknown."""
+        users, merchants = self._figures
+        return users.join(merchants.join(payments, "left"), "left")
+
+    @cached_property
+    def _figures(self) -> tuple[Figures, Figures]:
+        return (
+            Figures(self._users.read(), ["user_id"]),
+            Figures(self._merchants.read(), ["merchant_id"]),
+        )
+
+
 class FraudModel:
     """A saved random forest, with the user and merchant profiles it was trained on.
 
@@ -44,7 +74,7 @@ class FraudModel:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.quality = Table(spark, f"{folder}/quality", QUALITY)
-        self._profiles = _profile_tables(spark, folder)
+        self._profiles = _Profiles(spark, folder)
         description = json.loads(Folder(spark, folder).read_text(_DESCRIPTION))
         self._features = description["features"]
         self._forest = None
@@ -66,9 +96,8 @@ class FraudModel:
         verdicts = final_verdicts(reviews.filter(F.col("reviewed_at") < cut))
         earlier = payments.filter(F.col("timestamp") < epoch_millis(cut))
         with cached(earlier.join(verdicts, "transaction_id", "left")) as known:
-            profiles = _profile_tables(spark, folder)
-            profiles["user_id"].replace(features.user_profiles(known))
-            profiles["merchant_id"].replace(features.merchant_profiles(known))
+            profiles = _Profiles(spark, folder)
+            profiles.learn(known)
             forest = _grow_forest(_examples(known, profiles, names))
         if forest:
             forest.save(f"{folder}/forest")
@@ -80,33 +109,18 @@ class FraudModel:
         """Add ``score``, from 0 to 1 and never null; higher means likelier fraud."""
         if self._forest is None:
             return payments.withColumn("score", F.lit(_UNINFORMED_SCORE))
-        profiled = _with_profiles(payments, self._profiles)
+        profiled = self._profiles.added_to(payments)
         scored = self._forest.transform(profiled.withColumn("features", _vector(self._features)))
         return scored.select(*payments.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def _profile_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
-    return {
-        "user_id": Table(spark, f"{folder}/users", features.USER_PROFILE),
-        "merchant_id": Table(spark, f"{folder}/merchants", features.MERCHANT_PROFILE),
-    }
-
-
-def _with_profiles(payments: DataFrame, profiles: dict[str, Table]) -> DataFrame:
-    profiled = payments
-    for key, table in profiles.items():
-        salting = Salting(payments, [key])
-        profiled = salting.join(salting.deal(profiled), table.lookup(payments.select(key)), "left")
-    return profiled
-
-
 def _vector(names: list[str]) -> Column:
     known = features.profile_features() | features.sequence_features()
     values = [F.coalesce(known[name].cast("double"), F.lit(_UNKNOWN)) for name in names]
     return array_to_vector(F.array(*values))
 
 
-def _examples(known: DataFrame, profiles: dict[str, Table], names: list[str]) -> DataFrame:
+def _examples(known: DataFrame, profiles: _Profiles, names: list[str]) -> DataFrame:
     """The reviewed payments as labelled vectors.
 
     A user's own verdicts are taken out of the merchant's record. Otherwise that record would give
@@ -122,7 +136,7 @@ def _examples(known: DataFrame, profiles: dict[str, Table], names: list[str]) ->
     }
     salting = Salting(reviewed, pair)
     return (
-        salting.join(salting.deal(_with_profiles(reviewed, profiles)), own, "left")
+        salting.join(salting.deal(profiles.added_to(reviewed)), own, "left")
         .withColumns(others)
         .select(
             "transaction_id",

@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.components import connected_components
 from paysieve.operators.salting import Salting, salted_join
-from paysieve.operators.verdicts import final_verdicts
+from paysieve.operators.verdicts import confirmed_fraud
 from paysieve.session import cached, materialize, shuffle_width
 from paysieve.sources.datasets import HISTORY, REVIEWS
 
 _STEPS_PER_CHECKPOINT = 3
 
 
-def _confirmed_fraud(history: DataFrame, reviews: DataFrame) -> DataFrame:
-    confirmed = final_verdicts(reviews).filter("verdict")
-    return history.dropna(subset="merchant_id").join(confirmed, "transaction_id", "left_semi")
-
-
 def rings(history: DataFrame, reviews: DataFrame) -> DataFrame:
     """The users and merchants that chains of confirmed fraud link, each with its ring's size.
 
@@ -26,7 +21,7 @@ def rings(history: DataFrame, reviews: DataFrame) -> DataFrame:
     user_node = (F.col("user_id").cast("long") * 2).alias("node")
     merchant_node = (F.col("merchant_id").cast("long") * 2 + 1).alias("other")
     is_user = F.col("node") % 2 == 0
-    frauds = _confirmed_fraud(history, reviews)
+    frauds = confirmed_fraud(history.dropna(subset="merchant_id"), reviews)
     links = materialize(frauds.groupBy(user_node, merchant_node).count())
     paid = links.groupBy("node").agg(F.sum("count").alias("payments"))
     members = materialize(
@@ -88,8 +83,9 @@ def spread_risk(history: DataFrame, reviews: DataFrame, steps: int) -> DataFrame
 
 def _links(history: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each pair of user and merchant once, with the user's ``base``."""
-    pairs = materialize(history.select("user_id", "merchant_id").dropna().distinct())
-    defrauded = _confirmed_fraud(history, reviews).select("user_id", F.lit(1.0).alias("base"))
+    linking = history.dropna(subset="merchant_id")
+    pairs = materialize(linking.select("user_id", "merchant_id").distinct())
+    defrauded = confirmed_fraud(linking, reviews).select("user_id", F.lit(1.0).alias("base"))
     based = salted_join(pairs, defrauded.distinct(), ["user_id"], "left")
     return materialize(based.fillna(0.0, "base"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import exceeds, is_finite
 from paysieve.functions.times import MINUTE, period_number
+from paysieve.operators.keys import last_per_key
 from paysieve.operators.ordered import Reach, accumulate, highest, total
 from paysieve.operators.verdicts import final_verdicts
 from paysieve.session import materialize
@@ -121,16 +122,19 @@ def threshold_sweep(
     return sweep(HISTORY.read(spark, data_dir), candidates)
 
 
-def backtest(history: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Caught fraud, false alarms and missed fraud with each reviewed amount as the threshold."""
+def backtest(history: DataFrame, reviews: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Caught fraud, false alarms and missed fraud with each reviewed amount as the threshold.
+
+    With a ``group``, such as the currency, each of its values is tested on its own.
+    """
     amounts = materialize(
         history.join(final_verdicts(reviews), "transaction_id")
-        .groupBy(F.col("amount").alias("threshold"))
+        .groupBy(*group, F.col("amount").alias("threshold"))
         .agg(F.count_if("verdict").alias("fraud"), F.count_if(~F.col("verdict")).alias("honest"))
     )
     counted = accumulate(
         amounts,
-        [],
+        group,
         ["threshold"],
         missed=total("fraud"),
         cleared=total("honest"),
@@ -140,6 +144,7 @@ def backtest(history: DataFrame, reviews: DataFrame) -> DataFrame:
     caught = F.col("all_fraud") - F.col("missed")
     false_alarms = F.col("all_honest") - F.col("cleared")
     return counted.select(
+        *group,
         "threshold",
         caught.alias("caught"),
         false_alarms.alias("false_alarms"),
@@ -154,6 +159,26 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(HISTORY.read(spark, data_dir), REVIEWS.read(spark, data_dir))
 
 
+def best_thresholds(history: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each currency with confirmed fraud, the threshold with the best F1 score.
+
+    That score weighs false alarms and missed fraud alike. Of equally good thresholds the highest
+    is taken, as it raises the fewest alerts.
+    """
+    caught, errors = F.col("caught"), F.col("false_alarms") + F.col("missed")
+    scored = (
+        backtest(history, reviews, ["currency"])
+        .filter(F.col("recall_rate").isNotNull())
+        .withColumn("f1_score", 2 * caught / (2 * caught + errors))
+    )
+    return last_per_key(scored, ["currency"], F.struct("f1_score", "threshold"))
+
+
+def best_threshold_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries for the threshold schedule: the one that fits each currency's verdicts best."""
+    return best_thresholds(HISTORY.read(spark, data_dir), REVIEWS.read(spark, data_dir))
+
+
 def suggest_thresholds(
     records: DataFrame, per_mille: Sequence[int] = SHARES_PER_MILLE
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 """Batch loads into the two stores. Each is one write, so a failure changes nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.operators.rules import Rule
 from paysieve.operators.screening import enrich, refused, screen_messages, screen_records
 from paysieve.operators.storing import history_rows, index_documents, new_history_rows
 from paysieve.schemas import BINARY, REFUSED_RECORD, STRING, schema
@@ -56,13 +59,15 @@ def backfill_history(
     history: HistoryStore,
     quarantine: Table,
     threshold: float = DEFAULT_THRESHOLD,
+    extra_rules: Sequence[Rule] = (),
     label: str | None = None,
 ) -> None:
     """Load a folder of JSON lines as the stream would have, such as after an outage.
 
     Lines count in the order of file name, then line. A second run adds nothing to either table.
     """
-    with cached(screen_messages(read_archive(quarantine.spark, archive), threshold)) as lines:
+    archived = read_archive(quarantine.spark, archive)
+    with cached(screen_messages(archived, threshold, extra_rules)) as lines:
         quarantine.append(refused(lines).join(quarantine.read(), ["file", "value"], "left_anti"))
         add_to_history(lines, "position", history, label)
 

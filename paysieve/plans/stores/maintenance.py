@@ -1,16 +1,19 @@
 """Setting up and rewriting the stores. A rewrite replaces a store only once it is whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import exact, exceeds
-from paysieve.functions.times import event_time
+from paysieve.functions.times import DAY, event_time, seconds_before, utc_date
+from paysieve.operators.alerts import latest_write
 from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
-from paysieve.sources.datasets import HISTORY
+from paysieve.sources.datasets import HISTORY, INDEX
 from paysieve.sources.stores import HistoryStore, IndexStore, history_table, index_table
 from paysieve.sources.tables import Table
 
+KEPT_DAYS = 7
+
 
 def set_up_stores(history: HistoryStore, index: IndexStore, reset_index: bool = False) -> None:
     """Create the stores that are absent. The index is emptied on request, history never."""
@@ -40,17 +43,23 @@ def reflag_history(spark: SparkSession, data_dir: str, threshold: float = 50000.
     return reflag(history, threshold)
 
 
-def rebuild_index(history: DataFrame, index: Table, threshold: float = DEFAULT_THRESHOLD) -> None:
-    """Replace the index with a document per history row. ``threshold`` fills in missing flags."""
+def history_documents(history: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """A document for each history row. ``threshold`` fills in missing flags."""
     moment = event_time(F.col("timestamp"))
     flag = F.coalesce("is_suspicious_rule", exceeds(F.col("amount"), exact(threshold)))
-    derived = {
-        "at_timestamp": moment,
-        "datetime": moment,
-        "is_suspicious_rule": flag,
-        "indexed_at": F.current_timestamp(),
-    }
-    index.replace(history.withColumns(derived))
+    return history.withColumns(
+        {
+            "at_timestamp": moment,
+            "datetime": moment,
+            "is_suspicious_rule": flag,
+            "indexed_at": F.current_timestamp(),
+        }
+    )
+
+
+def rebuild_index(history: DataFrame, index: Table, threshold: float = DEFAULT_THRESHOLD) -> None:
+    """Replace the index with the ``history_documents``."""
+    index.replace(history_documents(history, threshold))
 
 
 def rebuild_index_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +67,33 @@ def rebuild_index_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     index = index_table(spark, new_folder(spark, "index"))
     rebuild_index(HISTORY.read(spark, data_dir), index)
     return index.read().drop("indexed_at")
+
+
+def expire(index: Table, history: DataFrame, now: Column, kept_days: int = KEPT_DAYS) -> None:
+    """Drop the documents indexed more than ``kept_days`` before ``now``.
+
+    One that history lacks stays however old it is, since it is the only copy of its payment.
+    """
+    documents = index.read()
+    is_old = F.col("indexed_at") < seconds_before(now, kept_days * DAY)
+    only_copies = documents.filter(is_old).join(history, "transaction_id", "left_anti")
+    index.replace(documents.filter(~is_old).unionByName(only_copies))
+
+
+def expire_index_documents(
+    spark: SparkSession, data_dir: str, kept_days: int = KEPT_DAYS
+) -> DataFrame:
+    """Trim the index to its last week, and count per day of indexing what stayed and what went."""
+    index = index_table(spark, new_folder(spark, "index")).adopt(INDEX.path(data_dir))
+    before = index.read()
+    expire(index, HISTORY.read(spark, data_dir), latest_write(before), kept_days)
+    stayed = F.col("stayed")
+    return (
+        before.withColumn("stayed", F.lit(False))
+        .unionByName(index.read().withColumn("stayed", F.lit(True)))
+        .groupBy(utc_date(F.col("indexed_at")).alias("indexed_date"))
+        .agg(
+            F.count_if(stayed).alias("kept_count"),
+            (F.count_if(~stayed) - F.count_if(stayed)).alias("expired_count"),
+        )
+    )

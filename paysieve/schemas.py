@@ -1,6 +1,6 @@
 """The shapes of the inputs and of the two stores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 BINARY = T.BinaryType()
@@ -29,6 +29,12 @@ def conform(rows: DataFrame, shape: T.StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, shape: T.StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it vanish."""
+    blank = spark.range(1).selectExpr(*[f"NULL AS `{name}`" for name in shape.names])
+    return conform(blank, shape).limit(0)
+
+
 PAYMENT = schema(
     transaction_id=STRING,
     user_id=INT,

@@ -9,13 +9,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Streams remember every payment id, which is more than fits on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -25,18 +19,28 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams build new plans for every batch; recording each call site slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few streams together use more than the 100 generated classes that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def build_session(name: str = "paysieve", options: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results are the same on any other session."""
     builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(options or {}))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_WIDTH, None) is None:
+        spark.conf.set(SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="paysieve-")
     if context.getCheckpointDir() is None:
@@ -76,12 +80,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions side by side. Waits for all, then raises the first error."""
+def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The results of independent Spark actions, run side by side.
+
+    All of them have ended before the first error is raised.
+    """
     with ThreadPoolExecutor(len(actions)) as threads:
         outcomes = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]
 
 
 @contextmanager

@@ -66,6 +66,9 @@ class Settings:
     alert_lookback: int = _setting(DEFAULT_POLICY.lookback_seconds, "seconds a check looks back")
     alert_limit: int = _setting(DEFAULT_POLICY.limit, "most alerts of one check")
     webhook_url: str = _setting("", "where alerts are posted; else only logged", secret=True)
+    webhook_connections: int = _setting(0, "most webhook calls at a time; 0 for eight per core")
+
+    model_folder: str = _setting("", "where the fraud model for live scores is saved")
 
     def __post_init__(self) -> None:
         if not self.home:

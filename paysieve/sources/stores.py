@@ -15,12 +15,12 @@ IndexStore = Table | SearchIndex
 
 def history_table(spark: SparkSession, path: str) -> Table:
     """History in a folder. Loads only ever add new ids, so reading it is a plain scan."""
-    return Table(spark, path, schemas.HISTORY)
+    return Table(spark, path, schemas.HISTORY, cluster_by="datetime")
 
 
 def index_table(spark: SparkSession, path: str) -> Table:
     """The search index in a folder. An appended document replaces the one with its id."""
-    return Table(spark, path, schemas.INDEX, key=["transaction_id"])
+    return Table(spark, path, schemas.INDEX, key=["transaction_id"], cluster_by="at_timestamp")
 
 
 def open_topic(spark: SparkSession, settings: Settings) -> Topic:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from paysieve.operators.joins import with_keys
 from paysieve.operators.keys import last_per_key
-from paysieve.schemas import LONG, conform, schema
+from paysieve.schemas import LONG, conform, no_rows, schema
 from paysieve.session import new_folder
 from paysieve.sources.folders import Folder
 
@@ -59,8 +59,8 @@ class Table:
     """A table at ``path``; until it is written to, it reads as empty.
 
     Rows are picked by column name and cast to ``shape`` when written. With a ``key``, an appended
-    row replaces the stored row of its key. Files are sorted by ``cluster_by``, a coarse column
-    such as the day, so that ``lookup`` can skip most of them.
+    row replaces the stored row of its key. Files are sorted by ``cluster_by``, and merged ones hold
+    a range of it each, so that a filter or ``lookup`` on that column can skip most of them.
 
     Writes take a ``label``, such as a micro-batch's. A second write with the same label does
     nothing, and reading ``before`` a label gives the table as that write found it. Together these
@@ -196,16 +196,14 @@ class Table:
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         """All rows of ``writes``, replaced or not. Adopted rows have a null ``_VERSION``."""
-        names = self._file_shape.names
         if not writes:
-            blank = self.spark.range(1).selectExpr(*[f"NULL AS `{name}`" for name in names])
-            return conform(blank, self._file_shape).limit(0)
+            return no_rows(self.spark, self._file_shape)
         # Spark reads any number of folders in one scan, unless they have partitions of their own.
         apart = [write for write in writes if self._partition_by or write.label == _ADOPTED]
         together = [write for write in writes if write not in apart]
         reader = self.spark.read.schema(self._file_shape)
         parts = [
-            reader.parquet(*map(self._location, group)).select(*names)
+            reader.parquet(*map(self._location, group)).select(*self._file_shape.names)
             for group in [*([write] for write in apart), together]
             if group
         ]
@@ -269,8 +267,12 @@ class Table:
             self._merge(writes[start:])
 
     def _merge(self, writes: Sequence[_Write]) -> None:
-        arrangement = [self._cluster_by] if self._cluster_by else self._partition_by
-        rows = self._combine(writes).hint("rebalance", *arrangement)
+        rows = self._combine(writes)
+        if self._cluster_by:
+            # The hash spreads a frequent value over several tasks.
+            rows = rows.repartitionByRange(self._cluster_by, F.xxhash64(*rows.columns))
+        else:
+            rows = rows.hint("rebalance", *self._partition_by)
         self._commit(rows, "merged", supersedes_from=writes[0].supersedes_from)
 
     def _remove_own_superseded(self) -> None:

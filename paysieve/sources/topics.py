@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 from pyspark.sql.types import StructType
 
-from paysieve.schemas import MESSAGE, conform
+from paysieve.schemas import MESSAGE, conform, no_rows
 from paysieve.sources.folders import Folder
 
 _SEGMENT = "segment-"
@@ -32,12 +32,23 @@ class FolderTopic:
 
     def publish(self, rows: DataFrame) -> None:
         """Append ``rows``, whose positions come after all those published before."""
+        self.release(self.stage(rows))
+
+    def stage(self, rows: DataFrame, rows_per_file: int = _MESSAGES_PER_TASK) -> str:
+        """Write a segment that readers do not see yet, and return its name for ``release``."""
         pending = f"_pending-{uuid.uuid4().hex}"
-        conform(rows, self._schema).write.parquet(self._folder.path_of(pending))
-        self._folder.rename(pending, f"{_SEGMENT}{self._last_segment() + 1:010}")
+        writer = conform(rows, self._schema).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self._folder.path_of(pending))
+        return pending
+
+    def release(self, staged: str) -> None:
+        """Make a staged segment the topic's newest."""
+        self._folder.rename(staged, f"{_SEGMENT}{self._last_segment() + 1:010}")
 
     def read(self) -> DataFrame:
         """Everything published so far."""
+        if not self._last_segment():
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._segments)
 
     def stream(self, start_at: str = "earliest", reader_folder: str | None = None) -> DataFrame:

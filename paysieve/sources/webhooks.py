@@ -1,9 +1,11 @@
 """Posting alerts to a webhook, from the executors."""
 
+import math
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,12 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from paysieve.schemas import DELIVERY, INT, LONG, STRING, schema
 
 Receiver = Callable[[bytes, Mapping[str, str]], int]
-"""Takes a request's body and headers and returns an HTTP status, or raises if no answer comes."""
+"""Takes a request's body and headers and returns an HTTP status, or raises if no answer comes.
+
+It is called from several threads at once.
+"""
 
 REQUEST = schema(transaction_id=STRING, body=STRING)
 DELIVERY_LOG = schema(DELIVERY, body=STRING)
 
 _OUTCOME = schema(REQUEST, sent_micros=LONG, status_code=INT, error_text=STRING)
+_CALLS_PER_TASK = 8
 
 
 def http_receiver(url: str, timeout_seconds: float = 10) -> Receiver:
@@ -35,16 +41,18 @@ def http_receiver(url: str, timeout_seconds: float = 10) -> Receiver:
     return post
 
 
-def post_bodies(
-    requests: DataFrame, receiver: Receiver, connections: int | None = None
-) -> DataFrame:
+def post_bodies(requests: DataFrame, receiver: Receiver, connections: int = 0) -> DataFrame:
     """Hand each (``transaction_id``, ``body``) to the receiver; the result is the delivery log.
 
-    The calls are made when the result is computed, so write it once. A failed call is logged and
-    the next one is made. A task that is run again repeats its calls; the ``Idempotency-Key``
-    header lets the receiver recognise them. ``connections`` is the number of parallel callers.
+    The calls are made when the result is computed, so write it once. Each task has several in
+    flight, so one that fails or hangs holds up no other. A task that is run again repeats its
+    calls; the ``Idempotency-Key`` header lets the receiver recognise them. At most ``connections``
+    calls are open at a time; with 0 that number grows with the cluster.
     """
     outcomes = to_arrow_schema(_OUTCOME)
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    connections = connections or cores * _CALLS_PER_TASK
+    tasks = math.ceil(connections / _CALLS_PER_TASK)
 
     def call(request: dict) -> dict:
         headers = {"Content-Type": "application/json", "Idempotency-Key": request["digest"]}
@@ -56,13 +64,14 @@ def post_bodies(
         return request
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([call(row) for row in batch.to_pylist()], outcomes)
+        with ThreadPoolExecutor(connections // tasks) as callers:
+            for batch in batches:
+                answered = callers.map(call, batch.to_pylist())
+                yield pa.RecordBatch.from_pylist(list(answered), outcomes)
 
-    callers = connections or requests.sparkSession.sparkContext.defaultParallelism
     return (
         requests.select("transaction_id", "body", F.sha2("body", 256).alias("digest"))
-        .repartition(callers, "transaction_id")
+        .repartition(tasks, "transaction_id")
         .mapInArrow(call_all, _OUTCOME)
         .withColumns(
             {

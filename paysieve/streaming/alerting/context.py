@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.salting import salted_join
+from paysieve.operators.joins import Figures
 from paysieve.schemas import BOOLEAN, INT, LONG, MONEY, STRING, schema
 from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
@@ -51,12 +51,14 @@ class HistoryContext(TableJob):
         super().__init__(spark, folder)
         self.alerts = self.table("alerts", ALERT_CONTEXT)
         self._habits = self.table("habits", schema(_HABIT, payments=LONG, largest=MONEY))
+        self._known: Figures | None = None
         self._threshold = threshold
 
     def learn_habits(self, history: DataFrame) -> None:
         """Summarise ``history`` per user; needed before the first start, and to refresh."""
         figures = [F.count("*").alias("payments"), F.max("amount").alias("largest")]
         self._habits.replace(_by_facet(history).groupBy(*_HABIT.names).agg(*figures))
+        self._known = None
 
     def findings(self) -> DataFrame:
         """The alerts with their context."""
@@ -73,12 +75,11 @@ class HistoryContext(TableJob):
         def answer(facet: str, value: Column) -> Column:
             return F.max(F.when(F.col("facet") == facet, value))
 
-        questions = _by_facet(batch)
-        habits = self._habits.lookup(questions.select(*_HABIT.names))
+        known = self._known = self._known or Figures(self._habits.read(), _HABIT.names)
         unseen = F.col("payments").isNull()
         above = F.col("amount") > F.col("largest").cast("double")
         context = (
-            salted_join(questions, habits, _HABIT.names, "left")
+            known.join(_by_facet(batch), "left")
             .groupBy("transaction_id", "user_id")
             .agg(
                 answer("any", F.zeroifnull("payments")).alias("known_payments"),

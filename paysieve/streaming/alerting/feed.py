@@ -1,5 +1,6 @@
 """Alerts straight from the screened stream, and the suspicious messages that checks cannot see."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.times import MICROS, floor_div
 from paysieve.operators.alerts import ALERT_DETAILS, alert_payloads, alertable
+from paysieve.operators.rules import Rule
 from paysieve.operators.screening import screen_messages
 from paysieve.plans.alerts.delivery import AlertChannel
 from paysieve.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
@@ -51,18 +53,20 @@ class AlertFeed(TableJob):
         folder: str,
         threshold: float = DEFAULT_THRESHOLD,
         channel: AlertChannel | None = None,
+        extra_rules: Sequence[Rule] = (),
     ) -> None:
         super().__init__(spark, folder)
         self.alerts = self.table("alerts", ALERT)
         self._threshold = threshold
         self._channel = channel
+        self._extra_rules = extra_rules
 
     def findings(self) -> DataFrame:
         """The alert log."""
         return self.alerts.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        suspicious = alertable(screen_messages(stream, self._threshold))
+        suspicious = alertable(screen_messages(stream, self._threshold, self._extra_rules))
         details = [name for name in ALERT_DETAILS if name != "transaction_id"]
         first = first_arrivals(suspicious, "msg_offset", [*details, "at_timestamp"])
         return alert_payloads(first, self._threshold)

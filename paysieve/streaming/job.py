@@ -13,14 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from paysieve.session import STATE_ON_DISK, cached, concurrently, configured
+from paysieve.session import cached, concurrently, configured
 from paysieve.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
 _WATCH_SECONDS = 0.5
 # Without this floor, even a small batch would write a file for each of thousands of partitions.
-_LEAST_ROWS_PER_TASK = 5_000
+LEAST_ROWS_PER_TASK = 5_000
+# What a query starts with, unless the session says otherwise.
+_QUERY_DEFAULTS = {
+    # Streams remember every payment id, which is more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for a watermark, so old state can go with the next batch that has rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class StreamJob(ABC):
@@ -55,9 +65,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**{"availableNow": True} if catch_up else {"processingTime": interval})
         )
-        session = stream.sparkSession
-        state = {key: session.conf.get(key, None) or value for key, value in STATE_ON_DISK.items()}
-        with configured(session, state):
+        chosen = stream.sparkSession.conf
+        options = {key: chosen.get(key, None) or value for key, value in _QUERY_DEFAULTS.items()}
+        with configured(stream.sparkSession, options):
             return writer.start()
 
 
@@ -106,7 +116,7 @@ class TableJob(StreamJob):
             received = held.count()
             _log.info("%s: batch %d has %d rows", self.folder, batch_id, received)
             if received:
-                batch = held.drop("_batch").coalesce(math.ceil(received / _LEAST_ROWS_PER_TASK))
+                batch = held.drop("_batch").coalesce(math.ceil(received / LEAST_ROWS_PER_TASK))
                 with configured(batch.sparkSession, self._batch_options()):
                     self.write(batch, f"{query_id}_{batch_id}")
 
@@ -139,3 +149,11 @@ def await_all(
     while queries := [query for query in queries if not query.awaitTermination(_WATCH_SECONDS)]:
         if meanwhile:
             meanwhile()
+
+
+def drain(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until running queries have processed everything that was published before this call."""
+    for query in queries:
+        # The first wait may end on a look at the source that began before the publication.
+        query.processAllAvailable()
+        query.processAllAvailable()

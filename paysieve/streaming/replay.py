@@ -1,29 +1,43 @@
 """Running streaming jobs over stored rows, to try a job or new settings on past traffic."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.session import new_folder
+from paysieve.session import SHUFFLE_WIDTH, concurrently, configured, new_folder, shuffle_width
 from paysieve.sources.topics import FolderTopic
-from paysieve.streaming.job import StreamJob, await_all, running
+from paysieve.streaming.job import LEAST_ROWS_PER_TASK, StreamJob, await_all, running
 
 DEFAULT_BATCHES = 2
 
+_LEAST_ROWS_PER_STATE_STORE = 100_000
 
-def consecutive_parts(rows: DataFrame, position: Column | str, count: int) -> list[DataFrame]:
-    """``rows`` cut into ``count`` parts of about equal size along an integer ``position``."""
-    if count == 1:
-        return [rows]
-    place = F.col(position) if isinstance(position, str) else position
-    shares = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(place, shares, 100 * count)).first()[0]
-    if cuts is None:
-        return [rows]
-    middle = [(place > low) & (place <= high) for low, high in pairwise(cuts)]
-    return [rows.filter(part) for part in [place <= cuts[0], *middle, place > cuts[-1]]]
+
+def publish_in_parts(
+    topic: FolderTopic, rows: DataFrame, position: Column | str, count: int
+) -> Iterator[int]:
+    """Publish ``rows`` in ``count`` parts of about equal size along an integer ``position``.
+
+    Each step lets one more part appear and yields its number, from 1. A part has enough files to
+    keep every core busy, even if the table is a single file.
+    """
+    spark, place = rows.sparkSession, F.col(position) if isinstance(position, str) else position
+    shares = [part / count for part in range(1, count + 1)]
+    size, ends = rows.agg(F.count("*"), F.percentile_approx(place, shares, 100 * count)).first()
+    parts = [rows]
+    if size and (cuts := ends[:-1]):
+        middle = [(place > low) & (place <= high) for low, high in pairwise(cuts)]
+        parts = [rows.filter(part) for part in [place <= cuts[0], *middle, place > cuts[-1]]]
+    rows_per_core = math.ceil(size / count / spark.sparkContext.defaultParallelism)
+    stage = partial(topic.stage, rows_per_file=max(rows_per_core, LEAST_ROWS_PER_TASK))
+    segments = concurrently(spark, *[partial(stage, part) for part in parts])
+    for number, segment in enumerate(segments, start=1):
+        topic.release(segment)
+        yield number
 
 
 def replay(
@@ -41,9 +55,18 @@ def replay(
     spark = rows.sparkSession
     topic = FolderTopic(spark, new_folder(spark, "replay"), rows.schema)
     stream = topic.stream().transform(through) if through else topic.stream()
-    for part in consecutive_parts(rows, position, batches):
-        topic.publish(part)
-        catch_up(jobs, stream)
+    with configured(spark, {SHUFFLE_WIDTH: str(_width_for(rows))}):
+        for _ in publish_in_parts(topic, rows, position, batches):
+            catch_up(jobs, stream)
+
+
+def _width_for(rows: DataFrame) -> int:
+    """Spark never merges small state partitions, but a replay knows how many it can fill."""
+    spark = rows.sparkSession
+    width, cores = shuffle_width(spark), spark.sparkContext.defaultParallelism
+    if width <= cores:
+        return width
+    return min(width, max(cores, rows.count() // _LEAST_ROWS_PER_STATE_STORE))
 
 
 def catch_up(jobs: StreamJob | Sequence[StreamJob], stream: DataFrame) -> None:

@@ -23,6 +23,11 @@ from paysieve.streaming.screening.progress import ProgressLog, observed
 _PROGRESS_SECONDS = 15
 
 
+def progress_log(spark: SparkSession, settings: Settings) -> ProgressLog:
+    """Where a deployment's screening reports its batches."""
+    return ProgressLog(spark, f"{settings.home}/screening/batches", open_topic(spark, settings))
+
+
 class Screening:
     """One deployment's screening. A payment is suspicious if over the threshold or an extra rule.
 
@@ -39,7 +44,7 @@ class Screening:
         self.topic = open_topic(spark, settings)
         self.history = open_history(spark, settings)
         self.index = open_index(spark, settings)
-        self.progress = ProgressLog(spark, f"{folder}/batches", self.topic)
+        self.progress = progress_log(spark, settings)
         load = DatabaseLoad if settings.database_url else HistoryLoad
         self.outputs: dict[str, StreamJob] = {
             "index": IndexLoad(spark, f"{folder}/index", self.index),

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import day_number, floor_div, is_plausible
-from paysieve.operators.keys import last_per_key
 from paysieve.schemas import INT, LONG, schema
 from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
@@ -73,25 +72,30 @@ class UserBursts(TableJob):
         in_order = Window.partitionBy("user_id").orderBy("first_ms", "day")
         reach = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.coalesce(F.col("first_ms") - reach > self._gap_ms, F.lit(True))
+        burst = Window.partitionBy("user_id", "start")
         touched = (
             spans.withColumn("start", F.when(opens, F.col("first_ms")))
             .withColumn("start", F.max("start").over(in_order))
-            .withColumn("grows", F.bool_or(~is_stored).over(Window.partitionBy("user_id", "start")))
+            .withColumn("end", F.max("last_ms").over(burst))
+            .withColumn("grows", F.bool_or(~is_stored).over(burst))
             .filter("grows")
         )
-        first_day, last_day = day_number(F.col("first_ms")), day_number(F.col("last_ms"))
-        merged = (
-            touched.groupBy("user_id", F.col("start").alias("first_ms"))
+        # Each span adds its counts to its burst. A stored one also adds 0 to its own old key.
+        first_day, last_day = day_number(F.col("start")), day_number(F.col("end"))
+        day = F.when(first_day == last_day, first_day).otherwise(_OVERNIGHT)
+        new_key = F.struct(day.alias("day"), F.col("start").alias("first_ms"))
+        old_key = F.when(is_stored, F.struct("day", "first_ms"))
+        keys = F.posexplode(F.array_compact(F.array(new_key, old_key))).alias("is_old", "key")
+        weight = 1 - F.col("is_old")
+        return (
+            touched.select("*", keys)
+            .groupBy("user_id", "key.day", "key.first_ms")
             .agg(
-                F.max("last_ms").alias("last_ms"),
-                F.sum("payment_count").alias("payment_count"),
-                F.sum("suspicious_count").alias("suspicious_count"),
+                F.max("end").alias("last_ms"),
+                F.sum(weight * F.col("payment_count")).alias("payment_count"),
+                F.sum(weight * F.col("suspicious_count")).alias("suspicious_count"),
             )
-            .withColumn("day", F.when(first_day == last_day, first_day).otherwise(_OVERNIGHT))
         )
-        swallowed = touched.filter(is_stored).select(*_KEY, F.lit(0).alias("payment_count"))
-        both = merged.unionByName(swallowed, allowMissingColumns=True)
-        return last_per_key(both, _KEY, "payment_count")
 
 
 def stream_user_bursts(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import money_sum, to_cents
-from paysieve.functions.times import MICROS, MILLIS, MINUTE, ceil_div, is_plausible
+from paysieve.functions.times import FIRST_SECOND, MICROS, MILLIS, MINUTE, ceil_div, is_plausible
 from paysieve.schemas import LONG, MONEY_TOTAL, STRING, TIMESTAMP, schema
 from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_POLICY, DEFAULT_THRESHOLD, AlertPolicy
@@ -57,9 +57,11 @@ class MinuteTotals(TableJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         earliest = ceil_div(F.unix_micros("received_at"), MICROS // MILLIS) - self._late * MILLIS
         latest = F.unix_millis("received_at") + self._early * MILLIS
+        # A watermark starts at 1970 and drops all before, so time is counted from year 1 here.
         timely = stream.filter(F.col("timestamp").between(earliest, latest)).withColumn(
-            "moment", F.timestamp_millis("timestamp")
+            "moment", F.timestamp_millis(F.col("timestamp") - FIRST_SECOND * MILLIS)
         )
+        minute_start = F.timestamp_seconds(F.unix_seconds("window.start") + FIRST_SECOND)
         if self._disorder is not None:
             delay = self._late + self._early + self._disorder
             timely = timely.withWatermark("moment", f"{delay} seconds")
@@ -70,7 +72,7 @@ class MinuteTotals(TableJob):
                 F.count_if(F.col("amount") > self._threshold).alias("suspicious_count"),
                 money_sum(to_cents(F.col("amount"))).alias("total_amount"),
             )
-            .select(F.col("window.start").alias("minute_start"), *MINUTE_TOTAL.names[1:])
+            .select(minute_start.alias("minute_start"), *MINUTE_TOTAL.names[1:])
         )
 
     def write(self, batch: DataFrame, label: str) -> None:
@@ -80,9 +82,12 @@ class MinuteTotals(TableJob):
 def stream_minute_totals(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Per-minute totals of the records that are at most ten minutes late and one minute early."""
-    job = MinuteTotals(spark, new_folder(spark, "minute_totals"))
-    replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
+    """Per-minute totals of the records that are at most ten minutes late and one minute early.
+
+    The records are replayed in the order of receipt, so minutes close without losing any.
+    """
+    job = MinuteTotals(spark, new_folder(spark, "minute_totals"), disorder_seconds=0)
+    replay(job, RECORDS.read(spark, data_dir), F.unix_micros("received_at"), batches=batches)
     return job.findings()
 
 

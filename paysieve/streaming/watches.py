@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.operators.screening import as_records, screen_messages
+from paysieve.plans.risk.model import FraudModel
 from paysieve.settings import Settings
 from paysieve.sources.stores import open_history, open_topic
 from paysieve.streaming.alerting.card_testing import CardTesting
@@ -13,6 +15,7 @@ from paysieve.streaming.alerting.context import HistoryContext
 from paysieve.streaming.alerting.cooldown import AlertCooldown
 from paysieve.streaming.alerting.daily_spend import DailySpendAlerts
 from paysieve.streaming.alerting.feed import LateSuspicious
+from paysieve.streaming.alerting.scoring import ModelScores
 from paysieve.streaming.job import StreamJob, await_all, running
 from paysieve.streaming.tracking.bursts import UserBursts
 from paysieve.streaming.tracking.heavy_merchants import HeavyMerchants
@@ -20,12 +23,29 @@ from paysieve.streaming.tracking.resends import ResendFilter
 from paysieve.streaming.tracking.totals import MinuteTotals, SuspiciousWindows
 
 
-def _by_threshold(job: type) -> Callable[[SparkSession, str, Settings], StreamJob]:
-    return lambda spark, folder, settings: job(spark, folder, threshold=settings.threshold)
+class Watch(NamedTuple):
+    """How to build a job from a deployment's settings, and the form it takes the topic in."""
 
+    build: Callable[[SparkSession, str, Settings], StreamJob]
+    reads_screened: bool = False
 
-def _by_policy(job: type) -> Callable[[SparkSession, str, Settings], StreamJob]:
-    return lambda spark, folder, settings: job(spark, folder, settings.alert_policy)
+
+def _by_threshold(job: type[StreamJob]) -> Watch:
+    return Watch(lambda spark, folder, settings: job(spark, folder, threshold=settings.threshold))
+
+
+def _late(spark: SparkSession, folder: str, settings: Settings) -> LateSuspicious:
+    return LateSuspicious(spark, folder, settings.alert_policy)
+
+
+def _scores(spark: SparkSession, folder: str, settings: Settings) -> ModelScores:
+    if not settings.model_folder:
+        raise ValueError("live scores need the model_folder setting")
+    return ModelScores(spark, folder, FraudModel(spark, settings.model_folder))
+
+
+def _windows(spark: SparkSession, folder: str, settings: Settings) -> SuspiciousWindows:
+    return SuspiciousWindows(spark, folder, settings.alert_policy)
 
 
 WATCHES = {
@@ -33,37 +53,38 @@ WATCHES = {
     "card-testing": _by_threshold(CardTesting),
     "context": _by_threshold(HistoryContext),
     "cooldown": _by_threshold(AlertCooldown),
-    "daily-spend": lambda spark, folder, settings: DailySpendAlerts(spark, folder),
+    "daily-spend": Watch(lambda spark, folder, _: DailySpendAlerts(spark, folder)),
     "heavy-merchants": _by_threshold(HeavyMerchants),
-    "late": _by_policy(LateSuspicious),
+    "late": Watch(_late, reads_screened=True),
     "minute-totals": _by_threshold(MinuteTotals),
-    "resends": lambda spark, folder, settings: ResendFilter(spark, folder),
-    "windows": _by_policy(SuspiciousWindows),
+    "resends": Watch(lambda spark, folder, _: ResendFilter(spark, folder)),
+    "scores": Watch(_scores, reads_screened=True),
+    "windows": Watch(_windows),
 }
 
 
 def open_watch(spark: SparkSession, settings: Settings, name: str) -> StreamJob:
     """One of the ``WATCHES``, with its folder in the deployment's home."""
-    return WATCHES[name](spark, f"{settings.home}/watches/{name}", settings)
+    return WATCHES[name].build(spark, f"{settings.home}/watches/{name}", settings)
 
 
 def run_watches(
     spark: SparkSession, settings: Settings, names: Sequence[str], catch_up: bool = False
 ) -> None:
-    """Run the named watches until stopped or caught up. If one fails, all stop with its error."""
+    """Run the named watches until stopped or caught up. If one fails, all stop with its error.
+
+    Context goes by history as it is at each start.
+    """
+    jobs = {name: open_watch(spark, settings, name) for name in names}
+    if "context" in jobs:
+        jobs["context"].learn_habits(open_history(spark, settings).read())
     with ExitStack() as stack:
         queries = []
-        for name in dict.fromkeys(names):
-            job = open_watch(spark, settings, name)
-            queries += stack.enter_context(running([job], _input(job, settings), catch_up))
+        for name, job in jobs.items():
+            messages = open_topic(spark, settings).stream(settings.start_at, job.folder)
+            if WATCHES[name].reads_screened:
+                stream = screen_messages(messages, settings.threshold)
+            else:
+                stream = as_records(messages)
+            queries += stack.enter_context(running([job], stream, catch_up))
         await_all(queries)
-
-
-def _input(job: StreamJob, settings: Settings) -> DataFrame:
-    """The topic in the form that ``job`` takes. Context goes by history as it is at each start."""
-    messages = open_topic(job.spark, settings).stream(settings.start_at, job.folder)
-    if isinstance(job, LateSuspicious):
-        return screen_messages(messages, settings.threshold)
-    if isinstance(job, HistoryContext):
-        job.learn_habits(open_history(job.spark, settings).read())
-    return as_records(messages)

@@ -120,6 +120,12 @@ def _stored(dice: _Dice, count: int) -> list[dict]:
     return rows
 
 
+def _cash_out(row: dict) -> list[dict]:
+    """Many payments to a new merchant in an otherwise quiet hour."""
+    surge = {"merchant_id": 77, "datetime": MIDNIGHT + timedelta(hours=5)}
+    return [row | surge | {"transaction_id": f"cash{number}"} for number in range(6)]
+
+
 def _document(dice: _Dice, row: dict) -> dict:
     changes = [{"user_id": None}, {"user_id": 2**40}, {"amount": NAN}, {"location": "elsewhere"}]
     same = row | {"amount": float(row["amount"]), "at_timestamp": row["datetime"]}
@@ -149,7 +155,7 @@ def _tables() -> dict[datasets.Dataset, list[dict]]:
             fields | {"arrival_no": 2**60 + 7 * number, "received_at": arrived}
             for number, (fields, arrived) in enumerate(_payments_with_resends(dice, 1200))
         ],
-        datasets.HISTORY: stored[:560],
+        datasets.HISTORY: stored[:560] + _cash_out(stored[-1]),
         datasets.INDEX: [_document(dice, row) for row in stored[:20] + stored[100:]],
         datasets.DELIVERIES: attempts + attempts[:40],
         datasets.REVIEWS: [

@@ -11,6 +11,8 @@ def spark():
     options = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The jobs here are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving and a half-hour offset exposes any use of local time.

@@ -2,6 +2,8 @@
 
 import json
 import struct
+import threading
+import time
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -125,6 +127,24 @@ def test_the_receiver_gets_json_and_its_error_is_logged(spark, folder):
     ]
 
 
+def test_a_hanging_call_holds_up_no_other_and_connections_are_bounded(spark, folder):
+    answered, callers = [], set()
+
+    def hang_on_the_first(body, headers):
+        callers.add(threading.get_ident())
+        answered.append(body)
+        deadline = time.monotonic() + 30
+        while body is answered[0] and len(answered) < 12:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the other calls were held up")
+            time.sleep(0.01)
+        return 200 if len(callers) <= 3 else 429
+
+    channel = AlertChannel(spark, folder, hang_on_the_first, connections=3)
+    channel.send(alert_payloads(documents(spark, *map(flagged, "abcdefghijkl")), 30000.0))
+    assert values_of(channel.deliveries.read(), "status_code") == [200] * 12
+
+
 def test_only_alerts_that_never_arrived_are_sent_again(spark, folder):
     def only_a(body, headers):
         return 200 if json.loads(body)["transaction_id"] == "a" else 503

@@ -7,9 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from paysieve.cli import main
+from paysieve.deployment import Deployment
 from paysieve.plans.stores.lookups import lookup_suspicious_by_time
 from paysieve.session import shared_folder
 from paysieve.settings import DEFAULT_POLICY, Settings
+from paysieve.sources.datasets import HISTORY, MESSAGES, REVIEWS
 from paysieve.sources.tables import Table
 from paysieve.sources.webhooks import REQUEST
 from tests.awkward import MIDNIGHT
@@ -55,13 +57,51 @@ def test_a_deployment_from_setup_to_report(spark, folder, command):
     assert "dollars" in command("findings", "resends")
 
     command("setup", "--reset-index")
-    assert "|index|0|" in command("status").replace(" ", "")
+    assert "|index|0|\n" in command("status").replace(" ", "")
     assert command("reflag", "--threshold", "100") == "1 flags changed\n"
     command("rebuild-index")
+    command("expire-index")
     command("compact")
     command("export", f"{folder}/export")
     command("run", "reconcile_history_with_index", f"{folder}/export", "--output", f"{folder}/out")
     assert values_of(spark.read.parquet(f"{folder}/out"), "status") == ["same"] * 3
+    for job in ("parse_messages", "enrich_and_flag_records", "alert_coverage_audit"):
+        assert "dollars" in command("run", job, f"{folder}/export")
+    command("expire-index", "--kept-days", "0")
+    assert "|index|0|\n" in command("status").replace(" ", "")
+
+
+def test_extra_rules_also_reach_the_alert_feed_and_a_backfill(spark, tmp_path, command):
+    rule = "--rule", "currency <> 'VND'"
+    deployment = Deployment(spark, Settings.from_environment())
+    deployment.publish(records(spark, payment("dollars", currency="USD"), payment("small")))
+    command("alert-feed", "--catch-up", *rule)
+    unsent = Table(spark, f"{tmp_path}/home/alert_feed/unsent", REQUEST)
+    assert values_of(unsent.read(), "transaction_id") == ["dollars"]
+
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "day.json").write_text(json.dumps(payment("euros", currency="EUR")))
+    command("backfill", str(tmp_path / "archive"), *rule)
+    assert values_of(deployment.history.read(), "is_suspicious_rule") == [True]
+
+
+def test_a_model_is_trained_and_then_scores_the_topic(spark, folder, command, awkward_export):
+    model = "--model-folder", f"{folder}/model"
+    deployment = Deployment(spark, Settings.from_environment())
+    deployment.history.adopt(HISTORY.path(awkward_export))
+    deployment.topic.publish(MESSAGES.read(spark, awkward_export))
+    command("train", REVIEWS.path(awkward_export), *model)
+    command("watch", "scores", "--catch-up", *model)
+    command("findings", "scores", "--output", f"{folder}/out", *model)
+    scores = values_of(spark.read.parquet(f"{folder}/out"), "score")
+    assert len(scores) == deployment.topic.read().count()
+    assert 0 <= scores[0] < scores[-1] <= 1
+
+
+def test_a_new_deployment_can_be_looked_at_and_exported(folder, command):
+    assert "|history|0|\n" in command("status").replace(" ", "")
+    command("export", f"{folder}/export")
+    assert "msg_offset" in command("run", "parse_messages", f"{folder}/export")
 
 
 def test_backfill_from_the_command_line(tmp_path, command):

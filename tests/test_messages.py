@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.functions import json_text
 from paysieve.operators.screening import decode_messages, screen_messages
 from paysieve.plans.intake.messages import field_profile, publish_transactions, quarantine_messages
 from paysieve.schemas import PAYMENT, REFUSED_MESSAGE
@@ -108,6 +109,30 @@ def test_field_profile_tells_quoted_from_bare_values(spark):
     ]
 
 
+def test_an_outline_keeps_names_types_and_readability(spark):
+    """Tried on every message above, and on a sound one with each of its characters broken."""
+    sound = r'{"a": "x\",\"b\":1", "n":null, "t":true, "c":-10.5e3, "d":"é", "e":{"f":1}}'
+    broken = [
+        sound[:place] + character + sound[place + 1 :]
+        for place in range(len(sound))
+        for character in ["", '"', "'", "\\", "0", ",", "}", "\n"]
+    ]
+    text = json_text.utf8_text(F.col("value"))
+
+    def shape(form):
+        members = json_text.member_types(json_text.member_tokens(form))
+        return F.when(json_text.starts_with_object(form), members)
+
+    sent = messages(spark, sound, *broken, *UNREADABLE, *[value for value, _ in READABLE])
+    changed = sent.filter(~shape(json_text.outline(text)).eqNullSafe(shape(text)))
+    assert values_of(changed, "value") == []
+
+
+def test_payments_of_one_shape_have_one_outline(spark):
+    sent = messages(spark, payment("a"), payment("b", amount=-1e21, location='Huế "1"'))
+    assert sent.select(json_text.outline(F.col("value").cast("string"))).distinct().count() == 1
+
+
 def test_published_records_read_back_unchanged(spark, export):
     published = publish_transactions(spark, export)
     assert_same_rows(published.drop("message"), RECORDS.read(spark, export).drop("received_at"))

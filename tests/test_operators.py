@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators.components import connected_components
-from paysieve.operators.joins import BROADCAST_BYTES, join_figures, with_keys
+from paysieve.operators.joins import BROADCAST_BYTES, join_figures, narrowed, with_keys
 from paysieve.operators.keys import top_per_key
 from paysieve.operators.ordered import (
     SLICE,
@@ -145,6 +145,26 @@ def test_keys_are_found_exactly_and_broadcast_only_if_small(spark, skewed, room)
         assert values_of(found, "id") == [7, 499, 507, 999]
 
 
+@pytest.mark.parametrize("skewed", [False, True])
+def test_keys_too_many_to_broadcast_thin_the_table_through_a_bloom_filter(spark, skewed):
+    name = F.when(F.col("id") % 1000 != 0, F.sha1(F.col("id").cast("string")))
+    stored = spark.range(50_000).withColumns({"name": name, "part": F.col("id") % 3})
+    wanted = stored.filter("id < 2000").select("name", F.col("part").cast("int"))
+    room, matches = 20_000, [number for number in range(2000) if number % 1000]
+    candidates = values_of(narrowed(stored, wanted, room), "id")
+    assert set(matches) <= set(candidates) and len(candidates) < 2500
+    assert values_of(with_keys(stored, wanted, skewed, room), "id") == matches
+    assert narrowed(stored, wanted, broadcast_bytes=100) is stored
+
+
+def test_a_small_batch_fetches_only_its_part_of_large_figures(spark):
+    rows = spark.range(10).withColumn("key", F.nullif(F.col("id") % 4 * 400, F.lit(0)))
+    figures = spark.range(1000).toDF("key").withColumn("figure", -F.col("key"))
+    joined = join_figures(rows, figures, ["key"], "left", broadcast_bytes=1000)
+    assert "LeftSemi" in plan_of(joined)
+    assert_same_rows(joined, rows.join(figures, "key", "left"))
+
+
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (10_000, False)])
 def test_figures_are_broadcast_by_their_bytes_not_their_number(spark, text_length, is_broadcast):
     rows = spark.range(100).withColumn("key", F.col("id") % 4)

@@ -128,3 +128,11 @@ def test_closing_minutes_loses_no_record_within_the_limits(spark, folder):
     replay(job, records(spark, *arrivals), "arrival_no", batches=5)
     counts = [count for _, count in values_of(job.totals.read(), "minute_start", "record_count")]
     assert counts == [1, 2, 1, 1]
+
+
+def test_a_small_replay_opens_few_state_stores_however_wide_the_shuffle(spark, folder):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        replay(MinuteTotals(spark, folder), records(spark, payment("a")), "arrival_no", batches=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    stores = list(Path(folder, "progress", "state", "0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism

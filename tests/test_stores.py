@@ -1,12 +1,13 @@
 """Batch work on the stores: setup, merges, backfill and the layout for lookups."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.operators.screening import enrich
 from paysieve.plans.rules.thresholds import apply_schedule
 from paysieve.plans.stores.layout import history_lookup_layout, lookup_table
 from paysieve.plans.stores.loading import (
@@ -16,12 +17,13 @@ from paysieve.plans.stores.loading import (
     upsert_records,
 )
 from paysieve.plans.stores.lookups import suspicious_between
-from paysieve.plans.stores.maintenance import rebuild_index, reflag, set_up_stores
+from paysieve.plans.stores.maintenance import expire, rebuild_index, reflag, set_up_stores
 from paysieve.schemas import REFUSED_RECORD
 from paysieve.session import configured
 from paysieve.sources.datasets import HISTORY, RECORDS, THRESHOLD_SETTINGS
 from paysieve.sources.stores import history_table, index_table
 from paysieve.sources.tables import Table
+from tests.awkward import MIDNIGHT
 from tests.builders import payment, plan_of, records, values_of
 from tests.comparing import assert_same_rows
 
@@ -111,3 +113,12 @@ def test_lookup_layout_keeps_every_row_and_prunes_days(spark, awkward_export, fo
 def test_a_schedule_too_long_to_broadcast_gives_the_same_flags(spark, awkward_export):
     inputs = RECORDS.read(spark, awkward_export), THRESHOLD_SETTINGS.read(spark, awkward_export)
     assert_same_rows(apply_schedule(*inputs, broadcast_entries=0), apply_schedule(*inputs))
+
+
+def test_expiry_spares_recent_documents_and_those_that_history_lacks(spark, index):
+    indexed = {"old": 8, "only_copy": 8, "on_the_edge": 7, "recent": 0}
+    sent = [payment(name, received_at=MIDNIGHT - timedelta(days)) for name, days in indexed.items()]
+    documents = enrich(records(spark, *sent)).withColumn("indexed_at", F.col("received_at"))
+    index.append(documents)
+    expire(index, documents.filter("transaction_id <> 'only_copy'"), F.lit(MIDNIGHT), kept_days=7)
+    assert values_of(index.read(), "transaction_id") == ["on_the_edge", "only_copy", "recent"]

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from paysieve.schemas import LONG, STRING, schema
+from paysieve.session import configured
 from paysieve.sources.tables import Table, Upkeep
 from tests.builders import plan_of, values_of
 
@@ -93,6 +94,21 @@ def test_a_lookup_reads_only_the_clusters_it_touches(spark, folder, pairs):
     assert "In(number" in plan_of(found)
 
 
+def test_compacting_gives_each_file_a_range_and_spreads_a_frequent_value(spark, folder):
+    table = Table(spark, folder, PAIR, cluster_by="number")
+    number = F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id") * 37 % 1000)
+    for start in (0, 3000):
+        table.append(spark.range(start, start + 3000).select("id", number).toDF(*PAIR.names))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.compact()
+    files = table.read().groupBy(F.input_file_name()).agg(
+        F.min("number").alias("low"), F.max("number").alias("high"), F.count("*").alias("rows")
+    )
+    lows, highs, sizes = zip(*values_of(files, "low", "high", "rows"), strict=True)
+    assert all(high <= low for high, low in zip(highs[:-1], lows[1:], strict=True))
+    assert sum(sizes) == 6000 and max(sizes) < 1500
+
+
 def test_adopted_data_is_neither_changed_nor_offered_for_deletion(spark, folder, pairs):
     pairs(("a", 1)).write.parquet(f"{folder}/theirs")
     table = Table(spark, f"{folder}/ours", PAIR, upkeep=Upkeep(grace_seconds=0))

@@ -5,7 +5,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.deployment import Deployment
 from paysieve.operators.screening import encode_messages
+from paysieve.schemas import REVIEW, no_rows
 from paysieve.settings import Settings
 from paysieve.sources.stores import open_topic
 from paysieve.streaming.alerting.cooldown import AlertCooldown
@@ -24,7 +26,8 @@ def test_every_watch_finds_its_part_of_one_incident(spark, folder):
         payment("large", amount=7e4, timestamp=MIDNIGHT_MS - 5_000),
         payment("large", amount=7e4, timestamp=MIDNIGHT_MS - 5_000),
     )
-    settings = Settings(home=folder)
+    settings = Settings(home=folder, model_folder=f"{folder}/model")
+    Deployment(spark, settings).train(no_rows(spark, REVIEW))
     open_topic(spark, settings).publish(encode_messages(incident))
     run_watches(spark, settings, list(WATCHES), catch_up=True)
 
@@ -38,6 +41,7 @@ def test_every_watch_finds_its_part_of_one_incident(spark, folder):
         "late": ("transaction_id", ["late"]),
         "minute-totals": ("record_count", [2, 2]),
         "resends": ("arrival_no", [0, 1, 2]),
+        "scores": ("score", [0.5] * 4),
         "windows": ("suspicious_count", [1] * 12),
     }
     assert expected.keys() == WATCHES.keys()
