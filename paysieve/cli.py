@@ -1,7 +1,8 @@
 """Payment screening on Spark.
 
 Every setting is also read from an environment variable, such as PAYSIEVE_HOME for --home.
-PAYSIEVE_DATABASE_PASSWORD and PAYSIEVE_WEBHOOK_URL are secrets and are read only from there.
+The secrets are read only from there: PAYSIEVE_DATABASE_PASSWORD, PAYSIEVE_KAFKA_OPTIONS and
+PAYSIEVE_WEBHOOK_URL.
 """
 
 import argparse

@@ -45,6 +45,7 @@ class Settings:
 
     topic: str = _setting("transactions", "name of the message topic")
     kafka_servers: str = _setting("", "Kafka brokers; without them the topic is a folder")
+    kafka_options: str = _setting("{}", "further Kafka options as JSON, for logins", secret=True)
     topic_partitions: int = _setting(1, "most partitions that the Kafka topic will ever have")
     batch_messages: int = _setting(0, "most Kafka messages in one micro-batch; 0 for no limit")
     start_at: str = _setting("earliest", "earliest or latest; applies to the first start only")

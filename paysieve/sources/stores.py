@@ -1,5 +1,7 @@
 """The topic and the two stores of a deployment, wherever its settings put them."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 from paysieve import schemas
@@ -31,6 +33,7 @@ def open_topic(spark: SparkSession, settings: Settings) -> Topic:
             settings.topic,
             settings.topic_partitions,
             settings.batch_messages,
+            json.loads(settings.kafka_options),
         )
     return FolderTopic(spark, f"{settings.home}/{settings.topic}")
 

@@ -6,6 +6,7 @@ The host names are made up for these tests; no connection is opened.
 import json
 import urllib.error
 from contextlib import nullcontext
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -79,6 +80,12 @@ def test_kafka_positions_are_unique_and_rise_within_a_partition(spark, connector
     }
 
 
+def test_further_kafka_options_reach_the_connector(spark, connector):
+    secured = replace(SETTINGS, kafka_options='{"kafka.security.protocol": "SSL"}')
+    open_topic(spark, secured).publish(encode_messages(records(spark, payment("a"))))
+    assert connector.options["kafka.security.protocol"] == "SSL"
+
+
 def test_more_kafka_partitions_than_set_stop_the_job(spark, connector):
     connector.rows = spark.createDataFrame([(4, 0, MIDNIGHT, b"{}")], KAFKA_RECORD)
     with pytest.raises(PySparkException, match="more than 4 partitions"):
