@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from paysieve.schemas import no_rows
 from paysieve.session import cached, concurrently, configured
+from paysieve.sources.folders import Folder
 from paysieve.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -81,6 +83,8 @@ class AppendJob(StreamJob):
 
     def findings(self) -> DataFrame:
         """The rows of all finished batches."""
+        if not Folder(self.spark, self.folder).has("rows"):
+            return no_rows(self.spark, self.shape)
         return self.spark.read.schema(self.shape).parquet(f"{self.folder}/rows")
 
 

@@ -28,6 +28,7 @@ def test_every_watch_finds_its_part_of_one_incident(spark, folder):
     )
     settings = Settings(home=folder, model_folder=f"{folder}/model")
     Deployment(spark, settings).train(no_rows(spark, REVIEW))
+    assert all(open_watch(spark, settings, name).findings().isEmpty() for name in WATCHES)
     open_topic(spark, settings).publish(encode_messages(incident))
     run_watches(spark, settings, list(WATCHES), catch_up=True)
 
