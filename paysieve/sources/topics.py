@@ -28,7 +28,6 @@ class FolderTopic:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._segments = self._folder.path_of(f"{_SEGMENT}*")
 
     def publish(self, rows: DataFrame) -> None:
         """Append ``rows``, whose positions come after all those published before."""
@@ -49,7 +48,8 @@ class FolderTopic:
         """Everything published so far."""
         if not self._last_segment():
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._segments)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
     def stream(self, start_at: str = "earliest", reader_folder: str | None = None) -> DataFrame:
         """The topic as a stream, from its start or (``"latest"``) from its present end.
@@ -57,7 +57,8 @@ class FolderTopic:
         The place is noted in ``reader_folder`` and holds for all later starts, so a reader that
         skipped the backlog once still gets whatever arrives while it is stopped.
         """
-        rows = self._spark.readStream.schema(self._schema).parquet(self._segments)
+        segments = self._folder.path_of(f"{_SEGMENT}*")
+        rows = self._spark.readStream.schema(self._schema).parquet(segments)
         if reader_folder is None:
             if start_at == "latest":
                 raise ValueError("starting at the latest message needs a folder to note it in")

@@ -12,6 +12,7 @@ from paysieve.plans.intake.messages import field_profile, publish_transactions,
 from paysieve.schemas import PAYMENT, REFUSED_MESSAGE
 from paysieve.sources.datasets import MESSAGES, RECORDS
 from paysieve.sources.tables import Table
+from paysieve.sources.topics import FolderTopic
 from tests.builders import messages, payment, plan_of, values_of
 from tests.comparing import assert_same_rows
 
@@ -133,6 +134,16 @@ def test_payments_of_one_shape_have_one_outline(spark):
     assert sent.select(json_text.outline(F.col("value").cast("string"))).distinct().count() == 1
 
 
+def test_a_staged_segment_is_unseen_until_it_is_released(spark, folder):
+    topic = FolderTopic(spark, folder)
+    staged = topic.stage(messages(spark, payment("b"), first=1))
+    assert topic.read().isEmpty()
+    topic.publish(messages(spark, payment("a")))
+    assert values_of(topic.read(), "msg_offset") == [0]
+    topic.release(staged)
+    assert values_of(topic.read(), "msg_offset") == [0, 1]
+
+
 def test_published_records_read_back_unchanged(spark, export):
     published = publish_transactions(spark, export)
     assert_same_rows(published.drop("message"), RECORDS.read(spark, export).drop("received_at"))
