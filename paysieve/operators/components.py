@@ -6,8 +6,8 @@ constant factor on average whatever its shape, so even a long chain needs only a
 of passes. Here each task also follows the paths within its own edges, which saves most of those.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 from paysieve.operators.salting import Salting, salted_join
 from paysieve.session import materialize
 
-# A task holds this many Arrow batches at a time, by default a million edges.
-BATCHES_PER_BLOCK = 100
+# A task holds about this many edges at a time.
+EDGES_PER_BLOCK = 500_000
 
 
-def connected_components(edges: DataFrame, batches_per_block: int = BATCHES_PER_BLOCK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Label each ``node`` with a ``component``, one of its nodes; ``edges`` is two long columns."""
-    edges = _distinct(edges.toDF("node", "other"))
-    merges = [_choose_leaders(edges, 0, batches_per_block)]
-    while not (edges := _contract(edges, merges[-1])).isEmpty():
-        merges.append(_choose_leaders(edges, len(merges), batches_per_block))
+    edges, merges = _distinct(edges.toDF("node", "other")), []
+    # Full blocks merge the most, and the last one leaves nothing to contract.
+    while (blocks := math.ceil(edges.count() / edges_per_block)) > 1:
+        merges.append(_choose_leaders(edges.coalesce(blocks), len(merges), edges_per_block))
+        edges = _contract(edges, merges[-1])
+    merges.append(_choose_leaders(edges.coalesce(1), len(merges), edges_per_block))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -40,14 +42,17 @@ def _distinct(edges: DataFrame) -> DataFrame:
     return materialize(edges.select(*ends).distinct())
 
 
-def _choose_leaders(edges: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int, edges_per_block: int) -> DataFrame:
     """For each node, the lowest lot that it reaches within any one block of edges."""
 
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in batched(batches, batches_per_block):
+        for first in batches:
+            block, size = [first], len(first)
+            while size < edges_per_block and (more := next(batches, None)) is not None:
+                block, size = [*block, more], size + len(more)
             node, other, node_lot, other_lot = map(np.asarray, pa.Table.from_batches(block).columns)
             lots_and_nodes = np.stack([np.r_[node_lot, other_lot], np.r_[node, other]], axis=1)
             # Numbered by rising lot, so that the lowest number of a group is its leader.

@@ -27,7 +27,8 @@ class _Size(NamedTuple):
 
 
 def _measure(rows: DataFrame) -> _Size:
-    row_bytes = F.octet_length(F.concat_ws(",", *rows.columns)) + _ROW_OVERHEAD_BYTES
+    values = [F.col(name).cast("string") for name in rows.columns]
+    row_bytes = F.octet_length(F.concat_ws(",", *values)) + _ROW_OVERHEAD_BYTES
     return _Size(*rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
 
 

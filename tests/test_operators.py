@@ -175,13 +175,13 @@ def test_figures_are_broadcast_by_their_bytes_not_their_number(spark, text_lengt
         assert_same_rows(joined, rows.join(figures, "key", "left"))
 
 
-@pytest.mark.parametrize(("edges_per_batch", "batches_per_block"), [(1, 1), (7, 3), (10_000, 1)])
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_batch, batches_per_block):
+@pytest.mark.parametrize(("edges_per_batch", "edges_per_block"), [(1, 1), (7, 21), (100, 10_000)])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_batch, edges_per_block):
     chain = [(node, node + 1) for node in range(400)]
     star = [(1000, leaf) for leaf in range(1001, 1300)] * 2
     edges = spark.createDataFrame([*chain, *star, (-5, -5), (-7, -8)], "a long, b long")
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": f"{edges_per_batch}"}):
-        labels = connected_components(edges, batches_per_block)
+        labels = connected_components(edges, edges_per_block)
     found = by_group(values_of(labels, "component", "node"))
     assert sorted([node for (node,) in members] for members in found.values()) == [
         [-8, -7],
