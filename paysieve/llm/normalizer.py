@@ -28,8 +28,11 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def rewrite(self, data: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each place; its output takes the origin of its first byte."""
+    def rewrite(self, data: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Apply the longest rule at each place; its output takes the origin of its first byte.
+
+        Returns the new bytes, their origins, and the origins of the rules that wrote nothing.
+        """
         sizes = np.ones(len(data), np.int64)
         targets = np.full(len(data), -1)
         for start, end, target in self._matches(data):
@@ -41,7 +44,7 @@ class CharacterMap:
         sources, places = owners_and_places(sizes)
         output, replaced = data[sources], applied[sources]
         output[replaced] = self._replacements[targets[sources[replaced]] + places[replaced]]
-        return output, origins[sources]
+        return output, origins[sources], origins[applied & (sizes == 0)]
 
     def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The leftmost longest matches. The trie is walked from all places at once."""
@@ -78,15 +81,16 @@ class Normalizer:
         """The normal form of UTF-8 ``text``, and the source offset of each byte and of its end."""
         data = np.frombuffer(text, np.uint8)
         origins = np.maximum.accumulate(np.arange(len(data)) * (data & 0xC0 != 0x80))
+        deleted = origins[:0]
         if self._map is not None:
-            data, origins = self._map.rewrite(data, origins)
+            data, origins, deleted = self._map.rewrite(data, origins)
         if self._squeeze_spaces:
             kept = ~_surplus_spaces(data, origins)
             data, origins = data[kept], origins[kept]
 
         normal, origins = _unescaped(data, np.append(origins, len(text)))
         if self._add_prefix and text:
-            normal, origins = b" " + normal, np.concatenate([origins[:1], origins])
+            normal, origins = b" " + normal, np.append(min([origins[0], *deleted[:1]]), origins)
         if self._squeeze_spaces:
             normal = normal.rstrip(b" ")
         return normal, origins[: len(normal) + 1]
