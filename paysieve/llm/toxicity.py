@@ -50,7 +50,7 @@ class Training:
     max_documents: int = 200_000
     max_hits: int = 2_000_000
     max_features: int = 50_000
-    min_evidence: float = 12.0
+    min_evidence: float = 8.0
     min_lift: float = 4.0
     penalty: float = 0.003
     steps: int = 400
