@@ -1,8 +1,8 @@
 """Reading and writing the JSON that payments and alerts travel in.
 
-Read as text, the JSON values ``12`` and ``"12"`` look the same. Where the difference matters,
-every quoted string of the message first gets a mark as its first character; the first character
-of any value then tells its JSON type.
+Read as text, the JSON values ``12`` and ``"12"`` look the same, and ``1.50`` comes back as ``1.5``.
+Where that matters, every string of the message first gets a mark as its first character, and every
+number becomes a string with another mark. Such a token tells its JSON type and its exact spelling.
 """
 
 from collections.abc import Sequence
@@ -15,10 +15,16 @@ from paysieve.schemas import STRING, schema
 
 REJECTED = "_rejected"
 
-_MARK = "s"
+_MARK, _NUMBER_MARK = "s", "n"
 _QUOTED = r"""(?s)(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
-# Spark hands a bare NaN or infinity back in quotes, which then carry no mark.
-_READS_AS_DOUBLE = rf'^(?:[-"\d]|{_MARK}(?:NaN|[+-]?Infinity|[+-]INF)\z)'
+_ANY_STRING = r""""(?:[^"\\]++|\\.)*+"?|'(?:[^'\\]++|\\.)*+'?"""
+_FINITE = r"(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?"
+_NOT_FINITE = "NaN|-?Infinity"
+# At a spelling that is no number, such as +INF, the text is cut off and so becomes unreadable.
+_NEXT_NUMBER = (
+    rf"""(?s)\G((?:{_ANY_STRING}|[^"'\dNI+-]++)*+)(?:({_FINITE}|{_NOT_FINITE})(?=\s*+[,}}\]])|.+)"""
+)
+_NESTED_TOKEN = rf'(?s)"{_NUMBER_MARK}([^"]*+)"|("){_MARK}((?:[^"\\]++|\\.)*+")'
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?(?:0|[1-9]\d{0,99})(?:\.\d{1,99})?(?:[eE][+-]?\d{1,3})?(?=\s*+[,}])"
 _NAME = rf'\s*+[{{,]\s*+"{_STRING_BODY}"\s*+:\s*+'
@@ -54,22 +60,51 @@ def read_object(text: Column, shape: StructType) -> Column:
 def starts_with_object(text: Column) -> Column:
     """Whether ``text`` starts with a complete JSON object; never null."""
     nothing_rejected = F.struct(F.lit(None).cast(STRING).alias(REJECTED))
-    return read_object(text, schema()).eqNullSafe(nothing_rejected)
+    return last_tokens(text, []).eqNullSafe(nothing_rejected)
 
 
-def _mark_strings(text: Column) -> Column:
-    return F.regexp_replace(text, _QUOTED, f"$1$3{_MARK}$2$4")
+def _as_tokens(text: Column) -> Column:
+    marked = F.regexp_replace(text, _QUOTED, f"$1$3{_MARK}$2$4")
+    return F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
 
 
 def last_tokens(text: Column, names: Sequence[str]) -> Column:
-    """A struct with the last value of each name as text, strings carrying the mark."""
-    marked = schema(**{_MARK + name: STRING for name in names})
-    return F.from_json(_mark_strings(text), marked).cast(schema(**dict.fromkeys(names, STRING)))
+    """A struct with the token of each name's last value, and ``REJECTED``, filled on bad syntax."""
+    tokens = read_object(_as_tokens(text), schema(**{_MARK + name: STRING for name in names}))
+    return tokens.cast(schema(**dict.fromkeys([*names, REJECTED], STRING)))
 
 
-def reads_as_double(token: Column) -> Column:
-    """Whether a field of ``last_tokens`` is a number, or NaN or an infinity in quotes."""
-    return token.rlike(_READS_AS_DOUBLE)
+def may_be_respelled(text: Column) -> Column:
+    """Whether a text from ``read_object`` could be another value, in Spark's own spelling."""
+    return text.rlike(r'^(?:["{\[]|0\z|-?\d++\.\d++(?:E-?\d++)?\z)')
+
+
+def token_text(token: Column) -> Column:
+    """A string's content, or the JSON of another value, with its numbers as they were written."""
+    is_scalar = token.startswith(_MARK) | token.startswith(_NUMBER_MARK)
+    nested = F.regexp_replace(token, _NESTED_TOKEN, "$1$2$3")
+    return F.when(is_scalar, F.substr(token, F.lit(2))).otherwise(nested)
+
+
+def token_number(token: Column, lenient: bool = False) -> Column:
+    """The text of a number. NaN and infinities may be in quotes, and if ``lenient`` any may."""
+    quoted = f"{_NOT_FINITE}|{_FINITE}" if lenient else _NOT_FINITE
+    is_number = token.rlike(rf"^(?:{_NUMBER_MARK}|{_MARK}(?:{quoted})\z)")
+    return F.when(is_number, F.substr(token, F.lit(2)))
+
+
+def token_integer(token: Column, lenient: bool = False) -> Column:
+    """The digits of an integer; if ``lenient``, of any whole number, such as "12" or 1.2e1."""
+    if not lenient:
+        return F.when(token.rlike(rf"^{_NUMBER_MARK}-?\d++\z"), F.substr(token, F.lit(2)))
+    number = rf"^[{_MARK}{_NUMBER_MARK}]{_FINITE}\z"
+    sign, whole, fraction, exponent = (F.regexp_extract(token, number, n) for n in range(1, 5))
+    # In text, since neither a double nor a decimal holds every digit that was sent.
+    significant = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    zeros = F.length(whole) + shift - F.length(significant)
+    digits = F.concat(sign, significant, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when((whole != "") & (significant == ""), "0").when(zeros.between(0, 19), digits)
 
 
 def outline(text: Column) -> Column:
@@ -83,7 +118,7 @@ def outline(text: Column) -> Column:
 
 def member_tokens(text: Column) -> Column:
     """The top-level members of an object, as input for ``member_types``."""
-    return F.from_json(_mark_strings(text), "map<string, string>")
+    return F.from_json(_as_tokens(text), "map<string, string>")
 
 
 def member_types(members: Column) -> Column:

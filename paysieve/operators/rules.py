@@ -42,16 +42,26 @@ def any_fires(rules: Sequence[Rule]) -> Column:
     return reduce(or_, [rule.fires for rule in rules], F.lit(False))
 
 
+def is_suspicious(threshold: float = DEFAULT_THRESHOLD, extra_rules: Sequence[Rule] = ()) -> Column:
+    """The flag: the amount is over the threshold, or one of the extra rules fires."""
+    return any_fires([over_threshold(threshold), *extra_rules])
+
+
+def first_to_fire(rules: Sequence[Rule]) -> Column:
+    """The name of the first of ``rules`` that fires; null if none does."""
+    fired = [F.when(rule.fires, rule.name) for rule in rules]
+    return F.coalesce(*fired, F.lit(None).cast("string"))
+
+
 def apply_rules(payments: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add a column per rule, ``first_rule`` (the first to fire) and ``is_suspicious``."""
     added = [*(rule.name for rule in rules), "first_rule", "is_suspicious"]
     names = [name.lower() for name in payments.columns + added]
     if len(set(names)) < len(names):
         raise ValueError(f"rule names must differ from each other and from the columns: {added}")
-    fired = [F.when(rule.fires, rule.name) for rule in rules]
     return payments.select(
         "*",
         *[rule.fires.alias(rule.name) for rule in rules],
-        F.coalesce(*fired, F.lit(None).cast("string")).alias("first_rule"),
+        first_to_fire(rules).alias("first_rule"),
         any_fires(rules).alias("is_suspicious"),
     )

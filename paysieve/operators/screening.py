@@ -7,15 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from paysieve.functions import json_text
 from paysieve.functions.faults import message_fault, payment_fault
 from paysieve.functions.times import event_time
-from paysieve.operators.rules import Rule, any_fires, over_threshold
-from paysieve.schemas import DOUBLE, PAYMENT, STRING
+from paysieve.operators.rules import Rule, is_suspicious
+from paysieve.schemas import DOUBLE, PAYMENT, STRING, TIMESTAMP
 from paysieve.settings import DEFAULT_THRESHOLD
 
-_NUMBERS = [field.name for field in PAYMENT if field.dataType != STRING]
+_TEXTS = [field.name for field in PAYMENT if field.dataType == STRING]
 
 
 def encode_messages(records: DataFrame) -> DataFrame:
@@ -28,26 +29,30 @@ def encode_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, repair_numbers: bool = False) -> DataFrame:
     """Add ``readable`` and the seven payment fields, parsed from the bytes in ``value``.
 
     A message is readable if it starts with a complete JSON object; otherwise all fields are null.
     A missing or mistyped field is null and spoils no other, and of a repeated name the last
-    counts. Clean messages are parsed once. Only those that the parser objects to get a closer
-    look, which tells broken syntax from a mistyped field.
+    counts. With ``repair_numbers``, a number in quotes is one, and any whole number an integer.
+
+    Clean messages are parsed once. Those that the parser objects to, or whose values it may have
+    changed, get a closer look, which tells broken syntax from a mistyped field.
     """
-    text = json_text.utf8_text(F.col("value"))
-    doubtful = F.col("_parsed")[json_text.REJECTED]
-    closer_look = F.struct(
-        json_text.starts_with_object(doubtful).alias("readable"),
-        json_text.last_tokens(doubtful, _NUMBERS).alias("tokens"),
-    )
-    parsed = _with_computed(messages, "_parsed", json_text.read_object(text, PAYMENT))
-    parsed = _with_computed(parsed, "_closer", F.when(doubtful.isNotNull(), closer_look))
-    return parsed.select(
-        *messages.columns,
-        F.coalesce("_closer.readable", F.col("_parsed").isNotNull()).alias("readable"),
-        *[_settled_field(name).alias(name) for name in PAYMENT.names],
+    text, quick, close = json_text.utf8_text(F.col("value")), F.col("_quick"), F.col("_close")
+    doubts = [quick[json_text.REJECTED].isNotNull(), F.abs(quick["amount"]) == float("inf")]
+    doubts += [json_text.may_be_respelled(quick[name]) for name in _TEXTS]
+    doubtful = F.greatest(F.lit(repair_numbers), *doubts)
+    parsed = _with_computed(messages, "_quick", json_text.read_object(text, PAYMENT))
+    tokens = F.when(doubtful, json_text.last_tokens(text, PAYMENT.names))
+    readable = quick.isNotNull() & close[json_text.REJECTED].isNull()
+
+    def settled(name: str) -> Column:
+        checked = _from_token(close[name], PAYMENT[name].dataType, repair_numbers)
+        return F.when(close.isNull(), quick[name]).when(readable, checked).alias(name)
+
+    return _with_computed(parsed, "_close", tokens).select(
+        *messages.columns, readable.alias("readable"), *map(settled, PAYMENT.names)
     )
 
 
@@ -65,16 +70,11 @@ def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
-def _settled_field(name: str) -> Column:
-    """The parser keeps an earlier value if a repeated name ends mistyped; that must be null."""
-    kind, parsed = PAYMENT[name].dataType, F.col("_parsed")[name]
+def _from_token(token: Column, kind: DataType, lenient: bool) -> Column:
     if kind == STRING:
-        checked = parsed
-    elif kind == DOUBLE:
-        checked = F.when(json_text.reads_as_double(F.col("_closer.tokens")[name]), parsed)
-    else:
-        checked = F.col("_closer.tokens")[name].try_cast(kind)
-    return F.when(F.col("_closer").isNull(), parsed).when(F.col("_closer.readable"), checked)
+        return json_text.token_text(token)
+    read = json_text.token_number if kind == DOUBLE else json_text.token_integer
+    return read(token, lenient).try_cast(kind)
 
 
 def enrich(
@@ -86,20 +86,26 @@ def enrich(
         {
             "at_timestamp": moment,
             "datetime": moment,
-            "is_suspicious_rule": any_fires([over_threshold(threshold), *extra_rules]),
+            "is_suspicious_rule": is_suspicious(threshold, extra_rules),
         }
     )
 
 
 def screen_messages(
-    messages: DataFrame, threshold: float = DEFAULT_THRESHOLD, extra_rules: Sequence[Rule] = ()
+    messages: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    extra_rules: Sequence[Rule] = (),
+    repair_numbers: bool = False,
 ) -> DataFrame:
     """Decode and enrich messages, and add ``reason`` where history must refuse one.
 
-    The raw ``value`` is kept only for those, since only the quarantine needs it.
+    The raw ``value`` is kept only for those, since only the quarantine needs it. Rules see the
+    broker's time as ``received_at``, as they do on records; for archived lines it is null.
     """
+    received = F.col("broker_time") if "broker_time" in messages.columns else F.lit(None)
+    decoded = decode_messages(messages, repair_numbers)
     return (
-        enrich(decode_messages(messages), threshold, extra_rules)
+        enrich(decoded.withColumn("received_at", received.cast(TIMESTAMP)), threshold, extra_rules)
         .withColumn("reason", message_fault())
         .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     )

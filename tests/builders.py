@@ -5,7 +5,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.schemas import MESSAGE, RECORD
+from paysieve.operators.screening import screen_records
+from paysieve.operators.storing import history_rows
+from paysieve.schemas import MESSAGE, RECORD, REVIEW
 from tests.awkward import MIDNIGHT, MIDNIGHT_MS
 
 
@@ -31,6 +33,16 @@ def records(spark: SparkSession, *payments: dict, first: int = 0) -> DataFrame:
     return spark.createDataFrame(rows, RECORD)
 
 
+def stored(spark: SparkSession, *payments: dict) -> DataFrame:
+    """The payments as rows of history."""
+    return history_rows(screen_records(records(spark, *payments)), "arrival_no").drop("arrival_no")
+
+
+def reviews(spark: SparkSession, verdicts: dict[str, bool | None]) -> DataFrame:
+    rows = [(number, name, MIDNIGHT, verdicts[name]) for number, name in enumerate(verdicts)]
+    return spark.createDataFrame(rows, REVIEW)
+
+
 def messages(spark: SparkSession, *values: dict | str | bytes | None, first: int = 0) -> DataFrame:
     """Messages a second apart; a payment is sent as JSON and text as UTF-8."""
     texts = [json.dumps(value) if isinstance(value, dict) else value for value in values]

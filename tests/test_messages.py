@@ -32,6 +32,10 @@ UNREADABLE = [
     '{"transaction_id":"bad escape \\q, "user_id":1}',
     '{"transaction_id":"raw\nbreak"}',
     b"\x8f\xff",
+    '{"amount":+INF}',
+    '{"amount":+Infinity}',
+    '{"user_id":012,"amount":""}',
+    '{"user_id":"x",1:2}',
 ]
 READABLE = [
     ("{}", {}),
@@ -46,6 +50,16 @@ READABLE = [
     ('{"user_id":12,"user_id":"12","amount":1,"amount":"1"}', {}),
     ('{"user_id":"12","user_id":12,"amount":{},"amount":1}', {"user_id": 12, "amount": 1.0}),
     ('{"user_id":12,"user_id":null}', {}),
+    ('{"location":1.50,"currency":1e3}', {"location": "1.50", "currency": "1e3"}),
+    ('{"location":NaN}', {"location": "NaN"}),
+    ('{"location":-0}', {"location": "-0"}),
+    ('{"transaction_id":12345678901234567891.5}', {"transaction_id": "12345678901234567891.5"}),
+    ('{"location":{"n":[1.50,"n1","\\"s"]}}', {"location": '{"n":[1.50,"n1","\\"s"]}'}),
+    ('{"location":"1.50","currency":"{"} -', {"location": "1.50", "currency": "{"}),
+    ('{"amount":"+INF"}', {}),
+    ('{"amount":"-INF"}', {}),
+    ('{"amount":1e999}', {"amount": math.inf}),
+    ('{"user_id":1,"merchant_id":' + "9" * 1100 + "}", {"user_id": 1}),
     ('{"location":{"zone":2},"currency":true}', {"location": '{"zone":2}', "currency": "true"}),
     ('{"transaction_id":"one"} {"transaction_id":"two"}', {"transaction_id": "one"}),
     ("{'location':'it\\'s \"here\"','user_id':'x'} don't", {"location": "it's \"here\""}),
