@@ -1,14 +1,23 @@
 """Archived messages: text files with one JSON message per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from codecs import BOM_UTF8
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_FILES_AT_A_TIME = 16
+
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Each line as ``value``, with its ``file`` and a ``position`` that sorts by file, then line.
 
     Large files are read in parallel. Row numbers rise within one split of a file, so the split's
     start and the row number give the order of lines without counting them across tasks.
+
+    Spark drops a byte-order mark at the start of a file. In an uncompressed file it is put back,
+    since it belongs to the first message, which must fare here as it would on the topic.
     """
     lines = spark.read.text(folder).select(
         F.col("_metadata.file_path").alias("file"),
@@ -16,4 +25,28 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         F.col("value").cast("binary"),
     )
+    if marked := _marked_files(spark, lines.inputFiles()):
+        first_row = F.min("row").over(Window.partitionBy("file", "split"))
+        lost_mark = F.col("file").isin(marked) & (F.col("split") == 0) & (F.col("row") == first_row)
+        mark = F.when(lost_mark, F.lit(BOM_UTF8)).otherwise(F.lit(b""))
+        lines = lines.withColumn("value", F.concat(mark, "value"))
     return lines.select("file", F.struct("file", "split", "row").alias("position"), "value")
+
+
+def _marked_files(spark: SparkSession, addresses: list[str]) -> list[str]:
+    """Those that start with a byte-order mark, spelled as in Spark's ``file_path``."""
+    configuration = spark._jsc.hadoopConfiguration()
+    path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    uri_of = getattr(spark._jvm, "java.net.URI")
+
+    def is_marked(address: str) -> bool:
+        path = path_of(uri_of(address))
+        stream = path.getFileSystem(configuration).open(path)
+        try:
+            return stream.readNBytes(len(BOM_UTF8)) == BOM_UTF8
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_FILES_AT_A_TIME) as threads:
+        marked = compress(addresses, threads.map(is_marked, addresses))
+        return [address.replace(":///", ":/", 1) for address in marked]
