@@ -32,6 +32,10 @@ def _measure(rows: DataFrame) -> _Size:
     return _Size(*rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())
 
 
+def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    return _measure(rows).bytes <= broadcast_bytes
+
+
 class Figures:
     """A table of figures per ``key``, measured once and then joined with any number of batches."""
 

@@ -1,31 +1,46 @@
 """Where confirmed fraud slipped through on its way from the rule to the alert's receiver."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.amounts import home_amount, money_sum
+from paysieve.functions.amounts import home_amount, money_sum, to_cents
 from paysieve.functions.times import utc_date
-from paysieve.operators.verdicts import confirmed_fraud
+from paysieve.operators.verdicts import final_verdicts
 from paysieve.plans.alerts.delivery import calls_per_payment
-from paysieve.sources.datasets import DELIVERIES, HISTORY, REVIEWS
+from paysieve.sources.datasets import DELIVERIES, HISTORY, INDEX, REVIEWS
 
-_STAGES = ("unflagged", "never_sent", "failed", "delivered")
+_STAGES = ("not_stored", "unflagged", "never_sent", "failed", "delivered")
 
 
-def fraud_by_stage(history: DataFrame, reviews: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per UTC day, confirmed fraud by how far it got, and the value that raised no alert.
+def fraud_by_stage(
+    history: DataFrame, index: DataFrame, reviews: DataFrame, deliveries: DataFrame
+) -> DataFrame:
+    """Per UTC day, all confirmed fraud by how far it got, and the value that raised no alert.
 
-    Each stage has its own remedy: ``unflagged`` calls for better rules, ``never_sent`` for the
-    alert feed in place of the capped monitor, and ``failed`` for retries.
+    Each stage has its own remedy: ``not_stored``, in neither store and so without a day, calls for
+    a backfill, ``unflagged`` for better rules, ``never_sent`` for the alert feed in place of the
+    capped monitor, and ``failed`` for retries. The index stands in where history lost a payment.
     """
+
+    def described(payments: DataFrame, amount: Column, store: str) -> DataFrame:
+        fields = F.struct(amount.alias("amount"), "currency", "datetime", "is_suspicious_rule")
+        return payments.select("transaction_id", fields.alias(store))
+
     stage = (
         F.when(F.col("successes") > 0, "delivered")
         .when(F.col("attempts") > 0, "failed")
+        .when(F.col("stored").isNull() & F.col("indexed").isNull(), "not_stored")
         .when(F.col("is_suspicious_rule"), "never_sent")
         .otherwise("unflagged")
     )
+    indexed_amount = to_cents(F.col("amount").cast("double"))
     return (
-        confirmed_fraud(history, reviews)
+        final_verdicts(reviews)
+        .filter("verdict")
+        .join(described(history, F.col("amount"), "stored"), "transaction_id", "left")
+        .join(described(index, indexed_amount, "indexed"), "transaction_id", "left")
+        .withColumn("payment", F.coalesce("stored", "indexed"))
+        .select("*", "payment.*")
         .join(calls_per_payment(deliveries), "transaction_id", "left")
         .groupBy(utc_date(F.col("datetime")).alias("event_date"))
         .agg(
@@ -37,6 +52,6 @@ def fraud_by_stage(history: DataFrame, reviews: DataFrame, deliveries: DataFrame
 
 
 def fraud_alert_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's confirmed fraud: never flagged, never sent, sent in vain or delivered."""
-    tables = (dataset.read(spark, data_dir) for dataset in (HISTORY, REVIEWS, DELIVERIES))
+    """Each day's confirmed fraud: lost, never flagged, never sent, sent in vain or delivered."""
+    tables = (dataset.read(spark, data_dir) for dataset in (HISTORY, INDEX, REVIEWS, DELIVERIES))
     return fraud_by_stage(*tables)

@@ -1,9 +1,16 @@
-WITH counted AS (
+WITH reviewed AS (
+    SELECT currency, amount, verdict
+    FROM transactions_history JOIN ${final_verdicts} USING (transaction_id)
+), candidates AS (
+    FROM reviewed
+    UNION ALL
+    SELECT currency, (min(amount) - 0.01)::DECIMAL(20, 2), NULL FROM reviewed GROUP BY currency
+), counted AS (
     SELECT DISTINCT currency, amount AS threshold,
         count(*) FILTER (verdict) OVER above AS caught,
         count(*) FILTER (NOT verdict) OVER above AS false_alarms,
         count(*) FILTER (verdict) OVER (PARTITION BY currency ORDER BY amount) AS missed
-    FROM transactions_history JOIN ${final_verdicts} USING (transaction_id)
+    FROM candidates
     WINDOW above AS (PARTITION BY currency ORDER BY amount
         RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING EXCLUDE GROUP)
 )

@@ -11,39 +11,57 @@ from paysieve.sources.datasets import HISTORY, RECORDS
 
 # The tops of the bands that amounts are counted in; one more band lies above the last.
 BAND_TOPS = (0, 100, 1_000, 3_000, 10_000, 30_000, 100_000, 300_000, 1_000_000, 10_000_000)
-# Added to every band, so that an empty one has a share and a logarithm.
+# The usual reading of the index: stable up to the first value, drifted above the second.
+STABLE_PSI, DRIFTED_PSI = 0.1, 0.25
+LEAST_TO_JUDGE = 100
+
+# Added to each band of history, so that an empty one has a share and a logarithm.
 _PSEUDO_COUNT = 0.5
+# A day counts as if it also had this many typical payments, which keeps a few from swaying it.
+_TYPICAL_PAYMENTS = 50
 
 
-def _band_shares() -> Column:
-    """Aggregate: an array with the share of ``amount`` in each band."""
+def _band_counts() -> Column:
+    """Aggregate: an array with the number of amounts in each band."""
     at_or_under = [F.count_if(F.col("amount") <= top) for top in BAND_TOPS]
-    counts = [high - low for low, high in pairwise([0, *at_or_under, F.count("*")])]
-    whole = F.count("*") + _PSEUDO_COUNT * len(counts)
-    return F.array(*[(count + _PSEUDO_COUNT) / whole for count in counts])
+    return F.array(*[high - low for low, high in pairwise([0, *at_or_under, F.count("*")])])
 
 
 def drift(records: DataFrame, history: DataFrame) -> DataFrame:
     """Per UTC day of receipt and currency, the population stability index against history.
 
-    By the usual reading, under 0.1 is stable and over 0.25 calls for a new look at the threshold.
-    It is null for a currency that history does not have.
+    The ``finding`` is "stable", "shifting" or "drifted", which calls for a new look at the
+    threshold, or "too_few" if either side has under ``LEAST_TO_JUDGE`` payments. The index is null
+    for a currency that history does not have.
     """
     usual = history.groupBy("currency").agg(
-        F.count("*").alias("history_count"), _band_shares().alias("usual")
+        F.count("*").alias("history_count"), _band_counts().alias("usual")
     )
     days = (
         records.filter(is_finite(F.col("amount")))
         .groupBy(utc_date(F.col("received_at")).alias("received_date"), "currency")
-        .agg(F.count("*").alias("record_count"), _band_shares().alias("seen"))
+        .agg(F.count("*").alias("record_count"), _band_counts().alias("seen"))
+    )
+    stored, received = F.zeroifnull("history_count"), F.col("record_count")
+
+    def term(seen: Column, usual: Column) -> Column:
+        expected = (usual + _PSEUDO_COUNT) / (stored + _PSEUDO_COUNT * (len(BAND_TOPS) + 1))
+        found = (seen + _TYPICAL_PAYMENTS * expected) / (received + _TYPICAL_PAYMENTS)
+        return (found - expected) * F.ln(found / expected)
+
+    terms = F.zip_with("seen", "usual", term)
+    psi = F.round(F.aggregate(terms, F.lit(0.0), lambda so_far, more: so_far + more), 6)
+    finding = (
+        F.when(F.least(stored, received) < LEAST_TO_JUDGE, "too_few")
+        .when(F.col("psi") <= STABLE_PSI, "stable")
+        .when(F.col("psi") <= DRIFTED_PSI, "shifting")
+        .otherwise("drifted")
     )
-    terms = F.zip_with("seen", "usual", lambda seen, usual: (seen - usual) * F.ln(seen / usual))
-    return days.join(usual, "currency", "left").select(
-        "received_date",
-        "currency",
-        "record_count",
-        F.zeroifnull("history_count").alias("history_count"),
-        F.round(F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term), 6).alias("psi"),
+    return (
+        days.join(usual, "currency", "left")
+        .withColumn("psi", psi)
+        .withColumns({"history_count": stored, "finding": finding})
+        .select("received_date", "currency", "record_count", "history_count", "psi", "finding")
     )
 
 

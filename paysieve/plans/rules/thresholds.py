@@ -1,12 +1,14 @@
 """Applying and choosing the amount threshold."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import exceeds, is_finite
 from paysieve.functions.times import MINUTE, period_number
+from paysieve.operators.joins import fits_broadcast
 from paysieve.operators.keys import last_per_key
 from paysieve.operators.ordered import Reach, accumulate, highest, total
 from paysieve.operators.verdicts import final_verdicts
@@ -16,8 +18,10 @@ from paysieve.sources.datasets import HISTORY, RECORDS, REVIEWS, THRESHOLD_SETTI
 
 CANDIDATES = (10_000, 20_000, 30_000, 50_000, 100_000, 500_000, 1_000_000, 5_000_000, 20_000_000)
 SHARES_PER_MILLE = (500, 900, 950, 990, 999)
-BROADCAST_ENTRIES = 200
+# Some 10,000 entries. A record is held against all those of its currency, so more would not pay.
+SCHEDULE_BYTES = 2**20
 
+_CENT = Decimal("0.01")
 # A suggested amount is off its exact place by at most the group's size over this number.
 _QUANTILE_ACCURACY = 10_000
 
@@ -26,15 +30,15 @@ def apply_schedule(
     records: DataFrame,
     schedule: DataFrame,
     default: float = DEFAULT_THRESHOLD,
-    broadcast_entries: int = BROADCAST_ENTRIES,
+    broadcast_bytes: int = SCHEDULE_BYTES,
 ) -> DataFrame:
     """Flag each record with the threshold in force for its currency when it was received.
 
-    A schedule of up to ``broadcast_entries`` goes to every task and the records stay where they
+    A schedule of up to ``broadcast_bytes`` goes to every task and the records stay where they
     are. A longer one is merged with the records in time order instead.
     """
     usable = schedule.dropna(subset=["currency", "threshold"])
-    is_short = usable.count() <= broadcast_entries
+    is_short = fits_broadcast(usable, broadcast_bytes)
     matched = (_join_periods if is_short else _merge_in_time_order)(records, usable)
     threshold = F.coalesce("threshold", F.lit(default))
     return matched.select(
@@ -122,16 +126,23 @@ def threshold_sweep(
     return sweep(HISTORY.read(spark, data_dir), candidates)
 
 
-def backtest(history: DataFrame, reviews: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def backtest(
+    history: DataFrame, reviews: DataFrame, group: Sequence[str] = (), flag_all: bool = False
+) -> DataFrame:
     """Caught fraud, false alarms and missed fraud with each reviewed amount as the threshold.
 
-    With a ``group``, such as the currency, each of its values is tested on its own.
+    With a ``group``, such as the currency, each of its values is tested on its own. With
+    ``flag_all``, a cent below its lowest amount is tried as well, which flags every payment.
     """
     amounts = materialize(
         history.join(final_verdicts(reviews), "transaction_id")
         .groupBy(*group, F.col("amount").alias("threshold"))
         .agg(F.count_if("verdict").alias("fraud"), F.count_if(~F.col("verdict")).alias("honest"))
     )
+    if flag_all:
+        below = (F.min("threshold") - _CENT).cast(amounts.schema["threshold"].dataType)
+        lowest = amounts.groupBy(*group).agg(below.alias("threshold"))
+        amounts = materialize(amounts.unionByName(lowest, allowMissingColumns=True))
     counted = accumulate(
         amounts,
         group,
@@ -167,7 +178,7 @@ def best_thresholds(history: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     caught, errors = F.col("caught"), F.col("false_alarms") + F.col("missed")
     scored = (
-        backtest(history, reviews, ["currency"])
+        backtest(history, reviews, ["currency"], flag_all=True)
         .filter(F.col("recall_rate").isNotNull())
         .withColumn("f1_score", 2 * caught / (2 * caught + errors))
     )

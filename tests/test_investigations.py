@@ -4,19 +4,13 @@ from paysieve.operators.screening import enrich
 from paysieve.plans.intake.clocks import stamp_finding
 from paysieve.plans.risk.merchants import common_points, surges
 from paysieve.plans.rules.thresholds import best_thresholds
-from paysieve.schemas import REVIEW
-from tests.awkward import MIDNIGHT, MIDNIGHT_MS
-from tests.builders import payment, records, values_of
+from tests.awkward import MIDNIGHT_MS
+from tests.builders import payment, records, reviews, stored, values_of
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
 
-def reviews(spark, verdicts):
-    rows = [(number, name, MIDNIGHT, verdicts[name]) for number, name in enumerate(verdicts)]
-    return spark.createDataFrame(rows, REVIEW)
-
-
 def test_the_leaking_merchant_stands_out_from_the_one_that_everybody_pays(spark):
     def paid(user, merchant, days_ago):
         stamp = MIDNIGHT_MS - days_ago * DAY_MS
@@ -53,6 +47,12 @@ def test_each_currency_gets_the_threshold_that_separates_its_verdicts(spark):
     assert values_of(best, "currency", "threshold", "f1_score") == [("USD", 20, 1), ("VND", 9e3, 1)]
 
 
+def test_fraud_at_the_lowest_reviewed_amount_can_be_caught(spark):
+    history = stored(spark, payment("cheap", amount=10.0), payment("dear", amount=20.0))
+    (best,) = best_thresholds(history, reviews(spark, {"cheap": True, "dear": False})).collect()
+    assert (str(best.threshold), best.caught, best.f1_score) == ("9.99", 1, 2 / 3)
+
+
 def test_stamps_in_the_wrong_unit_are_told_from_wrong_clocks(spark):
     cases = {
         MIDNIGHT_MS - 60_000: "on_time",

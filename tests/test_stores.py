@@ -1,6 +1,7 @@
 """Batch work on the stores: setup, merges, backfill and the layout for lookups."""
 
 import json
+from codecs import BOM_UTF8
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -97,6 +98,18 @@ def test_backfill_follows_file_and_line_order_across_splits(spark, folder, histo
     assert sorted(refused) == [("1.json", b"\xff broken", "unreadable"), ("2.json", b"", "empty")]
 
 
+def test_a_byte_order_mark_spoils_an_archived_line_as_it_does_a_message(spark, folder, history):
+    archive = Path(folder, "an archive")
+    archive.mkdir()
+    marked, plain, other = (json.dumps(payment(name)).encode() for name in "abc")
+    (archive / "1.json").write_bytes(BOM_UTF8 + marked + b"\n" + plain)
+    (archive / "2.json").write_bytes(other)
+    quarantine = Table(spark, f"{folder}/quarantine", REFUSED_LINE)
+    backfill_history(str(archive), history, quarantine)
+    assert values_of(history.read(), "transaction_id") == ["b", "c"]
+    assert values_of(quarantine.read(), "value", "reason") == [(BOM_UTF8 + marked, "unreadable")]
+
+
 def test_lookup_layout_keeps_every_row_and_prunes_days(spark, awkward_export, folder):
     for _ in range(2):
         history_lookup_layout(spark, awkward_export, folder)
@@ -112,7 +125,7 @@ def test_lookup_layout_keeps_every_row_and_prunes_days(spark, awkward_export, fo
 
 def test_a_schedule_too_long_to_broadcast_gives_the_same_flags(spark, awkward_export):
     inputs = RECORDS.read(spark, awkward_export), THRESHOLD_SETTINGS.read(spark, awkward_export)
-    assert_same_rows(apply_schedule(*inputs, broadcast_entries=0), apply_schedule(*inputs))
+    assert_same_rows(apply_schedule(*inputs, broadcast_bytes=0), apply_schedule(*inputs))
 
 
 def test_expiry_spares_recent_documents_and_those_that_history_lacks(spark, index):
