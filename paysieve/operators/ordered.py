@@ -69,6 +69,7 @@ def accumulate(
     ``order`` must tell the rows of a group apart. An empty ``group`` is the whole table. ``rows``
     is read several times, so it should be a scan or be stored. Rows that went through
     ``slice_groups`` keep their slices, which lets several calls share one sample and one shuffle.
+    Those calls may have finer groups, and must follow the same order.
     """
     sliced = rows if SLICE in rows.columns else slice_groups(rows, group, order)
     piece = [*group, SLICE]
@@ -79,8 +80,10 @@ def accumulate(
             for name, measure in measures.items()
         }
     )
-    # One row per slice of a cut group, which is at most twice _MOST_SLICES.
-    carried = F.broadcast(_other_slices(sliced, group, measures))
+    carried = _other_slices(sliced, group, measures)
+    if sliced is not rows:
+        # One row per slice of a cut group, which is at most twice _MOST_SLICES.
+        carried = F.broadcast(carried)
     same_piece = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in piece]
     return local.join(carried, same_piece, "left").select(
         *rows.columns,

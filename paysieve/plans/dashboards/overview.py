@@ -37,25 +37,33 @@ def overview_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_overview(index: DataFrame) -> DataFrame:
-    """Traffic by location and UTC day, by each alone and in all; ``grain`` says which."""
-    return (
+    """Traffic by location and UTC day, by each alone and in all; ``grain`` says which.
+
+    Documents are first counted per user and per merchant, so that only those counts are copied for
+    each grain. Either kind adds up to all payments.
+    """
+    cell = ["is_user", "location", "event_date"]
+    party = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "merchant_id")
+    visits = (
         index.withColumn("event_date", utc_date(F.col("at_timestamp")))
-        .cube("location", "event_date")
+        .select("*", party.alias("is_user", "party"))
+        .groupBy(*cell, "party")
+        .agg(F.count("*").alias("payments"), F.count_if("is_suspicious_rule").alias("suspicious"))
+    )
+    grains = [cell, ["is_user", "location"], ["is_user", "event_date"], ["is_user"]]
+    return (
+        visits.groupingSets(grains, *cell)
         .agg(
             F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
-            F.count("*").alias("payment_count"),
-            F.count_if("is_suspicious_rule").alias("suspicious_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.count_distinct("merchant_id").alias("merchant_count"),
+            *[F.sum(name).alias(name) for name in ("payments", "suspicious")],
+            F.count_distinct("party").alias("parties"),
         )
-        .select(
-            "grain",
-            "location",
-            "event_date",
-            "payment_count",
-            "suspicious_count",
-            "user_count",
-            "merchant_count",
+        .groupBy("grain", "location", "event_date")
+        .agg(
+            F.max("payments").alias("payment_count"),
+            F.max("suspicious").alias("suspicious_count"),
+            F.max_by("parties", "is_user").alias("user_count"),
+            F.min_by("parties", "is_user").alias("merchant_count"),
         )
     )
 

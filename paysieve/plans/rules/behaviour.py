@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import exact
 from paysieve.functions.places import town
 from paysieve.functions.times import MILLIS, MINUTE
-from paysieve.operators.ordered import Reach, accumulate, previous_row, total
+from paysieve.operators.ordered import SLICE, Reach, accumulate, previous_row, slice_groups, total
 from paysieve.operators.trailing import with_trailing
 from paysieve.schemas import MONEY_TOTAL
+from paysieve.session import materialize
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import HISTORY
 
@@ -22,6 +23,16 @@ _SPIKE_LEAST_EARLIER = 5
 _SPIKE_FACTOR = 5
 
 
+def timeline(history: DataFrame) -> DataFrame:
+    """History for several of these rules, with its busy users found and sliced only once."""
+    judged = _narrowed(history, "user_id", "merchant_id", "amount", "currency", "location")
+    return materialize(slice_groups(judged, ["user_id"], _TIME_ORDER))
+
+
+def _narrowed(payments: DataFrame, *columns: str) -> DataFrame:
+    return payments.select(*columns, *_TIME_ORDER, *{SLICE}.intersection(payments.columns))
+
+
 def rapid_payments(
     history: DataFrame, span_ms: int = _MINUTE_MS, limit: int = _RAPID_PAYMENTS
 ) -> DataFrame:
@@ -90,7 +101,7 @@ def _close_successors(
 
 def location_changes(history: DataFrame, span_ms: int = _TEN_MINUTES_MS) -> DataFrame:
     """The payments made in another town than the user's previous one, at most ``span_ms`` later."""
-    placed = history.filter(F.trim("location") != "").select("user_id", *_TIME_ORDER, "location")
+    placed = _narrowed(history.filter(F.trim("location") != ""), "user_id", "location")
     here, there = F.col("location"), F.col("previous.location")
     # Only pairs that are close in time and spelled differently reach Python.
     return (
@@ -118,7 +129,7 @@ def double_charges(history: DataFrame, span_ms: int = _MINUTE_MS) -> DataFrame:
     """The payments that repeat one with the same user, merchant and amount within ``span_ms``."""
     alike = ["user_id", "merchant_id", "amount", "currency"]
     charges = history.filter(F.col("merchant_id").isNotNull() & (F.col("amount") > 0))
-    return _close_successors(charges.select(*alike, *_TIME_ORDER), alike, span_ms).select(
+    return _close_successors(_narrowed(charges, *alike), alike, span_ms).select(
         "transaction_id", "user_id", "merchant_id", "amount", "previous_id", "gap_ms"
     )
 
@@ -133,24 +144,29 @@ def amount_spikes(
 ) -> DataFrame:
     """The payments above ``factor`` times the mean of the user's earlier ones in that currency.
 
-    Payments of the same millisecond are not earlier than each other. So each takes two steps
-    through the order: all of an instant first read the totals, and then add to them.
+    Payments of the same millisecond are not earlier than each other, so totals run over instants.
+    Only the few instants whose largest payment is a spike are joined back to the payments.
     """
-    account, amount, adds = ["user_id", "currency"], F.col("amount"), F.col("adds")
-    steps = history.filter(amount > 0).select(
-        *account, *_TIME_ORDER, "amount", F.explode(F.lit([False, True])).alias("adds")
+    account, payments = ["user_id", "currency"], history.filter(F.col("amount") > 0)
+    instants = payments.groupBy(*account, "timestamp").agg(
+        F.count("*").alias("count"), F.sum("amount").alias("paid"), F.max("amount").alias("largest")
     )
     totals = accumulate(
-        steps,
+        materialize(instants),
         account,
-        ["timestamp", "adds", "transaction_id"],
-        earlier_count=total(adds.cast("int"), Reach.BEFORE),
-        earlier_total=total(F.when(adds, amount), Reach.BEFORE),
+        ["timestamp"],
+        earlier_count=total("count", Reach.BEFORE),
+        earlier_total=total("paid", Reach.BEFORE),
     )
     # Narrow enough for Spark to multiply them without giving up decimal places.
     count, paid = F.col("earlier_count"), F.col("earlier_total").cast("decimal(32, 2)")
-    is_spike = amount * count.cast("decimal(15, 0)") > paid * exact(factor)
-    return totals.filter(~adds & (count >= least_earlier) & is_spike).select(
+
+    def is_spike(amount: str) -> Column:
+        return F.col(amount) * count.cast("decimal(15, 0)") > paid * exact(factor)
+
+    spiking = totals.filter((count >= least_earlier) & is_spike("largest"))
+    spikes = payments.join(spiking, [*account, "timestamp"]).filter(is_spike("amount"))
+    return spikes.select(
         "transaction_id",
         *account,
         "amount",

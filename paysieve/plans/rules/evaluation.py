@@ -26,8 +26,9 @@ RULES = {
 
 def fired_rules(history: DataFrame) -> DataFrame:
     """Each payment that any of the ``RULES`` flags, with a column per rule: whether it does."""
+    payments = behaviour.timeline(history)
     hits = [
-        rule(history).select("transaction_id", F.lit(name).alias("rule"))
+        rule(payments).select("transaction_id", F.lit(name).alias("rule"))
         for name, rule in RULES.items()
     ]
     return (
