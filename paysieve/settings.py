@@ -59,6 +59,7 @@ class Settings:
 
     index_name: str = _setting("transactions_index", "name of the search index")
     search_nodes: str = _setting("", "Elasticsearch hosts; without them the index is a folder")
+    search_options: str = _setting("{}", "further search connector options as JSON", secret=True)
 
     debug: bool = _setting(False, "keep every screened message in a debug table")
     console_rows: int = _setting(0, "screened messages of each batch to print")
@@ -87,6 +88,12 @@ class Settings:
         }
         return cls(**found | given)
 
+    @property
+    def outputs(self) -> list[str]:
+        """The names of the screening's outputs."""
+        optional = {"debug": self.debug, "console": self.console_rows}
+        return ["index", "history", *filter(optional.get, optional)]
+
     @property
     def alert_policy(self) -> AlertPolicy:
         return AlertPolicy(

@@ -3,6 +3,7 @@
 import json
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Mapping
 from http import HTTPStatus
 
@@ -41,24 +42,32 @@ class SearchIndex:
         self, spark: SparkSession, nodes: str, name: str, options: Mapping[str, str] | None = None
     ) -> None:
         self._spark = spark
-        self._address = f"{nodes.split(',')[0].rstrip('/')}/{name}"
+        self._cluster = nodes.split(",")[0].rstrip("/")
+        self._name = name
         self._options = {"es.nodes": nodes, "es.resource": name, **(options or {})}
 
     def create(self) -> None:
         """Create the index with its field types, unless it exists."""
-        if not self._request("HEAD"):
-            self._request("PUT", index_mapping())
+        if self._request("HEAD", self._name) is None:
+            self._request("PUT", self._name, index_mapping())
 
     def clear(self) -> None:
         """Drop the index with all its documents and create it anew."""
-        self._request("DELETE")
-        self.create()
+        self._switch_to(self._new_index())
+
+    def replace(self, documents: DataFrame) -> None:
+        """Fill a new index, and only when it is whole let it take the old one's place."""
+        successor = self._new_index()
+        try:
+            self._write(documents, successor)
+        except Exception:
+            self._request("DELETE", successor)
+            raise
+        self._switch_to(successor)
 
     def append(self, documents: DataFrame, label: str | None = None) -> None:
         """Upsert by id. Doing so twice changes nothing, so the batch's label is not needed."""
-        fields = schemas.conform(documents, schemas.INDEX)
-        writer = fields.withColumnsRenamed(_FIELD_NAMES).write.format(_FORMAT).mode("append")
-        writer.options(**self._options).option("es.mapping.id", "transaction_id").save()
+        self._write(documents, self._name)
 
     def read(self) -> DataFrame:
         fields = self._spark.read.format(_FORMAT).options(**self._options).load()
@@ -69,15 +78,33 @@ class SearchIndex:
         """The documents that meet ``condition``, which the connector hands to the cluster."""
         return self.read().filter(condition)
 
-    def _request(self, method: str, body: dict | None = None) -> bool:
-        """Call the index's address; false if there is no such index."""
+    def _write(self, documents: DataFrame, index: str) -> None:
+        fields = schemas.conform(documents, schemas.INDEX)
+        writer = fields.withColumnsRenamed(_FIELD_NAMES).write.format(_FORMAT).mode("append")
+        target = {"es.resource": index, "es.mapping.id": "transaction_id"}
+        writer.options(**self._options | target).save()
+
+    def _new_index(self) -> str:
+        name = f"{self._name}-{uuid.uuid4().hex}"
+        self._request("PUT", name, index_mapping())
+        return name
+
+    def _switch_to(self, successor: str) -> None:
+        """In one atomic step, drop what the name stands for and make it the successor's alias."""
+        present = self._request("GET", self._name) or {}
+        actions = [{"remove_index": {"index": index}} for index in present]
+        actions.append({"add": {"index": successor, "alias": self._name}})
+        self._request("POST", "_aliases", {"actions": actions})
+
+    def _request(self, method: str, path: str, body: dict | None = None) -> dict | None:
+        """The cluster's answer; None if it was only asked about something that it does not have."""
         data = None if body is None else json.dumps(body).encode()
         headers = {"Content-Type": "application/json"}
-        request = urllib.request.Request(self._address, data, headers, method=method)
+        request = urllib.request.Request(f"{self._cluster}/{path}", data, headers, method=method)
         try:
-            with urllib.request.urlopen(request, timeout=60):
-                return True
+            with urllib.request.urlopen(request, timeout=60) as response:
+                return json.loads(response.read() or "{}")
         except urllib.error.HTTPError as refusal:
-            if refusal.code != HTTPStatus.NOT_FOUND:
+            if refusal.code != HTTPStatus.NOT_FOUND or body is not None:
                 raise
-            return False
+            return None

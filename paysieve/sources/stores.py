@@ -53,5 +53,6 @@ def open_history(spark: SparkSession, settings: Settings) -> HistoryStore:
 
 def open_index(spark: SparkSession, settings: Settings) -> IndexStore:
     if settings.search_nodes:
-        return SearchIndex(spark, settings.search_nodes, settings.index_name)
+        options = json.loads(settings.search_options)
+        return SearchIndex(spark, settings.search_nodes, settings.index_name, options)
     return index_table(spark, f"{settings.home}/{settings.index_name}")
