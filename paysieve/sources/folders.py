@@ -28,6 +28,14 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers that follow ``prefix`` in the folder's names."""
+        return [int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix)]
+
+    def modified_at(self, name: str) -> float:
+        """In epoch seconds."""
+        return self._files.getFileStatus(self._entry(name)).getModificationTime() / 1000
+
     def size_of(self, name: str) -> int:
         return self._files.getContentSummary(self._entry(name)).getLength()
 

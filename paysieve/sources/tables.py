@@ -24,6 +24,7 @@ from paysieve.sources.folders import Folder
 
 _COMMITTED = "_committed"
 _ADOPTED = "adopted"
+_MERGED = "merged"
 # The files of a table with a key hold the number of their write, which tells the newest row.
 _VERSION = "_write"
 _MOST_PUSHED_VALUES = 1000
@@ -121,6 +122,23 @@ class Table:
         writes = [write for write in self._writes() if write.label == label]
         return self._scan(writes).drop(_VERSION)
 
+    def has(self, label: str | None) -> bool:
+        """Whether a write with this label was made."""
+        return label is not None and any(write.label == label for write in self._writes())
+
+    def last_write(self) -> int:
+        """The number of the newest write, or -1."""
+        return max((write.number for write in self._writes()), default=-1)
+
+    def added_after(self, number: int, before: str | None = None) -> DataFrame | None:
+        """The rows of the writes after that one, with any merged into them; None without such."""
+        later = [
+            write
+            for write in self._current(before)
+            if write.number > number and (write.number, write.label) != (number + 1, _MERGED)
+        ]
+        return self._scan(later).drop(_VERSION) if later else None
+
     def search(self, condition: Column) -> DataFrame:
         """The rows that meet a ``condition`` which few do, without shuffling the others.
 
@@ -150,13 +168,13 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, which must not repeat a key among themselves."""
-        if not self._has(label):
+        if not self.has(label):
             self._merge_small_writes()
             self._commit(rows, label or "append")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        if not self._has(label):
+        if not self.has(label):
             self._commit(rows, label or "replace", supersedes_from=0)
 
     def clear(self) -> None:
@@ -175,9 +193,6 @@ class Table:
     def _writes(self) -> list[_Write]:
         return [_Write.parse(name) for name in self._folder.names(_COMMITTED)]
 
-    def _has(self, label: str | None) -> bool:
-        return label is not None and any(write.label == label for write in self._writes())
-
     def _current(self, before: str | None = None) -> list[_Write]:
         """The writes that make up the table, oldest first."""
         current: list[_Write] = []
@@ -273,7 +288,7 @@ class Table:
             rows = rows.repartitionByRange(self._cluster_by, F.xxhash64(*rows.columns))
         else:
             rows = rows.hint("rebalance", *self._partition_by)
-        self._commit(rows, "merged", supersedes_from=writes[0].supersedes_from)
+        self._commit(rows, _MERGED, supersedes_from=writes[0].supersedes_from)
 
     def _remove_own_superseded(self) -> None:
         now, current = time.monotonic(), set(self._current())

@@ -1,6 +1,7 @@
 """The message topic: on Kafka, or in a folder where there is no broker."""
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -10,9 +11,11 @@ from pyspark.sql.streaming.listener import SourceProgress
 from pyspark.sql.types import StructType
 
 from paysieve.schemas import MESSAGE, conform, no_rows
+from paysieve.sources.checkpoints import SavedProgress
 from paysieve.sources.folders import Folder
 
 _SEGMENT = "segment-"
+_RELEASED = "_released-"
 _SKIPPED = "skipped-through-"
 _MESSAGES_PER_TASK = 500_000
 
@@ -42,7 +45,10 @@ class FolderTopic:
 
     def release(self, staged: str) -> None:
         """Make a staged segment the topic's newest."""
-        self._folder.rename(staged, f"{_SEGMENT}{self._last_segment() + 1:010}")
+        number = self._last_segment() + 1
+        self._folder.rename(staged, f"{_SEGMENT}{number:010}")
+        # A rename leaves no trace of its time.
+        self._folder.create_file(f"{_RELEASED}{number}")
 
     def read(self) -> DataFrame:
         """Everything published so far."""
@@ -64,21 +70,41 @@ class FolderTopic:
                 raise ValueError("starting at the latest message needs a folder to note it in")
             return rows
         notes = Folder(self._spark, reader_folder)
-        if not _numbers(notes, _SKIPPED):
+        if not notes.numbers(_SKIPPED):
             notes.create_file(f"{_SKIPPED}{self._last_segment() if start_at == 'latest' else 0}")
         segment = F.regexp_extract("_metadata.file_path", rf"{_SEGMENT}(\d+)/[^/]+$", 1)
-        return rows.filter(segment.cast("long") > min(_numbers(notes, _SKIPPED)))
-
-    def backlog(self, progress: SourceProgress, last_offset: int) -> int:
-        """How many messages are waiting after a batch that ended with ``last_offset``."""
-        return self.read().filter(F.col("msg_offset") > last_offset).count()
+        return rows.filter(segment.cast("long") > min(notes.numbers(_SKIPPED)))
+
+    def position(self, saved: SavedProgress, batch: int) -> int | None:
+        """The last segment that a reader had taken with this batch, if any."""
+        if (offset := saved.offset(batch)) is None:
+            return None
+        paths = saved.files_taken(json.loads(offset)["logOffset"])
+        return max(map(int, re.findall(rf'{_SEGMENT}(\d+)/[^/"]+"', paths)))
+
+    def between(self, after: int | None, through: int | None, reader_folder: str) -> DataFrame:
+        """What a reader gets between two positions; None stands for its start or the present."""
+        skipped = min(Folder(self._spark, reader_folder).numbers(_SKIPPED), default=0)
+        return self._segments(max(after or 0, skipped), through or self._last_segment())
+
+    def backlog(self, progress: SourceProgress, saved: SavedProgress, batch: int) -> int:
+        """How many messages were waiting when a batch ended."""
+        reached = waiting = self.position(saved, batch)
+        while self._folder.has(mark := f"{_RELEASED}{waiting + 1}"):
+            if self._folder.modified_at(mark) > saved.finished_at(batch):
+                break
+            waiting += 1
+        return self._segments(reached, waiting).count() if waiting > reached else 0
+
+    def _segments(self, after: int, through: int) -> DataFrame:
+        numbers = [number for number in self._folder.numbers(_SEGMENT) if after < number <= through]
+        if not numbers:
+            return no_rows(self._spark, self._schema)
+        paths = [self._folder.path_of(f"{_SEGMENT}{number:010}") for number in numbers]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _last_segment(self) -> int:
-        return max(_numbers(self._folder, _SEGMENT), default=0)
-
-
-def _numbers(folder: Folder, prefix: str) -> list[int]:
-    return [int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
+        return max(self._folder.numbers(_SEGMENT), default=0)
 
 
 class KafkaTopic:
@@ -126,7 +152,17 @@ class KafkaTopic:
         )
         return self._as_messages(reader.load())
 
-    def backlog(self, progress: SourceProgress, last_offset: int) -> int:
+    def position(self, saved: SavedProgress, batch: int) -> str | None:
+        """The offsets, as JSON, that a reader had reached with this batch."""
+        return saved.offset(batch)
+
+    def between(self, after: str | None, through: str | None, reader_folder: str) -> DataFrame:
+        """The messages between two positions; None stands for the oldest or the newest."""
+        ends = {"startingOffsets": after or "earliest", "endingOffsets": through or "latest"}
+        reader = self._spark.read.format("kafka").options(**self._options, **self._reading, **ends)
+        return self._as_messages(reader.load())
+
+    def backlog(self, progress: SourceProgress, saved: SavedProgress, batch: int) -> int:
         """How many messages the brokers held beyond a batch when it was planned."""
         newest = json.loads(progress.latestOffset)[self._name]
         reached = json.loads(progress.endOffset)[self._name]

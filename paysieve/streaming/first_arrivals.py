@@ -16,12 +16,14 @@ def first_arrivals(
     store, so a batch costs in proportion to its own size, and copies are merged before the shuffle.
     """
     row = F.struct(*columns) if wanted is None else F.when(wanted, F.struct(*columns))
-    # On a stream the current time is that of the batch, and stays the same when it is retried.
-    is_new = F.min("batch_time") == F.max("batch_time")
+    # A subquery is computed once for each batch. Unlike the time, no other batch has the same lot.
+    draw = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    batch_lot = stream.sparkSession.range(0, 1, numPartitions=1).select(draw).scalar()
+    is_new = F.min("batch_lot") == F.max("batch_lot")
     return (
         stream.filter(F.col("transaction_id").isNotNull())
         .select("transaction_id", position, row.alias("row"))
-        .withColumn("batch_time", F.current_timestamp())
+        .withColumn("batch_lot", batch_lot)
         .groupBy("transaction_id")
         .agg(F.when(is_new, F.min_by("row", position)).alias("row"))
         .filter(F.col("row").isNotNull())

@@ -35,6 +35,11 @@ _QUERY_DEFAULTS = {
 }
 
 
+def progress_folder(job_folder: str) -> str:
+    """Where Spark saves a job's offsets and state."""
+    return f"{job_folder}/progress"
+
+
 class StreamJob(ABC):
     """A streaming query with its progress and its outputs in ``folder``."""
 
@@ -64,7 +69,7 @@ class StreamJob(ABC):
             self.sink(self.prepare(stream).writeStream)
             .queryName(self.folder)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .option("checkpointLocation", progress_folder(self.folder))
             .trigger(**{"availableNow": True} if catch_up else {"processingTime": interval})
         )
         chosen = stream.sparkSession.conf

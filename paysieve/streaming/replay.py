@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import pairwise
 
@@ -15,12 +16,14 @@ from paysieve.streaming.job import LEAST_ROWS_PER_TASK, StreamJob, await_all, ru
 DEFAULT_BATCHES = 2
 
 _LEAST_ROWS_PER_STATE_STORE = 100_000
+# A batch is cached while it is written, so a large table takes more batches than were asked for.
+_MOST_BATCH_ROWS_PER_CORE = 2_000_000
 
 
 def publish_in_parts(
     topic: FolderTopic, rows: DataFrame, position: Column | str, count: int
 ) -> Iterator[int]:
-    """Publish ``rows`` in ``count`` parts of about equal size along an integer ``position``.
+    """Publish ``rows`` in ``count`` or more about equal parts along an integer ``position``.
 
     Each step lets one more part appear and yields its number, from 1. A part has enough files to
     keep every core busy, even if the table is a single file.
@@ -28,11 +31,15 @@ def publish_in_parts(
     spark, place = rows.sparkSession, F.col(position) if isinstance(position, str) else position
     shares = [part / count for part in range(1, count + 1)]
     size, ends = rows.agg(F.count("*"), F.percentile_approx(place, shares, 100 * count)).first()
+    cores = spark.sparkContext.defaultParallelism
+    if (needed := math.ceil(size / (cores * _MOST_BATCH_ROWS_PER_CORE))) > count:
+        yield from publish_in_parts(topic, rows, position, needed)
+        return
     parts = [rows]
     if size and (cuts := ends[:-1]):
         middle = [(place > low) & (place <= high) for low, high in pairwise(cuts)]
         parts = [rows.filter(part) for part in [place <= cuts[0], *middle, place > cuts[-1]]]
-    rows_per_core = math.ceil(size / count / spark.sparkContext.defaultParallelism)
+    rows_per_core = math.ceil(size / count / cores)
     stage = partial(topic.stage, rows_per_file=max(rows_per_core, LEAST_ROWS_PER_TASK))
     segments = concurrently(spark, *[partial(stage, part) for part in parts])
     for number, segment in enumerate(segments, start=1):
@@ -55,18 +62,18 @@ def replay(
     spark = rows.sparkSession
     topic = FolderTopic(spark, new_folder(spark, "replay"), rows.schema)
     stream = topic.stream().transform(through) if through else topic.stream()
-    with configured(spark, {SHUFFLE_WIDTH: str(_width_for(rows))}):
+    with state_sized_for(rows):
         for _ in publish_in_parts(topic, rows, position, batches):
             catch_up(jobs, stream)
 
 
-def _width_for(rows: DataFrame) -> int:
+def state_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     """Spark never merges small state partitions, but a replay knows how many it can fill."""
     spark = rows.sparkSession
     width, cores = shuffle_width(spark), spark.sparkContext.defaultParallelism
-    if width <= cores:
-        return width
-    return min(width, max(cores, rows.count() // _LEAST_ROWS_PER_STATE_STORE))
+    if width > cores:
+        width = min(width, max(cores, rows.count() // _LEAST_ROWS_PER_STATE_STORE))
+    return configured(spark, {SHUFFLE_WIDTH: str(width)})
 
 
 def catch_up(jobs: StreamJob | Sequence[StreamJob], stream: DataFrame) -> None:

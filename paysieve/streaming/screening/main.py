@@ -23,9 +23,14 @@ from paysieve.streaming.screening.progress import ProgressLog, observed
 _PROGRESS_SECONDS = 15
 
 
+def screening_folder(settings: Settings) -> str:
+    """Where a deployment's screening keeps a subfolder for each output."""
+    return f"{settings.home}/screening"
+
+
 def progress_log(spark: SparkSession, settings: Settings) -> ProgressLog:
     """Where a deployment's screening reports its batches."""
-    return ProgressLog(spark, f"{settings.home}/screening/batches", open_topic(spark, settings))
+    return ProgressLog(spark, f"{screening_folder(settings)}/batches", open_topic(spark, settings))
 
 
 class Screening:
@@ -40,32 +45,37 @@ class Screening:
     ) -> None:
         self._settings = settings
         self._extra_rules = extra_rules
-        self._folder = folder = f"{settings.home}/screening"
+        self._folder = folder = screening_folder(settings)
         self.topic = open_topic(spark, settings)
         self.history = open_history(spark, settings)
         self.index = open_index(spark, settings)
         self.progress = progress_log(spark, settings)
         load = DatabaseLoad if settings.database_url else HistoryLoad
-        self.outputs: dict[str, StreamJob] = {
+        possible = {
             "index": IndexLoad(spark, f"{folder}/index", self.index),
             "history": load(spark, f"{folder}/history", self.history, settings.history_interval),
+            "debug": DebugLog(spark, f"{folder}/debug"),
+            "console": ConsoleLog(spark, f"{folder}/console", settings.console_rows),
         }
-        if settings.debug:
-            self.outputs["debug"] = DebugLog(spark, f"{folder}/debug")
-        if settings.console_rows:
-            self.outputs["console"] = ConsoleLog(spark, f"{folder}/console", settings.console_rows)
+        self.outputs: dict[str, StreamJob] = {name: possible[name] for name in settings.outputs}
 
-    def started(self, catch_up: bool = False) -> AbstractContextManager[list[StreamingQuery]]:
-        """A block during which the outputs run in the background."""
+    def started(
+        self, catch_up: bool = False, only: Sequence[str] = ()
+    ) -> AbstractContextManager[list[StreamingQuery]]:
+        """A block during which the outputs, or ``only`` some of them, run in the background."""
         messages = self.topic.stream(self._settings.start_at, self._folder)
         screened = screen_messages(messages, self._settings.threshold, self._extra_rules)
-        return running(list(self.outputs.values()), observed(screened), catch_up)
+        jobs = [self.outputs[name] for name in only or self.outputs]
+        return running(jobs, observed(screened), catch_up)
 
-    def run(self, catch_up: bool = False) -> None:
+    def run(self, catch_up: bool = False, only: Sequence[str] = ()) -> None:
         """Screen until stopped, or with ``catch_up`` until the topic is read to its end.
 
         If one output fails, the others are stopped and its error is raised.
         """
-        with self.started(catch_up) as queries:
-            await_all(queries, lambda: self.progress.record(queries, _PROGRESS_SECONDS))
-        self.progress.record(queries)
+        queries = []
+        try:
+            with self.started(catch_up, only) as queries:
+                await_all(queries, lambda: self.progress.record(queries, _PROGRESS_SECONDS))
+        finally:
+            self.progress.record(queries)

@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from paysieve.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
+from paysieve.sources.checkpoints import SavedProgress
+from paysieve.sources.folders import Folder
 from paysieve.sources.tables import Table
 from paysieve.sources.topics import Topic
+from paysieve.streaming.job import progress_folder
 
 PROGRESS = schema(
     output=STRING,
@@ -33,9 +36,9 @@ def observed(screened: DataFrame) -> DataFrame:
     """The same stream, with the counts that ``ProgressLog`` needs taken as the rows pass."""
     return screened.observe(
         _METRICS,
+        F.count("*").alias("messages"),
         F.count_if("is_suspicious_rule").alias("suspicious"),
         F.count("reason").alias("refused"),
-        F.max("msg_offset").alias("last_offset"),
     )
 
 
@@ -46,33 +49,37 @@ class ProgressLog:
         self.batches = Table(spark, path, PROGRESS)
         self._topic = topic
         self._last_batch: dict[str, int] = {}
-        self._recorded_at = time.monotonic()
+        self._unwritten: list[dict] = []
+        self._written_at = time.monotonic()
 
     def record(self, queries: Sequence[StreamingQuery], every_seconds: float = 0) -> None:
-        """Append the batches that finished since the last time, if that is long enough ago."""
-        if time.monotonic() - self._recorded_at < every_seconds:
-            return
-        self._recorded_at = time.monotonic()
-        rows = []
+        """Note the batches that have finished, and write them if the last write is that long ago.
+
+        Spark remembers only a query's last hundred batches, so call this every second or so.
+        """
         for query in queries:
-            for report in query.recentProgress:
-                if report.numInputRows and report.batchId > self._last_batch.get(query.id, -1):
-                    rows.append(self._row(report))
+            noted, newest = self._last_batch.get(query.id, -1), query.lastProgress
+            for report in query.recentProgress if newest and newest.batchId > noted else ():
+                counts = report.observedMetrics.get(_METRICS)
+                if report.batchId > noted and report.numInputRows and counts and counts.messages:
+                    self._unwritten.append(self._row(report))
                     self._last_batch[query.id] = report.batchId
-        if rows:
-            reports = self.batches.spark.createDataFrame(pa.Table.from_pylist(rows))
+        if self._unwritten and time.monotonic() - self._written_at >= every_seconds:
+            reports = self.batches.spark.createDataFrame(pa.Table.from_pylist(self._unwritten))
             self.batches.append(reports.coalesce(1))
+            self._unwritten, self._written_at = [], time.monotonic()
 
     def _row(self, report: StreamingQueryProgress) -> dict:
         counts = report.observedMetrics[_METRICS]
+        saved = SavedProgress(Folder(self.batches.spark, progress_folder(report.name)))
         return {
             "output": report.name.rpartition("/")[2],
             "batch_id": report.batchId,
             "started_at": datetime.fromisoformat(report.timestamp),
-            "input_rows": report.numInputRows,
+            "input_rows": counts.messages,
             "suspicious_rows": counts.suspicious,
             "refused_rows": counts.refused,
             "duration_ms": report.batchDuration,
-            "rows_per_second": report.processedRowsPerSecond,
-            "backlog_rows": self._topic.backlog(report.sources[0], counts.last_offset),
+            "rows_per_second": 1000 * counts.messages / max(report.batchDuration, 1),
+            "backlog_rows": self._topic.backlog(report.sources[0], saved, report.batchId),
         }

@@ -13,7 +13,7 @@ from paysieve.sources.datasets import HISTORY, MESSAGES
 from paysieve.sources.stores import history_table
 from paysieve.sources.tables import Table
 from paysieve.sources.topics import FolderTopic
-from paysieve.streaming.replay import catch_up, publish_in_parts
+from paysieve.streaming.replay import catch_up, publish_in_parts, state_sized_for
 from paysieve.streaming.screening.outputs import HistoryLoad
 
 _FAULT = "write broken off by the recovery drill"
@@ -38,10 +38,12 @@ def restart_after_failed_batch(spark: SparkSession, data_dir: str, batches: int
     topic = FolderTopic(spark, f"{folder}/topic")
     stream = screen_messages(topic.stream())
     load = HistoryLoad(spark, folder, history, keep_outcomes=True)
-    for number in publish_in_parts(topic, MESSAGES.read(spark, data_dir), "msg_offset", batches):
-        if number == 2:
-            _run_until_it_breaks(_BreakingLoad(spark, folder, history), stream)
-        catch_up(load, stream)
+    messages = MESSAGES.read(spark, data_dir)
+    with state_sized_for(messages):
+        for number in publish_in_parts(topic, messages, "msg_offset", batches):
+            if number == 2:
+                _run_until_it_breaks(_BreakingLoad(spark, folder, history), stream)
+            catch_up(load, stream)
 
     stored = history.read().groupBy("transaction_id").agg(F.count("*").alias("history_rows"))
     return (

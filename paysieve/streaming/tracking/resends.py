@@ -8,7 +8,8 @@ from paysieve.operators.ordered import accumulate, previous_row, slice_groups, t
 from paysieve.schemas import LONG, PAYMENT_CONTENT, RECORD, schema
 from paysieve.session import cached, new_folder
 from paysieve.sources.datasets import RECORDS
-from paysieve.streaming.job import TableJob
+from paysieve.streaming.job import TableJob, progress_folder
+from paysieve.streaming.recall import Recall
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 VERSIONED_RECORD = schema(RECORD, version=LONG)
@@ -20,28 +21,37 @@ class ResendFilter(TableJob):
     """Passes a record unless it equals the one before it with the same id, however long ago.
 
     ``version`` counts an id's passed records. Records without an id all pass, as version 1.
+    Each id's last version is looked up in Spark's state, so a batch does not read earlier output.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.passed = self.table("passed", VERSIONED_RECORD)
+        self._versions = Recall(self.passed, progress_folder(folder), ["version", *PAYMENT_CONTENT])
 
     def findings(self) -> DataFrame:
         """The records that passed, with their versions."""
         return self.passed.read().drop("received_at")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._versions.attach(stream)
+
     def write(self, batch: DataFrame, label: str) -> None:
-        named = batch.dropna(subset=_ID)
-        nameless = batch.filter(F.col("transaction_id").isNull()).withColumn("version", F.lit(1))
-        versions = self.passed.lookup(named.select(*_ID), before=label)
-        with cached(last_per_key(versions, _ID, "version")) as earlier:
-            self.passed.append(_new_versions(named, earlier).unionByName(nameless), label)
+        with (
+            self._versions.batch(batch, label) as (records, versions),
+            cached(last_per_key(versions, _ID, "version")) as earlier,
+        ):
+            changes = _new_versions(records.dropna(subset=_ID), earlier)
+            nameless = records.filter("transaction_id IS NULL").withColumn("version", F.lit(1))
+            self.passed.append(changes.unionByName(nameless), label)
 
 
 def _new_versions(records: DataFrame, earlier: DataFrame) -> DataFrame:
     """The ``records`` that differ from their predecessor, numbered on from ``earlier``."""
     # Without its arrival number, an earlier version comes first in its id's order.
-    both = records.unionByName(earlier.drop(*_ORDER), allowMissingColumns=True)
+    both = records.unionByName(earlier, allowMissingColumns=True)
     timeline = slice_groups(both, _ID, _ORDER)
     content = F.struct(*PAYMENT_CONTENT)
     before = previous_row(_ORDER, content.alias("content"))

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import DataStreamReader
 from paysieve.operators.screening import encode_messages, enrich
 from paysieve.operators.storing import index_documents
 from paysieve.settings import Settings
+from paysieve.sources.checkpoints import SavedProgress
+from paysieve.sources.folders import Folder
 from paysieve.sources.stores import open_index, open_topic
 from paysieve.sources.webhooks import http_receiver
 from tests.awkward import MIDNIGHT
@@ -61,7 +63,8 @@ def web(monkeypatch):
         status = seen.statuses.get(request.method, 200)
         if status >= 400:
             raise urllib.error.HTTPError(request.full_url, status, "refused", {}, None)
-        return nullcontext(SimpleNamespace(status=status))
+        body = b'{"transactions_index-old": {}}' if request.method == "GET" else b""
+        return nullcontext(SimpleNamespace(status=status, read=lambda: body))
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
     return seen
@@ -105,7 +108,18 @@ def test_kafka_backlog_adds_up_the_partitions(spark):
     progress = SimpleNamespace(
         latestOffset='{"transactions":{"0":10,"1":4}}', endOffset='{"transactions":{"0":7}}'
     )
-    assert open_topic(spark, SETTINGS).backlog(progress, 0) == 7
+    assert open_topic(spark, SETTINGS).backlog(progress, None, 0) == 7
+
+
+def test_what_waits_on_kafka_is_read_from_the_saved_offsets(spark, connector, tmp_path):
+    offsets = '{"transactions":{"0":7}}'
+    (tmp_path / "offsets").mkdir()
+    (tmp_path / "offsets" / "3").write_text(f"v1\n{{}}\n{offsets}\n-")
+    connector.rows = spark.createDataFrame([(0, 7, MIDNIGHT, b"{}")], KAFKA_RECORD)
+    topic, saved = open_topic(spark, SETTINGS), SavedProgress(Folder(spark, tmp_path))
+    assert topic.between(topic.position(saved, 3), None, "unused").count() == 1
+    assert connector.options["startingOffsets"] == offsets
+    assert connector.options["endingOffsets"] == "latest"
 
 
 def test_search_documents_are_keyed_by_id_and_read_back(spark, connector):
@@ -120,14 +134,35 @@ def test_search_documents_are_keyed_by_id_and_read_back(spark, connector):
 def test_the_search_index_is_created_only_if_absent(spark, web):
     index = open_index(spark, SETTINGS)
     index.create()
-    web.statuses = {"HEAD": 404, "DELETE": 404}
-    index.clear()
-    assert [request.method for request in web.requests] == ["HEAD", "DELETE", "HEAD", "PUT"]
+    web.statuses = {"HEAD": 404}
+    index.create()
+    assert [request.method for request in web.requests] == ["HEAD", "HEAD", "PUT"]
     fields = json.loads(web.requests[-1].data)["mappings"]["properties"]
     kinds = [fields[name]["type"] for name in ("@timestamp", "amount", "location", "user_id")]
     assert kinds == ["date", "float", "keyword", "long"]
 
 
+def test_a_rebuilt_index_takes_over_only_when_it_is_whole(spark, web, connector):
+    index = open_index(spark, replace(SETTINGS, search_options='{"es.nodes.wan.only": "true"}'))
+    documents = index_documents(enrich(records(spark, payment("a"))), "arrival_no")
+    with pytest.raises(PySparkException):
+        index.replace(documents.drop("amount"))
+    index.replace(documents)
+    assert [request.method for request in web.requests] == ["PUT", "DELETE", "PUT", "GET", "POST"]
+    assert web.requests[1].full_url == web.requests[0].full_url
+    assert json.loads(web.requests[-1].data)["actions"] == [
+        {"remove_index": {"index": "transactions_index-old"}},
+        {"add": {"index": connector.options["es.resource"], "alias": "transactions_index"}},
+    ]
+    assert connector.options["es.nodes.wan.only"] == "true"
+
+
+def test_clearing_an_absent_index_creates_it(spark, web):
+    web.statuses = {"GET": 404}
+    open_index(spark, SETTINGS).clear()
+    assert [list(action) for action in json.loads(web.requests[-1].data)["actions"]] == [["add"]]
+
+
 @pytest.mark.parametrize("status", [204, 503])
 def test_the_http_receiver_reports_any_status(web, status):
     web.statuses = {"POST": status}
