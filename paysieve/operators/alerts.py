@@ -1,17 +1,21 @@
 """Which index documents are alerted, and what an alert says."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.json_text import json_object
 from paysieve.functions.times import MICROS, ceil_div, floor_div, seconds_before
 from paysieve.operators.ranges import top_per_tick
+from paysieve.operators.rules import Rule, first_to_fire, over_threshold
 from paysieve.schemas import PAYMENT
 from paysieve.settings import DEFAULT_POLICY, HOME_CURRENCY, AlertPolicy
 
 # The wording and the field order that receivers of alerts expect.
 ALERT_TITLE = "PHÁT HIỆN GIAO DỊCH ĐÁNG NGỜ"
 ALERT_REASON = "Giao dịch vượt ngưỡng {threshold:.1f} {currency}"
+ALERT_RULE_REASON = "Giao dịch vi phạm quy tắc "
 ALERT_DETAILS = ("transaction_id", "user_id", "amount", "currency", "location")
 
 
@@ -19,9 +23,14 @@ def _newest_first() -> list[Column]:
     return [F.desc("at_timestamp"), F.asc("transaction_id")]
 
 
-def latest_write(index: DataFrame) -> Column:
-    """The last ``indexed_at``, as a subquery: the "now" of an exported index."""
-    return index.agg(F.max("indexed_at")).scalar()
+def moment_before(index: DataFrame, now: Column | None, seconds: int = 0) -> Column:
+    """That many ``seconds`` before ``now``; for None, before the index's last write.
+
+    The latter is a bare subquery, since a bound with arithmetic around one is not pushed to files.
+    """
+    if now is None:
+        return index.agg(seconds_before(F.max("indexed_at"), seconds)).scalar()
+    return seconds_before(now, seconds)
 
 
 def alertable(documents: DataFrame) -> DataFrame:
@@ -31,22 +40,29 @@ def alertable(documents: DataFrame) -> DataFrame:
 
 def is_open(now: Column, policy: AlertPolicy = DEFAULT_POLICY) -> Column:
     """Whether a document is flagged, and stamped within the look-back before ``now`` or later."""
-    since = seconds_before(now, policy.lookback_seconds)
-    return F.col("is_suspicious_rule") & (F.col("at_timestamp") >= since)
+    return _flagged_since(seconds_before(now, policy.lookback_seconds))
 
 
-def open_alerts(index: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The documents that a check at ``now`` matches, however many they are."""
-    return index.filter(is_open(now, policy))
+def _flagged_since(moment: Column) -> Column:
+    return F.col("is_suspicious_rule") & (F.col("at_timestamp") >= moment)
 
 
-def recent_alerts(index: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY) -> DataFrame:
+def open_alerts(
+    index: DataFrame, now: Column | None, policy: AlertPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """All documents that a check at ``now`` matches; for None, one at the index's last write."""
+    return index.filter(_flagged_since(moment_before(index, now, policy.lookback_seconds)))
+
+
+def recent_alerts(
+    index: DataFrame, now: Column | None, policy: AlertPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """One alert check: the newest ``open_alerts`` up to the policy's limit, ties going by id."""
     return open_alerts(index, now, policy).orderBy(*_newest_first()).limit(policy.limit)
 
 
 def alert_response(
-    index: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY
+    index: DataFrame, now: Column | None, policy: AlertPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The ``recent_alerts`` as one row: their ``alert_count``, and a JSON ``body`` for clients.
 
@@ -91,14 +107,30 @@ def polled_alerts(
     )
 
 
+def with_extra_rule(payments: DataFrame, threshold: float, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``extra_rule``: the first of ``rules`` that fires, where the amount alone would not.
+
+    An index document counts as received when it was indexed.
+    """
+    if "received_at" not in payments.columns:
+        payments = payments.withColumn("received_at", F.col("indexed_at"))
+    unexplained = ~over_threshold(threshold).fires
+    return payments.withColumn("extra_rule", F.when(unexplained, first_to_fire(rules)))
+
+
 def alert_payloads(documents: DataFrame, threshold: float) -> DataFrame:
-    """The alert for each document; its ``timestamp`` is the event time."""
-    reason = ALERT_REASON.format(threshold=threshold, currency=HOME_CURRENCY)
+    """The alert for each document; its ``timestamp`` is the event time.
+
+    The reason is the threshold, unless the document has an ``extra_rule`` to name.
+    """
+    reason = F.lit(ALERT_REASON.format(threshold=threshold, currency=HOME_CURRENCY))
+    if "extra_rule" in documents.columns:
+        reason = F.coalesce(F.concat(F.lit(ALERT_RULE_REASON), "extra_rule"), reason)
     return documents.select(
         F.lit(ALERT_TITLE).alias("title"),
         *ALERT_DETAILS,
         F.col("at_timestamp").alias("timestamp"),
-        F.lit(reason).alias("reason"),
+        reason.alias("reason"),
     )
 
 

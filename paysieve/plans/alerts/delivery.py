@@ -1,9 +1,5 @@
 """Sending alerts to a webhook, and following up on the calls that were made."""
 
-import json
-from collections.abc import Mapping
-from http import HTTPStatus
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,37 +30,31 @@ class AlertChannel:
 
     def send(self, payloads: DataFrame, label: str | None = None) -> None:
         """Try each of the ``alert_payloads`` once. A label that is logged is not sent again."""
-        requests = payloads.select("transaction_id", alert_body().alias("body"))
+        self.post(payloads.select("transaction_id", alert_body().alias("body")), label)
+
+    def post(self, requests: DataFrame, label: str | None = None) -> None:
+        """Like ``send``, for rows of ``transaction_id`` and a finished ``body``."""
         if self._receiver is None:
             self.unsent.append(requests, label)
         else:
             self.deliveries.append(post_bodies(requests, self._receiver, self._connections), label)
 
-
-def rehearsal_receiver() -> Receiver:
-    """A receiver for dry runs, without a network, that fails in both ways a real one does.
-
-    It gives no answer for ids ending in 0 and a server error for ids ending in 1.
-    """
-
-    def answer(body: bytes, headers: Mapping[str, str]) -> int:
-        ending = json.loads(body)["transaction_id"][-1:]
-        if ending == "0":
-            raise ConnectionError("no answer from the receiver")
-        return int(HTTPStatus.INTERNAL_SERVER_ERROR if ending == "1" else HTTPStatus.OK)
-
-    return answer
+    def outcomes(self) -> DataFrame:
+        """Every alert given to this channel, with its status if it got one."""
+        log = self.deliveries.read().unionByName(self.unsent.read(), allowMissingColumns=True)
+        return log.select("transaction_id", "status_code", succeeded().alias("delivered"), "body")
 
 
 def alert_webhook_delivery(
-    spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    receiver: Receiver | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """A dry run that posts an alert for every flagged document; returns the delivery log."""
-    channel = AlertChannel(spark, new_folder(spark, "webhook"), rehearsal_receiver())
+    """Post an alert for every flagged document, or without a receiver only log it."""
+    channel = AlertChannel(spark, new_folder(spark, "webhook"), receiver)
     channel.send(alert_payloads(alertable(INDEX.read(spark, data_dir)), threshold))
-    return channel.deliveries.read().select(
-        "transaction_id", "status_code", succeeded().alias("delivered"), "body"
-    )
+    return channel.outcomes()
 
 
 def calls_per_payment(deliveries: DataFrame) -> DataFrame:
@@ -149,16 +139,24 @@ def resend(
     index: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> None:
-    """Try once more each alert whose ``deliveries`` all failed, if the index still flags it."""
+    """Try once more each alert whose ``deliveries`` all failed, if the index still flags it.
+
+    If the log kept the last call's ``body``, that goes out again, as the index has lost the cents
+    of large amounts. Otherwise the alert is made from the document, dated or not.
+    """
     queue = failed_alerts(deliveries, index).select("transaction_id")
-    documents = alertable(index).join(queue, "transaction_id", "left_semi")
-    channel.send(alert_payloads(documents, threshold))
+    documents = index.filter("is_suspicious_rule").join(queue, "transaction_id", "left_semi")
+    payloads, body = alert_payloads(documents, threshold), alert_body()
+    if "body" in deliveries.columns:
+        logged = deliveries.groupBy("transaction_id").agg(F.max_by("body", "sent_at").alias("body"))
+        payloads, body = payloads.join(logged, "transaction_id", "left"), F.coalesce("body", body)
+    channel.post(payloads.select("transaction_id", body.alias("body")))
 
 
-def resend_failed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run that posts the alerts of the retry queue again; returns how each call went."""
-    channel = AlertChannel(spark, new_folder(spark, "webhook"), rehearsal_receiver())
+def resend_failed_alerts(
+    spark: SparkSession, data_dir: str, receiver: Receiver | None = None
+) -> DataFrame:
+    """Post the alerts of the retry queue again, or without a receiver only log them."""
+    channel = AlertChannel(spark, new_folder(spark, "webhook"), receiver)
     resend(channel, DELIVERIES.read(spark, data_dir), INDEX.read(spark, data_dir))
-    return channel.deliveries.read().select(
-        "transaction_id", "status_code", succeeded().alias("delivered")
-    )
+    return channel.outcomes().drop("body")

@@ -10,7 +10,7 @@ from paysieve.functions.times import MICROS, ceil_div
 from paysieve.operators.alerts import (
     alert_payloads,
     alert_response,
-    latest_write,
+    moment_before,
     polled_alerts,
     recent_alerts,
 )
@@ -26,29 +26,36 @@ class PollLog:
 
     def __init__(self, spark: SparkSession, folder: str, policy: AlertPolicy = DEFAULT_POLICY):
         poll = schema(poll_time=TIMESTAMP)
+        alert = schema(poll, schemas.INDEX, alert_rank=INT, checked_at=TIMESTAMP)
         self.policy = policy
-        self.alerts = Table(spark, f"{folder}/alerts", schema(poll, schemas.INDEX, alert_rank=INT))
+        self.alerts = Table(spark, f"{folder}/alerts", alert)
         self.counts = Table(spark, f"{folder}/polls", schema(poll, alert_count=LONG))
 
     def run_checks(
         self, index: DataFrame, label: str, until: Column, after: Column | None = None
     ) -> DataFrame:
         """Run the checks in ``(after, until]``, log them once per label and return their alerts."""
-        self.alerts.append(polled_alerts(index, until, self.policy, after), label)
+        found = polled_alerts(index, until, self.policy, after)
+        self.alerts.append(found.withColumn("checked_at", until), label)
         alerts = self.alerts.written(label)
         counts = alerts.groupBy("poll_time").agg(F.count("*").alias("alert_count"))
         self.counts.append(counts, label)
         return alerts
 
 
+def last_poll(index: DataFrame, policy: AlertPolicy = DEFAULT_POLICY) -> Column:
+    """The time of the first check that sees the index's last write."""
+    written, interval = F.unix_micros(moment_before(index, None)), policy.interval_seconds * MICROS
+    return F.timestamp_micros(ceil_div(written, interval) * interval)
+
+
 def alert_monitor_polls(
     spark: SparkSession, data_dir: str, policy: AlertPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The alerts of every check in the index's life, up to the first after its last write."""
-    index, interval = INDEX.read(spark, data_dir), policy.interval_seconds * MICROS
-    until = F.timestamp_micros(ceil_div(F.unix_micros(latest_write(index)), interval) * interval)
+    index = INDEX.read(spark, data_dir)
     log = PollLog(spark, new_folder(spark, "monitor"), policy)
-    return log.run_checks(index, "all", until).select(
+    return log.run_checks(index, "all", last_poll(index, policy)).select(
         "poll_time", "alert_rank", "transaction_id", "user_id", "amount", "at_timestamp"
     )
 
@@ -61,7 +68,7 @@ def recent_alert_payloads(
 ) -> DataFrame:
     """The alert messages of one check at ``now``, by default the index's last write."""
     index = INDEX.read(spark, data_dir)
-    return alert_payloads(recent_alerts(index, _moment(index, now), policy), policy.threshold)
+    return alert_payloads(recent_alerts(index, _moment(now), policy), policy.threshold)
 
 
 def recent_alert_response(
@@ -72,8 +79,8 @@ def recent_alert_response(
 ) -> DataFrame:
     """The answer to a request for recent alerts: their number, and the JSON that lists them."""
     index = INDEX.read(spark, data_dir)
-    return alert_response(index, _moment(index, now), policy)
+    return alert_response(index, _moment(now), policy)
 
 
-def _moment(index: DataFrame, now: datetime | None) -> Column:
-    return latest_write(index) if now is None else F.lit(now)
+def _moment(now: datetime | None) -> Column | None:
+    return None if now is None else F.lit(now)

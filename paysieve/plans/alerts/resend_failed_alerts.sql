@@ -1,5 +1,4 @@
-SELECT transaction_id,
-    CASE right(transaction_id, 1) WHEN '0' THEN NULL WHEN '1' THEN 500 ELSE 200 END AS status_code,
-    right(transaction_id, 1) NOT IN ('0', '1') AS delivered
-FROM ${webhook_retry_queue} JOIN transactions_index USING (transaction_id)
-WHERE still_suspicious AND at_timestamp IS NOT NULL
+-- Without a receiver, no call is made.
+SELECT transaction_id, NULL::INT AS status_code, false AS delivered
+FROM ${webhook_retry_queue}
+WHERE still_suspicious

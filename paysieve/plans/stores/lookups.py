@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import utc_date
-from paysieve.operators.alerts import latest_write, open_alerts
+from paysieve.operators.alerts import open_alerts
 from paysieve.operators.joins import join_figures
 from paysieve.operators.ordered import accumulate, row_count
 from paysieve.session import materialize
@@ -77,7 +77,7 @@ def lookup_suspicious_by_time(
 
 
 def alerted_user_history(
-    index: DataFrame, history: DataFrame, now: Column, policy: AlertPolicy = DEFAULT_POLICY
+    index: DataFrame, history: DataFrame, now: Column | None, policy: AlertPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Every payment of the users with open alerts; ``recency`` 1 is a user's newest."""
     alerted = materialize(
@@ -97,5 +97,4 @@ def alerted_user_history(
 
 def lookup_alerted_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole payment history of every user being alerted at the index's last write."""
-    index = INDEX.read(spark, data_dir)
-    return alerted_user_history(index, HISTORY.read(spark, data_dir), latest_write(index))
+    return alerted_user_history(INDEX.read(spark, data_dir), HISTORY.read(spark, data_dir), None)

@@ -1,12 +1,15 @@
 """Setting up and rewriting the stores. A rewrite replaces a store only once it is whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import exact, exceeds
-from paysieve.functions.times import DAY, event_time, seconds_before, utc_date
-from paysieve.operators.alerts import latest_write
-from paysieve.session import new_folder
+from paysieve.functions.times import DAY, FIRST_SECOND, event_time, utc_date
+from paysieve.operators.alerts import moment_before
+from paysieve.operators.rules import Rule, any_fires
+from paysieve.session import materialize, new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import HISTORY, INDEX
 from paysieve.sources.stores import HistoryStore, IndexStore, history_table, index_table
@@ -24,17 +27,46 @@ def set_up_stores(history: HistoryStore, index: IndexStore, reset_index: bool =
         index.create()
 
 
-def reflag(history: Table, threshold: float) -> DataFrame:
-    """Give all of history the flags of a new threshold, and return the rows that changed."""
-    before, flag = history.read(), exceeds(F.col("amount"), exact(threshold))
-    history.replace(before.withColumn("is_suspicious_rule", flag))
-    return before.filter(~flag.eqNullSafe(F.col("is_suspicious_rule"))).select(
-        "transaction_id",
-        "user_id",
-        "amount",
-        F.col("is_suspicious_rule").alias("old_flag"),
-        flag.alias("new_flag"),
+def with_new_flags(
+    history: DataFrame,
+    threshold: float,
+    extra_rules: Sequence[Rule] = (),
+    old_threshold: float | None = None,
+) -> DataFrame:
+    """Add ``new_flag``, by the threshold and the extra rules.
+
+    History does not keep when a payment was received, only that it was before it was stored. Where
+    that decides whether a rule fires, the stored flag stands, unless ``old_threshold`` explains it.
+    """
+    fires, amount = any_fires(extra_rules), F.col("amount")
+    judged = (
+        history.withColumn("received_at", F.timestamp_seconds(F.lit(FIRST_SECOND)))
+        .withColumn("if_early", fires)
+        .withColumn("received_at", F.coalesce("created_at", F.current_timestamp()))
     )
+    explained = F.lit(False) if old_threshold is None else exceeds(amount, exact(old_threshold))
+    stands = F.col("is_suspicious_rule").eqNullSafe(True) & ~explained
+    by_rule = F.when(fires == F.col("if_early"), fires).otherwise(stands)
+    flag = exceeds(amount, exact(threshold)) | by_rule
+    return judged.select(*history.columns, flag.alias("new_flag"))
+
+
+def reflag(
+    history: HistoryStore,
+    threshold: float,
+    extra_rules: Sequence[Rule] = (),
+    old_threshold: float | None = None,
+) -> DataFrame:
+    """Give all of history the flags of ``with_new_flags``, and return the rows that changed."""
+    judged = with_new_flags(history.read(), threshold, extra_rules, old_threshold)
+    old, new = F.col("is_suspicious_rule"), F.col("new_flag")
+    changed = judged.filter(~new.eqNullSafe(old))
+    if isinstance(history, Table):
+        history.replace(judged.withColumn("is_suspicious_rule", new))
+    else:
+        changed = materialize(changed)
+        history.set_flags(changed.withColumn("is_suspicious_rule", new))
+    return changed.select("transaction_id", "user_id", "amount", old.alias("old_flag"), new)
 
 
 def reflag_history(spark: SparkSession, data_dir: str, threshold: float = 50000.0) -> DataFrame:
@@ -57,7 +89,9 @@ def history_documents(history: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     )
 
 
-def rebuild_index(history: DataFrame, index: Table, threshold: float = DEFAULT_THRESHOLD) -> None:
+def rebuild_index(
+    history: DataFrame, index: IndexStore, threshold: float = DEFAULT_THRESHOLD
+) -> None:
     """Replace the index with the ``history_documents``."""
     index.replace(history_documents(history, threshold))
 
@@ -69,13 +103,15 @@ def rebuild_index_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read().drop("indexed_at")
 
 
-def expire(index: Table, history: DataFrame, now: Column, kept_days: int = KEPT_DAYS) -> None:
-    """Drop the documents indexed more than ``kept_days`` before ``now``.
+def expire(
+    index: Table, history: DataFrame, now: Column | None, kept_days: int = KEPT_DAYS
+) -> None:
+    """Drop the documents indexed more than ``kept_days`` before ``now``, or the last write.
 
     One that history lacks stays however old it is, since it is the only copy of its payment.
     """
     documents = index.read()
-    is_old = F.col("indexed_at") < seconds_before(now, kept_days * DAY)
+    is_old = F.col("indexed_at") < moment_before(documents, now, kept_days * DAY)
     only_copies = documents.filter(is_old).join(history, "transaction_id", "left_anti")
     index.replace(documents.filter(~is_old).unionByName(only_copies))
 
@@ -86,7 +122,7 @@ def expire_index_documents(
     """Trim the index to its last week, and count per day of indexing what stayed and what went."""
     index = index_table(spark, new_folder(spark, "index")).adopt(INDEX.path(data_dir))
     before = index.read()
-    expire(index, HISTORY.read(spark, data_dir), latest_write(before), kept_days)
+    expire(index, HISTORY.read(spark, data_dir), None, kept_days)
     stayed = F.col("stayed")
     return (
         before.withColumn("stayed", F.lit(False))

@@ -46,8 +46,9 @@ def post_bodies(requests: DataFrame, receiver: Receiver, connections: int = 0) -
 
     The calls are made when the result is computed, so write it once. Each task has several in
     flight, so one that fails or hangs holds up no other. A task that is run again repeats its
-    calls; the ``Idempotency-Key`` header lets the receiver recognise them. At most ``connections``
-    calls are open at a time; with 0 that number grows with the cluster.
+    calls. The ``Idempotency-Key`` header, a digest of the payment's id and event time, lets the
+    receiver recognise any repeat. At most ``connections`` calls are open at a time; with 0 that
+    number grows with the cluster.
     """
     outcomes = to_arrow_schema(_OUTCOME)
     cores = requests.sparkSession.sparkContext.defaultParallelism
@@ -69,8 +70,9 @@ def post_bodies(requests: DataFrame, receiver: Receiver, connections: int = 0) -
                 answered = callers.map(call, batch.to_pylist())
                 yield pa.RecordBatch.from_pylist(list(answered), outcomes)
 
+    payment = F.concat_ws("@", "transaction_id", F.get_json_object("body", "$.timestamp"))
     return (
-        requests.select("transaction_id", "body", F.sha2("body", 256).alias("digest"))
+        requests.select("transaction_id", "body", F.sha2(payment, 256).alias("digest"))
         .repartition(tasks, "transaction_id")
         .mapInArrow(call_all, _OUTCOME)
         .withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import MICROS, floor_div
-from paysieve.operators.alerts import ALERT_DETAILS, alert_payloads, alertable
+from paysieve.operators.alerts import ALERT_DETAILS, alert_payloads, alertable, with_extra_rule
 from paysieve.operators.rules import Rule
 from paysieve.operators.screening import screen_messages
 from paysieve.plans.alerts.delivery import AlertChannel
@@ -67,8 +67,9 @@ class AlertFeed(TableJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         suspicious = alertable(screen_messages(stream, self._threshold, self._extra_rules))
+        named = with_extra_rule(suspicious, self._threshold, self._extra_rules)
         details = [name for name in ALERT_DETAILS if name != "transaction_id"]
-        first = first_arrivals(suspicious, "msg_offset", [*details, "at_timestamp"])
+        first = first_arrivals(named, "msg_offset", [*details, "at_timestamp", "extra_rule"])
         return alert_payloads(first, self._threshold)
 
     def write(self, batch: DataFrame, label: str) -> None:

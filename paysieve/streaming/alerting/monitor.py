@@ -1,16 +1,23 @@
 """The alert monitor as a running job."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.alerts import alert_payloads, is_open
+from paysieve.operators.alerts import alert_payloads, is_open, with_extra_rule
+from paysieve.operators.rules import Rule
 from paysieve.plans.alerts.delivery import AlertChannel
 from paysieve.plans.alerts.monitor import PollLog
-from paysieve.schemas import LONG, schema
+from paysieve.schemas import INDEX, LONG, STRING, TIMESTAMP, no_rows, schema
+from paysieve.session import materialize
 from paysieve.settings import AlertPolicy
 from paysieve.sources.stores import IndexStore
 from paysieve.streaming.job import TableJob
 
+_log = logging.getLogger(__name__)
+
 
 def clock(spark: SparkSession) -> DataFrame:
     """A stream with one row per batch, holding the batch's time as ``now``."""
@@ -21,7 +28,9 @@ def clock(spark: SparkSession) -> DataFrame:
 class AlertMonitor(TableJob):
     """At each tick of a ``clock``, runs the alert checks that are due and sends their alerts.
 
-    Checks that fell due while the monitor was stopped or busy are made up for.
+    Checks that fell due while the monitor was stopped or busy are made up for. So are those of a
+    tick whose search failed, which is noted in ``failures`` and does not stop the monitor. The
+    first tick runs one check, or ``from_the_start`` all that the index has anything for.
     """
 
     def __init__(
@@ -31,21 +40,49 @@ class AlertMonitor(TableJob):
         index: IndexStore,
         policy: AlertPolicy,
         channel: AlertChannel,
+        extra_rules: Sequence[Rule] = (),
+        from_the_start: bool = False,
     ) -> None:
         super().__init__(spark, folder)
         self.interval_seconds = policy.interval_seconds
         self.log = PollLog(spark, folder, policy)
+        self.failures = self.table("failures", schema(checked_at=TIMESTAMP, error=STRING))
         self._checked = self.table("checked", schema(until_second=LONG))
         self._index = index
         self._channel = channel
+        self._extra_rules = extra_rules
+        self._from_the_start = from_the_start
 
     def write(self, batch: DataFrame, label: str) -> None:
         now = batch.agg(F.max(F.unix_seconds("now"))).first()[0]
-        checked = self._checked.read(before=label).first()
-        after = checked.until_second if checked else now - self.log.policy.interval_seconds
-        until = F.lit(max(now, after))
-        start, end = F.timestamp_seconds(F.lit(after)), F.timestamp_seconds(until)
-        documents = self._index.search(is_open(start, self.log.policy))
+        if not self._checked.exists():
+            self._note(None if self._from_the_start else now - self.log.policy.interval_seconds)
+        after = self._checked.read(before=label).first().until_second
+        until = now if after is None else max(now, after)
+        start = None if after is None else F.timestamp_seconds(F.lit(after))
+        end = F.timestamp_seconds(F.lit(until))
+        try:
+            documents = self._search(start, label)
+        except Exception as error:
+            _log.exception("%s: the search failed; the next tick makes up for it", self.folder)
+            text = F.lit(f"{type(error).__name__}: {error}").alias("error")
+            self.failures.append(self.spark.range(1).select(end.alias("checked_at"), text), label)
+            return
+
+        threshold = self.log.policy.threshold
         alerts = self.log.run_checks(documents, label, end, start)
-        self._channel.send(alert_payloads(alerts, self.log.policy.threshold), label)
-        self._checked.replace(self.spark.range(1).select(until.alias("until_second")), label)
+        named = with_extra_rule(alerts, threshold, self._extra_rules)
+        self._channel.send(alert_payloads(named, threshold), label)
+        self._note(until, label)
+
+    def _search(self, start: Column | None, label: str) -> DataFrame:
+        """The documents that checks from ``start`` on can match, fetched now."""
+        if self.log.alerts.has(label):
+            # A retried tick has its alerts already, and must finish even if the index is down.
+            return no_rows(self.spark, INDEX)
+        wanted = F.col("is_suspicious_rule") if start is None else is_open(start, self.log.policy)
+        return materialize(self._index.search(wanted))
+
+    def _note(self, checked_until: int | None, label: str | None = None) -> None:
+        second = F.lit(checked_until).alias("until_second")
+        self._checked.replace(self.spark.range(0, 1, numPartitions=1).select(second), label)

@@ -6,13 +6,14 @@ import threading
 import time
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators.alerts import alert_payloads, recent_alerts
 from paysieve.operators.screening import enrich
 from paysieve.operators.storing import index_documents
 from paysieve.plans.alerts.delivery import AlertChannel, alert_webhook_delivery, resend
-from paysieve.plans.alerts.monitor import recent_alert_response
+from paysieve.plans.alerts.monitor import recent_alert_payloads, recent_alert_response
 from paysieve.settings import AlertPolicy
 from paysieve.sources.stores import index_table
 from paysieve.streaming.alerting.feed import AlertFeed
@@ -51,6 +52,11 @@ def test_a_check_sees_the_edge_of_its_look_back_and_the_future(spark):
     assert "TakeOrderedAndProject" in plan_of(found)
 
 
+@pytest.mark.parametrize("job", [recent_alert_payloads, recent_alert_response])
+def test_the_look_back_reaches_the_files(spark, sample_export, job):
+    assert "GreaterThanOrEqual(at_timestamp" in plan_of(job(spark, sample_export))
+
+
 def test_a_check_is_capped_but_the_feed_is_not(spark, folder):
     surge = [flagged(f"id{number:02}") for number in range(25)]
     checked = recent_alerts(documents(spark, *surge), F.lit(MIDNIGHT))
@@ -63,6 +69,13 @@ def test_a_check_is_capped_but_the_feed_is_not(spark, folder):
     assert values_of(channel.deliveries.read(), "status_code") == [204] * 25
 
 
+def test_the_feed_tells_batches_apart_even_if_the_clock_stands_still(spark, folder, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(MIDNIGHT))
+    feed = AlertFeed(spark, folder)
+    replay(feed, messages(spark, *map(flagged, "aaaaab")), "msg_offset")
+    assert values_of(feed.findings(), "transaction_id") == ["a", "b"]
+
+
 def test_the_reason_spells_out_large_thresholds(spark):
     payloads = alert_payloads(documents(spark, flagged("a")), 20_000_000)
     assert values_of(payloads, "reason") == ["Giao dịch vượt ngưỡng 20000000.0 VND"]
@@ -96,6 +109,25 @@ def test_the_monitor_makes_up_for_missed_checks_and_repeats_none(spark, folder):
     assert values_of(channel.unsent.read(), "transaction_id") == ["a"] * 3 + ["b"] * 4
 
 
+def test_a_failed_search_is_logged_and_made_up_for(spark, folder, monkeypatch):
+    index = index_table(spark, f"{folder}/index")
+    index.append(documents(spark, flagged("a", -45)))
+    monitor = AlertMonitor(spark, folder, index, AlertPolicy(), AlertChannel(spark, folder, None))
+
+    def tick(second):
+        now = F.lit(MIDNIGHT + timedelta(seconds=second)).alias("now")
+        monitor.write(spark.range(1).select(now), str(second))
+
+    with monkeypatch.context() as down:
+        failing = index.read().filter(F.raise_error("index is down").isNull())
+        down.setattr(index, "search", lambda condition: failing)
+        tick(1)
+    tick(300)
+    assert "index is down" in monitor.failures.read().first().error
+    polls = [time.timestamp() for time in values_of(monitor.log.alerts.read(), "poll_time")]
+    assert polls == [MIDNIGHT.timestamp(), MIDNIGHT.timestamp() + 10]
+
+
 def test_every_alert_is_posted_once_whatever_happens_to_the_others(spark, export):
     expected = run_sql(
         "SELECT transaction_id, user_id, amount, currency, location, "
@@ -103,7 +135,14 @@ def test_every_alert_is_posted_once_whatever_happens_to_the_others(spark, export
         "WHERE is_suspicious_rule AND at_timestamp IS NOT NULL ORDER BY transaction_id",
         export,
     ).to_pylist()
-    log = alert_webhook_delivery(spark, export).orderBy("transaction_id").collect()
+
+    def unreliable(body, headers):
+        ending = json.loads(body)["transaction_id"][-1:]
+        if ending == "0":
+            raise ConnectionError("no answer")
+        return 500 if ending == "1" else 200
+
+    log = alert_webhook_delivery(spark, export, unreliable).orderBy("transaction_id").collect()
     for call, document in zip(log, expected, strict=True):
         status = {"0": None, "1": 500}.get(document["transaction_id"][-1:], 200)
         assert (call.status_code, call.delivered) == (status, status == 200)
@@ -161,3 +200,18 @@ def test_only_alerts_that_never_arrived_are_sent_again(spark, folder):
         ("b", 503),
         ("c", 503),
     ]
+
+
+@pytest.mark.parametrize("body_is_logged", [True, False])
+def test_a_resend_carries_the_key_of_the_first_call(spark, folder, body_is_logged):
+    def refuse(body, headers):
+        raise ConnectionError(headers["Idempotency-Key"])
+
+    sent = [payment("large", amount=12345678.91), flagged("undated", None)]
+    channel = AlertChannel(spark, folder, refuse)
+    channel.send(alert_payloads(enrich(records(spark, *sent)), 30000.0))
+    log = channel.deliveries.read()
+    resend(channel, log if body_is_logged else log.drop("body"), documents(spark, *sent))
+    calls = channel.deliveries.read()
+    assert values_of(calls.groupBy("error_text").count(), "count") == [2, 2]
+    assert len(set(values_of(calls, "body"))) == (2 if body_is_logged else 3)
