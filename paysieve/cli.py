@@ -1,8 +1,8 @@
 """Payment screening on Spark.
 
 Every setting is also read from an environment variable, such as PAYSIEVE_HOME for --home.
-The secrets are read only from there: PAYSIEVE_DATABASE_PASSWORD, PAYSIEVE_KAFKA_OPTIONS and
-PAYSIEVE_WEBHOOK_URL.
+The secrets are read only from there: PAYSIEVE_DATABASE_PASSWORD, PAYSIEVE_KAFKA_OPTIONS,
+PAYSIEVE_SEARCH_OPTIONS and PAYSIEVE_WEBHOOK_URL.
 """
 
 import argparse
@@ -48,7 +48,7 @@ def _backfill(deployment: Deployment, arguments: Namespace) -> None:
 
 def _monitor(deployment: Deployment, arguments: Namespace) -> None:
     """Check the index at every interval and alert its newest suspicious payments."""
-    deployment.monitor(arguments.catch_up)
+    deployment.monitor(_rules(arguments), arguments.catch_up)
 
 
 def _alert_feed(deployment: Deployment, arguments: Namespace) -> None:
@@ -63,7 +63,7 @@ def _resend(deployment: Deployment, arguments: Namespace) -> None:
 
 def _watch(deployment: Deployment, arguments: Namespace) -> None:
     """Run further streams on the topic, each with its own progress."""
-    deployment.watch(arguments.watches, arguments.catch_up)
+    deployment.watch(arguments.watches, _rules(arguments), arguments.catch_up)
 
 
 def _findings(deployment: Deployment, arguments: Namespace) -> None:
@@ -82,15 +82,26 @@ def _recent_alerts(deployment: Deployment, arguments: Namespace) -> None:
 
 
 def _status(deployment: Deployment, arguments: Namespace) -> None:
-    """Print the screening's latest batches, and the size and a few rows of each store."""
+    """Print each output's backlog and last batch, and the size and a few rows of each store."""
+    screening = deployment.status(), deployment.last_batches()
     stores = deployment.history.read(), deployment.index.read()
-    for report in (deployment.last_batches(), row_counts(*stores), sample_rows(*stores)):
+    for report in (*screening, row_counts(*stores), sample_rows(*stores)):
         report.show(truncate=False)
 
 
+def _replay_quarantine(deployment: Deployment, arguments: Namespace) -> None:
+    """Repair mistyped numbers in refused messages and load them. Stop the screening first."""
+    deployment.replay_quarantine(_rules(arguments)).groupBy("outcome").count().show()
+
+
+def _restore_history(deployment: Deployment, arguments: Namespace) -> None:
+    """Put back into history the payments that only the index has. Stop the screening first."""
+    deployment.restore_history().groupBy("outcome").count().show()
+
+
 def _reflag(deployment: Deployment, arguments: Namespace) -> None:
-    """Rewrite history's flags for the threshold. Stop the screening first."""
-    print(f"{deployment.reflag()} flags changed")
+    """Rewrite history's flags for the threshold and the rules. Stop the screening first."""
+    print(f"{deployment.reflag(_rules(arguments), arguments.old_threshold)} flags changed")
 
 
 def _rebuild_index(deployment: Deployment, arguments: Namespace) -> None:
@@ -183,17 +194,19 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish).add_argument("records")
     screen, feed, backfill = command(_screen), command(_alert_feed), command(_backfill)
     backfill.add_argument("archive")
-    for flagging in (screen, feed, backfill):
+    watch, monitor, reflag = command(_watch), command(_monitor), command(_reflag)
+    for flagging in (screen, feed, backfill, watch, monitor, reflag, command(_replay_quarantine)):
         flagging.add_argument("--rule", action="append", default=[], help="SQL that also flags")
-    watch, findings = command(_watch), command(_findings)
+    reflag.add_argument("--old-threshold", type=float, help="the one that set the stored flags")
+    findings = command(_findings)
     watch.add_argument("watches", nargs="+", choices=WATCHES)
     findings.add_argument("watch", choices=WATCHES)
-    for stream in (screen, watch, command(_monitor), feed):
+    for stream in (screen, watch, monitor, feed):
         stream.add_argument("--catch-up", action="store_true", help="stop once up to date")
     command(_recent_alerts).add_argument("--at", type=_instant, help="time of the check, in UTC")
     command(_train).add_argument("reviews")
     command(_expire_index).add_argument("--kept-days", type=int, default=KEPT_DAYS)
-    for action in (_resend, _status, _reflag, _rebuild_index, _compact):
+    for action in (_resend, _status, _restore_history, _rebuild_index, _compact):
         command(action)
     command(_export).add_argument("data_dir")
     command(_list_jobs, deployed=False)

@@ -13,9 +13,9 @@ from paysieve.operators.rules import Rule
 from paysieve.operators.screening import as_records, encode_messages
 from paysieve.plans.alerts.delivery import AlertChannel, resend
 from paysieve.plans.risk.model import FraudModel
-from paysieve.plans.stores import maintenance
+from paysieve.plans.stores import maintenance, repairs
 from paysieve.plans.stores.loading import REFUSED_LINE, backfill_history
-from paysieve.schemas import conform
+from paysieve.schemas import REFUSED_MESSAGE, conform
 from paysieve.settings import Settings
 from paysieve.sources import datasets
 from paysieve.sources.stores import open_history, open_index, open_topic
@@ -23,7 +23,8 @@ from paysieve.sources.tables import Table
 from paysieve.sources.webhooks import http_receiver
 from paysieve.streaming.alerting.feed import AlertFeed
 from paysieve.streaming.alerting.monitor import AlertMonitor, clock
-from paysieve.streaming.screening.main import Screening, progress_log
+from paysieve.streaming.screening.main import Screening, progress_log, screening_folder
+from paysieve.streaming.screening.status import output_status
 from paysieve.streaming.watches import open_watch, run_watches
 
 # The jobs that send alerts. Each logs its calls in a folder of its own.
@@ -56,15 +57,20 @@ class Deployment:
         """Screen the topic into the index and history."""
         Screening(self.spark, self.settings, extra_rules).run(catch_up)
 
+    def status(self) -> DataFrame:
+        """For each output of the screening, running or not, its position and present backlog."""
+        return output_status(self.spark, self.settings, self.settings.outputs)
+
     def last_batches(self) -> DataFrame:
-        """For each output of the screening, its latest batch with its time, speed and backlog."""
+        """For each output of the screening, its latest batch with its time and speed."""
         batches = progress_log(self.spark, self.settings).batches.read()
-        return last_per_key(batches, ["output"], "started_at")
+        return last_per_key(batches, ["output"], "started_at").drop("backlog_rows")
 
-    def monitor(self, catch_up: bool = False) -> None:
+    def monitor(self, extra_rules: Sequence[Rule] = (), catch_up: bool = False) -> None:
         """Check the index at every interval and alert its newest suspicious payments."""
         policy, channel = self.settings.alert_policy, self._channel(_MONITOR)
-        job = AlertMonitor(self.spark, self._folder(_MONITOR), self.index, policy, channel)
+        folder = self._folder(_MONITOR)
+        job = AlertMonitor(self.spark, folder, self.index, policy, channel, extra_rules)
         job.start(clock(self.spark), catch_up).awaitTermination()
 
     def feed_alerts(self, extra_rules: Sequence[Rule] = (), catch_up: bool = False) -> None:
@@ -89,9 +95,11 @@ class Deployment:
         channel = self._channel(_RESEND)
         resend(channel, self.deliveries(), self.index.read(), self.settings.threshold)
 
-    def watch(self, names: Sequence[str], catch_up: bool = False) -> None:
+    def watch(
+        self, names: Sequence[str], extra_rules: Sequence[Rule] = (), catch_up: bool = False
+    ) -> None:
         """Run further streams on the topic, each with its own progress."""
-        run_watches(self.spark, self.settings, names, catch_up)
+        run_watches(self.spark, self.settings, names, extra_rules, catch_up)
 
     def findings(self, name: str) -> DataFrame:
         """What a watch has found so far."""
@@ -108,16 +116,34 @@ class Deployment:
         quarantine = Table(self.spark, self._folder("backfill/quarantine"), REFUSED_LINE)
         backfill_history(archive, self.history, quarantine, self.settings.threshold, extra_rules)
 
-    def reflag(self) -> int:
-        """Give history the flags of the threshold. Returns how many changed."""
-        if isinstance(self.history, Table):
-            return maintenance.reflag(self.history, self.settings.threshold).count()
-        return self.history.reflag(self.settings.threshold)
+    def replay_quarantine(self, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+        """Repair mistyped numbers in the messages that history refused, and load them.
+
+        Returns the outcome of every message tried so far.
+        """
+        load = f"{screening_folder(self.settings)}/history"
+        quarantine = Table(self.spark, f"{load}/quarantine", REFUSED_MESSAGE)
+        outcomes = Table(self.spark, f"{load}/replayed", repairs.REPLAY_OUTCOME)
+        threshold = self.settings.threshold
+        repairs.replay_quarantine(quarantine, self.history, outcomes, threshold, extra_rules)
+        return outcomes.read()
+
+    def restore_history(self) -> DataFrame:
+        """Put back the payments that only the index has. Returns the outcome of each."""
+        unrestored = Table(self.spark, self._folder("restore/unrestored"), repairs.UNRESTORED)
+        documents, threshold = self.index.read(), self.settings.threshold
+        return repairs.restore_history(documents, self.history, unrestored, threshold)
+
+    def reflag(self, extra_rules: Sequence[Rule] = (), old_threshold: float | None = None) -> int:
+        """Give history the flags of the threshold and the rules. Returns how many changed."""
+        threshold = self.settings.threshold
+        if extra_rules or isinstance(self.history, Table):
+            return maintenance.reflag(self.history, threshold, extra_rules, old_threshold).count()
+        return self.history.reflag(threshold)
 
     def rebuild_index(self) -> None:
-        """Refill the index from history. A search cluster keeps the documents of other ids."""
-        write = self.index.replace if isinstance(self.index, Table) else self.index.append
-        write(maintenance.history_documents(self.history.read(), self.settings.threshold))
+        """Replace the index with one filled from history."""
+        maintenance.rebuild_index(self.history.read(), self.index, self.settings.threshold)
 
     def expire_index(self, kept_days: int = maintenance.KEPT_DAYS) -> None:
         """Drop the old documents of an index in a folder, if history has their payments."""

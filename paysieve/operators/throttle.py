@@ -1,12 +1,17 @@
 """Letting a row through only when a pause has passed since the last one let through."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.ordered import Reach, accumulate, highest, row_count
+from paysieve.operators.joins import join_figures
+from paysieve.operators.ordered import Reach, accumulate, highest, slice_groups
+from paysieve.schemas import BOOLEAN, schema
 from paysieve.session import materialize
 
-WALKED_GROUP_ROWS = 100_000
+WALKED_GROUP_ROWS = 1_000_000
 
 
 def throttle(
@@ -15,49 +20,65 @@ def throttle(
     position: str,
     time: str,
     pause: int,
+    name: str,
     walked_group_rows: int = WALKED_GROUP_ROWS,
 ) -> DataFrame:
-    """The ``group`` and ``position`` of the rows that pass.
+    """Add ``passed``, and for the other rows ``held_by``: the ``name`` of the last that passed.
 
-    Going through a group by position, the first row passes, and then each row whose integer
-    ``time`` is at least ``pause`` after that of the last one that passed.
+    Going through a non-null group by position, the first row passes, and then each row whose
+    integer ``time`` is at least ``pause`` after that of the last one that passed.
 
-    Only a row with a time above all before it can pass, and among those, the order of time is the
-    order of position. Groups of up to ``walked_group_rows`` are walked in one go. Larger ones get
-    the same answer from pointer doubling, which spreads a single group over all tasks.
+    Groups of up to ``walked_group_rows`` are walked row by row, after a single shuffle. Larger ones
+    get the same answer from pointer doubling, which spreads one group over all tasks.
     """
     if pause < 1:
         raise ValueError("the pause must be positive")
-    measured = accumulate(
-        rows, [group], [position], _peak=highest(time, Reach.BEFORE), _size=row_count(Reach.ALL)
-    )
+    how = group, position, time, pause, name
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+    large = sizes.filter(F.col("_size") > walked_group_rows)
+    if not large.count():
+        return _walk(rows, *how)
+    sized = materialize(join_figures(rows, materialize(large), [group], "left"))
+    walked = _walk(sized.filter("_size IS NULL").drop("_size"), *how)
+    return walked.unionByName(_spread(sized.dropna(subset="_size").drop("_size"), *how))
+
+
+def _walk(
+    rows: DataFrame, group: str, position: str, time: str, pause: int, name: str
+) -> DataFrame:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_group = last_time = last_name = None
+        for batch in batches:
+            passed, held_by = [], []
+            for row in zip(*[batch[n].to_pylist() for n in (group, time, name)], strict=True):
+                passed.append(row[0] != last_group or row[1] >= last_time + pause)
+                held_by.append(None if passed[-1] else last_name)
+                if passed[-1]:
+                    last_group, last_time, last_name = row
+            decided = batch.append_column("passed", pa.array(passed))
+            yield decided.append_column("held_by", pa.array(held_by, batch[name].type))
+
+    shape = schema(rows.schema, passed=BOOLEAN, held_by=rows.schema[name].dataType)
+    return rows.repartition(group).sortWithinPartitions(group, position).mapInArrow(walk, shape)
+
+
+def _spread(
+    rows: DataFrame, group: str, position: str, time: str, pause: int, name: str
+) -> DataFrame:
+    """Only a row with a time above all before it can pass, and those are in order of time too."""
+    timeline = slice_groups(rows, [group], [position])
     peaks = materialize(
-        measured.filter(F.col("_peak").isNull() | (F.col(time) > F.col("_peak"))).select(
-            F.col(group).alias("key"),
-            F.col(time).alias("time"),
-            F.col(position).alias("position"),
-            (F.col("_size") > walked_group_rows).alias("large"),
-        )
+        accumulate(timeline, [group], [position], _peak=highest(time, Reach.BEFORE))
+        .filter(F.col("_peak").isNull() | (F.col(time) > F.col("_peak")))
+        .select(group, time, position)
+        .toDF("key", "time", "position")
     )
-    passed = _walk(peaks.filter(~F.col("large")), pause)
-    large = peaks.filter("large")
-    if not large.isEmpty():
-        reached = large.join(_double_pointers(large, pause), ["key", "time"], "left_semi")
-        passed = passed.unionByName(reached.select("key", "position"))
-    return passed.toDF(group, position)
-
-
-def _walk(peaks: DataFrame, pause: int) -> DataFrame:
-    def step(passed: Column, peak: Column) -> Column:
-        is_due = peak["time"] >= F.element_at(passed, -1)["time"] + pause
-        return F.when(is_due, F.concat(passed, F.array(peak))).otherwise(passed)
-
-    in_order = F.sort_array(F.collect_list(F.struct("time", "position")))
-    passed = F.aggregate("peaks", F.slice("peaks", 1, 1), step)
-    return (
-        peaks.groupBy("key")
-        .agg(in_order.alias("peaks"))
-        .select("key", F.explode(passed["position"]).alias("position"))
+    reached = peaks.join(_double_pointers(peaks, pause), ["key", "time"], "left_semi")
+    marks = reached.select("key", "position", F.lit(True)).toDF(group, position, "passed")
+    marked = materialize(timeline.join(marks, [group, position], "left").fillna(False, "passed"))
+    last_passed = highest(F.when(F.col("passed"), F.struct(position, F.col(name).alias("_name"))))
+    return accumulate(marked, [group], [position], _last=last_passed).select(
+        *rows.columns, "passed", F.when(~F.col("passed"), F.col("_last._name")).alias("held_by")
     )
 
 

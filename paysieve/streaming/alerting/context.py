@@ -1,11 +1,14 @@
 """Context for live alerts: what about the payment is new for its user."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.operators.joins import Figures
+from paysieve.operators.joins import join_figures
+from paysieve.operators.rules import Rule, is_suspicious
 from paysieve.schemas import BOOLEAN, INT, LONG, MONEY, STRING, schema
-from paysieve.session import new_folder
+from paysieve.session import cached, new_folder, shuffle_width
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import HISTORY, RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
@@ -42,22 +45,35 @@ def _by_facet(payments: DataFrame) -> DataFrame:
 class HistoryContext(TableJob):
     """Tells for each suspicious record whether its user, merchant, location or size is new.
 
-    Batches do not touch history, only the summary of it that ``learn_habits`` stored.
+    Batches do not touch history, only the summary of it that ``learn_habits`` stored. That is
+    read once and cached, partitioned and sorted by its key, so that only the batch moves.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: float = DEFAULT_THRESHOLD,
+        extra_rules: Sequence[Rule] = (),
+    ) -> None:
         super().__init__(spark, folder)
         self.alerts = self.table("alerts", ALERT_CONTEXT)
         self._habits = self.table("habits", schema(_HABIT, payments=LONG, largest=MONEY))
-        self._known: Figures | None = None
-        self._threshold = threshold
+        self._known: DataFrame | None = None
+        self._suspicious = is_suspicious(threshold, extra_rules)
 
     def learn_habits(self, history: DataFrame) -> None:
         """Summarise ``history`` per user; needed before the first start, and to refresh."""
         figures = [F.count("*").alias("payments"), F.max("amount").alias("largest")]
         self._habits.replace(_by_facet(history).groupBy(*_HABIT.names).agg(*figures))
+        self.release_habits()
+
+    def release_habits(self) -> None:
+        """Free the cached summary. The next batch reads it again."""
+        if self._known is not None:
+            self._known.unpersist()
         self._known = None
 
     def findings(self) -> DataFrame:
@@ -68,27 +84,32 @@ class HistoryContext(TableJob):
         if not self._habits.exists():
             raise RuntimeError("call learn_habits before the first start")
         columns = ["user_id", "amount", "currency", "location", "merchant_id"]
-        wanted = (F.col("amount") > self._threshold) & F.col("user_id").isNotNull()
+        wanted = self._suspicious & F.col("user_id").isNotNull()
         return first_arrivals(stream, "arrival_no", columns, wanted)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        def answer(facet: str, value: Column) -> Column:
-            return F.max(F.when(F.col("facet") == facet, value))
-
-        known = self._known = self._known or Figures(self._habits.read(), _HABIT.names)
-        unseen = F.col("payments").isNull()
-        above = F.col("amount") > F.col("largest").cast("double")
-        context = (
-            known.join(_by_facet(batch), "left")
-            .groupBy("transaction_id", "user_id")
-            .agg(
-                answer("any", F.zeroifnull("payments")).alias("known_payments"),
-                answer("merchant", unseen).alias("new_merchant"),
-                answer("location", unseen).alias("new_location"),
-                answer("currency", above).alias("above_own_max"),
-            )
-        )
-        self.alerts.append(context, label)
+        key, facets = _HABIT.names, _by_facet(batch)
+        if self._known is None:
+            arranged = self._habits.read().repartition(shuffle_width(self.spark), *key)
+            self._known = arranged.sortWithinPartitions(*key).persist()
+        with cached(facets.select(*key).distinct().join(self._known, key)) as relevant:
+            self.alerts.append(_context(join_figures(facets, relevant, key, "left")), label)
+
+
+def _context(facets: DataFrame) -> DataFrame:
+    """One row per payment, from its facets with the habits that they matched."""
+
+    def answer(facet: str, value: Column) -> Column:
+        return F.max(F.when(F.col("facet") == facet, value))
+
+    unseen = F.col("payments").isNull()
+    above = F.col("amount") > F.col("largest").cast("double")
+    return facets.groupBy("transaction_id", "user_id").agg(
+        answer("any", F.zeroifnull("payments")).alias("known_payments"),
+        answer("merchant", unseen).alias("new_merchant"),
+        answer("location", unseen).alias("new_location"),
+        answer("currency", above).alias("above_own_max"),
+    )
 
 
 def stream_check_against_history(
@@ -98,4 +119,5 @@ def stream_check_against_history(
     job = HistoryContext(spark, new_folder(spark, "alert_context"))
     job.learn_habits(HISTORY.read(spark, data_dir))
     replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
+    job.release_habits()
     return job.findings()

@@ -1,14 +1,16 @@
 """Sparing the alert channel: one alert per user, then a pause."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import MICROS
 from paysieve.operators.keys import last_per_key
-from paysieve.operators.ordered import accumulate, highest, slice_groups
+from paysieve.operators.rules import Rule, is_suspicious
 from paysieve.operators.throttle import throttle
 from paysieve.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
-from paysieve.session import cached, materialize, new_folder
+from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
 from paysieve.sources.datasets import RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
@@ -16,7 +18,6 @@ from paysieve.streaming.job import TableJob
 from paysieve.streaming.replay import DEFAULT_BATCHES, replay
 
 _ALERT = schema(transaction_id=STRING, user_id=INT, arrival_no=LONG, received_at=TIMESTAMP)
-_FIRST = -(2**63)
 
 
 class AlertCooldown(TableJob):
@@ -24,6 +25,9 @@ class AlertCooldown(TableJob):
 
     A user's alert is sent if it was received at least ``pause_seconds`` after their last sent one.
     Held alerts do not prolong the pause, and alerts without a user are always sent.
+
+    An alert from over a pause before a batch can hold back nothing in it. The log is clustered by
+    time, so a batch reads only its last minutes, however long it has grown.
     """
 
     output_mode = "update"
@@ -34,52 +38,36 @@ class AlertCooldown(TableJob):
         folder: str,
         pause_seconds: int = 600,
         threshold: float = DEFAULT_THRESHOLD,
+        extra_rules: Sequence[Rule] = (),
     ) -> None:
         super().__init__(spark, folder)
-        self.log = self.table("log", schema(_ALERT, sent=BOOLEAN, covered_by=STRING))
-        self._last_sent = self.table("last_sent", _ALERT, key=["user_id"])
+        logged = schema(_ALERT, micros=LONG, sent=BOOLEAN, covered_by=STRING)
+        self.log = self.table("log", logged, cluster_by="micros")
         self._pause = pause_seconds * MICROS
-        self._threshold = threshold
+        self._suspicious = is_suspicious(threshold, extra_rules)
 
     def findings(self) -> DataFrame:
         """Every alert, sent or held."""
-        return self.log.read().drop("arrival_no")
+        return self.log.read().drop("arrival_no", "micros")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        suspicious = F.col("amount") > self._threshold
-        return first_arrivals(stream, "arrival_no", _ALERT.names[1:], suspicious)
+        alerts = first_arrivals(stream, "arrival_no", _ALERT.names[1:], self._suspicious)
+        return alerts.withColumn("micros", F.unix_micros("received_at"))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        anonymous = batch.filter(F.col("user_id").isNull()).withColumn("sent", F.lit(True))
-        alerts = batch.dropna(subset="user_id")
-        with cached(self._last_sent.lookup(alerts.select("user_id"), before=label)) as earlier:
-            decided = self._decide(alerts, earlier)
-            self.log.append(decided.unionByName(anonymous, allowMissingColumns=True), label)
-        sent = self.log.written(label).filter(F.col("sent") & F.col("user_id").isNotNull())
-        self._last_sent.append(last_per_key(sent, ["user_id"], "arrival_no"), label)
-
-    def _decide(self, alerts: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Each user's last sent alert is put ahead of the new ones, where it passes again."""
-        timeline = slice_groups(
-            alerts.withColumn("is_new", F.lit(True))
-            .unionByName(earlier.withColumn("arrival_no", F.lit(_FIRST)), allowMissingColumns=True)
-            .withColumn("micros", F.unix_micros("received_at")),
-            ["user_id"],
-            ["arrival_no"],
-        )
-        passed = materialize(throttle(timeline, "user_id", "arrival_no", "micros", self._pause))
-        sent = F.col("passed").isNotNull()
-        marked = timeline.join(passed.withColumn("passed", F.lit(True)), passed.columns, "left")
-        cover = highest(F.when(sent, F.struct("arrival_no", "transaction_id")))
-        return (
-            accumulate(marked, ["user_id"], ["arrival_no"], cover=cover)
-            .filter("is_new")
-            .select(
-                *_ALERT.names,
-                sent.alias("sent"),
-                F.when(~sent, F.col("cover.transaction_id")).alias("covered_by"),
-            )
+        since = batch.agg(F.min("micros")).first()[0] - self._pause
+        recent = self.log.read(before=label).filter(F.col("sent") & (F.col("micros") > since))
+        # Each user's last sent alert is put ahead of the new ones, where it passes again.
+        pausing = last_per_key(recent.select(*batch.columns), ["user_id"], "micros")
+        timeline = batch.unionByName(pausing.withColumn("arrival_no", F.lit(None).cast(LONG)))
+        by_user = "user_id", "arrival_no", "micros", self._pause, "transaction_id"
+        decided = (
+            throttle(timeline.dropna(subset="user_id"), *by_user)
+            .dropna(subset="arrival_no")
+            .withColumnsRenamed({"passed": "sent", "held_by": "covered_by"})
         )
+        anonymous = batch.filter(F.col("user_id").isNull()).withColumn("sent", F.lit(True))
+        self.log.append(decided.unionByName(anonymous, allowMissingColumns=True), label)
 
 
 def stream_alert_cooldown(

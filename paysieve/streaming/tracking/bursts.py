@@ -1,9 +1,12 @@
 """Grouping a user's rapid payments into bursts, so that an incident is one case."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import day_number, floor_div, is_plausible
+from paysieve.operators.rules import Rule, is_suspicious
 from paysieve.schemas import INT, LONG, schema
 from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
@@ -35,11 +38,12 @@ class UserBursts(TableJob):
         folder: str,
         gap_ms: int = 60_000,
         threshold: float = DEFAULT_THRESHOLD,
+        extra_rules: Sequence[Rule] = (),
     ) -> None:
         super().__init__(spark, folder)
         self._bursts = self.table("bursts", schema(BURST, day=LONG), key=_KEY, cluster_by="day")
         self._gap_ms = gap_ms
-        self._threshold = threshold
+        self._suspicious = is_suspicious(threshold, extra_rules)
 
     def findings(self, least_payments: int = 3) -> DataFrame:
         """The bursts as they stand now."""
@@ -58,7 +62,7 @@ class UserBursts(TableJob):
             F.min(stamp).alias("first_ms"),
             F.max(stamp).alias("last_ms"),
             F.count("*").alias("payment_count"),
-            F.count_if(F.col("amount") > self._threshold).alias("suspicious_count"),
+            F.count_if(self._suspicious).alias("suspicious_count"),
         )
         days = F.sequence(day_number(stamp - gap), day_number(stamp + gap))
         filed_under = F.explode(F.array_append(days, F.lit(_OVERNIGHT).cast(LONG)))

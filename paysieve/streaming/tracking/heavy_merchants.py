@@ -5,11 +5,13 @@ summaries" (PODS 2012): with k counters, no count is too high, or too low by ove
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from paysieve.operators.rules import Rule, is_suspicious
 from paysieve.schemas import INT, LONG, schema
 from paysieve.session import new_folder
 from paysieve.settings import DEFAULT_THRESHOLD
@@ -30,12 +32,13 @@ class HeavyMerchants(TableJob):
         folder: str,
         share: float = 0.01,
         threshold: float = DEFAULT_THRESHOLD,
+        extra_rules: Sequence[Rule] = (),
     ) -> None:
         super().__init__(spark, folder)
         self.summary = self.table("summary", _SUMMARY)
         self._share = share
         self._counters = math.ceil(4 / share)
-        self._threshold = threshold
+        self._suspicious = is_suspicious(threshold, extra_rules)
 
     def findings(self) -> DataFrame:
         """The heavy merchants so far, with their estimated counts and the exact total."""
@@ -47,7 +50,7 @@ class HeavyMerchants(TableJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.filter(F.col("amount") > self._threshold).select("merchant_id").dropna()
+        return stream.filter(self._suspicious).select("merchant_id").dropna()
 
     def write(self, batch: DataFrame, label: str) -> None:
         earlier = self.summary.read(before=label)

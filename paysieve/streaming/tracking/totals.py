@@ -1,12 +1,24 @@
 """Live totals by event time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.amounts import money_sum, to_cents
-from paysieve.functions.times import FIRST_SECOND, MICROS, MILLIS, MINUTE, ceil_div, is_plausible
+from paysieve.functions.times import (
+    DAY,
+    MICROS,
+    MILLIS,
+    MINUTE,
+    ceil_div,
+    is_plausible,
+    period_number,
+    period_start,
+)
+from paysieve.operators.rules import Rule, is_suspicious
 from paysieve.schemas import LONG, MONEY_TOTAL, STRING, TIMESTAMP, schema
-from paysieve.session import new_folder
+from paysieve.session import cached, new_folder
 from paysieve.settings import DEFAULT_POLICY, DEFAULT_THRESHOLD, AlertPolicy
 from paysieve.sources.datasets import RECORDS
 from paysieve.streaming.first_arrivals import first_arrivals
@@ -24,70 +36,67 @@ WINDOW_COUNT = schema(
     window_start=TIMESTAMP, window_end=TIMESTAMP, suspicious_count=LONG, over_cap=LONG
 )
 
+_MINUTE_KEY = ["day", "minute_start", "currency"]
+
 
 class MinuteTotals(TableJob):
     """Keeps ``totals`` per minute of event time and currency.
 
     A record counts if it is stamped at most ``late_seconds`` before and ``early_seconds`` after
-    its own receipt, which makes the totals independent of batches. Where it is known that receipt
-    times run backwards by at most ``disorder_seconds``, minutes that can get no more records are
-    dropped from Spark's state; otherwise it keeps a row per minute and currency.
+    its own receipt, and nothing else is dropped: each batch is added to the stored totals of the
+    minutes that it touches, so receipts may come in any order and no state has to expire.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         late_seconds: int = 10 * MINUTE,
         early_seconds: int = MINUTE,
-        disorder_seconds: int | None = None,
         threshold: float = DEFAULT_THRESHOLD,
+        extra_rules: Sequence[Rule] = (),
     ) -> None:
         super().__init__(spark, folder)
-        self.totals = self.table("totals", MINUTE_TOTAL, key=["minute_start", "currency"])
-        self._late, self._early, self._disorder = late_seconds, early_seconds, disorder_seconds
-        self._threshold = threshold
+        self.totals = self.table(
+            "totals", schema(MINUTE_TOTAL, day=LONG), key=_MINUTE_KEY, cluster_by="day"
+        )
+        self._late, self._early = late_seconds, early_seconds
+        self._suspicious = is_suspicious(threshold, extra_rules)
 
     def findings(self) -> DataFrame:
         """The totals as they stand now."""
-        return self.totals.read()
+        return self.totals.read().drop("day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         earliest = ceil_div(F.unix_micros("received_at"), MICROS // MILLIS) - self._late * MILLIS
         latest = F.unix_millis("received_at") + self._early * MILLIS
-        # A watermark starts at 1970 and drops all before, so time is counted from year 1 here.
-        timely = stream.filter(F.col("timestamp").between(earliest, latest)).withColumn(
-            "moment", F.timestamp_millis(F.col("timestamp") - FIRST_SECOND * MILLIS)
-        )
-        minute_start = F.timestamp_seconds(F.unix_seconds("window.start") + FIRST_SECOND)
-        if self._disorder is not None:
-            delay = self._late + self._early + self._disorder
-            timely = timely.withWatermark("moment", f"{delay} seconds")
-        return (
-            timely.groupBy(F.window("moment", "1 minute"), "currency")
-            .agg(
-                F.count("*").alias("record_count"),
-                F.count_if(F.col("amount") > self._threshold).alias("suspicious_count"),
-                money_sum(to_cents(F.col("amount"))).alias("total_amount"),
-            )
-            .select(minute_start.alias("minute_start"), *MINUTE_TOTAL.names[1:])
+        moment = F.timestamp_millis("timestamp")
+        return stream.filter(F.col("timestamp").between(earliest, latest)).select(
+            period_number(moment, DAY).alias("day"),
+            period_start(moment, MINUTE).alias("minute_start"),
+            "currency",
+            F.lit(1).alias("record_count"),
+            self._suspicious.cast("int").alias("suspicious_count"),
+            to_cents(F.col("amount")).alias("total_amount"),
         )
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.totals.append(batch, label)
+        with cached(_per_minute(batch)) as added:
+            earlier = self.totals.lookup(added.select("day", "minute_start"), before=label)
+            self.totals.append(_per_minute(added.unionByName(earlier)), label)
+
+
+def _per_minute(parts: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("record_count", "suspicious_count")]
+    return parts.groupBy(*_MINUTE_KEY).agg(*counts, money_sum("total_amount").alias("total_amount"))
 
 
 def stream_minute_totals(
     spark: SparkSession, data_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Per-minute totals of the records that are at most ten minutes late and one minute early.
-
-    The records are replayed in the order of receipt, so minutes close without losing any.
-    """
-    job = MinuteTotals(spark, new_folder(spark, "minute_totals"), disorder_seconds=0)
-    replay(job, RECORDS.read(spark, data_dir), F.unix_micros("received_at"), batches=batches)
+    """Per-minute totals of the records that are at most ten minutes late and one minute early."""
+    job = MinuteTotals(spark, new_folder(spark, "minute_totals"))
+    replay(job, RECORDS.read(spark, data_dir), "arrival_no", batches=batches)
     return job.findings()
 
 
@@ -99,33 +108,43 @@ class SuspiciousWindows(TableJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, policy: AlertPolicy = DEFAULT_POLICY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        policy: AlertPolicy = DEFAULT_POLICY,
+        extra_rules: Sequence[Rule] = (),
+    ) -> None:
         super().__init__(spark, folder)
-        self.windows = self.table("windows", WINDOW_COUNT, key=["window_start"])
+        self.windows = self.table(
+            "windows", schema(WINDOW_COUNT, day=LONG), key=["day", "window_start"], cluster_by="day"
+        )
         self._policy = policy
+        self._suspicious = is_suspicious(policy.threshold, extra_rules)
 
     def findings(self) -> DataFrame:
         """The windows as they stand now."""
-        return self.windows.read()
+        return self.windows.read().drop("day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        wanted = (F.col("amount") > self._policy.threshold) & is_plausible(F.col("timestamp"))
+        wanted = self._suspicious & is_plausible(F.col("timestamp"))
         return first_arrivals(stream, "arrival_no", ["timestamp"], wanted)
 
     def write(self, batch: DataFrame, label: str) -> None:
         length, step = self._policy.lookback_seconds, self._policy.interval_seconds
         window = F.window(F.timestamp_millis("timestamp"), f"{length} seconds", f"{step} seconds")
         added = batch.select(window).select(
+            period_number(F.col("window.start"), DAY).alias("day"),
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             F.lit(1).alias("suspicious_count"),
         )
-        earlier = self.windows.lookup(added.select("window_start"), before=label)
+        earlier = self.windows.lookup(added.select("day", "window_start"), before=label)
         count = F.sum("suspicious_count")
         over_cap = F.greatest(count - self._policy.limit, F.lit(0))
         updated = (
             added.unionByName(earlier.drop("over_cap"))
-            .groupBy("window_start", "window_end")
+            .groupBy("day", "window_start", "window_end")
             .agg(count.alias("suspicious_count"), over_cap.alias("over_cap"))
         )
         self.windows.append(updated, label)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from paysieve.operators.rules import Rule
 from paysieve.operators.screening import as_records, screen_messages
 from paysieve.plans.risk.model import FraudModel
 from paysieve.settings import Settings
@@ -24,66 +25,83 @@ from paysieve.streaming.tracking.totals import MinuteTotals, SuspiciousWindows
 
 
 class Watch(NamedTuple):
-    """How to build a job from a deployment's settings, and the form it takes the topic in."""
+    """How to build a job from settings and extra rules, and the form it takes the topic in."""
 
-    build: Callable[[SparkSession, str, Settings], StreamJob]
+    build: Callable[[SparkSession, str, Settings, Sequence[Rule]], StreamJob]
     reads_screened: bool = False
 
 
-def _by_threshold(job: type[StreamJob]) -> Watch:
-    return Watch(lambda spark, folder, settings: job(spark, folder, threshold=settings.threshold))
+def _by_flag(job: type[StreamJob]) -> Watch:
+    def build(spark: SparkSession, folder: str, settings: Settings, rules: Sequence[Rule]):
+        return job(spark, folder, threshold=settings.threshold, extra_rules=rules)
 
+    return Watch(build)
 
-def _late(spark: SparkSession, folder: str, settings: Settings) -> LateSuspicious:
+
+def _card_testing(spark: SparkSession, folder: str, settings: Settings, *_) -> CardTesting:
+    return CardTesting(spark, folder, threshold=settings.threshold)
+
+
+def _late(spark: SparkSession, folder: str, settings: Settings, *_) -> LateSuspicious:
     return LateSuspicious(spark, folder, settings.alert_policy)
 
 
-def _scores(spark: SparkSession, folder: str, settings: Settings) -> ModelScores:
+def _scores(spark: SparkSession, folder: str, settings: Settings, *_) -> ModelScores:
     if not settings.model_folder:
         raise ValueError("live scores need the model_folder setting")
     return ModelScores(spark, folder, FraudModel(spark, settings.model_folder))
 
 
-def _windows(spark: SparkSession, folder: str, settings: Settings) -> SuspiciousWindows:
-    return SuspiciousWindows(spark, folder, settings.alert_policy)
+def _windows(
+    spark: SparkSession, folder: str, settings: Settings, rules: Sequence[Rule]
+) -> SuspiciousWindows:
+    return SuspiciousWindows(spark, folder, settings.alert_policy, rules)
 
 
 WATCHES = {
-    "bursts": _by_threshold(UserBursts),
-    "card-testing": _by_threshold(CardTesting),
-    "context": _by_threshold(HistoryContext),
-    "cooldown": _by_threshold(AlertCooldown),
-    "daily-spend": Watch(lambda spark, folder, _: DailySpendAlerts(spark, folder)),
-    "heavy-merchants": _by_threshold(HeavyMerchants),
+    "bursts": _by_flag(UserBursts),
+    "card-testing": Watch(_card_testing),
+    "context": _by_flag(HistoryContext),
+    "cooldown": _by_flag(AlertCooldown),
+    "daily-spend": Watch(lambda spark, folder, *_: DailySpendAlerts(spark, folder)),
+    "heavy-merchants": _by_flag(HeavyMerchants),
     "late": Watch(_late, reads_screened=True),
-    "minute-totals": _by_threshold(MinuteTotals),
-    "resends": Watch(lambda spark, folder, _: ResendFilter(spark, folder)),
+    "minute-totals": _by_flag(MinuteTotals),
+    "resends": Watch(lambda spark, folder, *_: ResendFilter(spark, folder)),
     "scores": Watch(_scores, reads_screened=True),
     "windows": Watch(_windows),
 }
 
 
-def open_watch(spark: SparkSession, settings: Settings, name: str) -> StreamJob:
+def open_watch(
+    spark: SparkSession, settings: Settings, name: str, extra_rules: Sequence[Rule] = ()
+) -> StreamJob:
     """One of the ``WATCHES``, with its folder in the deployment's home."""
-    return WATCHES[name].build(spark, f"{settings.home}/watches/{name}", settings)
+    return WATCHES[name].build(spark, f"{settings.home}/watches/{name}", settings, extra_rules)
 
 
 def run_watches(
-    spark: SparkSession, settings: Settings, names: Sequence[str], catch_up: bool = False
+    spark: SparkSession,
+    settings: Settings,
+    names: Sequence[str],
+    extra_rules: Sequence[Rule] = (),
+    catch_up: bool = False,
 ) -> None:
     """Run the named watches until stopped or caught up. If one fails, all stop with its error.
 
+    Extra rules count wherever a watch goes by the flag; card testing and daily spend go by amounts.
     Context goes by history as it is at each start.
     """
-    jobs = {name: open_watch(spark, settings, name) for name in names}
-    if "context" in jobs:
-        jobs["context"].learn_habits(open_history(spark, settings).read())
+    jobs = {name: open_watch(spark, settings, name, extra_rules) for name in names}
     with ExitStack() as stack:
+        if "context" in jobs:
+            jobs["context"].learn_habits(open_history(spark, settings).read())
+            stack.callback(jobs["context"].release_habits)
         queries = []
         for name, job in jobs.items():
             messages = open_topic(spark, settings).stream(settings.start_at, job.folder)
             if WATCHES[name].reads_screened:
-                stream = screen_messages(messages, settings.threshold)
+                stream = screen_messages(messages, settings.threshold, extra_rules)
             else:
                 stream = as_records(messages)
             queries += stack.enter_context(running([job], stream, catch_up))

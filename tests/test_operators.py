@@ -101,15 +101,20 @@ def test_throttle_equals_a_walk_with_a_stopwatch(spark, dice, walked_group_rows)
     rows = [(dice.choice([1, 1, 1, 2, 3]), n, n + dice.randrange(-30, 30)) for n in range(300)]
     expected = []
     for user, members in by_group(rows).items():
-        last = None
+        last = holder = None
         for position, time in members:
-            if last is None or time >= last + 20:
-                last = time
-                expected.append((user, position))
+            if passes := last is None or time >= last + 20:
+                last, holder = time, position
+            expected.append((user, position, passes, None if passes else holder))
 
     table = spark.createDataFrame(rows, "user int, position long, time long")
-    found = throttle(table, "user", "position", "time", 20, walked_group_rows)
-    assert values_of(found, "user", "position") == sorted(expected)
+    found = throttle(table, "user", "position", "time", 20, "position", walked_group_rows)
+    assert values_of(found, "user", "position", "passed", "held_by") == sorted(expected)
+
+
+def test_a_long_walk_takes_linear_time(spark):
+    rows = spark.range(300_000).withColumns({"user": F.lit(1), "time": 10 * F.col("id")})
+    assert throttle(rows, "user", "id", "time", 20, "id").filter("passed").count() == 150_000
 
 
 def test_top_per_tick_equals_ranking_every_tick(spark, dice):

@@ -8,15 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from paysieve.deployment import Deployment
 from paysieve.operators.rules import foreign_currency
 from paysieve.session import configured
 from paysieve.settings import Settings
 from paysieve.sources.datasets import MESSAGES
+from paysieve.streaming.job import drain
 from paysieve.streaming.replay import replay
 from paysieve.streaming.screening.main import Screening
 from paysieve.streaming.screening.outputs import IndexLoad
 from paysieve.streaming.screening.replays import stream_progress_report
-from paysieve.streaming.tracking.totals import MinuteTotals
+from paysieve.streaming.tracking.totals import MinuteTotals, SuspiciousWindows
 from tests.awkward import MIDNIGHT, MIDNIGHT_MS
 from tests.builders import messages, payment, records, values_of
 
@@ -106,6 +108,49 @@ def test_a_failed_output_ends_the_job_and_a_restart_makes_up_for_it(spark, folde
         assert values_of(store.read(), "transaction_id") == ["a", "b"]
 
 
+def test_backlog_is_what_waited_when_a_batch_ended_and_a_crash_loses_no_report(
+    spark, folder, monkeypatch
+):
+    screening, written = Screening(spark, Settings(home=folder)), []
+
+    def write(load, batch, label):
+        written.append(label)
+        if len(written) == 1:
+            screening.topic.publish(messages(spark, payment("b"), payment("c"), first=1))
+        if len(written) == 3:
+            raise OSError("index is down")
+
+    def publish_after_two_batches(queries, meanwhile):
+        while len(written) < 2:
+            drain(queries)
+        screening.topic.publish(messages(spark, payment("later"), first=3))
+        drain(queries)
+
+    monkeypatch.setattr(IndexLoad, "write", write)
+    monkeypatch.setattr("paysieve.streaming.screening.main.await_all", publish_after_two_batches)
+    screening.topic.publish(messages(spark, payment("a")))
+    with pytest.raises(StreamingQueryException, match="index is down"):
+        screening.run(only=["index"])
+    reported = values_of(screening.progress.batches.read(), "input_rows", "backlog_rows")
+    assert reported == [(1, 2), (2, 0)]
+
+
+def test_status_shows_what_waits_for_a_stopped_job(spark, folder):
+    settings = Settings(home=folder, start_at="latest")
+    screening = Screening(spark, settings)
+    for arriving in (messages(spark, "skipped"), messages(spark, None, first=5), messages(spark)):
+        screening.topic.publish(arriving)
+        screening.run(catch_up=True, only=["index"])
+    screening.topic.publish(messages(spark, *[payment("waits")] * 50, first=10))
+
+    files = sorted(Path(folder).rglob("*"))
+    index, history = Deployment(spark, settings).status().collect()
+    assert (index[:3], history[:3]) == (("index", 5, 50), ("history", None, 51))
+    assert index.waiting_since.timestamp() == MIDNIGHT.timestamp() + 10
+    assert index.batch_age_seconds > 0 and history.batch_age_seconds is None
+    assert sorted(Path(folder).rglob("*")) == files
+
+
 def test_progress_report_accounts_for_every_message(spark, awkward_export):
     published = MESSAGES.read(spark, awkward_export).count()
     per_output = stream_progress_report(spark, awkward_export).groupBy("output").agg(
@@ -118,21 +163,23 @@ def test_progress_report_accounts_for_every_message(spark, awkward_export):
     ]
 
 
-def test_closing_minutes_loses_no_record_within_the_limits(spark, folder):
+def test_minute_totals_count_receipts_in_any_order(spark, folder):
     def stamped(received_minute, stamp_minute):
         received = MIDNIGHT + timedelta(minutes=received_minute)
         return payment("a", received_at=received, timestamp=MIDNIGHT_MS + stamp_minute * 60_000)
 
-    job = MinuteTotals(spark, folder, disorder_seconds=120)
+    job = MinuteTotals(spark, folder)
     arrivals = [stamped(0, 0), stamped(18, 18), stamped(30, 31), stamped(30, 30), stamped(28, 18)]
-    replay(job, records(spark, *arrivals), "arrival_no", batches=5)
+    arrivals += [stamped(9000, 9000), stamped(10, 0), stamped(11, 0)]
+    replay(job, records(spark, *arrivals), "arrival_no", batches=4)
     counts = [count for _, count in values_of(job.totals.read(), "minute_start", "record_count")]
-    assert counts == [1, 2, 1, 1]
+    assert counts == [2, 2, 1, 1, 1]
 
 
 def test_a_small_replay_opens_few_state_stores_however_wide_the_shuffle(spark, folder):
     with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
-        replay(MinuteTotals(spark, folder), records(spark, payment("a")), "arrival_no", batches=1)
+        job = SuspiciousWindows(spark, folder)
+        replay(job, records(spark, payment("a")), "arrival_no", batches=1)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
     stores = list(Path(folder, "progress", "state", "0").glob("[0-9]*"))
     assert len(stores) == spark.sparkContext.defaultParallelism
