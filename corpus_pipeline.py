@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they
 were given. ``run`` writes each result to the shared folder, where the next stage reads it.
+
+Awkward rows fare as in the operators (see ``paysieve.llm``): null, empty and very long texts and
+rows without an id get through, repeats of a row end at the third stage, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,7 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Delete later copies of runs of lines, and the documents that consisted of nothing else."""
     rows = line_runs.remove_repeated_lines(wrapped(docs))
     emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(r"(?U)\S")
-    return unwrapped(rows.filter(~emptied).select("rest", "text"), docs)
+    return _with_new_texts(rows.filter(~emptied), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers and the terms that give them away. Every row stays."""
-    return unwrapped(personal_data.sanitize(wrapped(docs)).select("rest", "text"), docs)
+    return _with_new_texts(personal_data.sanitize(wrapped(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,6 +43,14 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _with_new_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Wrapped ``rows`` in the columns of ``docs``, with any ``n_chars`` counted anew."""
+    changed = unwrapped(rows.select("rest", "text"), docs)
+    if "n_chars" not in docs.columns:
+        return changed
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 STAGES = [
     ("toxicity", drop_toxic_documents),
     ("line_dedup", delete_repeated_lines),
