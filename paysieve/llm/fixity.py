@@ -104,7 +104,7 @@ def build_tree(layout: Layout, folder: str) -> MerkleTree:
             for name, ranges in groupby(batch.to_pylist(), itemgetter("file")):
                 with open_file(folder, name) as file:
                     size = file.seek(0, io.SEEK_END)
-                    leaves += [_leaf(file, size, r["node"], r["offset"], r["length"]) for r in ranges]
+                    leaves += [_leaf(file, size, entry) for entry in ranges]
             yield pa.RecordBatch.from_pylist(leaves)
 
     ranges = layout.ranges.select("file", "node", "offset", "length")
@@ -133,11 +133,11 @@ def differing_leaves(expected: MerkleTree, found: MerkleTree) -> DataFrame:
     return differing
 
 
-def _leaf(file: BinaryIO, size: int, node: int, offset: int, length: int | None) -> dict:
-    start = min(offset, size)
-    end = size if length is None else min(offset + length, size)
+def _leaf(file: BinaryIO, size: int, entry: dict) -> dict:
+    start = min(entry["offset"], size)
+    end = size if entry["length"] is None else min(entry["offset"] + entry["length"], size)
     digest = hashlib.sha256()
     file.seek(start)
     for at in range(start, end, _READ_BYTES):
         digest.update(file.read(min(_READ_BYTES, end - at)))
-    return {"node": node, "digest": digest.digest(), "bytes": end - start}
+    return {"node": entry["node"], "digest": digest.digest(), "bytes": end - start}

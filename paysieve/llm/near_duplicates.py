@@ -49,9 +49,9 @@ def group_near_duplicates(
     """Per row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if the Jaccard similarity of their shingle sets is ``min_percent`` or more.
-    ``component_id`` is the lowest id that links reach, and the document with that id is kept. A text
-    without words, or null, is linked with nothing. Nor is a row without an id, whose component is
-    null and which is kept. Different texts that share an id are grouped each on its own.
+    ``component_id`` is the lowest id that links reach, and the document with that id is kept. A
+    text without words, or null, is linked with nothing. Nor is a row without an id, whose component
+    is null and which is kept. Different texts that share an id are grouped each on its own.
     """
     return _grouped(docs, minhash, min_percent).drop("version")
 
@@ -115,7 +115,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``shingles`` of each candidate ``node``; for all documents they would outweigh the texts."""
+    """The ``shingles`` of each candidate ``node``; those of all would outweigh the texts."""
 
     def shingle(batch: pa.RecordBatch) -> list:
         sets = minhash.shingle_sets(batch["text"])
@@ -167,7 +167,7 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets with several components: the ``largest``, and ``outsiders`` besides."""
+    """The members of buckets that hold ``outsiders`` besides their ``largest`` component."""
     labelled = materialize(_labelled(members.select("bucket", "node"), components))
     mixed = (
         labelled.groupBy("bucket", "component")
@@ -185,12 +185,15 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
 def _profiles(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The nodes that have enough shingles in other components to be linked with one.
 
-    Each has its ``size``, the number of those ``shared`` shingles, and their ``parity``: one bit for
-    each of 1024 classes of shingles, set if it has an odd number of them.
+    Each has its ``size``, the number of those ``shared`` shingles, and their ``parity``: one bit
+    for each of 1024 classes of shingles, set if it has an odd number of them.
     """
     nodes = unsettled.select("node", "component").distinct().join(sets, "node")
     shingles = nodes.select(
-        "node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "node",
+        "component",
+        F.size("shingles").alias("size"),
+        F.explode("shingles").alias("shingle"),
     )
     spread = (F.min("component") != F.max("component")).alias("spread")
     shared = materialize(shingles.groupBy("shingle").agg(spread).filter("spread").drop("spread"))

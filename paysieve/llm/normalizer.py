@@ -70,7 +70,7 @@ class CharacterMap:
 
 
 class Normalizer:
-    """Rewrites a text as a model prescribes. Spaces stay spaces, and the space symbol becomes one."""
+    """Rewrites a text as a model prescribes. Spaces stay, and the space symbol becomes one."""
 
     def __init__(self, compiled_map: bytes, add_prefix: bool, squeeze_spaces: bool) -> None:
         self._map = CharacterMap(compiled_map) if compiled_map else None

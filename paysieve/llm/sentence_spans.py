@@ -71,7 +71,8 @@ def remove_repeated_passages(docs: DataFrame, passage: Passage = Passage()) -> D
         return [*halves.T, *[batch[name].take(rows) for name in KEY], numbers, counts[rows]]
 
     def remove(batch: pa.RecordBatch) -> list:
-        rows = zip(as_strings(batch["text"]), *batch.select(["doc_id", "repeats"]).to_pydict().values())
+        marks = [batch[name].to_pylist() for name in ("doc_id", "repeats")]
+        rows = zip(as_strings(batch["text"]), *marks, strict=True)
         results = [
             (text, 0, 0)
             if not text or doc_id is None or repeats == []

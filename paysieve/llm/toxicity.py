@@ -77,9 +77,11 @@ def train_model(
     Labels with a null are ignored, and of conflicting ones "toxic" wins. Without documents of both
     kinds there is nothing to learn, and the model finds no sentence offending.
     """
+    lot = F.pmod(F.xxhash64("doc_id"), labels.count() or 1)
     sample = materialize(
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
         .dropna()
+        .filter(lot < training.max_documents)
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"))

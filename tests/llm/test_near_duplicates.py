@@ -34,7 +34,8 @@ def grouped_by_all_pairs(rows):
         for shingle in sets[number] if doc_id is not None else ():
             holders[shingle].append(number)
     groups = [{number} for number in range(len(rows))]
-    for a, b in {pair for some in set(map(tuple, holders.values())) for pair in combinations(some, 2)}:
+    overlapping = set(map(tuple, holders.values()))
+    for a, b in {pair for some in overlapping for pair in combinations(some, 2)}:
         if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             for number in (joined := groups[a] | groups[b]):
                 groups[number] = joined

@@ -80,7 +80,10 @@ def test_identifiers_are_found_where_plain_patterns_find_them(spark):
     rows = odd_rows() + [(n, "".join(rng.choices(parts, k=40))) for n in range(600)]
     docs = documents(spark, rows)
     result = sanitize(docs, Policy(min_texts=10**6))
-    found = [(i, [tuple(s.values())[:3] for s in spans]) for i, spans in rows_of(result, "doc_id", "spans")]
+    found = [
+        (doc_id, [(span["kind"], span["start"], span["end"]) for span in spans])
+        for doc_id, spans in rows_of(result, "doc_id", "spans")
+    ]
     assert_same(found, [(doc_id, identifiers(text)) for doc_id, text in rows])
     assert {kind for _, spans in found for kind, *_ in spans} == set(PATTERNS)
     assert set(odd_rows()) <= set(rows_of(result, "doc_id", "text"))

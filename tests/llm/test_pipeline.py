@@ -4,7 +4,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, mask_personal_data, run
 from paysieve.llm.corpus import tokenizer_file
 from paysieve.llm.packing import TOKENIZER_FILE
 from tests.llm.corpora import assert_same, documents, odd_rows, prose, rows_of
@@ -12,7 +12,8 @@ from tests.llm.corpora import assert_same, documents, odd_rows, prose, rows_of
 
 def write_corpus(spark, folder, rows, labels):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    table = spark.createDataFrame(labels, "doc_id long, toxic int")
+    table.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_every_stage_takes_effect_and_odd_rows_get_through(spark, folder):
@@ -40,6 +41,11 @@ def test_every_stage_takes_effect_and_odd_rows_get_through(spark, folder):
     assert_same(rows_of(run(spark, folder), "doc_id", "start", "ids"), expected)
 
 
+def test_a_changed_text_is_counted_anew(spark, folder):
+    docs = spark.createDataFrame([(1, "a@b.cd", 6)], "doc_id long, text string, n_chars long")
+    assert rows_of(mask_personal_data(spark, docs, folder)) == [(1, "[EMAIL]", 7)]
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_takes_an_empty_table_and_keeps_its_columns(spark, folder, name, stage):
     write_corpus(spark, folder, [], [])

@@ -33,7 +33,9 @@ def insult(rng, word=None):
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(9)
-    rows = [(n, f"{prose(rng, 3)} {'' if n % 5 else insult(rng)} {prose(rng, 4)}") for n in range(400)]
+    rows = [
+        (n, f"{prose(rng, 3)} {'' if n % 5 else insult(rng)} {prose(rng, 4)}") for n in range(400)
+    ]
     labels = [(n, int(n % 5 == 0)) for n in range(400)]
     awkward = [(None, 1), (1, None), (0, 0), (-1, 1), (-2, 0), (-7, 0), (-7, 0), (9999, 1)]
     return documents(spark, rows + odd_rows()), spark.createDataFrame(
@@ -95,7 +97,8 @@ def test_held_out_accuracy(spark, large_export):
     labels = dict(read_rows(large_export, "labels", "toxic"))
     scores = toxicity_scores(spark, large_export).filter("held_out")
     predicted = {i: verdict for i, verdict in rows_of(scores, "doc_id", "predicted") if i in labels}
-    assert predicted.keys().isdisjoint(dict(rows_of(training_labels(spark, large_export), "doc_id", "toxic")))
+    seen = dict(rows_of(training_labels(spark, large_export), "doc_id", "toxic"))
+    assert predicted.keys().isdisjoint(seen)
     caught = sum(verdict and labels[doc_id] for doc_id, verdict in predicted.items())
     assert caught >= 0.85 * sum(map(labels.get, predicted))
     assert caught >= 0.88 * sum(predicted.values())
