@@ -31,7 +31,7 @@ class Passage:
 
     sentences: int = 3
     min_chars: int = 100
-    sure_chars: int = 200
+    sure_chars: int = 130
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_chars, self.sure_chars) < 1:
