@@ -7,8 +7,10 @@ the corpus is ordered or skewed. Each group is packed on its own, with one shuff
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,14 @@ from tokenizers import Tokenizer
 
 from paysieve.llm.batches import binary_array, bounds_of, map_texts, owners_and_places, per_worker
 from paysieve.llm.corpus import read_table, texts_of, tokenizer_file
-from paysieve.llm.words import TOKEN_ID, WordEncoder, split_words
+from paysieve.llm.words import TOKEN_ID, WordEncoder, flattened, split_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 GROUP_PIECES = 4096
 
-_WORDS_PER_CALL = 4096
-_PROBE = "Two  words\tand 3 more,\non a line. "
+_PROBE = "Two  words\tand 3 more,\non a line. It's said. "
 
 
 def pack_documents(
@@ -60,16 +61,12 @@ def pack_documents(
 def cut_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize and cut. The tokenizer must drop white space, so that words encode independently."""
     source = Path(tokenizer_path).read_bytes()
-    tokenizer = Tokenizer.from_buffer(source)
-    whole = tokenizer.encode(_PROBE, add_special_tokens=False)
-    by_word = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    if whole.ids != by_word.ids:
-        raise ValueError(f"{tokenizer_path} encodes white space; use a tokenizer that drops it")
-    encoder = per_worker(texts.sparkSession, _word_encoder, source)
+    build = partial(_TextEncoder, shortcuts=_allows_shortcuts(source))
+    encoder = per_worker(texts.sparkSession, build, source)
     end = np.array([end_id], TOKEN_ID)
 
     def cut(batch: pa.RecordBatch) -> list:
-        encoded = encoder().encode(*split_words(batch["text"]))
+        encoded = encoder().encode(batch["text"])
         ids = np.concatenate([part for text_ids in encoded for part in (text_ids, end)])
         doc_tokens = np.array(list(map(len, encoded))) + 1
         rows, numbers = owners_and_places(-(-doc_tokens // capacity))
@@ -83,15 +80,21 @@ def cut_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int
 
 
 def place_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``. Groups are drawn by hash, so a retry repeats them."""
+    """Add ``sequence_id`` and ``offset``. Groups are drawn by hash, so a retry repeats them.
+
+    Repeats of one row all draw the same group, which is then packed an Arrow batch at a time.
+    """
     order = [("length", "descending"), *[(name, "ascending") for name in pieces.columns]]
 
-    def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by(order)
-        bins, offsets = first_fit(group["length"].to_pylist(), capacity)
-        sequence_ids = np.array(bins) * groups + group["group"][0].as_py()
-        placed = group.drop_columns("group").append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [offsets])
+    def place(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins_used = 0
+        for batch in group:
+            batch = batch.sort_by(order)
+            bins, offsets = map(np.array, first_fit(batch["length"].to_pylist(), capacity))
+            sequence_ids = (bins_used + bins) * groups + batch["group"][0].as_py()
+            bins_used += bins.max() + 1
+            placed = batch.drop_columns("group").append_column("sequence_id", sequence_ids)
+            yield placed.append_column("offset", offsets)
 
     lot = F.pmod(F.xxhash64(F.lit(seed), *pieces.columns), groups)
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
@@ -147,18 +150,58 @@ def packing_layout(
     return placed.withColumnRenamed("ids", "ids_crc32")
 
 
-def _word_encoder(source: bytes) -> WordEncoder:
+def _allows_shortcuts(source: bytes) -> bool:
+    """Whether a probe text keeps its ids with ``_TextEncoder``'s shortcuts, or only without."""
     tokenizer = Tokenizer.from_buffer(source)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: list[bytes]) -> list[list[int]]:
-        ids = [[] for _ in words]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            for word, token in zip(encoding.word_ids, encoding.ids, strict=True):
-                ids[first + word].append(token)
-        return ids
-
-    return WordEncoder(encode_words)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+    expected = tokenizer.encode(probe, add_special_tokens=False).ids
+    for shortcuts in (True, False):
+        if _TextEncoder(source, shortcuts).encode(pa.array([probe]))[0].tolist() == expected:
+            return shortcuts
+    raise ValueError("the tokenizer encodes white space; use one that drops it")
+
+
+class _TextEncoder:
+    """Encodes each distinct word once, which is nearly all the cost.
+
+    With ``shortcuts``, spellings of a word are folded, and plain words skip the normaliser.
+    """
+
+    def __init__(self, source: bytes, shortcuts: bool) -> None:
+        self._tokenizer = Tokenizer.from_buffer(source)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._shortcuts = shortcuts
+        self._words = WordEncoder(self._encode_words)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        return self._words.encode(*(_split_folded if self._shortcuts else split_words)(texts))
+
+    def _encode_words(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
+        merge, ids, ends = self._tokenizer.model.tokenize, [], []
+        for word in words:
+            if self._shortcuts and word.isalpha() and word.islower():
+                ids += [token.id for token in merge(word.decode())]
+            else:
+                text = word.decode(errors="replace")
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return ids, np.diff(ends, prepend=0)
+
+
+def _split_folded(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Like ``split_words``, but "Word," becomes "word" and ",". Only ASCII letters count."""
+    words, text_bounds = split_words(texts)
+    data, bounds = flattened(words)
+    long_enough = np.diff(bounds) > 1
+    first, last = bounds[:-1][long_enough], bounds[1:][long_enough] - 1
+
+    def is_in(characters: str, places: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(256), list(characters.encode())).take(data.take(places))
+
+    folded = data.copy()
+    folded[first[is_in(ascii_uppercase, first) & is_in(ascii_lowercase, first + 1)]] |= 0x20
+    marks = last[is_in(".,", last) & is_in(ascii_lowercase, last - 1)]
+    cuts = np.insert(bounds, np.searchsorted(bounds, marks), marks)
+    return binary_array(folded, cuts), np.searchsorted(cuts, bounds[text_bounds])

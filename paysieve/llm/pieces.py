@@ -8,7 +8,9 @@ Ids travel as one binary value per text, little-endian unsigned 32-bit integers,
 training loaders map them. Neither direction shuffles.
 """
 
+from collections.abc import Iterable
 from io import BytesIO
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from paysieve.llm.batches import binary_array, bounds_of, list_array, map_texts, per_worker
 from paysieve.llm.corpus import read_table, texts_of, tokenizer_file
 from paysieve.llm.normalizer import SPACE_SYMBOL, Normalizer
-from paysieve.llm.words import TOKEN_ID, WordEncoder, flattened
+from paysieve.llm.words import TOKEN_ID, WordEncoder, as_bytes, flattened
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -45,7 +47,7 @@ def encode_pieces(docs: DataFrame, model_path: str, with_decoded: bool = False)
     model = per_worker(docs.sparkSession, PieceModel, source)
 
     def encode(batch: pa.RecordBatch) -> list:
-        ids, starts, ends = zip(*model().encode(batch["text"].cast(pa.binary()).to_pylist()))
+        ids, starts, ends = zip(*model().encode(as_bytes(batch["text"])))
         bounds = bounds_of(list(map(len, ids)))
         columns = [batch["doc_id"], binary_array(np.concatenate(ids), bounds)]
         columns += [list_array(np.concatenate(side), bounds) for side in (starts, ends)]
@@ -93,8 +95,8 @@ class PieceModel:
             squeeze_spaces=rules.get(_SQUEEZE_SPACES, True),
         )
         self._library = SentencePieceProcessor(model_proto=source)
-        merger = SentencePieceProcessor(model_proto=source + _WITHOUT_NORMALIZATION)
-        self._words = WordEncoder(lambda words: merger.encode(words, num_threads=1))
+        self._merger = merger = SentencePieceProcessor(model_proto=source + _WITHOUT_NORMALIZATION)
+        self._words = WordEncoder(self._merge)
         self._marks = np.array([merger.bos_id(), merger.eos_id()], TOKEN_ID)
 
         numbers = list(range(merger.vocab_size()))
@@ -111,6 +113,10 @@ class PieceModel:
     def decode(self, ids: np.ndarray) -> str:
         return self._library.decode(ids.tolist()) if len(ids) else ""
 
+    def _merge(self, words: list[bytes]) -> tuple[Iterable[int], list[int]]:
+        encoded = self._merger.encode(words, num_threads=1)
+        return chain.from_iterable(encoded), list(map(len, encoded))
+
     def _split(self, normals: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
         """Cut ahead of each run of spaces, if no piece of the vocabulary reaches across one."""
         data, text_bounds = flattened(normals)

@@ -1,8 +1,8 @@
 """Cutting texts into sentences and words inside a task, with work done once per distinct word."""
 
 import re
-from collections.abc import Callable
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -27,10 +27,14 @@ def split_sentences(text: str | None) -> list[str]:
     return [*sentences, parts[-1]] if parts[-1] else sentences
 
 
+def as_bytes(values: pa.Array) -> list[bytes | None]:
+    """Several times faster than ``to_pylist``, which makes a scalar of each value first."""
+    return values.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def as_strings(texts: pa.Array) -> list[str | None]:
     """The texts of a batch, with U+FFFD in place of any bytes that are not UTF-8."""
-    raw = texts.cast(pa.binary()).to_pylist()
-    return [text if text is None else text.decode(errors="replace") for text in raw]
+    return [text if text is None else text.decode(errors="replace") for text in as_bytes(texts)]
 
 
 def flattened(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +58,7 @@ def split_words(
 
 
 def hash_each(values: pa.BinaryArray) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values.to_pylist()), np.uint64, len(values))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(values)), np.uint64, len(values))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -68,13 +72,16 @@ class WordEncoder:
     """Token ids for texts whose words a tokenizer encodes independently of each other.
 
     Most words of a corpus are repeats, so their ids are remembered. When ``capacity`` words are,
-    the newer half is forgotten; frequent words come early and stay.
+    the newer half is forgotten; frequent words come early and stay. ``encode_words`` returns the
+    ids of new words in a row, and how many each word has.
     """
 
     LONGEST_REMEMBERED = 32
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], list[list[int]]], capacity: int = 600_000
+        self,
+        encode_words: Callable[[list[bytes]], tuple[Iterable[int], Sequence[int]]],
+        capacity: int = 900_000,
     ) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
@@ -83,16 +90,17 @@ class WordEncoder:
     def encode(self, words: pa.BinaryArray, bounds: np.ndarray) -> list[np.ndarray]:
         """The ids of each text, given the words of all in a row and their ``bounds``."""
         coded = words.dictionary_encode()
-        table = pa.array(self._packed_ids(coded.dictionary.to_pylist()), pa.binary())
+        table = pa.array(self._packed_ids(as_bytes(coded.dictionary)), pa.binary())
         data, word_bounds = flattened(table.take(coded.indices))
         return np.split(data.view(TOKEN_ID), word_bounds[bounds[1:-1]] // TOKEN_ID.itemsize)
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         packed = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
-        encoded = self._encode_words([words[place] for place in missing]) if missing else []
-        data = np.fromiter(chain.from_iterable(encoded), TOKEN_ID).tobytes()
-        bounds = bounds_of(list(map(len, encoded))) * TOKEN_ID.itemsize
+        if not missing:
+            return packed
+        ids, sizes = self._encode_words([words[place] for place in missing])
+        data, bounds = np.fromiter(ids, TOKEN_ID).tobytes(), bounds_of(sizes) * TOKEN_ID.itemsize
         for place, (start, end) in zip(missing, pairwise(bounds.tolist()), strict=True):
             packed[place] = data[start:end]
             if len(words[place]) <= self.LONGEST_REMEMBERED:

@@ -15,6 +15,7 @@ from paysieve.llm.packing import (
     pack_documents,
     packing_layout,
 )
+from paysieve.session import configured
 from tests.llm.corpora import assert_same, documents, odd_rows, read_rows, rows_of
 
 
@@ -69,6 +70,21 @@ def test_every_id_of_odd_rows_lies_in_one_piece_in_any_partitioning(spark, token
     assert_same(rows_of(placed), rows_of(again))
 
 
+def test_repeats_of_one_row_are_packed_a_batch_at_a_time(spark, tokenizer_path):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        placed = pack_documents(documents(spark, [(None, None)] * 30), tokenizer_path, 8)
+        assert filled_sizes(placed, 8) == [8, 2] * 3
+
+
+def test_word_by_word_gives_the_ids_of_whole_texts(spark, tokenizer_path):
+    rng = random.Random(1)
+    parts = [*"aJjsSΣ1é.,'   \n\u030c\u00a0\x1f\x85", "<|endoftext|>", "<|Endoftext|>", "'re"]
+    rows = [(n, "".join(rng.choices(parts, k=n % 20))) for n in range(4000)]
+    placed = pack_documents(documents(spark, rows), tokenizer_path)
+    pieces = rows_of(placed, "doc_id", "start", "length", "ids", "doc_tokens")
+    assert_same(pieces, expected_pieces(rows, tokenizer_path, 2048))
+
+
 def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(
     spark, sample_export, tokenizer_path
 ):

@@ -60,7 +60,7 @@ def test_pieces_of_an_expanded_character_point_at_its_bytes(model_path):
 
 def test_odd_rows_are_encoded_and_decoded_as_the_library_does(spark, model_path):
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    expected = [(i, library.encode(text or "", add_bos=True, add_eos=True)) for i, text in odd_rows()]
+    expected = [(doc_id, [1, *library.encode(text or ""), 2]) for doc_id, text in odd_rows()]
     encoded = encode_pieces(documents(spark, odd_rows()), model_path)
     packed = [(doc_id, struct.pack(f"<{len(ids)}I", *ids)) for doc_id, ids in expected]
     assert_same(rows_of(encoded, "doc_id", "ids"), packed)
@@ -74,7 +74,8 @@ def test_digests_of_the_sample_corpus(spark, sample_export, model_path):
     def digests(doc_id: int, text: str) -> tuple:
         ids = library.encode(text, add_bos=True, add_eos=True)
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
-        return doc_id, len(ids), *[hashlib.sha256(c).hexdigest() for c in contents], len(contents[1])
+        hashes = [hashlib.sha256(content).hexdigest() for content in contents]
+        return doc_id, len(ids), *hashes, len(text.encode())
 
     result = piece_digests(spark, sample_export).drop("spans_hash")
     assert_same(rows_of(result), [digests(*row) for row in read_rows(sample_export)])
@@ -98,7 +99,12 @@ def test_a_model_without_byte_fallback_is_refused(spark, model_path, tmp_path):
 
 def test_a_full_word_encoder_forgets_the_newer_words_only():
     asked = []
-    encoder = WordEncoder(lambda new: asked.extend(new) or list(map(list, new)), capacity=4)
+
+    def as_their_bytes(new):
+        asked.extend(new)
+        return b"".join(new), list(map(len, new))
+
+    encoder = WordEncoder(as_their_bytes, capacity=4)
     for _ in range(2):
         encoded = encoder.encode(*split_words(pa.array(["a b a", "", "c d e"])))
         assert [bytes(ids.tolist()) for ids in encoded] == [b"aba", b"", b"cde"]
