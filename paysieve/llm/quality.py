@@ -27,7 +27,6 @@ MAX_RULES = 12
 # Shares of fewer words than this say too little for a vote.
 _WORDS_TO_VOTE = 20
 _REPEAT_WINDOW = 3
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 # Beliefs ahead of the data, each as strong as this many documents: most texts are good, a rule
 # seldom condemns a good one, and it knows only one of several ways in which a text can be bad.
@@ -38,7 +37,7 @@ _PRIOR_GOOD_SHARE, _PRIOR_RIGHT_ON_GOOD, _PRIOR_RIGHT_ON_BAD = 0.7, 0.98, 0.3
 class Rule(NamedTuple):
     """A vote on ``measure``, a SQL expression over the statistics of a text.
 
-    It is "good" within ``typical``, "bad" outside ``tolerable``, and withheld in between or on null.
+    It is "good" within ``typical``, "bad" outside ``tolerable``, and withheld otherwise or on null.
     """
 
     name: str
@@ -55,6 +54,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("symbols", "n_symbols / n_words", (0, 0.02), (0, 0.1)),
     Rule("letters", "1 - n_non_letters / word_chars", (0.9, 1), (0.86, 1)),
+    Rule("real_words", "1 - n_letterless_words / n_words", (0.95, 1), (0.8, 1)),
     Rule("capitals", "n_capitals / word_chars", (0.005, 0.08), (0, 0.2)),
     Rule("exclamations", "n_exclamations / n_words", (0, 0.03), (0, 0.2)),
     Rule("word_length", "word_chars / n_words", (4, 8), (3, 12)),
@@ -179,10 +179,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": matches("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(words, _repeated_words),
+        "n_repeat_words": _repeated_words(words, F.col("lots")),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_short_words": matches(r"\x20\p{Ll}{1,3}+(?![^\s.,;:])"),
+        "n_letterless_words": matches(r"\x20[^\p{L}\s]++(?!\S)"),
         "n_non_letters": matches(r"[^\p{L}\s\p{M}]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
@@ -191,10 +192,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     }
     split = texts_of(docs).withColumns(
         {
-            "words": F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0),
-            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)),
+            "words": F.array_remove(F.split(text, r"\s"), ""),
+            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
         }
-    )
+    ).withColumn("lots", _window_lots(words))
     return split.select("doc_id", *[n.cast("long").alias(name) for name, n in counts.items()])
 
 
@@ -205,10 +206,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, data_dir)).select("doc_id", *counts, *verdict)
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting puts those side by side."""
+def _window_lots(words: Column) -> Column:
+    """Per window, half of its hash above its start, sorted. Plain numbers sort far faster."""
+
+    def lot(_: Column, start: Column) -> Column:
+        return F.shiftleft(window_hash(words, start, _REPEAT_WINDOW), 32).bitwiseOR(start)
+
+    return F.sort_array(F.transform(window_starts(words, _REPEAT_WINDOW), lot))
+
+
+def _repeated_words(words: Column, lots: Column) -> Column:
+    """How many words lie in a window that occurs twice or more.
+
+    The few windows whose half hash equals a neighbour's are sorted again, by their whole hash.
+    """
+
+    def is_suspect(lot: Column, at: Column) -> Column:
+        gaps = [F.shiftrightunsigned(lot.bitwiseXOR(F.get(lots, at + by)), 32) for by in (-1, 1)]
+        return F.least(*gaps) == 0
 
-    def hashed(start: Column) -> Column:
+    def hashed(lot: Column) -> Column:
+        start = lot.bitwiseAND(2**32 - 1).cast("int")
         digest = window_hash(words, start, _REPEAT_WINDOW)
         return F.struct(digest.alias("hash"), start.alias("start"))
 
@@ -225,5 +243,5 @@ def _repeated_words(words: Column) -> Column:
 
         return total(F.transform(starts, own_words))
 
-    windows = F.sort_array(F.transform(window_starts(words, _REPEAT_WINDOW), hashed))
+    windows = F.sort_array(F.transform(F.filter(lots, is_suspect), hashed))
     return let(F.sort_array(let(windows, with_twin)["start"]), covered)
