@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences.
 
+    spark-submit corpus_pipeline.py <folder with documents and labels> <new folder for sequences>
+
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they
 were given. ``run`` writes each result to the shared folder, where the next stage reads it.
 
@@ -7,11 +9,14 @@ Awkward rows fare as in the operators (see ``paysieve.llm``): null, empty and ve
 rows without an id get through, repeats of a row end at the third stage, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm import line_runs, near_duplicates, packing, personal_data, toxicity
 from paysieve.llm.corpus import read_table, stored, tokenizer_file, unwrapped, wrapped
+from paysieve.session import build_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(command_line: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the padded sequences")
+    arguments = parser.parse_args(command_line)
+    pieces = run(build_session("corpus-pipeline"), arguments.corpus)
+    packing.assemble_sequences(pieces).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
