@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.operators.screening import enrich
-from paysieve.plans.alerts import delivery, funnel
+from paysieve.plans.alerts import delivery, digests, funnel
 from paysieve.plans.dashboards import overview, performance, suspicious
+from paysieve.plans.intake.records import check_records, repeated_ids
 from paysieve.plans.rules import behaviour, drift, evaluation, profiles, thresholds
-from paysieve.plans.stores import audits
-from paysieve.schemas import DELIVERY, INDEX, MESSAGE, conform
+from paysieve.plans.stores import audits, lookups
+from paysieve.schemas import DELIVERY, INDEX, MESSAGE, THRESHOLD_SETTING, conform
 from tests.awkward import MIDNIGHT, MIDNIGHT_MS
 from tests.builders import messages, payment, plan_of, records, reviews, stored, values_of
 
@@ -215,3 +216,36 @@ def test_only_answers_from_200_to_299_count_and_each_call_once(spark):
     assert values_of(queue, "transaction_id", "last_status_code") == [("b", None)]
     waits = performance.alert_delays(index, log)
     assert values_of(waits, "suspicious_count", "delivered_count", "max_ms") == [(3, 1, 2000)]
+
+
+def test_a_scheduled_threshold_holds_from_its_instant_and_the_later_entry_wins(spark):
+    entries = [(n, "VND", after(10), limit) for n, limit in enumerate([9e4, 100.0, 499.0, None])]
+    sent = records(spark, *[payment("any", received_at=after(s)) for s in (9.999, 10, 12)])
+    flagged = thresholds.apply_schedule(sent, spark.createDataFrame(entries, THRESHOLD_SETTING))
+    found = values_of(flagged, "setting_id", "is_suspicious_rule")
+    assert found == [(None, False), (2, True), (2, True)]
+
+
+def test_every_fault_is_named_and_resends_are_told_from_changes(spark):
+    faulty = payment("b", amount=1e18, currency="x" * 11, user_id=None)
+    resent = payment("a", amount=-0.005, currency="x" * 10)
+    sent = records(spark, resent, resent, payment("b"), faulty)
+    assert values_of(check_records(sent), "stored_amount", "faults") == [
+        (None, "user_id,amount,currency"),
+        *[(Decimal("-0.01"), "")] * 2,
+        (500, ""),
+    ]
+    assert values_of(repeated_ids(sent), "versions", "flag_differs") == [(1, False), (2, True)]
+
+
+def test_a_digest_lists_the_largest_payments_of_one_utc_day(spark):
+    made = [at(-1000, amount=9e4), at(0, "b", amount=4e4), at(1, "a", amount=4e4)]
+    found = digests.daily_digests(stored(spark, *made, at(2, amount=5e4), at(3)), listed=2)
+    assert values_of(found, "alert_count", "top_ids") == [(1, "-1000"), (3, "2,a")]
+
+
+def test_only_users_with_an_alert_within_the_look_back_are_looked_up(spark):
+    index = indexed(spark, at(-60_000, amount=4e4), at(-61_000, amount=4e4, user_id=2))
+    history = stored(spark, at(0, "b"), at(0, "a"), at(1), at(2, user_id=2))
+    found = lookups.alerted_user_history(index, history, None)
+    assert values_of(found, "recency", "transaction_id") == [(1, "1"), (2, "a"), (3, "b")]

@@ -1,17 +1,16 @@
 """What jobs need from a cluster: a shared folder, and nothing installed on its executors."""
 
-import subprocess
-import sys
 import threading
+from functools import partial
 
 import pytest
-from pyspark import cloudpickle
-from pyspark.sql import udf
 
 from paysieve.plans.alerts.delivery import alert_webhook_delivery
 from paysieve.plans.risk.networks import fraud_rings
 from paysieve.plans.rules.behaviour import rule_location_change
 from paysieve.session import concurrently, configured, new_folder
+from paysieve.streaming.alerting.cooldown import stream_alert_cooldown
+from tests.shipping import shipping_only_closures
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, folder):
@@ -40,16 +39,15 @@ def test_concurrent_actions_overlap_and_all_end_before_an_error_is_raised(spark)
     assert finished == [10]
 
 
-@pytest.mark.parametrize("job", [alert_webhook_delivery, fraud_rings, rule_location_change])
-def test_python_in_tasks_loads_without_this_package(spark, awkward_export, monkeypatch, job):
-    shipped, wrap = [], udf._wrap_function
-
-    def note(context, function, *rest):
-        shipped.append(function)
-        return wrap(context, function, *rest)
-
-    monkeypatch.setattr(udf, "_wrap_function", note)
-    job(spark, awkward_export)
-    assert shipped
-    load = "import pickle, sys; sys.modules['paysieve'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
+@pytest.mark.parametrize(
+    "job",
+    [
+        partial(alert_webhook_delivery, receiver=lambda body, headers: 200),
+        fraud_rings,
+        rule_location_change,
+        partial(stream_alert_cooldown, batches=1),
+    ],
+)
+def test_python_in_tasks_loads_without_this_package(spark, awkward_export, job):
+    with shipping_only_closures():
+        job(spark, awkward_export)
