@@ -31,11 +31,11 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """``docs`` without each run of lines that also begins earlier, here or in another text.
 
-    A run must have ``min_lines`` lines and ``min_chars`` characters. Lines are compared and measured
-    without white space at their ends. Blank lines neither count nor interrupt a run, and go with
-    the line before them. Adds ``n_removed_lines`` and ``n_removed_runs``, the maximal runs.
+    A run must have ``min_lines`` lines and ``min_chars`` characters. Lines are compared and
+    measured without white space at their ends. Blank lines neither count nor interrupt a run, and
+    go with the line before them. Adds ``n_removed_lines`` and ``n_removed_runs``, the maximal runs.
 
-    No row is dropped; a whole copy is left empty. Null texts and rows without an id stay as they are.
+    No row is dropped; a whole copy is left empty. Null texts and rows without an id are unchanged.
     """
 
     def remove(batch: pa.RecordBatch) -> list:
@@ -51,7 +51,7 @@ def remove_repeated_lines(
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of ``length`` lines from ``line`` that also begin earlier; all maximal ones are there."""
+    """Runs of ``length`` lines from ``line`` that also begin earlier, with all maximal ones."""
     stretches = stored(_shared_stretches(docs))
     sequences = stored(
         stretches.groupBy("symbols")
@@ -62,8 +62,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     copies = copies.join(sequences, _PLACE, "left_anti")
 
     origin = F.struct(*KEY, (F.col("line") + F.col("start")).alias("line"))
-    suffixes = suffix_array(sequences).join(sequences.drop("symbols"), "sequence")
-    matches = longest_earlier_matches(suffixes.withColumn("origin", origin))
+    matches = longest_earlier_matches(suffix_array(sequences).withColumn("origin", origin))
     return copies.unionByName(matches.select("origin.*", "length"))
 
 

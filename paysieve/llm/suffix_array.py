@@ -1,54 +1,67 @@
 """A suffix array over many sequences by distributed prefix doubling (Manber and Myers, 1993).
 
-Level k ranks every suffix by its first 2**k symbols, as a pair of two ranks of the level before.
-Only distinct pairs are sorted, so equal suffixes do not crowd a task, and every level is stored, so
-that adaptive execution can split a frequent pair's join and a lost executor repeats one step.
+Suffixes begin with their first few symbols as their rank. Each step ranks them by twice as many, as
+the pair of their own rank and the rank that far ahead. A sequence drops out once it is covered.
+
+Only distinct pairs are sorted, so equal suffixes do not crowd a task. Every step is stored, so that
+adaptive execution can split a frequent pair's join and a lost executor repeats little.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.llm.arrays import window_starts
 from paysieve.llm.corpus import stored
 from paysieve.session import materialize
 
-_END = -1
+HEAD_SYMBOLS = 8
+
 # monotonically_increasing_id() keeps the row's number in the lower bits and the task's above.
 _ROW_BITS = 33
 
 
-def suffix_array(sequences: DataFrame) -> DataFrame:
-    """All suffixes of ``sequences``: a long ``sequence`` and its ``symbols``, non-negative longs.
+def suffix_array(sequences: DataFrame, head: int = HEAD_SYMBOLS) -> DataFrame:
+    """All suffixes of ``sequences``: a long ``sequence`` and its ``symbols``, which are longs too.
 
-    A suffix is ``sequence`` from ``start``, where ``symbol`` stands. It has a ``position`` in sorted
-    order, from 0, and ``lcp`` symbols in common with the suffix before it. Equal suffixes are in
-    an arbitrary order.
+    A suffix has the other columns of its sequence, and a ``start`` there, where ``symbol`` stands.
+    It has a ``position`` in sorted order, from 0, and ``lcp`` symbols in common with the suffix
+    before it. Equal suffixes are in an arbitrary order.
     """
-    symbols = sequences.select("sequence", F.posexplode("symbols").alias("start", "rank"))
+
+    def head_at(start: Column) -> Column:
+        return F.array_compact(F.array(*[F.get("symbols", start + step) for step in range(head)]))
+
+    own = sequences.drop("symbols").columns
+    heads = F.posexplode(F.transform(window_starts(F.col("symbols"), 1), head_at))
+    headed = sequences.select(*own, F.size("symbols").alias("size"), heads.alias("start", "head"))
     longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
-    levels = _rank_levels(symbols, longest)
+    ranked = _with_ranks(headed, head, longest)
 
-    described = sequences.select(
-        "sequence", F.size("symbols").alias("size"), F.posexplode("symbols").alias("start", "symbol")
-    ).join(levels.pop(), ["sequence", "start"])
-    suffixes = _numbered(described.orderBy("rank", F.xxhash64("sequence")))
+    suffixes = _numbered(ranked.orderBy("head", "ranks", F.xxhash64("sequence")))
     before = suffixes.select(
         (F.col("position") + 1).alias("position"),
-        F.struct("sequence", "start", "symbol", "rank").alias("before"),
+        F.struct("size", "sequence", "start", "head", "ranks").alias("before"),
     )
     pairs = materialize(suffixes.join(before, "position", "left"))
 
-    equal = F.col("rank").eqNullSafe(F.col("before.rank"))
-    unclear = F.col("symbol").eqNullSafe(F.col("before.symbol")) & ~equal
-    whole = F.when(equal, F.col("size") - F.col("start")).otherwise(0)
-    clear = pairs.filter(~unclear).withColumn("lcp", whole)
-    measured = _common_prefixes(pairs.filter(unclear), levels)
-    return clear.unionByName(measured).select("position", "sequence", "start", "symbol", "lcp")
+    same_head = F.col("head").eqNullSafe(F.col("before.head"))
+    part_later = same_head & (F.col("ranks") != F.col("before.ranks"))
+    agreement = F.zip_with("head", "before.head", lambda one, other: one.eqNullSafe(other))
+    within_head = F.coalesce(F.array_position(agreement, False) - 1, F.lit(0)).cast("int")
+    evident = F.when(same_head, F.col("size") - F.col("start")).otherwise(within_head)
+    return (
+        pairs.filter(~part_later)
+        .withColumn("lcp", evident)
+        .unionByName(_with_long_prefixes(pairs.filter(part_later), sequences))
+        .select(*own, "start", F.col("head")[0].alias("symbol"), "position", "lcp")
+    )
 
 
 def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
@@ -62,7 +75,7 @@ def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
     of which a block has about a logarithm of its size, and only those meet in a second pass.
     """
     rows = suffixes.select("position", "symbol", "origin", "lcp", F.lit(0).alias("length"))
-    flagged = rows.withColumn("at_edge", F.lit(True))
+    schema = rows.withColumn("at_edge", F.lit(True)).schema.toNullable()
 
     def solve_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
@@ -72,7 +85,7 @@ def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
             at_edge = (order == np.minimum.accumulate(order)) | (order == from_right)
             # Without the suffixes between them, two have the least of those prefixes in common.
             lcp[at_edge] = np.minimum.reduceat(lcp, np.append(0, np.flatnonzero(at_edge)[:-1] + 1))
-            yield pa.record_batch([*block.columns[:3], lcp, lengths, at_edge], flagged_names)
+            yield pa.record_batch([*block.columns[:3], lcp, lengths, at_edge], schema.names)
 
     def solve_edges(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_symbols(edges):
@@ -80,28 +93,29 @@ def longest_earlier_matches(suffixes: DataFrame) -> DataFrame:
             lengths = np.maximum(block["length"].to_numpy(), across)
             yield block.set_column(4, "length", pa.array(lengths))
 
-    flagged_names = flagged.columns
-    schema = flagged.schema.toNullable()
     solved = materialize(rows.orderBy("position").mapInArrow(solve_blocks, schema))
     edges = solved.filter("at_edge").repartition("symbol").sortWithinPartitions("position")
     everything = solved.filter("NOT at_edge").union(edges.mapInArrow(solve_edges, schema))
     return everything.filter("length > 0").select("origin", "length")
 
 
-def _rank_levels(symbols: DataFrame, longest: int) -> list[DataFrame]:
-    """Levels up to one in which only equal suffixes share a rank."""
+def _with_ranks(suffixes: DataFrame, width: int, longest: int) -> DataFrame:
+    """Add ``ranks``: by the first 2, 4, 8... times ``width`` symbols, as far as needed."""
     along = Window.partitionBy("sequence").orderBy("start")
-    levels, classes = [symbols], None
-    while (width := 1 << (len(levels) - 1)) < longest:
-        pairs = levels[-1].withColumn("ahead", F.lead("rank", width, _END).over(along))
-        distinct = pairs.select("rank", "ahead").distinct().orderBy("rank", "ahead")
-        names = materialize(distinct.withColumn("name", F.monotonically_increasing_id()))
-        classes_before, classes = classes, names.count()
-        if classes == classes_before:
-            break
-        named = pairs.join(names, ["rank", "ahead"])
-        levels.append(stored(named.select("sequence", "start", F.col("name").alias("rank"))))
-    return levels
+    rows = suffixes.withColumns({"ranks": F.array().cast("array<long>"), "rank": F.col("head")})
+    finished = []
+    while width < longest:
+        finished.append(rows.filter(F.col("size") <= width).drop("rank"))
+        pair = F.struct("rank", F.lead("rank", width).over(along).alias("ahead"))
+        longer = rows.filter(F.col("size") > width)
+        pairs = materialize(longer.withColumn("pair", pair).drop("rank"))
+        distinct = pairs.select("pair").distinct().orderBy("pair.rank", "pair.ahead")
+        ranking = materialize(distinct.withColumn("rank", F.monotonically_increasing_id()))
+        goes_on = F.col("size") - F.col("start") > width
+        ranks = F.when(goes_on, F.array_append("ranks", F.col("rank"))).otherwise(F.col("ranks"))
+        rows = stored(pairs.join(ranking, "pair").drop("pair").withColumn("ranks", ranks))
+        width *= 2
+    return reduce(DataFrame.unionByName, finished, rows.drop("rank"))
 
 
 def _numbered(ordered: DataFrame) -> DataFrame:
@@ -114,18 +128,39 @@ def _numbered(ordered: DataFrame) -> DataFrame:
     return rows.withColumn("position", F.lit(firsts).cast("array<long>")[task] + within_task)
 
 
-def _common_prefixes(pairs: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Add the ``lcp`` of unequal neighbours bit by bit: where the next 2**k symbols agree, skip."""
-    pairs = pairs.withColumn("lcp", F.lit(0))
-    for power, level in reversed(list(enumerate(levels))):
-        for side, name in (("", "own"), ("before.", "other")):
-            same_sequence = F.col("of") == F.col(f"{side}sequence")
-            reached = F.col("at") == F.col(f"{side}start") + F.col("lcp")
-            ranks = level.toDF("of", "at", name)
-            pairs = pairs.join(ranks, same_sequence & reached, "left").drop("of", "at")
-        gain = F.when(F.col("own") == F.col("other"), 1 << power).otherwise(0)
-        pairs = pairs.withColumn("lcp", F.col("lcp") + gain).drop("own", "other")
-    return pairs
+def _with_long_prefixes(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Add the ``lcp`` of neighbours that part only beyond their heads.
+
+    The suffixes within one long match all have the same shift between the same two sequences. So
+    those are compared once for each shift, and only the shorter one is shuffled for that.
+    """
+    place = ["size", "sequence", "start"]
+    sides = F.struct(*place), F.struct(*[F.col(f"before.{name}") for name in place])
+    by_shift = (
+        pairs.withColumns({"short": F.least(*sides), "long": F.greatest(*sides)})
+        .groupBy(
+            F.col("short.sequence").alias("one"),
+            F.col("long.sequence").alias("other"),
+            (F.col("long.start") - F.col("short.start")).alias("shift"),
+        )
+        .agg(F.collect_list(F.struct(*pairs.columns, "short")).alias("pairs"))
+    )
+    for side in ("one", "other"):
+        symbols = sequences.select("sequence", "symbols").toDF(side, f"{side}_symbols")
+        by_shift = by_shift.join(symbols, side)
+
+    def agree(at: Column) -> Column:
+        equal = F.get("one_symbols", at) == F.get("other_symbols", at + F.col("shift"))
+        return F.coalesce(equal, F.lit(False))
+
+    places = F.sequence(F.lit(1), F.size("one_symbols"))
+    match_ends = F.filter(places, lambda at: agree(at - 1) & ~agree(at))
+    start = F.col("short.start")
+    return (
+        by_shift.select("pairs", match_ends.alias("ends"))
+        .select("ends", F.inline("pairs"))
+        .select(*pairs.columns, (F.filter("ends", lambda end: end > start)[0] - start).alias("lcp"))
+    )
 
 
 def _whole_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
