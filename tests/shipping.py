@@ -9,6 +9,15 @@ from unittest.mock import patch
 from pyspark import cloudpickle
 from pyspark.sql import udf
 
+_LOAD = """
+import pickle, sys
+from pyspark.core import broadcast
+
+sys.modules["paysieve"] = None
+broadcast._from_id = lambda number: None
+pickle.load(sys.stdin.buffer)
+"""
+
 
 @contextmanager
 def shipping_only_closures() -> Iterator[None]:
@@ -17,5 +26,4 @@ def shipping_only_closures() -> Iterator[None]:
         yield
     shipped = [call.args[1] for call in wrap.call_args_list]
     assert shipped
-    load = "import pickle, sys; sys.modules['paysieve'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
+    subprocess.run([sys.executable, "-c", _LOAD], input=cloudpickle.dumps(shipped), check=True)
