@@ -41,7 +41,7 @@ def odd_rows() -> list[Document]:
         (-3, " \t\r\n\n "),
         (-4, "x"),
         (-5, "\n".join(prose(rng, 20) for _ in range(300))),
-        (-6, "ﬁ İΣ é 😀 漢字。終わり ▁ \x00 <s> <|endoftext|>\r\n﻿  end "),
+        (-6, "ﬁ İΣ e\u0301 😀 漢字。終わり\u00a0▁ \x00 <s> <|endoftext|>\r\n\ufeff  end "),
         (-7, twice),
         (-7, twice),
         (2**62, prose(rng, 8)),

@@ -92,7 +92,7 @@ def test_identifiers_are_found_where_plain_patterns_find_them(spark):
 
 def test_masks_overlaps_and_very_long_runs(spark):
     cases = {
-        "﻿😀 a@b.cd﻿, 10.0.0.1; 10.0.0.256": "﻿😀 [EMAIL]﻿, [IP]; 10.0.0.256",
+        "\ufeff😀 a@b.cd\ufeff, 10.0.0.1; 10.0.0.256": "\ufeff😀 [EMAIL]\ufeff, [IP]; 10.0.0.256",
         "+1.20.30.40.50 or 4111-1111-1111-1111": "[PHONE] or [CARD]",
         "+44 1234 5678@b.cd!": "[PHONE][EMAIL]!",
         "a@b.c_d@e.f": "[EMAIL][EMAIL]",

@@ -14,7 +14,8 @@ from paysieve.llm.words import WordEncoder, split_words
 from tests.llm.corpora import assert_same, documents, odd_rows, read_rows, rows_of
 
 # Characters that normalisation expands, composes, deletes or turns into spaces, among plain ones.
-ALPHABET = [*"aAbe1.    \t\n", *"ﬁ①㍿ｶﾞ´é▁😀漢̣́ ​　\x01\x00가", "the"]
+ALPHABET = [*"aAbe1.    \t\n", *"ﬁ①㍿ｶﾞ´é▁😀漢"]
+ALPHABET += [*"\u0301\u0323\u00a0\u200b\u3000\x01\x00\u1100\u1161", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,7 @@ def test_digests_of_the_sample_corpus(spark, sample_export, model_path):
 def test_broken_bytes_null_ids_and_no_rows(spark, model_path):
     # Bytes that are not UTF-8, made up for the test.
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").alias("text"))
-    assert encode_pieces(broken, model_path, with_decoded=True).first().decoded == "a�b"
+    assert encode_pieces(broken, model_path, with_decoded=True).first().decoded == "a\ufffdb"
     no_ids = broken.withColumn("ids", F.lit(None).cast("binary"))
     assert decode_pieces(no_ids, model_path).first().text == ""
     assert encode_pieces(documents(spark, []), model_path).isEmpty()

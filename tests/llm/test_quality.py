@@ -39,7 +39,7 @@ def base_figures(doc_id, text):
 
 def test_counts_equal_a_plain_count_on_odd_and_random_texts(spark):
     rng = random.Random(2)
-    parts = ["a ", "b ", "ab ", "\n", "\r\n", "\v", "#", "😀", " ", " "]
+    parts = ["a ", "b ", "ab ", "\n", "\r\n", "\v", "#", "😀", "\u00a0", "\u2028"]
     rows = odd_rows() + [(n, "".join(rng.choices(parts, k=n))) for n in range(300)]
     judged = judge_quality(documents(spark, rows))
     assert_same(rows_of(judged, *BASE), [base_figures(*row) for row in rows])
