@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.corpus import BROADCAST_BYTES, read_table, stored, texts_of, unwrapped, wrapped
 from paysieve.llm.identifiers import KINDS, SPANS, Kind, find_spans, rewritten
-from paysieve.operators.joins import join_figures
+from paysieve.operators.joins import fits_broadcast
 
 TERM = Kind("term", r"[\p{L}\p{N}\p{M}]+")
 REMOVED = "[REDACTED]"
@@ -52,12 +52,18 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     revealing = _revealing_terms(texts_of(docs), policy)
     rows = wrapped(docs).withColumn("digest", _digest())
-    rows = join_figures(rows, revealing, ["digest"], "left", BROADCAST_BYTES)
+    identifiers = find_spans(F.col("text"), policy.kinds)
+    if fits_broadcast(revealing, BROADCAST_BYTES):
+        rows = rows.join(F.broadcast(revealing), "digest", "left")
+    else:
+        # Only texts with an identifier can have such terms, so the others are not shuffled.
+        holders = rows.filter(F.size(identifiers) > 0).join(revealing, "digest", "left")
+        rows = holders.unionByName(rows.filter(F.size(identifiers) == 0), allowMissingColumns=True)
 
     def masked(span: Column) -> Column:
         return span.withField("value", F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
-    masks = F.transform(find_spans(F.col("text"), policy.kinds), masked)
+    masks = F.transform(identifiers, masked)
     spans = F.concat(masks, F.coalesce("terms", F.array().cast(SPANS)))
     clean = rewritten(F.col("text"), F.col("spans"), lambda span: span["value"])
     rows = rows.withColumn("spans", spans).select("rest", clean.alias("text"), "spans")

@@ -122,9 +122,11 @@ def test_terms_are_treated_as_their_information_demands(spark, strictness):
     assert_same(rows_of(result, "doc_id", "text"), enumerate(expected))
 
 
-def test_a_further_kind_is_protected_and_other_texts_are_left_alone(spark):
+@pytest.mark.parametrize("room", [0, 2**20])
+def test_a_further_kind_is_protected_and_other_texts_are_left_alone(spark, monkeypatch, room):
+    monkeypatch.setattr("paysieve.llm.personal_data.BROADCAST_BYTES", room)
     letters = [f"{greeting} Quillon, case AB-123" for greeting in ("Hi", "Dear", "Hello")]
-    others = [f"Hi Dear Hello quite a case {n}" for n in range(60)] + ["Quillon the sword"]
+    others = [f"Hi Dear Hello quite a case {n}" for n in range(60)] + ["Quillon the sword", None]
     policy = Policy(kinds=(*KINDS, Kind("case", r"[A-Z]{2}-[0-9]{3}")))
     result = sanitize(documents(spark, list(enumerate(letters + others))), policy)
     expected = [f"{greeting} qui*, case [CASE]" for greeting in ("Hi", "Dear", "Hello")]
