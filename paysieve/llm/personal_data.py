@@ -11,7 +11,6 @@ which are always masked. In the documents that hold an entity, a term that discl
 generalised to its first letters, or removed if even those disclose it.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.corpus import BROADCAST_BYTES, read_table, stored, texts_of, unwrapped, wrapped
 from paysieve.llm.identifiers import KINDS, SPANS, Kind, find_spans, rewritten
-from paysieve.operators.joins import fits_broadcast
+from paysieve.operators.joins import fits_broadcast, with_keys
 
 TERM = Kind("term", r"[\p{L}\p{N}\p{M}]+")
 REMOVED = "[REDACTED]"
@@ -31,14 +30,14 @@ class Policy:
     """What is protected, and how strictly.
 
     At ``strictness`` 1 only terms that never occur without an entity disclose it; higher values
-    catch looser ties. Every word used just once would pass that test, so a term must also meet the
-    entity in ``min_texts`` different texts, and in more than chance explains. A generalised term
-    keeps ``stem_chars`` characters.
+    catch looser ties. Either way, the two must meet more often than chance explains, and in at
+    least ``min_texts`` different texts. At 1, a word that no other text has counts as a name would;
+    a small corpus has many of those, and may want 2. A generalised term keeps ``stem_chars``.
     """
 
     kinds: Sequence[Kind] = KINDS
     strictness: float = 1.25
-    min_texts: int = 3
+    min_texts: int = 1
     stem_chars: int = 3
 
 
@@ -124,7 +123,7 @@ def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
     )
     safe_form = F.coalesce(F.get(forms, F.col("level") + 1), F.lit(REMOVED))
     return stored(
-        occurrences.join(disclosures, ["entity", "form"], "left_semi")
+        with_keys(occurrences, disclosures, skewed=True, broadcast_bytes=BROADCAST_BYTES)
         .groupBy("digest", "span")
         .agg(F.max("level").alias("level"))
         .select("digest", F.col("span").withField("value", safe_form).alias("span"))
@@ -171,8 +170,8 @@ def _disclosures(exposed: DataFrame, corpus: DataFrame, size: int, policy: Polic
 
     content = F.log(F.lit(size) / F.col("entity_documents"))
     information = content + F.log(F.col("together") / F.col("form_documents"))
-    # Chance would make them meet so often less than once in as many trials as there are documents.
-    beyond_chance = F.col("texts") * information > math.log(size + 1)
+    # Chance would make them meet so often at most once in as many trials as there are documents.
+    beyond_chance = F.col("together") * information >= F.log(F.lit(max(size, 2)))
     return (
         stored(meetings)
         .join(stored(frequencies), "form")

@@ -45,7 +45,7 @@ def identifiers(text):
     ]
 
 
-def sanitized_plainly(texts, strictness):
+def sanitized_plainly(texts, strictness, min_texts):
     """For texts of lower-case words and addresses, separated by single spaces."""
 
     def forms(word):
@@ -58,7 +58,7 @@ def sanitized_plainly(texts, strictness):
         both = [text for text, own in held if {form, entity} <= own]
         content = math.log(len(texts) / count[entity])
         information = content + math.log(len(both) / count[form])
-        sure = len(set(both)) >= 3 and len(set(both)) * information > math.log(len(texts) + 1)
+        sure = len(set(both)) >= min_texts and len(both) * information >= math.log(len(texts))
         return sure and information >= content / strictness
 
     def replaced(word, entities):
@@ -99,12 +99,12 @@ def test_masks_overlaps_and_very_long_runs(spark):
         "1 " * 100_000 + "a" * 200_000 + " @": "1 " * 100_000 + "a" * 200_000 + " @",
         "é x@y.z " * 30_000: "é [EMAIL] " * 30_000,
     }
-    result = sanitize(documents(spark, list(enumerate(cases))))
+    result = sanitize(documents(spark, list(enumerate(cases))), Policy(min_texts=2))
     assert_same(rows_of(result, "doc_id", "text"), enumerate(cases.values()))
 
 
-@pytest.mark.parametrize("strictness", [1.0, 1.6])
-def test_terms_are_treated_as_their_information_demands(spark, strictness):
+@pytest.mark.parametrize(("strictness", "min_texts"), [(1.0, 1), (1.6, 3)])
+def test_terms_are_treated_as_their_information_demands(spark, strictness, min_texts):
     rng = random.Random(8)
     common = ["quick", "brown", "the", "zebra", "market", "of", "harbour", "a"]
     telling = ["quillon", "xyston", "zed", "marlow", "harrow", "yew"]
@@ -116,9 +116,10 @@ def test_terms_are_treated_as_their_information_demands(spark, strictness):
         return " ".join(rng.sample(common, 3) + chosen)
 
     texts = [text() for _ in range(150)] + ["copied lone@example.org"] * 5
-    expected = sanitized_plainly(texts, strictness)
+    expected = sanitized_plainly(texts, strictness, min_texts)
     assert "*" in "".join(expected) and "[REDACTED]" in "".join(expected)
-    result = sanitize(documents(spark, list(enumerate(texts))), Policy(strictness=strictness))
+    policy = Policy(strictness=strictness, min_texts=min_texts)
+    result = sanitize(documents(spark, list(enumerate(texts))), policy)
     assert_same(rows_of(result, "doc_id", "text"), enumerate(expected))
 
 
@@ -136,7 +137,7 @@ def test_a_further_kind_is_protected_and_other_texts_are_left_alone(spark, monke
 def test_report_on_the_sample_corpus_and_no_rows(spark, sample_export):
     texts = dict(read_rows(sample_export))
     report = personal_data_report(spark, sample_export).collect()
-    assert len(report) == len(texts)
+    assert len(report) == len(texts) and any(row.n_term for row in report)
     for row in report:
         spans = identifiers(texts[row.doc_id])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)

@@ -27,12 +27,13 @@ def test_every_stage_takes_effect_and_odd_rows_get_through(spark, folder):
         (101, clean[1][1]),
         (102, f"{own}\n{clean[2][1]}"),
         (103, f"{clean[3][1]} Nearly."),
-        (104, "Write to ann@example.org today."),
+        (104, "Write to Quillon, q@example.org, today."),
+        (105, "Write to us quickly, today."),
     ]
     labels = [(n, int(n >= 60)) for n in range(80)]
     write_corpus(spark, folder, [*clean, *toxic, *planted, *odd_rows()], labels)
 
-    left = {*clean, (102, own), (104, "Write to [EMAIL] today."), *odd_rows()}
+    left = {*clean, (102, own), (104, "Write to qui*, [EMAIL], today."), planted[-1], *odd_rows()}
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE)), []
     for doc_id, text in left:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
