@@ -112,18 +112,16 @@ def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
         .groupBy("digest")
         .agg(*[F.first(name).alias(name) for name in ("entities", "text")], _copies())
     )
-    holdings = stored(_holdings(holders, policy.min_texts))
-    exposed = holders.join(holdings, "digest")
-    disclosures = stored(_disclosures(exposed, blanked, texts.count(), policy))
+    disclosing = stored(_disclosing_forms(holders, blanked, texts.count(), policy))
 
     term = F.explode(find_spans(F.col("text"), [TERM])).alias("span")
     forms = _forms(F.col("span.value"), policy)
-    occurrences = exposed.select("digest", "entity", term).select(
+    occurrences = holders.select("digest", term).select(
         "*", F.posexplode(forms).alias("level", "form")
     )
     safe_form = F.coalesce(F.get(forms, F.col("level") + 1), F.lit(REMOVED))
     return stored(
-        with_keys(occurrences, disclosures, skewed=True, broadcast_bytes=BROADCAST_BYTES)
+        with_keys(occurrences, disclosing, skewed=True, broadcast_bytes=BROADCAST_BYTES)
         .groupBy("digest", "span")
         .agg(F.max("level").alias("level"))
         .select("digest", F.col("span").withField("value", safe_form).alias("span"))
@@ -155,29 +153,37 @@ def _holdings(holders: DataFrame, min_texts: int) -> DataFrame:
     return held.join(stored(entities), "entity").select("digest", "entity", "entity_documents")
 
 
-def _disclosures(exposed: DataFrame, corpus: DataFrame, size: int, policy: Policy) -> DataFrame:
-    """Each ``entity`` with each ``form``, a term or a generalised one, that discloses it."""
+def _disclosing_forms(
+    holders: DataFrame, corpus: DataFrame, size: int, policy: Policy
+) -> DataFrame:
+    """By ``digest``, each ``form``, a term or a generalised one, that discloses an entity there."""
     terms = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM.pattern), 0))
     forms = F.flatten(F.transform(terms, lambda term: _forms(TERM.identity(term), policy)))
     form = F.explode(F.array_distinct(forms)).alias("form")
     frequencies = corpus.select(form).groupBy("form").agg(F.count("*").alias("form_documents"))
-    meetings = (
-        exposed.select("entity", "entity_documents", "copies", form)
-        .groupBy("entity", "entity_documents", "form")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
-        .filter(F.col("texts") >= policy.min_texts)
-    )
 
     content = F.log(F.lit(size) / F.col("entity_documents"))
-    information = content + F.log(F.col("together") / F.col("form_documents"))
-    # Chance would make them meet so often at most once in as many trials as there are documents.
-    beyond_chance = F.col("together") * information >= F.log(F.lit(max(size, 2)))
-    return (
-        stored(meetings)
+    too_much = content / policy.strictness
+
+    def information(together: str) -> Column:
+        return content + F.log(F.col(together) / F.col("form_documents"))
+
+    # Most forms are too common to disclose an entity even if it never came without them.
+    meetings = stored(
+        holders.select("digest", "copies", form)
         .join(stored(frequencies), "form")
-        .filter((information >= content / policy.strictness) & beyond_chance)
-        .select("entity", "form")
+        .join(stored(_holdings(holders, policy.min_texts)), "digest")
+        .filter(information("entity_documents") >= too_much)
+    )
+    # Chance would make them meet so often at most once in as many trials as there are documents.
+    beyond_chance = F.col("together") * information("together") >= F.log(F.lit(max(size, 2)))
+    disclosures = stored(
+        meetings.groupBy("entity", "entity_documents", "form", "form_documents")
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
+        .filter((F.col("texts") >= policy.min_texts) & beyond_chance)
+        .filter(information("together") >= too_much)
     )
+    return meetings.join(disclosures, ["entity", "form"]).select("digest", "form").distinct()
 
 
 def _forms(term: Column, policy: Policy) -> Column:
@@ -187,7 +193,7 @@ def _forms(term: Column, policy: Policy) -> Column:
 
 
 def _digest() -> Column:
-    return F.md5(F.coalesce("text", F.lit("")))
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
 def _copies() -> Column:
