@@ -33,7 +33,7 @@ from paysieve.llm.corpus import (
 )
 from paysieve.llm.minhash import MinHash
 from paysieve.operators.components import connected_components
-from paysieve.operators.joins import join_figures
+from paysieve.operators.joins import narrowed
 from paysieve.session import materialize
 
 MIN_PERCENT = 75
@@ -60,7 +60,7 @@ def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), min_percent: int = MIN_PERCENT
 ) -> DataFrame:
     """The kept documents, unchanged. Of rows that agree in id and text, one stays."""
-    surplus = _grouped(docs, minhash, min_percent).filter("NOT kept").select(*KEY)
+    surplus = stored(_grouped(docs, minhash, min_percent).filter("NOT kept").select(*KEY))
     rows = keyed(wrapped(docs)).dropDuplicates(KEY).join(surplus, KEY, "left_anti")
     return unwrapped(rows.select("rest", "text"), docs)
 
@@ -122,8 +122,8 @@ def _shingle_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> D
         bounds = bounds_of(list(map(len, sets)))
         return [batch["node"], list_array(np.concatenate(sets).view(np.int64), bounds)]
 
-    texts = join_figures(comparable(docs), candidates, KEY, broadcast_bytes=BROADCAST_BYTES)
-    texts = texts.select("node", "text").dropDuplicates(["node"])
+    likely = narrowed(comparable(docs), candidates.select(*KEY), BROADCAST_BYTES)
+    texts = likely.dropDuplicates(KEY).join(candidates, KEY).select("node", "text")
     return stored(map_texts(texts, shingle, "node long, shingles array<long>"))
 
 
@@ -140,8 +140,10 @@ def _connect(members: DataFrame, copies: DataFrame, sets: DataFrame, percent: in
         lot = F.pmod(F.xxhash64("node"), 2**32) / 2**32
         is_outsider = F.col("component") != F.col("largest")
         is_centre = is_outsider & (lot * F.col("outsiders") < stars)
-        pairs = _star_edges(unsettled.withColumn("is_centre", is_centre), profiles, percent)
-        components = connected_components(components.union(_confirmed(pairs, sets, percent)))
+        pairs = stored(_star_edges(unsettled.withColumn("is_centre", is_centre), profiles, percent))
+        ends = pairs.select(F.explode(F.array("centre", "node")).alias("node"))
+        links = _confirmed(pairs, narrowed(sets, ends, BROADCAST_BYTES), percent)
+        components = connected_components(components.union(links))
         remaining = unsettled.filter(~is_centre)
         if remaining.filter(is_outsider).isEmpty():
             break

@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -84,6 +85,20 @@ def test_groups_near_the_threshold_equal_those_of_all_pairs(spark):
     assert_same(rows_of(result), grouped_by_all_pairs(rows))
 
 
+def test_further_stars_find_the_links_that_the_first_misses(spark, monkeypatch):
+    """All share one bucket, in which each is like its two neighbours only. Nothing is broadcast."""
+
+    class OneBucket(MinHash):
+        def buckets(self, sets):
+            return np.zeros((len(sets), 1), np.int64)
+
+    monkeypatch.setattr("paysieve.llm.near_duplicates.BROADCAST_BYTES", 0)
+    long = words(random.Random(18), 1100)
+    rows = [(n, " ".join(long[10 * n :][:100])) for n in range(100) if n != 50]
+    result = group_near_duplicates(documents(spark, rows), OneBucket(bands=1))
+    assert_same(rows_of(result, "doc_id", "component_id"), [(n, 51 * (n > 50)) for n, _ in rows])
+
+
 def test_groups_of_the_sample_corpus(spark, sample_export):
     expected = grouped_by_all_pairs(read_rows(sample_export))
     assert_same(rows_of(near_duplicate_groups(spark, sample_export)), expected)
