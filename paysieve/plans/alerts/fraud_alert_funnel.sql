@@ -12,7 +12,7 @@ WITH payments AS (
         EXISTS (FROM alert_deliveries d WHERE d.transaction_id = v.transaction_id
             AND status_code BETWEEN 200 AND 299) AS arrived
     FROM ${final_verdicts} v LEFT JOIN payments USING (transaction_id)
-    WHERE verdict
+    WHERE verdict AND transaction_id IS NOT NULL
 )
 SELECT datetime::DATE AS event_date, count(*) AS fraud_count,
     count(*) FILTER (NOT tried AND stored IS NULL) AS not_stored,
