@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from paysieve.llm.corpus import KEY, keyed, unwrapped, wrapped
 
 # Working arrays take some 30 times the bytes of their texts.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 Compute = Callable[[pa.RecordBatch], Sequence]
 
@@ -33,6 +33,7 @@ def map_texts(
             starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
             for start, end in pairwise([*starts, len(batch)]):
                 yield pa.record_batch(list(compute(batch[start:end])), schema=layout)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from paysieve.llm.batches import binary_array, bounds_of, map_texts, owners_and_places, per_worker
 from paysieve.llm.corpus import read_table, texts_of, tokenizer_file
 from paysieve.llm.words import TOKEN_ID, WordEncoder, flattened, split_words
+from paysieve.session import shuffle_width
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -55,7 +56,8 @@ def pack_documents(
     expected = texts.agg(F.sum(pieces_each)).first()[0] or 1
     pieces = cut_pieces(texts, tokenizer_path, capacity, end_id)
     pieces = pieces.withColumn("ids", payload(F.col("ids")))
-    return place_pieces(pieces, capacity, math.ceil(expected / group_pieces), seed)
+    tasks = min(math.ceil(expected / group_pieces), shuffle_width(docs.sparkSession))
+    return place_pieces(pieces, capacity, tasks * math.ceil(expected / group_pieces / tasks), seed)
 
 
 def cut_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -98,7 +100,10 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) -
 
     lot = F.pmod(F.xxhash64(F.lit(seed), *pieces.columns), groups)
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
-    return pieces.withColumn("group", lot).groupBy("group").applyInArrow(place, schema)
+    # Dealt in turn; by hash, some tasks would get several groups and others none.
+    tasks = min(groups, shuffle_width(pieces.sparkSession))
+    dealt = pieces.withColumn("group", lot.cast("int")).repartitionById(tasks, "group")
+    return dealt.groupBy("group").applyInArrow(place, schema)
 
 
 def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -169,25 +174,27 @@ class _TextEncoder:
     """
 
     def __init__(self, source: bytes, shortcuts: bool) -> None:
-        self._tokenizer = Tokenizer.from_buffer(source)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._shortcuts = shortcuts
-        self._words = WordEncoder(self._encode_words)
+        tokenizer = Tokenizer.from_buffer(source)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._split = _split_folded if shortcuts else split_words
+        self._words = WordEncoder(partial(_encode_words, tokenizer, shortcuts))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        return self._words.encode(*(_split_folded if self._shortcuts else split_words)(texts))
-
-    def _encode_words(self, words: list[bytes]) -> tuple[list[int], np.ndarray]:
-        merge, ids, ends = self._tokenizer.model.tokenize, [], []
-        for word in words:
-            if self._shortcuts and word.isalpha() and word.islower():
-                ids += [token.id for token in merge(word.decode())]
-            else:
-                text = word.decode(errors="replace")
-                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
-            ends.append(len(ids))
-        return ids, np.diff(ends, prepend=0)
+        return self._words.encode(*self._split(texts))
+
+
+def _encode_words(
+    tokenizer: Tokenizer, shortcuts: bool, words: list[bytes]
+) -> tuple[list[int], np.ndarray]:
+    merge, ids, ends = tokenizer.model.tokenize, [], []
+    for word in words:
+        if shortcuts and word.isalpha() and word.islower():
+            ids += [token.id for token in merge(word.decode())]
+        else:
+            ids += tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        ends.append(len(ids))
+    return ids, np.diff(ends, prepend=0)
 
 
 def _split_folded(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:

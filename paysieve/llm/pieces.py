@@ -9,6 +9,7 @@ training loaders map them. Neither direction shuffles.
 """
 
 from collections.abc import Iterable
+from functools import partial
 from io import BytesIO
 from itertools import chain
 from pathlib import Path
@@ -95,8 +96,8 @@ class PieceModel:
             squeeze_spaces=rules.get(_SQUEEZE_SPACES, True),
         )
         self._library = SentencePieceProcessor(model_proto=source)
-        self._merger = merger = SentencePieceProcessor(model_proto=source + _WITHOUT_NORMALIZATION)
-        self._words = WordEncoder(self._merge)
+        merger = SentencePieceProcessor(model_proto=source + _WITHOUT_NORMALIZATION)
+        self._words = WordEncoder(partial(_merge_words, merger))
         self._marks = np.array([merger.bos_id(), merger.eos_id()], TOKEN_ID)
 
         numbers = list(range(merger.vocab_size()))
@@ -113,10 +114,6 @@ class PieceModel:
     def decode(self, ids: np.ndarray) -> str:
         return self._library.decode(ids.tolist()) if len(ids) else ""
 
-    def _merge(self, words: list[bytes]) -> tuple[Iterable[int], list[int]]:
-        encoded = self._merger.encode(words, num_threads=1)
-        return chain.from_iterable(encoded), list(map(len, encoded))
-
     def _split(self, normals: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
         """Cut ahead of each run of spaces, if no piece of the vocabulary reaches across one."""
         data, text_bounds = flattened(normals)
@@ -139,6 +136,13 @@ class PieceModel:
         )
 
 
+def _merge_words(
+    merger: SentencePieceProcessor, words: list[bytes]
+) -> tuple[Iterable[int], list[int]]:
+    encoded = merger.encode(words, num_threads=1)
+    return chain.from_iterable(encoded), list(map(len, encoded))
+
+
 def _require_supported(source: bytes) -> None:
     sections = _fields(source)
     trainer, rules = (_fields(sections.get(number, b"")) for number in (_TRAINER, _NORMALIZER))

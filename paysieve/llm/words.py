@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable, Iterable, Sequence
-from itertools import pairwise
 from operator import add
 
 import numpy as np
@@ -71,41 +70,56 @@ def mixed(values: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Token ids for texts whose words a tokenizer encodes independently of each other.
 
-    Most words of a corpus are repeats, so their ids are remembered. When ``capacity`` words are,
-    the newer half is forgotten; frequent words come early and stay. ``encode_words`` returns the
-    ids of new words in a row, and how many each word has.
+    Most words of a corpus are repeats, so their ids are remembered, in arrays, which take a quarter
+    of a dictionary's memory. At ``capacity`` bytes of words, the newer half is forgotten; frequent
+    words come early and stay. ``encode_words`` returns the ids of new words in a row, and how many
+    each word has.
     """
 
-    LONGEST_REMEMBERED = 32
-
     def __init__(
         self,
         encode_words: Callable[[list[bytes]], tuple[Iterable[int], Sequence[int]]],
-        capacity: int = 900_000,
+        capacity: int = 8 * 2**20,
     ) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
+        # The sorted hashes of the words, and for each the number of its word.
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def encode(self, words: pa.BinaryArray, bounds: np.ndarray) -> list[np.ndarray]:
         """The ids of each text, given the words of all in a row and their ``bounds``."""
         coded = words.dictionary_encode()
-        table = pa.array(self._packed_ids(as_bytes(coded.dictionary)), pa.binary())
-        data, word_bounds = flattened(table.take(coded.indices))
+        numbers = self._learn(coded.dictionary)
+        data, word_bounds = flattened(self._ids.take(numbers).take(coded.indices))
+        self._make_room()
         return np.split(data.view(TOKEN_ID), word_bounds[bounds[1:-1]] // TOKEN_ID.itemsize)
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if not missing:
-            return packed
-        ids, sizes = self._encode_words([words[place] for place in missing])
-        data, bounds = np.fromiter(ids, TOKEN_ID).tobytes(), bounds_of(sizes) * TOKEN_ID.itemsize
-        for place, (start, end) in zip(missing, pairwise(bounds.tolist()), strict=True):
-            packed[place] = data[start:end]
-            if len(words[place]) <= self.LONGEST_REMEMBERED:
-                self._known[words[place]] = packed[place]
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity // 2):
-                self._known.popitem()
-        return packed
+    def _learn(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """Remember those of these words that are new, and return the number of each."""
+        hashes = hash_each(distinct)
+        order = np.argsort(hashes)
+        hashes, distinct = hashes[order], distinct.take(order)
+        places = np.searchsorted(self._hashes, hashes)
+        numbers, is_new = np.zeros(len(order), np.int32), np.ones(len(order), bool)
+        if len(self._words):
+            numbers = self._numbers.take(places, mode="clip")
+            is_new = np.asarray(pc.not_equal(self._words.take(numbers), distinct))
+
+        if len(new := distinct.filter(is_new)):
+            ids, sizes = self._encode_words(as_bytes(new))
+            packed = binary_array(np.fromiter(ids, TOKEN_ID), bounds_of(sizes))
+            numbers[is_new] = len(self._words) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[is_new])
+            self._numbers = np.insert(self._numbers, places[is_new], numbers[is_new])
+            self._words = pa.concat_arrays([self._words, new], pa.system_memory_pool())
+            self._ids = pa.concat_arrays([self._ids, packed], pa.system_memory_pool())
+        return numbers[np.argsort(order)]
+
+    def _make_room(self) -> None:
+        data, bounds = flattened(self._words)
+        if len(data) > self._capacity:
+            count = np.searchsorted(bounds, self._capacity // 2, "right") - 1
+            kept = self._numbers < count
+            self._hashes, self._numbers = self._hashes[kept], self._numbers[kept]
+            self._words, self._ids = self._words[:count], self._ids[:count]

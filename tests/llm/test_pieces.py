@@ -106,7 +106,7 @@ def test_a_full_word_encoder_forgets_the_newer_words_only():
         return b"".join(new), list(map(len, new))
 
     encoder = WordEncoder(as_their_bytes, capacity=4)
-    for _ in range(2):
-        encoded = encoder.encode(*split_words(pa.array(["a b a", "", "c d e"])))
-        assert [bytes(ids.tolist()) for ids in encoded] == [b"aba", b"", b"cde"]
-    assert b"".join(asked) == b"abcdecde"
+    for texts in (["a b a", ""], ["c d e b"], ["e d c", "b a"]):
+        encoded = encoder.encode(*split_words(pa.array(texts)))
+        assert [" ".join(map(chr, ids)) for ids in encoded] == texts
+    assert b"".join(sorted(asked)) == b"abccddee"
