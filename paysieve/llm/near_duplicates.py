@@ -23,8 +23,6 @@ from paysieve.llm.batches import bounds_of, list_array, map_texts
 from paysieve.llm.corpus import (
     BROADCAST_BYTES,
     KEY,
-    comparable,
-    keyed,
     read_table,
     stored,
     texts_of,
@@ -61,7 +59,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The kept documents, unchanged. Of rows that agree in id and text, one stays."""
     surplus = stored(_grouped(docs, minhash, min_percent).filter("NOT kept").select(*KEY))
-    rows = keyed(wrapped(docs)).dropDuplicates(KEY).join(surplus, KEY, "left_anti")
+    rows = _digested(wrapped(docs)).dropDuplicates(KEY).join(surplus, KEY, "left_anti")
     return unwrapped(rows.select("rest", "text"), docs)
 
 
@@ -71,7 +69,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grouped(docs: DataFrame, minhash: MinHash, min_percent: int) -> DataFrame:
-    signed = stored(_signed(keyed(texts_of(docs)), minhash))
+    signed = stored(_signed(_digested(texts_of(docs)), minhash))
     linkable = signed.filter("doc_id IS NOT NULL AND n_shingles > 0")
     originals = materialize(linkable.groupBy("digest").agg(_first_node().alias("centre")))
     copies = linkable.join(originals, "digest").select("centre", "node").filter("centre != node")
@@ -88,6 +86,12 @@ def _grouped(docs: DataFrame, minhash: MinHash, min_percent: int) -> DataFrame:
     return labelled.join(lowest, "component").select(*KEY, "n_shingles", "component_id", kept)
 
 
+def _digested(texts: DataFrame) -> DataFrame:
+    """Complete ``KEY`` with a ``version`` of 128 bits, since rows are dropped by it."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return texts.withColumn("version", F.unhex(F.substring(digest, 1, 32)))
+
+
 def _first_node() -> Column:
     return F.min_by("node", "doc_id")
 
@@ -102,7 +106,7 @@ def _signed(texts: DataFrame, minhash: MinHash) -> DataFrame:
         digests = list(map(xxhash.xxh3_128_digest, sets))
         return [*batch.select(KEY).columns, list(map(len, sets)), digests, buckets]
 
-    schema = "doc_id long, version int, n_shingles long, digest binary, buckets array<long>"
+    schema = "doc_id long, version binary, n_shingles long, digest binary, buckets array<long>"
     return map_texts(texts, sign, schema).withColumn("node", F.monotonically_increasing_id())
 
 
@@ -122,7 +126,7 @@ def _shingle_sets(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> D
         bounds = bounds_of(list(map(len, sets)))
         return [batch["node"], list_array(np.concatenate(sets).view(np.int64), bounds)]
 
-    likely = narrowed(comparable(docs), candidates.select(*KEY), BROADCAST_BYTES)
+    likely = narrowed(_digested(texts_of(docs)), candidates.select(*KEY), BROADCAST_BYTES)
     texts = likely.dropDuplicates(KEY).join(candidates, KEY).select("node", "text")
     return stored(map_texts(texts, shingle, "node long, shingles array<long>"))
 

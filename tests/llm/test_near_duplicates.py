@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from paysieve.llm.minhash import MinHash
 from paysieve.llm.near_duplicates import (
@@ -114,3 +115,13 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_unrelated_texts_with_one_id_and_one_short_hash_are_told_apart(spark):
+    # The texts are made up for the test: enough random words for two to share a 32-bit hash.
+    texts = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.sort_array(F.collect_list("text")).alias("texts"))
+    one, other = alike.filter(F.size("texts") == 2).agg(F.min("texts")).first()[0]
+    kept = [(None, one), (None, other), (1, one), (2, other)]
+    result = drop_near_duplicates(documents(spark, [*kept, (None, one), (2, one)]))
+    assert_same(rows_of(result, "doc_id", "text"), kept)
