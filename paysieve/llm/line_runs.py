@@ -1,12 +1,13 @@
 """Deleting repeated runs of lines, found with a suffix array over sequences of line ids.
 
-Deleting every repeated line would also take each "}" and "Yes." out of original texts. Here a line
-goes only as part of a repeated run that is long enough, however many lines that takes.
+Deleting every repeated line would also take each "}" and "Yes." out of original texts. Such stock
+lines go only as part of a longer repeated run. Every other repeat goes, however short it is.
 
 A line that occurs once cannot be in a repeat, so only the stretches between such lines are indexed,
 and each distinct stretch once. Copies and boilerplate thus add nothing to the suffix array.
 """
 
+import re
 from itertools import accumulate, chain
 
 import pyarrow as pa
@@ -21,9 +22,12 @@ from paysieve.llm.words import as_strings
 from paysieve.session import materialize
 
 MIN_LINES = 1
-MIN_CHARS = 40
+MIN_CHARS = 1
+STOCK_CHARS = 10
 
 _PLACE = [*KEY, "line"]
+# Chinese and Japanese have no spaces between words, so each of their characters counts as one.
+_WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|\w+")
 
 
 def remove_repeated_lines(
@@ -31,7 +35,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """``docs`` without each run of lines that also begins earlier, here or in another text.
 
-    A run must have ``min_lines`` lines and ``min_chars`` characters. Lines are compared and
+    A run must have ``min_lines`` lines and ``min_chars`` characters, and be more than a stock
+    phrase, which is at most one word in at most ``STOCK_CHARS`` characters. Lines are compared and
     measured without white space at their ends. Blank lines neither count nor interrupt a run, and
     go with the line before them. Adds ``n_removed_lines`` and ``n_removed_runs``, the maximal runs.
 
@@ -111,8 +116,13 @@ def _without_runs(
     kept, reached, n_lines, n_runs = lines[: counted[0]], 0, 0, 0
     for start, length in runs:
         end = start + length
-        long_enough = length >= min_lines and chars_before[end] - chars_before[start] >= min_chars
-        if long_enough and end > reached:
+        chars = chars_before[end] - chars_before[start]
+        is_stock = chars <= STOCK_CHARS and _n_words(lines[counted[start] : counted[end]]) <= 1
+        if length >= min_lines and chars >= min_chars and not is_stock and end > reached:
             kept += lines[counted[reached] : counted[start]]
             n_lines, n_runs, reached = n_lines + end - max(start, reached), n_runs + 1, end
     return "\n".join(kept + lines[counted[reached] :]), n_lines, n_runs
+
+
+def _n_words(lines: list[str]) -> int:
+    return sum(len(_WORD.findall(line)) for line in lines)

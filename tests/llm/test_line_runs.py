@@ -92,5 +92,16 @@ def test_odd_rows_blank_lines_and_a_footer_in_most_documents(spark):
     assert_columns_carried(result, docs)
 
 
+def test_short_boilerplate_goes_and_stock_lines_stay(spark):
+    # These notices are made up for the test.
+    notices = ["All rights reserved.", "Privacy policy", "Advertisement", "版权所有", "Home\nHelp"]
+    rows, expected = [], []
+    for n, notice in enumerate(notices * 2):
+        own = f"body {n}\n}}\n}} else {{\nend {n}\nYes."
+        rows.append((n, f"title {n}\n{notice}\n{own}"))
+        expected.append(rows[-1] if n < len(notices) else (n, f"title {n}\n{own}"))
+    assert_same(rows_of(remove_repeated_lines(documents(spark, rows)), "doc_id", "text"), expected)
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
