@@ -30,9 +30,9 @@ class Policy:
     """What is protected, and how strictly.
 
     At ``strictness`` 1 only terms that never occur without an entity disclose it; higher values
-    catch looser ties. Either way, the two must meet more often than chance explains, and in at
-    least ``min_texts`` different texts. At 1, a word that no other text has counts as a name would;
-    a small corpus has many of those, and may want 2. A generalised term keeps ``stem_chars``.
+    catch looser ties. Either way, the two must meet in at least ``min_texts`` different texts. At
+    1, a word that few other texts have counts as a name would; a small corpus has many of those,
+    and may want 2. A generalised term keeps ``stem_chars``.
     """
 
     kinds: Sequence[Kind] = KINDS
@@ -175,12 +175,12 @@ def _disclosing_forms(
         .join(stored(_holdings(holders, policy.min_texts)), "digest")
         .filter(information("entity_documents") >= too_much)
     )
-    # Chance would make them meet so often at most once in as many trials as there are documents.
-    beyond_chance = F.col("together") * information("together") >= F.log(F.lit(max(size, 2)))
+    # An entity that every document holds has no information content for a term to disclose.
+    informative = F.col("entity_documents") < size
     disclosures = stored(
         meetings.groupBy("entity", "entity_documents", "form", "form_documents")
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
-        .filter((F.col("texts") >= policy.min_texts) & beyond_chance)
+        .filter((F.col("texts") >= policy.min_texts) & informative)
         .filter(information("together") >= too_much)
     )
     return meetings.join(disclosures, ["entity", "form"]).select("digest", "form").distinct()

@@ -58,8 +58,7 @@ def sanitized_plainly(texts, strictness, min_texts):
         both = [text for text, own in held if {form, entity} <= own]
         content = math.log(len(texts) / count[entity])
         information = content + math.log(len(both) / count[form])
-        sure = len(set(both)) >= min_texts and len(both) * information >= math.log(len(texts))
-        return sure and information >= content / strictness
+        return len(set(both)) >= min_texts and information >= content / strictness
 
     def replaced(word, entities):
         risky = [any(discloses(form, entity) for entity in entities) for form in forms(word)]
@@ -123,6 +122,23 @@ def test_terms_are_treated_as_their_information_demands(spark, strictness, min_t
     assert_same(rows_of(result, "doc_id", "text"), enumerate(expected))
 
 
+def test_a_name_that_meets_an_address_once_is_judged_by_the_threshold(spark):
+    # Among 100 texts, a term in two discloses an address of one or two, and a term in three not.
+    cases = {
+        "quillon marlow once@example.org": "qui* marlow [EMAIL]",
+        "xyston twice@example.org": "[REDACTED] [EMAIL]",
+        "quick twice@example.org": "quick [EMAIL]",
+    }
+    others = ["quillon xyston marlow", "marlow", *[f"quick {n}" for n in range(95)]]
+    result = sanitize(documents(spark, list(enumerate([*cases, *others]))))
+    assert_same(rows_of(result, "doc_id", "text"), enumerate([*cases.values(), *others]))
+
+
+def test_no_term_discloses_an_address_that_every_text_holds(spark):
+    result = sanitize(documents(spark, [(n, f"note {n} desk@example.org") for n in range(3)]))
+    assert_same(rows_of(result, "doc_id", "text"), [(n, f"note {n} [EMAIL]") for n in range(3)])
+
+
 @pytest.mark.parametrize("room", [0, 2**20])
 def test_a_further_kind_is_protected_and_other_texts_are_left_alone(spark, monkeypatch, room):
     monkeypatch.setattr("paysieve.llm.personal_data.BROADCAST_BYTES", room)
