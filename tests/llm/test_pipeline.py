@@ -33,7 +33,9 @@ def test_every_stage_takes_effect_and_odd_rows_get_through(spark, folder):
     labels = [(n, int(n >= 60)) for n in range(80)]
     write_corpus(spark, folder, [*clean, *toxic, *planted, *odd_rows()], labels)
 
-    left = {*clean, (102, own), (104, "Write to qui*, [EMAIL], today."), planted[-1], *odd_rows()}
+    # In a corpus of this size, a term or stem that only one other text has discloses the address.
+    masked = "[REDACTED] to [REDACTED], [EMAIL], tod*."
+    left = {*clean, (102, own), (104, masked), planted[-1], *odd_rows()}
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(TOKENIZER_FILE)), []
     for doc_id, text in left:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
