@@ -1,5 +1,7 @@
 """Running Python over Arrow batches of texts, in memory that does not depend on the batch size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -33,11 +35,22 @@ def map_texts(
             starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
             for start, end in pairwise([*starts, len(batch)]):
                 yield pa.record_batch(list(compute(batch[start:end])), schema=layout)
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, as a Python worker goes on to serve later stages.
+
+    Arrow has a pool of its own. NumPy and the tokenizers use the C library's heap, of which glibc
+    by itself returns only the top end.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def annotated(
     docs: DataFrame, compute: Compute, results: str, marks: DataFrame | None = None
 ) -> DataFrame:

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from paysieve.llm.batches import binary_array, bounds_of, map_texts, owners_and_places, per_worker
+from paysieve.llm.batches import (
+    binary_array,
+    bounds_of,
+    map_texts,
+    owners_and_places,
+    per_worker,
+    release_memory,
+)
 from paysieve.llm.corpus import read_table, texts_of, tokenizer_file
 from paysieve.llm.words import TOKEN_ID, WordEncoder, flattened, split_words
 from paysieve.session import shuffle_width
@@ -97,6 +104,7 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) -
             bins_used += bins.max() + 1
             placed = batch.drop_columns("group").append_column("sequence_id", sequence_ids)
             yield placed.append_column("offset", offsets)
+        release_memory()
 
     lot = F.pmod(F.xxhash64(F.lit(seed), *pieces.columns), groups)
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
@@ -177,6 +185,9 @@ class _TextEncoder:
         tokenizer = Tokenizer.from_buffer(source)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The model's own cache of words is of no use behind ours, and outlives the tokenizer.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         self._split = _split_folded if shortcuts else split_words
         self._words = WordEncoder(partial(_encode_words, tokenizer, shortcuts))
 
