restart_after_failed_batch: put each stored id into the state once

Symptom: The history load read back every row it had just written, copied the ids to a feed and read that again, and the failed batch took in all of history's ids twice.
Evidence: For 600,000 messages and 507,190 stored rows, 8,909,318 rows were read in 28 Parquet scans; the failed batch and its retry each shuffled 876,089 ids into the state store.
Fix: The state remembers the id of a valid message as it passes, so only other jobs' writes are fed, and a lasting load feeds existing history before its first batch. The state's columns are unchanged, so saved progress still resumes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1823 -> 1415 s, shuffle 3.09 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 9.56 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 11131 -> 6007 s, shuffle 19.47 -> 15.48 GB, spill 0.00 -> 0.00 GB, read 74.73 -> 57.48 GB, longest task 230 -> 20 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 1828 -> 1692 s, shuffle 3.09 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 10.89 -> 9.48 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -130,12 +130,18 @@ class Table:
         """The number of the newest write, or -1."""
         return max((write.number for write in self._writes()), default=-1)
 
-    def added_after(self, number: int, before: str | None = None) -> DataFrame | None:
-        """The rows of the writes after that one, with any merged into them; None without such."""
+    def added_after(
+        self, number: int, before: str | None = None, without: str | None = None
+    ) -> DataFrame | None:
+        """The rows of the writes after that one, with any merged into them; None without such.
+
+        The write labelled ``without`` is left out, unless it has been merged.
+        """
         later = [
             write
             for write in self._current(before)
             if write.number > number and (write.number, write.label) != (number + 1, _MERGED)
+            if write.label != without
         ]
         return self._scan(later).drop(_VERSION) if later else None
 

@@ -1,9 +1,9 @@
 """Finding what a growing table holds for the ids of a batch, at a cost that follows the batch.
 
-Spark's state store serves as the table's index. Whatever is written to the table, by this job or
-another, is fed back into the stream once and aggregated by id there. Each incoming row asks for its
-id in that aggregation, and the answers arrive with the batch. Only writes that have not been fed
-yet are read from the table, which is all of it just once, at the first batch.
+Spark's state store serves as the table's index. Whatever is written to the table is fed back into
+the stream once and aggregated by id there, unless the stream itself told of it. Each incoming row
+asks for its id in that aggregation, and the answers arrive with the batch. A batch reads from the
+table only the writes that have not been fed yet.
 
 Questions are merged ahead of the shuffle, so an id may be as frequent as it likes, and nothing
 expires, so it may come back however late.
@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.joins import with_keys
@@ -31,30 +31,47 @@ class Recall:
     """The ids of an append-only ``table``, each with the highest struct of its ``columns``.
 
     The feed lies in the job's ``progress_folder``. If that is lost, the table is fed anew.
+
+    A job without ``columns`` may promise that a batch leaves in the table the id of every row that
+    meets ``stored_if``. Only those rows ask then. An id is known once an earlier batch has asked
+    for it, so the job's own writes are never read back.
     """
 
-    def __init__(self, table: Table, progress_folder: str, columns: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        table: Table,
+        progress_folder: str,
+        columns: Sequence[str] = (),
+        stored_if: Column | None = None,
+    ) -> None:
         self._table = table
         self._columns = list(columns)
+        self._stored_if = stored_if
         self._feed = Folder(table.spark, f"{progress_folder}/feed")
         self._shape = schema([table.schema[name] for name in [_ID, *columns]], through=LONG)
         self._own_parts: list[int] = []
 
+    def seed(self) -> None:
+        """Feed a table that was never fed, ahead of a start, so that no batch has to search it."""
+        if not self._feed.numbers(_FED) and self._table.added_after(_NOTHING) is not None:
+            self._feed_back()
+
     def attach(self, stream: DataFrame) -> DataFrame:
         """``stream`` together with the answers for ``batch``. To be run in update mode."""
         reader = stream.sparkSession.readStream.schema(self._shape)
         fed = reader.parquet(self._feed.path_of(f"{_FED}*"))
-        asked = stream.select(_ID, F.current_timestamp().alias("asked_at"))
         figures = [F.max(name).alias(name) for name in ("asked_at", "through")]
         if self._columns:
             figures.append(F.max(F.struct(*self._columns)).alias("highest"))
+        is_held = F.col("through").isNotNull() & (F.col("through") != _batch_mark())
         # Every row also counts under the null id, which thus tells how far the feed has come.
         answers = (
-            asked.unionByName(fed, allowMissingColumns=True)
+            self._questions(stream)
+            .unionByName(fed, allowMissingColumns=True)
             .withColumn(_ID, F.explode(F.array(_ID, F.lit(None))))
             .groupBy(_ID)
             .agg(*figures)
-            .filter(F.col("through").isNotNull() & (F.col("asked_at") >= F.current_timestamp()))
+            .filter(is_held & (F.col("asked_at") >= F.current_timestamp()))
         )
         return stream.unionByName(answers.select(F.struct("*").alias(_ANSWER)), True)
 
@@ -62,24 +79,36 @@ class Recall:
     def batch(self, attached: DataFrame, label: str) -> Iterator[tuple[DataFrame, DataFrame]]:
         """A block with a batch's own rows, and what the table had for their ids before ``label``.
 
-        An id may have several of those. What the block appends to the table is fed back after it.
+        An id may have several of those. What the block appends to the table, later batches know.
         """
         rows = attached.filter(F.col(_ANSWER).isNull()).drop(_ANSWER)
         answers = attached.select(f"{_ANSWER}.*")
-        absorbed = answers.agg(F.coalesce(F.max("through"), F.lit(_NOTHING))).first()[0]
+        absorbed = answers.agg(F.greatest(F.max("through"), F.lit(_NOTHING))).first()[0]
         known = answers.dropna(subset=_ID).select(_ID, *[f"highest.{n}" for n in self._columns])
         if (recent := self._table.added_after(absorbed, before=label)) is not None:
             known = known.union(with_keys(recent.select(*known.columns), rows.select(_ID)))
         yield rows, known
-        self._feed_back()
+        self._feed_back(without=None if self._stored_if is None else label)
         self._remove_own_parts(absorbed)
 
-    def _feed_back(self) -> None:
+    def _questions(self, stream: DataFrame) -> DataFrame:
+        asked_at = F.current_timestamp().alias("asked_at")
+        if self._stored_if is None:
+            return stream.select(_ID, asked_at)
+        stored_id = F.when(self._stored_if, F.col(_ID)).alias(_ID)
+        return stream.select(stored_id, asked_at).withColumn("through", _batch_mark())
+
+    def _feed_back(self, without: str | None = None) -> None:
         fed = max(self._feed.numbers(_FED), default=_NOTHING)
-        newest = self._table.last_write()
-        if (added := self._table.added_after(fed)) is not None:
+        if (newest := self._table.last_write()) > fed:
+            # A row without an id moves the feed on, even if there is nothing else to tell.
+            part = self._table.spark.range(0, 1, numPartitions=1).select(
+                *[F.lit(None).alias(name) for name in self._shape.names]
+            )
+            if (added := self._table.added_after(fed, without=without)) is not None:
+                part = part.unionByName(added, allowMissingColumns=True)
             pending = f"_pending-{uuid.uuid4().hex}"
-            part = conform(added.withColumn("through", F.lit(newest)), self._shape)
+            part = conform(part.withColumn("through", F.lit(newest)), self._shape)
             part.write.parquet(self._feed.path_of(pending))
             self._feed.rename(pending, f"{_FED}{newest}")
             self._own_parts.append(newest)
@@ -88,3 +117,12 @@ class Recall:
         """Those that finished batches took in; the one that this batch did may be read again."""
         while len(self._own_parts) > 2 and self._own_parts[1] < absorbed:
             self._feed.remove(f"{_FED}{self._own_parts.pop(0)}")
+
+
+def _batch_mark() -> Column:
+    """Stands in for the number of a write that the asking batch has yet to make.
+
+    It is negative, so that any fed write outranks it. The highest mark is the earliest batch's,
+    and matches the highest ``asked_at`` only as long as no other batch has asked.
+    """
+    return -F.unix_micros("asked_at")

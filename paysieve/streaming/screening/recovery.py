@@ -37,7 +37,7 @@ def restart_after_failed_batch(spark: SparkSession, data_dir: str, batches: int
     history = history_table(spark, f"{folder}/history").adopt(HISTORY.path(data_dir))
     topic = FolderTopic(spark, f"{folder}/topic")
     stream = screen_messages(topic.stream())
-    load = HistoryLoad(spark, folder, history, keep_outcomes=True)
+    load = HistoryLoad(spark, folder, history, keep_outcomes=True, lasting=True)
     messages = MESSAGES.read(spark, data_dir)
     with state_sized_for(messages):
         for number in publish_in_parts(topic, messages, "msg_offset", batches):

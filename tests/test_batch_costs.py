@@ -14,6 +14,8 @@ from paysieve.sources.topics import FolderTopic
 from paysieve.streaming import replay
 from paysieve.streaming.alerting.context import HistoryContext
 from paysieve.streaming.alerting.cooldown import AlertCooldown
+from paysieve.streaming.job import progress_folder
+from paysieve.streaming.recall import Recall
 from paysieve.streaming.replay import catch_up, publish_in_parts
 from paysieve.streaming.screening.outputs import HistoryLoad
 from paysieve.streaming.tracking.resends import ResendFilter
@@ -50,6 +52,51 @@ def test_history_is_read_once_but_its_ids_and_a_backfills_stay_refused(spark, fo
     assert values_of(outcomes, "msg_offset", "transaction_id") == [(1, "a"), (12, "b"), (24, "c")]
 
 
+def load_batch(load: HistoryLoad, first: int, *values: dict | str | None) -> list[str]:
+    """Send the messages, restart the load, and tell their outcomes."""
+    topic = FolderTopic(load.spark, f"{load.folder}/topic")
+    topic.publish(messages(load.spark, *values, first=first))
+    catch_up(load, screen_messages(topic.stream()))
+    outcomes = values_of(load.outcomes.read(), "msg_offset", "outcome")
+    return [outcome for offset, outcome in outcomes if offset >= first]
+
+
+def fed_ids(load: HistoryLoad) -> list[str]:
+    fed = load.spark.read.parquet(f"{progress_folder(load.folder)}/feed/through-*")
+    return values_of(fed.dropna(), "transaction_id")
+
+
+def test_a_lasting_load_feeds_history_first_and_never_reads_its_own_writes(spark, folder):
+    history = history_table(spark, f"{folder}/history")
+    history.append(stored(spark, payment("old")))
+    load = HistoryLoad(spark, f"{folder}/load", history, keep_outcomes=True, lasting=True)
+    append_all = load.append_all
+
+    def append_and_spoil(additions, label):
+        append_all(additions, label)
+        spoil_files(f"{folder}/history")
+
+    load.append_all = append_and_spoil
+    first = [payment("old"), payment("a"), payment("a"), payment("b", amount=None), payment(None)]
+    assert load_batch(load, 0, *first) == ["duplicate", "stored", "duplicate", *["quarantined"] * 2]
+    assert load_batch(load, 10) == []
+    assert load_batch(load, 20, None, "", payment("b", user_id=None)) == ["quarantined"] * 3
+    again = [payment(name) for name in ("old", "a", "b", "")]
+    assert load_batch(load, 30, *again) == ["duplicate", "duplicate", "stored", "stored"]
+    assert load_batch(load, 40, *again) == ["duplicate"] * 4
+    assert set(fed_ids(load)) <= {"old"}
+
+
+def test_a_load_resumes_from_a_state_in_which_invalid_messages_asked_too(spark, folder):
+    history = history_table(spark, f"{folder}/history")
+    earlier, later = (HistoryLoad(spark, folder, history, keep_outcomes=True) for _ in range(2))
+    earlier._stored_ids = Recall(history, progress_folder(folder))
+    sent = [payment("a"), payment("b", amount=None)]
+    assert load_batch(earlier, 0, *sent) == ["stored", "quarantined"]
+    assert load_batch(later, 10, payment("a"), payment("b")) == ["duplicate", "stored"]
+    assert fed_ids(later) == ["a"]
+
+
 def test_resends_are_judged_without_reading_earlier_output(spark, folder):
     job, topic = ResendFilter(spark, f"{folder}/job"), FolderTopic(spark, f"{folder}/topic", RECORD)
     versions = []
