@@ -17,10 +17,10 @@ from paysieve.streaming.job import drain
 from paysieve.streaming.replay import replay
 from paysieve.streaming.screening.main import Screening
 from paysieve.streaming.screening.outputs import IndexLoad
-from paysieve.streaming.screening.replays import stream_progress_report
+from paysieve.streaming.screening.replays import screen_transactions_stream, stream_progress_report
 from paysieve.streaming.tracking.totals import MinuteTotals, SuspiciousWindows
 from tests.awkward import MIDNIGHT, MIDNIGHT_MS
-from tests.builders import messages, payment, records, values_of
+from tests.builders import messages, payment, plan_of, records, values_of
 
 
 def run(spark, settings, arriving=None, rules=()):
@@ -71,6 +71,12 @@ def test_a_small_batch_makes_few_files_however_wide_the_shuffle(spark, folder):
         assert len(list(Path(folder, store).rglob("*.parquet"))) == 2
 
 
+def test_showing_both_stores_scans_and_shuffles_each_once(spark, awkward_export):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(screen_transactions_stream(spark, awkward_export))
+    assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (2, 2)
+
+
 def test_an_empty_batch_writes_nothing(spark, folder):
     settings = Settings(home=folder)
     run(spark, settings)

@@ -86,6 +86,23 @@ def test_any_number_of_writes_is_one_scan_that_filters_reach(spark, folder, pair
     assert "GreaterThan(number,3)" in plan and "ReadSchema: struct<name:string,_write" in plan
 
 
+def test_an_unfiltered_read_gives_the_same_rows_in_one_pass(spark, folder, pairs):
+    pairs(("a", 1), ("a", 1), ("b", 1), ("b", 2), (None, 1), ("", 1)).write.parquet(f"{folder}/old")
+    table = Table(spark, f"{folder}/ours", PAIR, key=["name"])
+    assert contents(table.read(unfiltered=True)) == []
+    table.adopt(f"{folder}/old")
+    table.append(pairs(("a", 2), (None, 2)))
+    table.append(pairs())
+    table.append(pairs(("a", None)), "last")
+    rows = table.read(unfiltered=True)
+    assert contents(rows) == [(None, 2), ("", 1), ("a", None), ("b", 1), ("b", 2)]
+    assert rows.schema == PAIR
+    # One scan for the adopted files, and one for the appended ones.
+    assert plan_of(rows).count("ReadSchema") == 2 and "Join" not in plan_of(rows)
+    for before in (None, "last"):
+        assert contents(table.read(before, unfiltered=True)) == contents(table.read(before))
+
+
 def test_a_lookup_reads_only_the_clusters_it_touches(spark, folder, pairs):
     table = Table(spark, folder, PAIR, cluster_by="number")
     table.append(pairs(("a", 1), ("a", 2), ("b", 2), ("a", 3)))
