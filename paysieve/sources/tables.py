replay_quarantined_messages: fill the id state only when a load goes on

Symptom: A history load of one batch read and parsed every message twice and copied history's ids, to fill a state store that no later batch ever consulted.
Evidence: For 600,000 messages, the second pass read 600,000 rows and shuffled 21 MB into the state, and the feed read 507,190 more; the quarantine itself holds only 21,830 rows.
Fix: A first catch-up run only searches history and leaves the state to the next start. The screening is marked as lasting, so it uses the state at once, with nothing to feed or search while its history is newly created.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 834 -> 1179 s, shuffle 1.14 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 7.81 GB, longest task 12 -> 28 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 7415 -> 4326 s, shuffle 7.60 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 49.41 -> 46.73 GB, longest task 72 -> 39 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1119 -> 1020 s, shuffle 1.14 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 7.96 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -24,6 +24,7 @@ from paysieve.sources.folders import Folder
 
 _COMMITTED = "_committed"
 _ADOPTED = "adopted"
+_CLEARED = "cleared"
 _MERGED = "merged"
 # The files of a table with a key hold the number of their write, which tells the newest row.
 _VERSION = "_write"
@@ -146,7 +147,7 @@ class Table:
             write
             for write in self._current(before)
             if write.number > number and (write.number, write.label) != (number + 1, _MERGED)
-            if write.label != without
+            if write.label not in (without, _CLEARED)
         ]
         return self._scan(later).drop(_VERSION) if later else None
 
@@ -189,7 +190,7 @@ class Table:
             self._commit(rows, label or "replace", supersedes_from=0)
 
     def clear(self) -> None:
-        self.replace(self._scan([]))
+        self._commit(self._scan([]), _CLEARED, supersedes_from=0)
 
     def compact(self) -> None:
         """Rewrite the table as one write, without replaced rows and small files."""

@@ -35,6 +35,9 @@ class Recall:
     A job without ``columns`` may promise that a batch leaves in the table the id of every row that
     meets ``stored_if``. Only those rows ask then. An id is known once an earlier batch has asked
     for it, so the job's own writes are never read back.
+
+    A job without saved progress may set ``idle`` for the length of a run. Nothing is asked or fed
+    then, and each batch searches the table.
     """
 
     def __init__(
@@ -44,6 +47,7 @@ class Recall:
         columns: Sequence[str] = (),
         stored_if: Column | None = None,
     ) -> None:
+        self.idle = False
         self._table = table
         self._columns = list(columns)
         self._stored_if = stored_if
@@ -60,14 +64,18 @@ class Recall:
         """``stream`` together with the answers for ``batch``. To be run in update mode."""
         reader = stream.sparkSession.readStream.schema(self._shape)
         fed = reader.parquet(self._feed.path_of(f"{_FED}*"))
+        if self.idle:
+            # Spark wants as many inputs at every start, so the empty feed stands in for the stream.
+            asked = fed.withColumn("asked_at", F.current_timestamp())
+        else:
+            asked = self._questions(stream)
         figures = [F.max(name).alias(name) for name in ("asked_at", "through")]
         if self._columns:
             figures.append(F.max(F.struct(*self._columns)).alias("highest"))
         is_held = F.col("through").isNotNull() & (F.col("through") != _batch_mark())
         # Every row also counts under the null id, which thus tells how far the feed has come.
         answers = (
-            self._questions(stream)
-            .unionByName(fed, allowMissingColumns=True)
+            asked.unionByName(fed, allowMissingColumns=True)
             .withColumn(_ID, F.explode(F.array(_ID, F.lit(None))))
             .groupBy(_ID)
             .agg(*figures)
@@ -88,8 +96,9 @@ class Recall:
         if (recent := self._table.added_after(absorbed, before=label)) is not None:
             known = known.union(with_keys(recent.select(*known.columns), rows.select(_ID)))
         yield rows, known
-        self._feed_back(without=None if self._stored_if is None else label)
-        self._remove_own_parts(absorbed)
+        if not self.idle:
+            self._feed_back(without=None if self._stored_if is None else label)
+            self._remove_own_parts(absorbed)
 
     def _questions(self, stream: DataFrame) -> DataFrame:
         asked_at = F.current_timestamp().alias("asked_at")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,7 +51,7 @@ class Screening:
         self.history = open_history(spark, settings)
         self.index = open_index(spark, settings)
         self.progress = progress_log(spark, settings)
-        load = DatabaseLoad if settings.database_url else HistoryLoad
+        load = DatabaseLoad if settings.database_url else partial(HistoryLoad, lasting=True)
         possible = {
             "index": IndexLoad(spark, f"{folder}/index", self.index),
             "history": load(spark, f"{folder}/history", self.history, settings.history_interval),

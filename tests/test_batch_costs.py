@@ -4,6 +4,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paysieve.operators.screening import screen_messages, screen_records
@@ -89,7 +90,8 @@ def test_a_lasting_load_feeds_history_first_and_never_reads_its_own_writes(spark
 
 def test_a_load_resumes_from_a_state_in_which_invalid_messages_asked_too(spark, folder):
     history = history_table(spark, f"{folder}/history")
-    earlier, later = (HistoryLoad(spark, folder, history, keep_outcomes=True) for _ in range(2))
+    earlier = HistoryLoad(spark, folder, history, keep_outcomes=True, lasting=True)
+    later = HistoryLoad(spark, folder, history, keep_outcomes=True)
     earlier._stored_ids = Recall(history, progress_folder(folder))
     sent = [payment("a"), payment("b", amount=None)]
     assert load_batch(earlier, 0, *sent) == ["stored", "quarantined"]
@@ -97,6 +99,51 @@ def test_a_load_resumes_from_a_state_in_which_invalid_messages_asked_too(spark,
     assert fed_ids(later) == ["a"]
 
 
+def test_a_first_catch_up_reads_the_topic_once_and_leaves_the_state_to_a_restart(spark, folder):
+    history = history_table(spark, f"{folder}/history")
+    history.append(stored(spark, payment("old")))
+    load = HistoryLoad(spark, folder, history, keep_outcomes=True)
+    topic = FolderTopic(spark, f"{folder}/topic")
+    sent = [*map(payment, ["old", "a", "a", None]), payment("b", amount=None), None, ""]
+    topic.publish(messages(spark, *sent))
+    query = load.start(screen_messages(topic.stream()), catch_up=True)
+    query.awaitTermination()
+    assert sum(report.numInputRows for report in query.recentProgress) == len(sent)
+    assert not Path(progress_folder(folder), "feed").exists()
+    assert values_of(history.read(), "transaction_id") == ["a", "old"]
+    assert values_of(load.quarantine.read(), "msg_offset") == [3, 4, 5, 6]
+
+    again = [payment(name) for name in ("old", "a", "b")]
+    assert load_batch(load, 10, *again) == ["duplicate", "duplicate", "stored"]
+    assert fed_ids(load) == ["a", "old"]
+    assert load.outcomes.read().count() == len(sent) + len(again)
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_first_catch_up_that_fails_forgets_no_id(spark, folder, monkeypatch, after_writing):
+    load = HistoryLoad(spark, folder, history_table(spark, f"{folder}/history"), keep_outcomes=True)
+    append_all = load.append_all
+
+    def crash(additions, label):
+        if after_writing:
+            append_all(additions, label)
+        raise OSError("planned crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+        patch.setattr(load, "append_all", crash)
+        load_batch(load, 0, payment("a"))
+    assert load_batch(load, 10, payment("a"), payment("b")) == ["duplicate", "stored"]
+    assert values_of(load.history.read(), "transaction_id") == ["a", "b"]
+    assert values_of(load.outcomes.read().filter("msg_offset = 0"), "outcome") == ["stored"]
+
+
+def test_a_new_history_is_neither_fed_nor_searched(spark, folder):
+    history = history_table(spark, f"{folder}/history")
+    load = HistoryLoad(spark, f"{folder}/load", history, keep_outcomes=True, lasting=True)
+    spoil_files(f"{folder}/history")
+    assert load_batch(load, 0, payment("a"), payment("a")) == ["stored", "duplicate"]
+
+
 def test_resends_are_judged_without_reading_earlier_output(spark, folder):
     job, topic = ResendFilter(spark, f"{folder}/job"), FolderTopic(spark, f"{folder}/topic", RECORD)
     versions = []
